@@ -1,0 +1,24 @@
+"""Confining work on a month-partitioned table to the months that a delivery touches."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from playmart.functions.times import month_parts
+
+
+def _month_no(year: Column, month: Column) -> Column:
+    return year * 12 + month
+
+
+def touched_months(rows: DataFrame, ms: str = "ts", margin_ms: int = 0) -> Column:
+    """A condition on ``year`` and ``month`` for the months within a short margin of the rows.
+
+    The months are fetched as literals, one value each, so that Spark prunes the other partitions
+    before it opens any file, and a load costs the same however long the history is.
+    """
+    shifts = sorted({-margin_ms, 0, margin_ms})
+    months = (F.collect_set(_month_no(**month_parts(F.col(ms) + shift))) for shift in shifts)
+    touched = set().union(*rows.agg(*months).first())
+    return _month_no(F.col("year"), F.col("month")).isin(sorted(touched))

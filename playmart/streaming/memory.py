@@ -1,0 +1,23 @@
+"""Recognising rows that an earlier batch has already brought."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from playmart.functions.times import month_parts
+from playmart.operators.joins import unseen_keys
+from playmart.operators.months import touched_months
+from playmart.sources.store import Store, Table
+
+
+def read_around(store: Store, table: Table, rows: DataFrame, margin_ms: int = 0) -> DataFrame:
+    """The months of a partitioned table that lie within a margin of the ``ts`` of ``rows``."""
+    stored = store.read(table)
+    return stored if store.is_new(table) else stored.where(touched_months(rows, "ts", margin_ms))
+
+
+def not_yet_in(store: Store, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that the table lacks, ready to append. They are unique by a ``key`` that has ``ts``."""
+    return unseen_keys(rows, read_around(store, table, rows), key).withColumns(month_parts("ts"))
