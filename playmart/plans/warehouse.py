@@ -118,7 +118,7 @@ def load_star(store: Store) -> DataFrame:
         store.spark,
         [
             partial(insert_songplays, store, events, records),
-            partial(insert_users, store, events),
+            partial(insert_users, store, user_plays(events)),
             partial(insert_songs, store, records),
             partial(insert_artists, store, records),
             partial(insert_time, store, events),

@@ -1,0 +1,18 @@
+WITH marked(table_name, file_path, kept) AS (
+    SELECT 'listen_log', file_path, page = 'NextSong' AND ts IS NOT NULL AND user_id <> ''
+    FROM listen_log
+    UNION ALL
+    SELECT 'song_catalog', file_path, song_id IS NOT NULL AND artist_id IS NOT NULL FROM song_catalog
+    UNION ALL SELECT 'event_export', file_path, artist <> '' FROM event_export
+    UNION ALL SELECT 'log_lines', file_path, regexp_matches(raw_text, '[^[:space:]]') FROM log_lines
+    UNION ALL SELECT 'song_files', file_path, regexp_matches(raw_text, '[^[:space:]]') FROM song_files
+    UNION ALL SELECT 'csv_lines', file_path, line_no <> 0 FROM csv_lines
+), per_file AS (
+    SELECT table_name, count(*) AS seen, count(*) FILTER (kept) AS kept
+    FROM marked
+    GROUP BY table_name, file_path
+)
+SELECT table_name, count(*) AS files, sum(seen)::BIGINT AS rows_read, sum(kept)::BIGINT AS rows_kept,
+       max(seen) AS max_rows_per_file
+FROM per_file
+GROUP BY table_name

@@ -115,6 +115,11 @@ class Store:
             rows = last_per_key(rows, table.upsert_key, [table.newest_by or _PART])
         return rows.select(*table.schema.names)
 
+    def create_views(self) -> None:
+        """Make every table, as it is now, available to ``spark.sql`` under its name."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(table.name)
+
     def read_marking_new(self, table: Table, since_version: int) -> DataFrame:
         """The rows of an append-only table; ``is_new`` marks those added after a version."""
         is_new = F.substring_index(_PART, "-", 1).cast("bigint") > since_version
