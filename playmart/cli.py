@@ -9,11 +9,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import history, lake, landing, star_files, warehouse
+from playmart.plans import (
+    consolidation,
+    history,
+    lake,
+    landing,
+    song_files,
+    staging,
+    star_files,
+    warehouse,
+)
 from playmart.queries import find_queries
+from playmart.schemas import camel_case
 from playmart.session import build_session
 from playmart.sources import files
-from playmart.sources.scratch import remove_scratch
+from playmart.sources.scratch import scratch_scope
 from playmart.sources.store import Store
 from playmart.streaming import attribution, dedup, hourly, ingest, spells, trending, user_state
 
@@ -44,7 +54,8 @@ def _lake(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stage JSON files and append their new rows to the warehouse."""
-    return warehouse.load_files(Store(spark, args.store), args.input_root)
+    key_of = staging.read_json_paths(spark, args.json_paths) if args.json_paths else camel_case
+    return warehouse.load_files(Store(spark, args.store), args.input_root, key_of)
 
 
 def _star(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -58,6 +69,24 @@ def _reset(spark: SparkSession, args: Namespace) -> None:
     RESETS[args.kind](Store(spark, args.store))
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the tables of a store, which many commits have built, in well-sized files."""
+    store = Store(spark, args.store)
+    for table in store.tables():
+        store.compact(table)
+
+
+def _discover(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the JSON song files at any depth, with each one's first record."""
+    found = files.read_whole_files(spark, args.input_root, files.SONG_FOLDER, with_empty=True)
+    return song_files.inspect_song_files(found)
+
+
+def _consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Merge CSV event files into one quoted play file."""
+    consolidation.consolidate(files.read_csv_events(spark, args.csv_path), args.output_root)
+
+
 def _history(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer the session, playlist and listener questions from CSV event files."""
     questions = (args.session_item, args.user_session, args.song)
@@ -70,7 +99,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     read = files.stream_json_songs if args.job == "catalog" else files.stream_json_events
     numbering = {"stamped": args.stamped} if args.job in NUMBERING_STREAMS else {}
     arriving = read(spark, args.inbox, args.files_per_batch)
-    STREAMS[args.job](arriving, Store(spark, args.store), args.every, **numbering).awaitTermination()
+    running = STREAMS[args.job](arriving, Store(spark, args.store), args.every, **numbering)
+    running.awaitTermination()
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
@@ -118,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_warehouse)
     add("input_root", help=INPUT_ROOT_HELP)
     add("store")
+    add("--json-paths", metavar="FILE", help="a JSON paths file that maps event keys to columns")
 
     add = command(_star)
     add("input_root", help=INPUT_ROOT_HELP)
@@ -130,6 +161,16 @@ def _parser() -> argparse.ArgumentParser:
     add("kind", choices=RESETS)
     add("store")
 
+    add = command(_compact, has_result=False)
+    add("store")
+
+    add = command(_discover)
+    add("input_root", help=INPUT_ROOT_HELP)
+
+    add = command(_consolidate, has_result=False)
+    add("csv_path")
+    add("output_root")
+
     add = command(_history)
     add("csv_path")
     add("--session-item", type=int, nargs=2, required=True, metavar=("SESSION", "ITEM"))
@@ -141,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     add("job", choices=STREAMS)
     add("inbox", help="the folder in which files arrive")
     add("store")
-    add("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else stop when caught up")
+    add("--every", metavar="INTERVAL", help="such as '1 minute'; without it, stop when caught up")
     add("--files-per-batch", type=int)
     add("--stamped", action="store_true", help=STAMPED_HELP)
 
@@ -163,15 +204,6 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run(spark: SparkSession, args: Namespace) -> None:
-    """Run a parsed command and print or write its result."""
-    result = args.run(spark, args)
-    if result is not None and args.output:
-        result.write.parquet(args.output)
-    elif result is not None:
-        result.show(args.show, truncate=False)
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     """The command line's entry point."""
     args = _parser().parse_args(argv)
@@ -182,7 +214,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
     spark = build_session()
-    try:
-        run(spark, args)
-    finally:
-        remove_scratch(spark)
+    with scratch_scope(spark):
+        result = args.run(spark, args)
+        if result is not None and args.output:
+            result.write.parquet(args.output)
+        elif result is not None:
+            result.show(args.show, truncate=False)

@@ -86,15 +86,14 @@ def month_parts(ms: Column | str) -> dict[str, Column]:
     return {"year": F.year(day), "month": F.month(day)}
 
 
-def time_parts(ms: Column | str, numbering: Weekday) -> list[Column]:
-    """The columns of a time dimension row. ``week`` is the ISO week, ``year`` the calendar year."""
+def time_parts(ms: Column | str, numbering: Weekday) -> dict[str, Column]:
+    """The parts of a time dimension row. ``week`` is the ISO week, ``year`` the calendar year."""
     day = utc_date(ms)
-    return [
-        instant(ms).alias("start_time"),
-        utc_hour(ms).alias("hour"),
-        F.dayofmonth(day).alias("day"),
-        F.weekofyear(day).alias("week"),
-        F.month(day).alias("month"),
-        F.year(day).alias("year"),
-        weekday(ms, numbering).alias("weekday"),
-    ]
+    return {
+        "hour": utc_hour(ms),
+        "day": F.dayofmonth(day),
+        "week": F.weekofyear(day),
+        "month": F.month(day),
+        "year": F.year(day),
+        "weekday": weekday(ms, numbering),
+    }

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from playmart.functions.conditions import is_play, present
 from playmart.operators.events import EVENT_KEY, SONG_KEY, session_events
 from playmart.operators.joins import lookup_join
-from playmart.operators.ranking import number_rows, shuffle_width, top_overall
+from playmart.operators.ranking import number_rows, top_overall
+from playmart.session import shuffle_width
 from playmart.sources.scratch import materialize
 from playmart.sources.tables import read_log
 

@@ -31,8 +31,8 @@ from playmart.functions.conditions import (
 from playmart.functions.times import utc_date
 from playmart.models.backtest import DEFAULT_CUTOFF
 from playmart.operators.events import user_plays
+from playmart.parallel import run_together
 from playmart.sources.scratch import materialize
-from playmart.sources.sinks import run_together
 from playmart.sources.tables import read_log
 
 logger = logging.getLogger(__name__)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmart.functions.conditions import PAID, at_level
 from playmart.functions.times import weekday
 from playmart.operators.events import user_plays
-from playmart.sources.scratch import cached, materialize
+from playmart.sources.scratch import materialize
 from playmart.sources.tables import read_log
 
 logger = logging.getLogger(__name__)
@@ -57,8 +57,8 @@ def segment_listeners(log: DataFrame, segments: int = 5) -> DataFrame:
 
     scaled = (F.col(name) / scale for name, scale in zip(FEATURES, scales) if scale)
     vector = array_to_vector(F.array(*scaled))
-    with cached(users.groupBy(*FEATURES).count()) as points:
-        model = _fit(points.withColumn("features", vector), min(segments, different))
+    points = materialize(users.groupBy(*FEATURES).count(), "points")
+    model = _fit(points.withColumn("features", vector), min(segments, different))
     assigned = model.transform(users.withColumn("features", vector))
     return assigned.select(*users.columns, F.col("prediction").alias("segment"))
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join
-from playmart.operators.ranking import shuffle_width, top_per_group
+from playmart.operators.ranking import top_per_group
+from playmart.session import shuffle_width
 from playmart.sources.scratch import materialize
 
 # Baskets with more items than this are large, and are cut into slices of about this size.

@@ -1,37 +1,28 @@
 """One row per key.
 
-These are aggregations rather than windows: each task reduces its own rows before the shuffle, so
-a key with a billion copies costs one row per task.
+Spark applies a filter on ``row_number`` inside every task before it shuffles, so a key with a
+billion copies costs one row per task. This is as safe under skew as ``min_by``, and faster on wide
+rows because they are not copied in and out of an aggregation buffer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _pick_per_key(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[Column | str],
-    pick: Callable[[Column, Column], Column],
-) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in key))
-    picked = rows.groupBy(*key).agg(pick(values, F.struct(*order)).alias("_picked"))
-    return picked.select(*key, "_picked.*").select(*rows.columns)
-
-
 def first_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str] = ("arrival_no",)
 ) -> DataFrame:
     """The whole row that comes first in ``order`` for each key. Null keys equal each other."""
-    return _pick_per_key(rows, key, order, F.min_by)
+    turn = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_turn", turn).where(F.col("_turn") == 1).drop("_turn")
 
 
 def last_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str] = ("arrival_no",)
 ) -> DataFrame:
     """The whole row that comes last in ``order`` for each key. Null keys equal each other."""
-    return _pick_per_key(rows, key, order, F.max_by)
+    return first_per_key(rows, key, [F.desc(column) for column in order])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.conditions import present
-from playmart.functions.times import Weekday, floor_to, time_parts
+from playmart.functions.times import Weekday, instant, time_parts
 
 # A song record's artist fields and their names in the artists dimension.
 ARTIST_FIELDS = {
@@ -31,8 +31,8 @@ def as_artists(records: DataFrame) -> DataFrame:
 
 def time_rows(events: DataFrame, numbering: Weekday, step_ms: int = 1) -> DataFrame:
     """One time dimension row per distinct instant of the events, floored to ``step_ms``."""
-    instants = events.where(present("ts")).select(floor_to("ts", step_ms).alias("ts")).distinct()
-    return instants.select(*time_parts("ts", numbering))
+    instants = events.where(present("ts")).select(instant("ts", step_ms).alias("start_time"))
+    return instants.distinct().withColumns(time_parts(F.unix_millis("start_time"), numbering))
 
 
 def user_sightings(plays: DataFrame, skip_null_levels: bool = False) -> DataFrame:

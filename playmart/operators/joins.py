@@ -13,12 +13,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.conditions import all_of
 from playmart.sources.scratch import materialize
 
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 8192
-# Bounds the broadcast list of hot keys. A key that misses the list holds under 1/10,000 of the rows.
+# Bounds the broadcast list of hot keys. A key that misses it has under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 
 SALT = "_salt"
@@ -49,11 +48,12 @@ def _with_salt_count(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> Dat
 def with_salt(rows: DataFrame, key: Sequence[str], hot: DataFrame | None = None) -> DataFrame:
     """Add a ``SALT`` column that splits each hot key evenly and is 0 for all other keys.
 
-    The salt is a hash of the whole row, so a retried task sends every row where it went before.
-    Rows that are equal in every column stay together: count them first, or keep a unique column.
+    The salt is a hash of the row and of the partition that holds it. Copies of one row are
+    therefore spread too, and a retried task sends every row where it went before.
     """
     counted = _with_salt_count(rows, key, hot_keys(rows, key) if hot is None else hot)
-    return counted.select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), "_salts").alias(SALT))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_salts")
+    return counted.select(*rows.columns, salt.alias(SALT))
 
 
 def lookup_join(
@@ -84,17 +84,3 @@ def repeated_join(rows: DataFrame, key: Sequence[str]) -> Callable[[DataFrame],
     if hot.isEmpty():
         return lambda lookup: rows.join(lookup, list(key))
     return partial(lookup_join, rows, key=key, hot=materialize(hot, "hot-keys"))
-
-
-def unseen_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not stored, nulls being equal. Each side holds a key at most once."""
-    known = stored.select(*(F.col(name).alias(f"_stored_{name}") for name in key))
-    same_key = all_of(F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in key)
-    return rows.join(known, same_key, "left_anti")
-
-
-def unseen_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """As ``unseen_keys``, for distinct rows and stored rows among which keys may repeat."""
-    whole_key = F.struct(*key).alias("_key")
-    known = stored.select(*key).distinct().select(whole_key)
-    return lookup_join(rows.select("*", whole_key), known, ["_key"], "left_anti").drop("_key")

@@ -4,19 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import lookup_join
 from playmart.sources.scratch import materialize
 
-# With several id stripes per task, hashing the stripes to tasks comes out even.
-_STRIPES_PER_TASK = 8
-
-
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], size: int
@@ -40,32 +33,26 @@ def top_overall(rows: DataFrame, order: Sequence[Column | str], size: int) -> Da
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    start: int = 0,
+    group: Sequence[str] = (),
 ) -> DataFrame:
     """Add a column that counts the rows from ``start``, without gaps, in a unique ``order``.
 
+    With a ``group``, whose columns must not be null, the count starts again for each group.
+
     Each range of the order is sorted and counted by its own task, and written down so that a retry
-    cannot move the boundaries. Only the offsets, one row per range, meet in one place.
+    cannot move the boundaries. Of a group, only one count per range ever meets in one place.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
     marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     written = materialize(ranged.withColumns(marks), "numbered")
 
-    ranges = written.groupBy("_range").agg(F.count("*").alias("size"), F.min("_serial").alias("low"))
-    rows_before = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
-    offsets = ranges.select("_range", (rows_before + start - F.col("low")).alias("_offset"))
-    number = (F.col("_serial") + F.col("_offset")).alias(name)
-    return written.join(F.broadcast(offsets), "_range").select(*rows.columns, number)
-
-
-def with_unique_ids(rows: DataFrame, name: str, start: int = 0) -> DataFrame:
-    """Give distinct rows unique ids from ``start`` up, in one pass and with few gaps.
-
-    Rows are hashed into stripes, and stripe ``s`` of ``n`` hands out ``s``, ``s + n`` and so on. A
-    retried task therefore gives every row the id it had before.
-    """
-    stripes = shuffle_width(rows.sparkSession) * _STRIPES_PER_TASK
-    striped = rows.withColumn("_stripe", F.pmod(F.xxhash64(*rows.columns), F.lit(stripes)))
-    turn = F.row_number().over(Window.partitionBy("_stripe").orderBy(*rows.columns)) - 1
-    unique_id = turn.cast("bigint") * stripes + F.col("_stripe") + start
-    return striped.select(unique_id.alias(name), *rows.columns)
+    piece = [*group, "_range"]
+    pieces = written.groupBy(*piece).agg(F.count("*").alias("size"), F.min("_serial").alias("low"))
+    rows_before = F.sum("size").over(Window.partitionBy(*group).orderBy("_range")) - F.col("size")
+    offsets = pieces.select(*piece, (rows_before + start - F.col("low")).alias("_offset"))
+    joined = lookup_join(written, materialize(offsets, "offsets"), piece)
+    return joined.select(*rows.columns, (F.col("_serial") + F.col("_offset")).alias(name))

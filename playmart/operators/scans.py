@@ -60,6 +60,17 @@ def following(value: Column | str) -> Measure:
     return _neighbour(value, F.min_by, F.lead)
 
 
+def total_before(value: Column | str) -> Measure:
+    """The sum of the value over the group's earlier rows; 0 for its first row."""
+    return Measure(
+        summarise=lambda order: F.sum(value),
+        carry=lambda summary, blocks: F.sum(summary).over(_before(blocks)),
+        finish=lambda carried, rows: (
+            F.zeroifnull(carried) + F.zeroifnull(F.sum(value).over(_before(rows)))
+        ),
+    )
+
+
 def position() -> Measure:
     """The row's place in its group, from 1."""
     return Measure(

@@ -16,13 +16,15 @@ from playmart.operators.dimensions import keyed_records
 from playmart.operators.joins import lookup_join
 from playmart.operators.matching import STRICT_KEY, as_logged
 from playmart.schemas import DATE, EVENT, PLAY_CONTEXT, STAMP, TEXT, schema, subset
-from playmart.sources.scratch import cached, scratch_path
-from playmart.sources.store import Store, Table
+from playmart.sources.scratch import scratch_path
+from playmart.sources.store import Split, Store, Table
 from playmart.sources.tables import read_catalog, read_log
 
 _PLAY = subset(schema(STAMP, EVENT), "arrival_no", "file_date", "ts", *PLAY_CONTEXT, *STRICT_KEY)
 UNRESOLVED = Table("unresolved_songplays", _PLAY)
-RESOLVED = Table("resolved_songplays", schema(_PLAY, song_id=TEXT, artist_id=TEXT, resolved_on=DATE))
+RESOLVED = Table(
+    "resolved_songplays", schema(_PLAY, song_id=TEXT, artist_id=TEXT, resolved_on=DATE)
+)
 
 
 def _with_earliest_match(plays: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -44,23 +46,23 @@ def load_as_delivered(store: Store, log: DataFrame, catalog: DataFrame) -> None:
     store.create(RESOLVED, UNRESOLVED)
     plays = _with_earliest_match(log.where(is_play()).select(*_PLAY.names), catalog)
     in_time = present("resolved_on") & (F.col("resolved_on") <= F.col("file_date"))
-    store.commit(replace={RESOLVED: plays.where(in_time), UNRESOLVED: plays.where(~in_time)})
+    split = Split(plays, in_time, RESOLVED, UNRESOLVED)
+    store.commit(replace={RESOLVED: split, UNRESOLVED: split})
 
 
 def backfill(store: Store, catalog: DataFrame) -> DataFrame:
     """Resolve the unresolved plays that the catalogue now covers, and return them."""
     version_before = store.version
-    with cached(_with_earliest_match(store.read(UNRESOLVED), catalog)) as plays:
-        store.commit(
-            append={RESOLVED: plays.where(present("song_id"))},
-            replace={UNRESOLVED: plays.where(~present("song_id"))},
-        )
+    plays = _with_earliest_match(store.read(UNRESOLVED), catalog)
+    split = Split(plays, present("song_id"), RESOLVED, UNRESOLVED)
+    store.commit(append={RESOLVED: split}, replace={UNRESOLVED: split})
     return store.read_marking_new(RESOLVED, version_before).where("is_new").drop("is_new")
 
 
 def late_song_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plays that were loaded before their song file came, repaired, and how long each waited."""
+    """The plays that were loaded before their song file came, repaired, and how long they waited."""
     store, catalog = Store(spark, scratch_path(spark, "backfill")), read_catalog(spark, data_dir)
     load_as_delivered(store, read_log(spark, data_dir), catalog)
+    repaired = backfill(store, catalog)
     waited = F.datediff("resolved_on", "file_date").alias("days_waited")
-    return backfill(store, catalog).select("arrival_no", "song_id", "artist_id", "resolved_on", waited)
+    return repaired.select("arrival_no", "song_id", "artist_id", "resolved_on", waited)

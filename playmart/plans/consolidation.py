@@ -5,15 +5,16 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.conditions import filled, present
 from playmart.functions.csv_text import csv_record, is_csv_record
+from playmart.parallel import run_together
 from playmart.schemas import CSV_EVENT, camel_case, subset
 from playmart.sources.files import read_csv_events
-from playmart.sources.scratch import cached, scratch_path
-from playmart.sources.sinks import overwrite, overwrite_quoted_csv, run_together
+from playmart.sources.scratch import scratch_path
+from playmart.sources.sinks import overwrite, overwrite_quoted_csv
 from playmart.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -69,21 +70,25 @@ def consolidate(events: DataFrame, output_root: str, stamped: bool = False) -> C
     ``stamped`` one ends in the arrival number, for readers to whom the order matters.
     """
     header = [F.col(name).alias(camel_case(name)) for name in PLAY_FILE.names]
-    origin = ["arrival_no", "file_path", "unparsed"]
     malformed = present("unparsed")
     wanted = filled("artist") & ~malformed
-    with cached(events.select(*PLAY_FILE.names, *origin)) as records:
-        counts = records.agg(F.count("*"), F.count_if(malformed), F.count_if(wanted)).first()
-        plays = records.where(wanted).select(*header, *(["arrival_no"] if stamped else []))
-        quarantined = records.where(malformed).select(*origin)
-        run_together(
-            events.sparkSession,
-            [
-                lambda: overwrite_quoted_csv(plays, f"{output_root}/plays"),
-                lambda: overwrite(quarantined, f"{output_root}/quarantine"),
-            ],
-        )
-    result = Consolidation(*counts)
+    counts = Observation()
+    observed = events.observe(
+        counts,
+        F.count("*").alias("read"),
+        F.count_if(malformed).alias("quarantined"),
+        F.count_if(wanted).alias("written"),
+    )
+    plays = observed.where(wanted).select(*header, *(["arrival_no"] if stamped else []))
+    quarantined = events.where(malformed).select("arrival_no", "file_path", "artist", "unparsed")
+    run_together(
+        events.sparkSession,
+        [
+            lambda: overwrite_quoted_csv(plays, f"{output_root}/plays"),
+            lambda: overwrite(quarantined, f"{output_root}/quarantine"),
+        ],
+    )
+    result = Consolidation(**counts.get)
     logger.info("%s, dropped=%d", result, result.dropped)
     return result
 

@@ -17,11 +17,12 @@ from playmart.functions.text import parse_decimal, parse_id, parse_item
 from playmart.functions.times import floor_div
 from playmart.operators.dedup import last_per_key
 from playmart.operators.events import ITEMS_PER_BLOCK
+from playmart.operators.ranking import number_rows
 from playmart.operators.scans import position, scan_groups
 from playmart.plans.consolidation import PLAY_FILE, consolidate, read_play_file
 from playmart.schemas import FLOAT, INT, LONG, schema, subset
 from playmart.sources.files import number_arrivals, read_csv_events
-from playmart.sources.scratch import cached, materialize, scratch_path
+from playmart.sources.scratch import materialize, scratch_path
 from playmart.sources.store import Store, Table
 from playmart.sources.tables import read_table
 
@@ -101,7 +102,7 @@ def playlist(store: Store, user_id: int, session_id: int) -> DataFrame:
 def listeners_of(store: Store, song: str) -> DataFrame:
     """The names of everyone who has heard a title, with their ``position`` by user id."""
     heard = store.read(BY_SONG).where(F.col("song") == song)
-    placed = scan_groups(heard, ["song"], ["user_id"], place=position())
+    placed = number_rows(heard, ["user_id"], "place", start=1)
     return placed.select(F.col("place").cast("int").alias("position"), "first_name", "last_name")
 
 
@@ -122,8 +123,8 @@ def answer_from_csv(
     events = read_csv_events(spark, csv_path, stamped=stamped)
     consolidate(events if stamped else number_arrivals(events), work, stamped=True)
     store = Store(spark, f"{work}/tables")
-    with cached(read_play_file(spark, work, stamped=True)) as plays:
-        load(store, plays, *TABLES, all_numbers=True)
+    plays = materialize(read_play_file(spark, work, stamped=True), "plays")
+    load(store, plays, *TABLES, all_numbers=True)
 
     answers = [
         song_at(store, *session_item).select(F.lit(1).alias("position"), "*"),

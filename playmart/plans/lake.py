@@ -13,18 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import schemas
-from playmart.functions.conditions import present
+from playmart.functions.conditions import is_play, present
 from playmart.functions.text import empty_as_null
 from playmart.functions.times import Weekday, instant, month_parts, time_parts
-from playmart.operators.dimensions import ARTIST_FIELDS
-from playmart.operators.events import timed_plays
+from playmart.operators.dimensions import ARTIST_FIELDS, PERSON
+from playmart.operators.events import SONG_KEY
 from playmart.operators.joins import SALT, with_salt
 from playmart.operators.matching import match_by_title_and_name
-from playmart.operators.ranking import shuffle_width
+from playmart.parallel import run_together
 from playmart.schemas import BY_MONTH, PLAY_CONTEXT, TEXT, schema, subset
+from playmart.session import shuffle_width
 from playmart.sources.files import LOG_FOLDER, SONG_FOLDER, read_json_events, read_json_songs
-from playmart.sources.scratch import cached
-from playmart.sources.sinks import overwrite, run_together
+from playmart.sources.scratch import materialize, scratch_scope
+from playmart.sources.sinks import overwrite
 
 STAR_TABLES = {
     "songs": schemas.SONG,
@@ -59,39 +60,48 @@ def load_songs(
     table is mostly read whole, ``("year",)`` makes far fewer files.
     """
     read = read_json_songs(spark, song_path).select(*schemas.SONG_RECORD.names, *_UNPARSED.names)
-    with cached(read) as delivered:
+    with scratch_scope(spark):
+        delivered = materialize(read, "song-records")
         parsed = delivered.where(~present("unparsed"))
         songs = records = parsed.withColumn("artist_id", empty_as_null("artist_id"))
         if partition_by:
             # One file per folder, unless a folder has so many rows that it needs several tasks.
-            salted = with_salt(records, partition_by)
+            salted = with_salt(records.select(*schemas.SONG.names), partition_by)
             songs = salted.repartition(shuffle_width(spark), *partition_by, SALT)
-        writes = [
-            ("songs", songs, partition_by),
-            ("artists", records),
-            ("unparsed_songs", delivered.where(present("unparsed"))),
-        ]
-        run_together(spark, [partial(_write, root, *write) for write in writes])
+        run_together(
+            spark,
+            [
+                partial(_write, root, "songs", songs, partition_by),
+                partial(_write, root, "artists", records),
+                partial(_write, root, "unparsed_songs", delivered.where(present("unparsed"))),
+            ],
+        )
 
 
 def load_log(spark: SparkSession, log_path: str, root: str) -> None:
-    """Replace ``users``, ``time`` and ``songplays`` from the log files and the written catalogue."""
+    """Replace ``users``, ``time`` and ``songplays`` from the log files and the written catalogue.
+
+    ``users`` and ``time`` get a row per play. ``songplays`` gets a row per play, song id with its
+    title and artist id with its name; a play that lacks either match gives none.
+    """
     songs, artists = (read_lake_table(spark, root, name) for name in ("songs", "artists"))
-    # Copies of one event are told apart by their split, so that a join can spread them.
-    play_columns = ["ts", "song", "artist", "split", *PLAY_CONTEXT]
-    read = read_json_events(spark, log_path).withColumn("split", F.xxhash64("split"))
-    used = dict.fromkeys(["page", *play_columns, *schemas.USER.names, *_UNPARSED.names])
-    with cached(read.select(*used)) as events:
-        plays = timed_plays(events.where(~present("unparsed")))
-        matched = match_by_title_and_name(plays.select(*play_columns), songs, artists)
-        songplays = matched.withColumns({"start_time": instant("ts"), **month_parts("ts")})
-        writes = [
-            ("users", plays),
-            ("time", plays.select(*time_parts("ts", Weekday.SUNDAY_1)), BY_MONTH),
-            ("songplays", songplays, BY_MONTH),
-            ("unparsed_events", events.where(present("unparsed"))),
-        ]
-        run_together(spark, [partial(_write, root, *write) for write in writes])
+    play_columns = ["ts", *SONG_KEY, *PLAY_CONTEXT]
+    read = read_json_events(spark, log_path).where(present("unparsed") | (is_play() & present("ts")))
+    with scratch_scope(spark):
+        delivered = materialize(read.select(*play_columns, *PERSON, *_UNPARSED.names), "plays")
+        plays = delivered.where(~present("unparsed")).withColumn("start_time", instant("ts"))
+        time = plays.withColumns(time_parts("ts", Weekday.SUNDAY_1))
+        matched = match_by_title_and_name(plays.select("start_time", *play_columns), songs, artists)
+        songplays = matched.withColumns(month_parts("ts"))
+        run_together(
+            spark,
+            [
+                partial(_write, root, "users", plays),
+                partial(_write, root, "time", time, BY_MONTH),
+                partial(_write, root, "songplays", songplays, BY_MONTH),
+                partial(_write, root, "unparsed_events", delivered.where(present("unparsed"))),
+            ],
+        )
 
 
 def count_rows(spark: SparkSession, root: str) -> DataFrame:

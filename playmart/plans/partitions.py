@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import month_parts, utc_date
 from playmart.operators.events import timed_plays
-from playmart.operators.months import touched_months
+from playmart.operators.periods import touched_period
+from playmart.operators.unseen import unseen_keys
 from playmart.schemas import BY_MONTH, EVENT, MONTH, STAMP, schema
 from playmart.sources import filesystem
 from playmart.sources.scratch import materialize, scratch_path
@@ -55,8 +56,8 @@ def reload_months(delivery: DataFrame, path: str) -> None:
     spark = delivery.sparkSession
     rows = timed_plays(delivery).withColumns(month_parts("ts")).select(*MONTHLY_PLAYS.names)
     if filesystem.exists(spark, path):
-        earlier = read_monthly_plays(spark, path).where(touched_months(rows))
-        rows = earlier.unionByName(rows.join(earlier.select("arrival_no"), "arrival_no", "left_anti"))
+        earlier = read_monthly_plays(spark, path).where(touched_period(rows).in_months())
+        rows = earlier.unionByName(unseen_keys(rows, earlier, ["arrival_no"]))
     overwrite_partitions(rows, path, BY_MONTH)
 
 

@@ -6,7 +6,8 @@ same commit as the good lines.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,25 +27,41 @@ from playmart.schemas import (
     schema,
     subset,
 )
-from playmart.sources.scratch import cached, scratch_path
-from playmart.sources.store import Store, Table
+from playmart.sources import filesystem
+from playmart.sources.files import KeyOf
+from playmart.sources.scratch import scratch_path
+from playmart.sources.store import Split, Store, Table
 from playmart.sources.tables import read_table
 
 # The width of the warehouse's catalogue text columns, in code points.
 COLUMN_WIDTH = 256
 
-_LINE = schema(file_path=TEXT, line_no=INT)
+_EVENT_LINE = schema(arrival_no=LONG, file_path=TEXT)
+_SONG_LINE = schema(file_path=TEXT, line_no=INT)
 _REJECTED = schema(raw_text=TEXT, reject_reason=TEXT)
 
 STAGING_EVENTS = Table("staging_events", schema(schema(arrival_no=LONG), EVENT))
 # The same table for feeds whose user ids must be numbers; it rejects lines with any other id.
 STAGING_EVENTS_NUMERIC_USER = Table("staging_events", schema(STAGING_EVENTS.schema, user_id=LONG))
-STAGING_SONGS = Table("staging_songs", schema(_LINE, SONG_RECORD, truncated=BOOLEAN))
-BAD_EVENT_LINES = Table("bad_event_lines", schema(schema(arrival_no=LONG, file_path=TEXT), _REJECTED))
-BAD_SONG_LINES = Table("bad_song_lines", schema(_LINE, _REJECTED))
+STAGING_SONGS = Table("staging_songs", schema(_SONG_LINE, SONG_RECORD, truncated=BOOLEAN))
+BAD_EVENT_LINES = Table("bad_event_lines", schema(_EVENT_LINE, _REJECTED))
+BAD_SONG_LINES = Table("bad_song_lines", schema(_SONG_LINE, _REJECTED))
 
+# A JSON path to a top-level key, in dot or bracket notation.
+_TOP_LEVEL_PATH = re.compile(r"""\$(?:\.(\w+)|\['([^']+)'\]|\["([^"]+)"\])""")
 
-def parse_lines(lines: DataFrame, fields: T.StructType, key_of: Callable[[str], str]) -> DataFrame:
+
+def read_json_paths(spark: SparkSession, path: str) -> KeyOf:
+    """The event keys that a file like ``{"jsonpaths": ["$.artist", ...]}`` lists in column order."""
+    listed = json.loads(filesystem.read_text(spark, path))["jsonpaths"]
+    matches = [_TOP_LEVEL_PATH.fullmatch(entry) for entry in listed]
+    if len(matches) != len(EVENT) or not all(matches):
+        raise ValueError(f"{path} must list one top-level key for each of {EVENT.names}")
+    keys = dict(zip(EVENT.names, (match[match.lastindex] for match in matches)))
+    return lambda column: keys[column]
+
+
+def parse_lines(lines: DataFrame, fields: T.StructType, key_of: KeyOf) -> DataFrame:
     """The lines that have content, with their typed ``fields`` and a ``reject_reason``.
 
     ``key_of`` gives the top-level JSON key of each column. A number may be bare or in quotes, and
@@ -76,13 +93,16 @@ def cut_to_width(records: DataFrame, width: int = COLUMN_WIDTH) -> DataFrame:
 def _replace_staged(store: Store, parsed: DataFrame, staging: Table, quarantine: Table) -> None:
     store.create(staging, quarantine)
     rejected = present("reject_reason")
-    with cached(parsed.withColumn("raw_text", F.when(rejected, F.col("raw_text")))) as lines:
-        store.commit(replace={staging: lines.where(~rejected), quarantine: lines.where(rejected)})
+    lines = parsed.withColumn("raw_text", F.when(rejected, F.col("raw_text")))
+    split = Split(lines, rejected, quarantine, staging)
+    store.commit(replace={staging: split, quarantine: split})
 
 
-def stage_event_lines(store: Store, lines: DataFrame, staging: Table = STAGING_EVENTS) -> None:
-    """Replace the staged events with JSON log lines, whose keys are the columns in camel case."""
-    parsed = parse_lines(lines, subset(staging.schema, *EVENT.names), camel_case)
+def stage_event_lines(
+    store: Store, lines: DataFrame, staging: Table = STAGING_EVENTS, key_of: KeyOf = camel_case
+) -> None:
+    """Replace the staged events with JSON log lines, whose keys are by default in camel case."""
+    parsed = parse_lines(lines, subset(staging.schema, *EVENT.names), key_of)
     _replace_staged(store, parsed, staging, BAD_EVENT_LINES)
 
 

@@ -13,7 +13,7 @@ from playmart.operators.events import user_plays
 from playmart.operators.scans import following, position, previous, scan_groups
 from playmart.plans.warehouse import USERS
 from playmart.schemas import TEXT, schema
-from playmart.sources.scratch import cached, scratch_path
+from playmart.sources.scratch import materialize, scratch_path, scratch_scope
 from playmart.sources.sinks import save
 from playmart.sources.store import Store, Table
 from playmart.sources.tables import read_log, read_table
@@ -28,7 +28,7 @@ def merged_users(stored: DataFrame, log: DataFrame) -> DataFrame:
     Only the level of a stored user changes, to that of their last play that has one. Of several
     stored rows, the one that sorts first by level and then by name is kept.
     """
-    order = [part for name in ("level", *PERSON) for part in (F.isnull(name), name)]
+    order = [F.asc_nulls_last(name) for name in ("level", *PERSON)]
     kept = first_per_key(stored, ["user_id"], order)
     seen = user_sightings(user_plays(log), skip_null_levels=True)
     old, new = (
@@ -50,7 +50,8 @@ def merged_users(stored: DataFrame, log: DataFrame) -> DataFrame:
 def merge_users(store: Store, log: DataFrame) -> None:
     """Merge the log into a warehouse's users. Readers see the old table or the new, never a mix."""
     store.create(USER_ACTIONS)
-    with cached(merged_users(store.read(USERS), log)) as merged:
+    with scratch_scope(store.spark):
+        merged = materialize(merged_users(store.read(USERS), log), "merged-users")
         changed = merged.where(F.col("action") != "unchanged")
         store.commit(replace={USERS: merged, USER_ACTIONS: changed})
 

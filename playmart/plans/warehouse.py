@@ -8,6 +8,8 @@ load that stopped between tables is finished by running it again.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from enum import Enum
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -18,14 +20,13 @@ from playmart.functions.conditions import filled, is_attributable, is_play, pres
 from playmart.functions.times import SECOND_MS, Weekday, instant, month_parts
 from playmart.operators.dimensions import as_artists, keyed_records, time_rows
 from playmart.operators.events import user_plays
-from playmart.operators.joins import unseen_keys, unseen_rows
 from playmart.operators.matching import match_by_title
-from playmart.operators.months import touched_months
-from playmart.operators.ranking import with_unique_ids
+from playmart.operators.periods import touched_period
+from playmart.operators.unseen import unseen_keys, unseen_rows
+from playmart.parallel import run_together
 from playmart.plans import staging
-from playmart.schemas import BY_MONTH, MONTH, NATURAL_KEYS, PLAY_CONTEXT, schema
-from playmart.sources.files import LOG_FOLDER, SONG_FOLDER, read_json_lines, read_whole_files
-from playmart.sources.sinks import run_together
+from playmart.schemas import BY_MONTH, MONTH, NATURAL_KEYS, PLAY_CONTEXT, camel_case, schema
+from playmart.sources import files
 from playmart.sources.store import Store, Table
 
 logger = logging.getLogger(__name__)
@@ -53,14 +54,33 @@ TABLES = (
 )
 
 
+class Guard(Enum):
+    """Which stored rows keep a new user or songplay out.
+
+    Only ``WHOLE_KEY`` loses nothing. The others reproduce tables that coarser guards have built.
+    """
+
+    WHOLE_KEY = "whole_key"
+    USER_ONLY = "user_only"
+    FIRST_LOAD_ONLY = "first_load_only"
+
+    def admit(self, candidates: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The candidates that this guard lets into a table."""
+        if self is Guard.FIRST_LOAD_ONLY:
+            return candidates.where(~stored.exists())
+        return unseen_rows(candidates, stored, ["user_id"] if self is Guard.USER_ONLY else key)
+
+
 def reset(store: Store) -> None:
     """Drop the staging and star tables and create them empty."""
     store.reset(*TABLES)
 
 
-def _unstored(store: Store, table: Table, rows: DataFrame) -> DataFrame:
+def _unstored(
+    store: Store, table: Table, rows: DataFrame, guard: Guard = Guard.WHOLE_KEY
+) -> DataFrame:
     candidates = rows.select(*table.schema.names).distinct()
-    return unseen_rows(candidates, store.read(table), NATURAL_KEYS[table.name])
+    return guard.admit(candidates, store.read(table), NATURAL_KEYS[table.name])
 
 
 def insert_songs(store: Store, records: DataFrame) -> None:
@@ -77,17 +97,17 @@ def insert_artists(store: Store, records: DataFrame) -> None:
     store.commit(append={ARTISTS: _unstored(store, ARTISTS, artists)})
 
 
-def insert_users(store: Store, events: DataFrame) -> None:
+def insert_users(store: Store, events: DataFrame, guard: Guard = Guard.WHOLE_KEY) -> None:
     """Append every version of each unknown user who has played a song."""
     listeners = events.where(is_play() & filled("user_id"))
-    store.commit(append={USERS: _unstored(store, USERS, listeners)})
+    store.commit(append={USERS: _unstored(store, USERS, listeners, guard)})
 
 
 def insert_time(store: Store, events: DataFrame) -> None:
     """Append the seconds, of events on any page, that the time dimension lacks."""
     seconds = time_rows(events, Weekday.SUNDAY_0, SECOND_MS)
     if not store.is_new(TIME):
-        stored = store.read(TIME).where(touched_months(events))
+        stored = store.read(TIME).where(touched_period(events).in_months())
         seconds = unseen_keys(seconds, stored, ["start_time"])
     store.commit(append={TIME: seconds})
 
@@ -95,23 +115,30 @@ def insert_time(store: Store, events: DataFrame) -> None:
 def songplay_candidates(events: DataFrame, songs: DataFrame) -> DataFrame:
     """The distinct songplays, to the second and without ids, of plays matched by title."""
     start_time = instant("ts", SECOND_MS).alias("start_time")
-    plays = user_plays(events).select(start_time, "song", *PLAY_CONTEXT).distinct()
+    plays = user_plays(events).select(start_time, "song", *PLAY_CONTEXT)
     return match_by_title(plays, songs).drop("song").distinct()
 
 
-def insert_songplays(store: Store, events: DataFrame, songs: DataFrame) -> None:
-    """Append the songplays whose user, second and session are not stored, under unused ids."""
-    new, next_id = songplay_candidates(events, songs), 0
+def insert_songplays(
+    store: Store, events: DataFrame, songs: DataFrame, guard: Guard = Guard.WHOLE_KEY
+) -> None:
+    """Append the songplays whose user, second and session are not stored, under unused ids.
+
+    Each task numbers the rows that it writes from a range of its own, above every stored id. The
+    ids have gaps, but need no shuffle and stay unique when a task is retried.
+    """
+    stored, next_id = store.read(SONGPLAYS), 0
     if not store.is_new(SONGPLAYS):
-        stored = store.read(SONGPLAYS)
-        new = unseen_rows(new, stored.where(touched_months(events)), NATURAL_KEYS["songplays"])
         next_id = stored.agg(F.greatest(F.max("songplay_id") + 1, F.lit(0))).first()[0]
-    numbered = with_unique_ids(new, "songplay_id", next_id)
+        if guard is Guard.WHOLE_KEY:
+            stored = stored.where(touched_period(events).in_months())
+    new = guard.admit(songplay_candidates(events, songs), stored, NATURAL_KEYS["songplays"])
+    numbered = new.withColumn("songplay_id", F.monotonically_increasing_id() + next_id)
     store.commit(append={SONGPLAYS: numbered.withColumns(month_parts(F.unix_millis("start_time")))})
 
 
 def load_star(store: Store) -> DataFrame:
-    """Fill the five star tables from staging. Returns each one's rows before, inserted and after."""
+    """Fill the five star tables from staging; returns each one's rows before, added and after."""
     events, records = store.read(staging.STAGING_EVENTS), store.read(staging.STAGING_SONGS)
     version_before = store.version
     run_together(
@@ -144,15 +171,15 @@ def load_star(store: Store) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def load_files(store: Store, input_root: str) -> DataFrame:
+def load_files(store: Store, input_root: str, event_key_of: files.KeyOf = camel_case) -> DataFrame:
     """Stage the log and song files under an input root, then do ``load_star``."""
     store.create(*TABLES)
-    lines = read_json_lines(store.spark, f"{input_root}/{LOG_FOLDER}")
-    song_files = read_whole_files(store.spark, input_root, SONG_FOLDER)
+    lines = files.read_json_lines(store.spark, f"{input_root}/{files.LOG_FOLDER}")
+    song_files = files.read_whole_files(store.spark, input_root, files.SONG_FOLDER)
     run_together(
         store.spark,
         [
-            partial(staging.stage_event_lines, store, lines),
+            partial(staging.stage_event_lines, store, lines, key_of=event_key_of),
             partial(staging.stage_song_files, store, song_files),
         ],
     )

@@ -12,7 +12,7 @@ from playmart.functions.conditions import filled, is_play, names_that_hold
 from playmart.operators.dedup import first_per_key
 from playmart.operators.dimensions import ARTIST_FIELDS, keyed_records
 from playmart.operators.joins import lookup_join
-from playmart.operators.scans import position, scan_groups
+from playmart.operators.ranking import number_rows
 from playmart.schemas import NATURAL_KEYS
 from playmart.sources.tables import read_catalog, read_log, read_table
 
@@ -59,26 +59,24 @@ def discarded_revisions(records: DataFrame, key: str, fields: Sequence[str]) ->
     return compared.where(filled("changed"))
 
 
-def with_file_ordinal(rows: DataFrame) -> DataFrame:
-    """Add ``ordinal``, the zero-based place of each row in its file."""
-    placed = scan_groups(rows, ["file_path"], ["arrival_no"], ordinal=position())
-    return placed.withColumn("ordinal", F.col("ordinal") - 1)
+def plays_keyed_by_ordinal(log: DataFrame) -> DataFrame:
+    """The plays that survive if a row's zero-based ``ordinal`` in its file is the fact's key.
 
+    Rows of every page take up a place in their file. Files load in the order of their paths, and
+    the first play to claim an ordinal keeps it.
+    """
+    claims = number_rows(log, ["arrival_no"], "ordinal", group=["file_path"]).where(is_play())
+    return first_per_key(claims, ["ordinal"], ["file_path"])
 
-def count_ordinal_collisions(log: DataFrame) -> DataFrame:
-    """Per file, the plays that would be lost if a row's place in its file were the fact's key.
 
-    Files load in the order of their paths, and the first play to claim an ordinal keeps it.
-    """
-    rows = log.select("file_path", "arrival_no", is_play().alias("is_play"))
-    claims = with_file_ordinal(rows).where("is_play")
+def count_ordinal_collisions(log: DataFrame) -> DataFrame:
+    """Per file, the plays that ``plays_keyed_by_ordinal`` keeps and those that it drops."""
     kept = (
-        claims.groupBy("ordinal")
-        .agg(F.min("file_path").alias("file_path"))
+        plays_keyed_by_ordinal(log.select("file_path", "arrival_no", "page"))
         .groupBy("file_path")
         .agg(F.count("*").alias("kept"), F.min("ordinal").alias("first_kept_ordinal"))
     )
-    files = rows.groupBy("file_path").agg(F.count_if("is_play").alias("plays"))
+    files = log.groupBy("file_path").agg(F.count_if(is_play()).alias("plays"))
     dropped = (F.col("plays") - F.col("kept")).alias("dropped")
     counts = files.join(kept, "file_path", "left").fillna({"kept": 0})
     return counts.select("file_path", "plays", "kept", dropped, "first_kept_ordinal")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,7 @@ from playmart.functions.text import has_content
 from playmart.operators.dedup import first_per_key
 from playmart.operators.dimensions import user_sightings
 from playmart.operators.events import user_plays
-from playmart.operators.joins import unseen_rows
-from playmart.plans.warehouse import songplay_candidates
+from playmart.plans.warehouse import Guard, songplay_candidates
 from playmart.schemas import NATURAL_KEYS, USER
 from playmart.sources.scratch import materialize
 from playmart.sources.tables import read_log, read_table
@@ -49,20 +49,16 @@ def audit_user_rules(log: DataFrame) -> DataFrame:
     )
 
 
-def audit_insert_guards(candidates: DataFrame, stored: DataFrame, key: tuple[str, ...]) -> DataFrame:
+def audit_insert_guards(candidates: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """How many distinct candidates each guard would insert, and how many new rows it would lose.
 
     ``whole_key`` skips stored keys, ``user_only`` skips all rows of stored users, and
     ``first_load_only`` skips everything unless the table is empty.
     """
-    new = materialize(unseen_rows(candidates, stored, key), "unstored")
-    inserted = {
-        "whole_key": new,
-        "user_only": unseen_rows(new, stored, ["user_id"]),
-        "first_load_only": new.where(~stored.exists()),
-    }
+    new = materialize(Guard.WHOLE_KEY.admit(candidates, stored, key).select(*key), "unstored")
+    inserted = {guard: guard.admit(new, stored, key) for guard in Guard} | {Guard.WHOLE_KEY: new}
     counts = (
-        rows.agg(F.lit(guard).alias("guard"), F.count("*").alias("inserted"))
+        rows.agg(F.lit(guard.value).alias("guard"), F.count("*").alias("inserted"))
         for guard, rows in inserted.items()
     )
     lost = new.agg(F.count("*")).scalar() - F.col("inserted")

@@ -17,8 +17,9 @@ from playmart.functions.conditions import (
     positive_finite,
     present,
 )
+from playmart.parallel import run_together
 from playmart.sources.scratch import scratch_path
-from playmart.sources.sinks import run_together, save
+from playmart.sources.sinks import save
 from playmart.sources.tables import read_log
 
 logger = logging.getLogger(__name__)

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.conditions import filled, is_play, present
 from playmart.functions.text import regions
 from playmart.functions.times import week_start
 from playmart.operators.events import SONG_KEY, distinct_song_plays
-from playmart.operators.ranking import top_per_group
-from playmart.operators.scans import position, scan_groups
+from playmart.operators.ranking import number_rows, top_per_group
 from playmart.sources.tables import read_log
 
 
@@ -24,23 +23,20 @@ def chart_songs(log: DataFrame, size: int = 100) -> DataFrame:
         distinct_song_plays(log)
         .groupBy(week_start("ts").alias("week_start"), *SONG_KEY)
         .agg(F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners"))
-        .withColumns({"by_plays": -F.col("plays"), "by_listeners": -F.col("listeners")})
     )
-    order = ["by_plays", "by_listeners", *SONG_KEY]
-    ranked = scan_groups(counts, ["week_start"], order, position=position())
+    order = [F.desc("plays"), F.desc("listeners"), *SONG_KEY]
+    ranked = number_rows(counts, order, "place", start=1, group=["week_start"])
+    place, entry = F.col("place").cast("int"), ["week_start", *SONG_KEY]
 
-    place = F.col("position").cast("int")
-    weeks_of_song = Window.partitionBy(*SONG_KEY).orderBy("week_start")
-    played_week_before = F.datediff("week_start", F.lag("week_start").over(weeks_of_song)) == 7
-    previous_place = F.when(played_week_before, F.lag(place).over(weeks_of_song))
-    return ranked.select(
-        "week_start",
-        place.alias("position"),
-        *SONG_KEY,
-        "plays",
-        "listeners",
-        previous_place.alias("previous_position"),
-    ).where(F.col("position") <= size)
+    chart = ranked.where(F.col("place") <= size)
+    week_before = ranked.select(
+        F.date_add("week_start", 7).alias("week_start"), *SONG_KEY, place.alias("previous_position")
+    )
+    # The chart has at most ``size`` rows per calendar week, however large the log is.
+    returning = week_before.join(F.broadcast(chart), entry, "left_semi")
+    return chart.join(returning, entry, "left").select(
+        "week_start", place.alias("position"), *SONG_KEY, "plays", "listeners", "previous_position"
+    )
 
 
 def chart_artists_by_region(log: DataFrame, size: int = 10) -> DataFrame:

@@ -21,9 +21,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from playmart.functions.csv_text import RFC_4180
 from playmart.functions.times import utc_date
-from playmart.operators.ranking import number_rows
+from playmart.operators.joins import lookup_join
+from playmart.operators.scans import scan_groups, total_before
 from playmart.schemas import CSV_EVENT, EVENT, LONG, SONG_RECORD, STAMP, TEXT, camel_case, schema
 from playmart.sources import filesystem
+from playmart.sources.scratch import materialize
 
 # The folders of an input root.
 SONG_FOLDER = "song_data"
@@ -32,19 +34,24 @@ LOG_FOLDER = "log_data"
 _ANY_DEPTH = {"recursiveFileLookup": "true"}
 _JSON_FILES = {**_ANY_DEPTH, "pathGlobFilter": "*.json"}
 
+KeyOf = Callable[[str], str]
+"""Gives the name that a column has in the files."""
+
 
 def _source() -> Column:
     """A delivery is one file, or a folder named like one that holds the parts Spark wrote it in."""
-    return F.regexp_replace("_metadata.file_path", r"(?<=\.json|\.csv)/part-[^/]*\z", "")
+    path = F.col("_metadata.file_path")
+    folder = F.substring_index(path, "/part-", 1)
+    return F.when(folder.endswith(".json"), folder).otherwise(path)
 
 
-def _file_shape(stamps: T.StructType, fields: T.StructType, key_of: Callable[[str], str]):
+def _file_shape(stamps: T.StructType, fields: T.StructType, key_of: KeyOf) -> T.StructType:
     keys = {key_of(field.name): field.dataType for field in fields}
     return schema(schema(**keys), stamps, unparsed=TEXT)
 
 
-def _as_records(raw: DataFrame, fields: T.StructType, key_of: Callable[[str], str]) -> DataFrame:
-    named_date = F.regexp_extract("_metadata.file_name", r"\d{4}-\d\d-\d\d", 0).try_cast("date")
+def _as_records(raw: DataFrame, fields: T.StructType, key_of: KeyOf) -> DataFrame:
+    named_date = F.regexp_substr("_metadata.file_name", F.lit(r"\d{4}-\d\d-\d\d")).try_cast("date")
     modified = utc_date(F.unix_millis("_metadata.file_modification_time"))
     fallbacks = {
         "arrival_no": F.lit(None).cast("bigint"),
@@ -64,10 +71,7 @@ def _as_records(raw: DataFrame, fields: T.StructType, key_of: Callable[[str], st
 
 
 def _json_records(
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    fields: T.StructType,
-    key_of: Callable[[str], str],
+    reader: DataFrameReader | DataStreamReader, path: str, fields: T.StructType, key_of: KeyOf
 ) -> DataFrame:
     declared = reader.schema(_file_shape(STAMP, fields, key_of)).options(**_JSON_FILES)
     return _as_records(declared.json(path, columnNameOfCorruptRecord="unparsed"), fields, key_of)
@@ -88,17 +92,23 @@ def read_json_songs(spark: SparkSession, path: str) -> DataFrame:
     return _json_records(spark.read, path, SONG_RECORD, str)
 
 
-def stream_json_events(spark: SparkSession, path: str, files_per_batch: int | None = None):
+def stream_json_events(
+    spark: SparkSession, path: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The events in JSON-lines log files, as the files arrive."""
     return _json_records(_stream_reader(spark, files_per_batch), path, EVENT, camel_case)
 
 
-def stream_json_songs(spark: SparkSession, path: str, files_per_batch: int | None = None):
+def stream_json_songs(
+    spark: SparkSession, path: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The records in JSON song files, as the files arrive."""
     return _json_records(_stream_reader(spark, files_per_batch), path, SONG_RECORD, str)
 
 
-def stream_landed_log(spark: SparkSession, path: str, files_per_batch: int | None = None):
+def stream_landed_log(
+    spark: SparkSession, path: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of a landed Parquet log, as its files arrive."""
     reader = _stream_reader(spark, files_per_batch).options(**_ANY_DEPTH)
     return reader.schema(schema(STAMP, EVENT)).parquet(path)
@@ -126,12 +136,30 @@ def read_csv_events(
 
 
 def number_arrivals(records: DataFrame, start: int = 0) -> DataFrame:
-    """Stamp records fresh from a reader with an ``arrival_no``, by file path and then by line."""
-    lined = records.withColumn("_line", F.monotonically_increasing_id()).drop("arrival_no")
-    numbered = number_rows(lined, ["source", "split", "_line"], "arrival_no", start)
+    """Stamp records fresh from a reader with an ``arrival_no``, by file path and then by line.
+
+    The records are parsed once and written down in the order they were read. Only a count per
+    file split is put in order; the records themselves are never sorted.
+    """
+    marks = {"_split": F.xxhash64("source", "split"), "_serial": F.monotonically_increasing_id()}
+    written = materialize(records.withColumns(marks), "records")
+    splits = written.groupBy("source", "split", "_split").agg(
+        F.count("*").alias("size"), F.min("_serial").alias("low")
+    )
+    placed = scan_groups(splits, [], ["source", "split"], before=total_before("size"))
+    offsets = placed.select("_split", (F.col("before") + start - F.col("low")).alias("_offset"))
+    joined = lookup_join(written, materialize(offsets, "offsets"), ["_split"])
+    numbered = joined.withColumn("arrival_no", F.col("_serial") + F.col("_offset"))
     return numbered.select(*records.columns)
 
 
+def parse_once(records: DataFrame, stamped: bool, start: int = 0) -> DataFrame:
+    """Records from a reader, written down for several uses and numbered unless ``stamped``."""
+    if stamped:
+        return materialize(records.drop("split"), "records")
+    return number_arrivals(records, start).drop("split")
+
+
 def list_json_sources(spark: SparkSession, path: str) -> DataFrame:
     """The ``source`` of every JSON delivery that has content, without opening any."""
     files = spark.read.format("binaryFile").options(**_JSON_FILES).load(path)
@@ -140,15 +168,18 @@ def list_json_sources(spark: SparkSession, path: str) -> DataFrame:
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of JSON files, unparsed and not yet numbered."""
-    return spark.read.options(**_JSON_FILES).text(path).select(
+    lines = spark.read.options(**_JSON_FILES).text(path)
+    return lines.select(
         F.lit(None).cast("bigint").alias("arrival_no"),
         _source().alias("file_path"),
         F.col("value").alias("raw_text"),
     )
 
 
-def read_whole_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Every file in a folder of ``root``, empty ones too: its path below ``root`` and its text."""
+def read_whole_files(
+    spark: SparkSession, root: str, folder: str, with_empty: bool = False
+) -> DataFrame:
+    """Every small file in a folder of ``root``: its path below ``root`` and its whole text."""
     files = spark.read.options(**_ANY_DEPTH).text(f"{root}/{folder}", wholetext=True)
     root_length = len(filesystem.absolute_path(spark, root).rstrip("/"))
 
@@ -156,7 +187,9 @@ def read_whole_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
         path = F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
         return F.substr(path, F.lit(root_length + 2)).alias("file_path")
 
+    texts = files.select(relative("_metadata.file_path"), F.col("value").alias("raw_text"))
+    if not with_empty:
+        return texts
     # A scan skips empty files, so the names come from the listing that Spark made for it.
     listed = spark.createDataFrame(files.inputFiles(), TEXT).select(relative("value"))
-    texts = files.select(relative("_metadata.file_path"), F.col("value").alias("raw_text"))
     return listed.join(texts, "file_path", "left").fillna("")

@@ -1,4 +1,8 @@
-"""Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir``."""
+"""Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir``.
+
+Nothing is cached on the executors. Rows that are needed more than once are written down instead,
+which survives the loss of any executor and lets each reader skip the columns it doesn't use.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +10,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.sources.filesystem import locate
 
-_RUN_FOLDER = f"playmart-{uuid.uuid4().hex}"
+
+def _unique_name(label: str) -> str:
+    return f"{label}-{uuid.uuid4().hex}"
+
+
+_scope_folder = ContextVar("scope_folder", default=_unique_name("playmart"))
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -27,32 +37,31 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside this run's own scratch folder."""
-    return f"{_shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_shared_folder(spark)}/{_scope_folder.get()}/{_unique_name(label)}"
 
 
-def remove_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this run made. Results that read from it become unusable."""
-    system, folder = locate(spark, f"{_shared_folder(spark)}/{_RUN_FOLDER}")
-    system.delete(folder, True)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the block a new scratch folder, and remove that folder when the block ends.
+
+    A DataFrame that was built inside the block must be written or collected inside it too.
+    """
+    name = _unique_name("playmart")
+    system, own_folder = locate(spark, f"{_shared_folder(spark)}/{name}")
+    outer = _scope_folder.set(name)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        system.delete(own_folder, True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows to scratch and read them back.
 
-    This cuts the lineage in a way that survives the loss of any executor, and gives the optimizer
-    the true size of the rows instead of an estimate.
+    This cuts the lineage, and gives the optimizer the size of the rows instead of an estimate.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that feed several writes on the executors; lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -1,9 +1,9 @@
 """Parquet tables that change together or not at all.
 
-Spark writes each change to a folder of its own. A change counts only once a numbered commit file
-lists that folder, so a job that stops halfway leaves every table as it was. Files are never
-changed or removed, which also means that a DataFrame keeps showing the version it was read from.
-A store has one writing application at a time.
+Spark writes each change to a folder of its own, ``data/part=<commit>/table=<name>``. A change
+counts only once a numbered file in ``_commits`` lists that part, so a job that stops halfway leaves
+every table as it was. Files are never changed or removed, which also means that a DataFrame keeps
+showing the version it was read from. A store has one writing application at a time.
 """
 
 from __future__ import annotations
@@ -15,21 +15,19 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.operators.dedup import last_per_key
+from playmart.parallel import run_together
 from playmart.schemas import TEXT, schema
 from playmart.sources import filesystem
-from playmart.sources.sinks import run_together
 
 # A keyed table is rewritten as one part when it has this many, which bounds the cost of a read.
 MAX_UPSERT_PARTS = 16
 MAX_ROWS_PER_COMMIT = 10**12
 
-_PART = "part"
-
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -47,7 +45,20 @@ class Table:
     newest_by: str | None = None
 
 
-Changes = Mapping[Table, DataFrame]
+@dataclass(frozen=True, eq=False)
+class Split:
+    """Rows that are shared out between two unpartitioned tables in a single pass.
+
+    Give the same ``Split`` to ``Store.commit`` as the change of both tables.
+    """
+
+    rows: DataFrame
+    condition: Column
+    if_true: Table
+    otherwise: Table
+
+
+Changes = Mapping[Table, DataFrame | Split]
 
 
 class Store:
@@ -98,10 +109,10 @@ class Store:
     def drop(self, *tables: Table) -> None:
         """Drop the tables if they exist. Their files stay for readers of earlier versions."""
         with self._lock:
-            kept = self._state["tables"].keys() - {table.name for table in tables}
+            kept = sorted(self._state["tables"].keys() - {table.name for table in tables})
             self._publish(
-                tables={name: self._state["tables"][name] for name in sorted(kept)},
-                parts={name: self._state["parts"][name] for name in sorted(kept)},
+                tables={name: self._state["tables"][name] for name in kept},
+                parts={name: self._state["parts"][name] for name in kept},
             )
 
     def is_new(self, table: Table) -> bool:
@@ -112,19 +123,19 @@ class Store:
         """The rows of a table."""
         rows = self._read_parts(table)
         if table.upsert_key and len(self._parts(table)) > 1:
-            rows = last_per_key(rows, table.upsert_key, [table.newest_by or _PART])
+            rows = last_per_key(rows, table.upsert_key, [table.newest_by or "part"])
         return rows.select(*table.schema.names)
 
+    def read_marking_new(self, table: Table, since_version: int) -> DataFrame:
+        """The rows of an append-only table; ``is_new`` marks those added after a version."""
+        is_new = F.substring_index("part", "-", 1).cast("bigint") > since_version
+        return self._read_parts(table).select(*table.schema.names, is_new.alias("is_new"))
+
     def create_views(self) -> None:
         """Make every table, as it is now, available to ``spark.sql`` under its name."""
         for table in self.tables():
             self.read(table).createOrReplaceTempView(table.name)
 
-    def read_marking_new(self, table: Table, since_version: int) -> DataFrame:
-        """The rows of an append-only table; ``is_new`` marks those added after a version."""
-        is_new = F.substring_index(_PART, "-", 1).cast("bigint") > since_version
-        return self._read_parts(table).select(*table.schema.names, is_new.alias("is_new"))
-
     def commit(
         self,
         append: Changes | None = None,
@@ -134,40 +145,73 @@ class Store:
         """Append to some tables, replace the rows of others and record progress, atomically."""
         append, replace = append or {}, replace or {}
         part = f"{self.version + 1:012d}-{uuid.uuid4().hex[:12]}"
-        changes = {**append, **replace}
-        run_together(self.spark, [partial(self._write, t, changes[t], part) for t in changes])
+        written = self._write({**append, **replace}, part)
         with self._lock:
-            parts = {table.name: [*self._parts(table), part] for table in append}
-            parts |= {table.name: [part] for table in replace}
-            self._publish(
-                parts=self._state["parts"] | parts, marks=self._state["marks"] | dict(marks or {})
-            )
+            parts = self._state["parts"] | {table.name: [] for table in replace}
+            parts |= {table.name: [*parts[table.name], part] for table in written}
+            self._publish(parts=parts, marks=self._state["marks"] | dict(marks or {}))
         for table in append:
             if table.upsert_key and len(self._parts(table)) >= MAX_UPSERT_PARTS:
                 self.compact(table)
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that many small commits have built as one part of well-sized files."""
-        self.commit(replace={table: self.read(table).hint("rebalance", *table.partition_by)})
+        """Rewrite a table that many small commits have built as one part of well-sized files.
+
+        A keyed table is put in key order, so that a filter on the key skips most of its files.
+        """
+        rows, key = self.read(table), table.upsert_key
+        if key:
+            arranged = rows.repartitionByRange(*key).sortWithinPartitions(*key)
+        else:
+            arranged = rows.hint("rebalance", *table.partition_by)
+        self.commit(replace={table: arranged})
+
+    def _require(self, table: Table) -> None:
+        if table.name not in self._state["tables"]:
+            raise LookupError(f"{self.root} has no table named {table.name}")
 
     def _parts(self, table: Table) -> list[str]:
-        if table.name not in self._state["parts"]:
-            raise LookupError(f"{self.root} has no table named {table.name}")
+        self._require(table)
         return self._state["parts"][table.name]
 
-    def _write(self, table: Table, rows: DataFrame, part: str) -> None:
-        self._parts(table)
+    def _part_folder(self, part: str) -> str:
+        return f"{self.root}/data/part={part}"
+
+    def _table_folder(self, part: str, table: Table) -> str:
+        return f"{self._part_folder(part)}/table={table.name}"
+
+    def _write(self, changes: Changes, part: str) -> list[Table]:
+        """Write the changes side by side, and return the tables that have files in the part."""
+        writes = {}
+        for table, change in changes.items():
+            self._require(table)
+            if isinstance(change, Split):
+                writes[change] = partial(self._write_split, change, part)
+            else:
+                writes[table] = partial(self._write_rows, table, change, part)
+        if sum(isinstance(target, Split) for target in writes) > 1:
+            raise ValueError("A commit can hold only one split")
+        run_together(self.spark, writes.values())
+        return [t for t in changes if filesystem.exists(self.spark, self._table_folder(part, t))]
+
+    def _write_rows(self, table: Table, rows: DataFrame, part: str) -> None:
         writer = rows.select(*table.schema.names).to(table.schema).write
-        writer.partitionBy(*table.partition_by).parquet(f"{self.root}/{table.name}/{_PART}={part}")
+        writer.partitionBy(*table.partition_by).parquet(self._table_folder(part, table))
+
+    def _write_split(self, split: Split, part: str) -> None:
+        both = schema(split.if_true.schema, split.otherwise.schema, table=TEXT)
+        name = F.when(split.condition, split.if_true.name).otherwise(split.otherwise.name)
+        writer = split.rows.withColumn("table", name).select(*both.names).to(both).write
+        writer.mode("append").partitionBy("table").parquet(self._part_folder(part))
 
     def _read_parts(self, table: Table) -> DataFrame:
-        stored = schema(table.schema, **{_PART: TEXT})
+        stored = schema(table.schema, part=TEXT)
         if self.is_new(table):
+            # Unlike an empty list of rows, this is known to be empty, so joins to it are dropped.
             nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in stored]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        folder = f"{self.root}/{table.name}"
-        reader = self.spark.read.schema(stored).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/{_PART}={part}" for part in self._parts(table)))
+        reader = self.spark.read.schema(stored).option("basePath", f"{self.root}/data")
+        return reader.parquet(*(self._table_folder(part, table) for part in self._parts(table)))
 
     def _publish(self, **changed: dict) -> None:
         state = self._state | changed

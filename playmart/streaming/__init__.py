@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep the tables of a store current.
 
-Events may arrive weeks late and none may be dropped, so no job has a watermark. What a job has to
-remember about the past lives in month-partitioned tables, of which a batch reads only the months
-that it touches. Results are the same whatever the batch sizes and wherever a job is restarted.
+Events may arrive weeks late and none may be dropped, so no job has a watermark. Counters live in
+Spark's state store. Memories of single events, which would outgrow it, live in month-partitioned
+tables, of which a batch reads only the period that it touches. Results are the same whatever the
+batch sizes and wherever a job is restarted.
 """

@@ -9,22 +9,22 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart.functions.conditions import UPGRADE_PAGE, is_attributable, is_play, on_page, present
 from playmart.functions.times import HOUR_MS, floor_div, instant, month_parts
 from playmart.operators.events import SONG_KEY
-from playmart.operators.joins import lookup_join, unseen_keys
-from playmart.operators.months import touched_months
+from playmart.operators.joins import lookup_join
+from playmart.operators.periods import touched_period
+from playmart.operators.unseen import unseen_keys
 from playmart.schemas import BY_MONTH, INSTANT, LONG, MONTH, TEXT, schema
+from playmart.sources.scratch import materialize
 from playmart.sources.store import Changes, Store, Table
-from playmart.streaming.batches import Keep, start_batches
+from playmart.streaming.batches import start_batches
 
 LOOK_BACK_MS = HOUR_MS
 
 _UPGRADE = schema(user_id=TEXT, ts=LONG)
 _PLAY = schema(_UPGRADE, artist=TEXT, song=TEXT)
+_PAIR = schema(user_id=TEXT, upgraded_at=INSTANT, played_at=INSTANT, artist=TEXT, song=TEXT)
 SEEN_UPGRADES = Table("seen_upgrades", schema(_UPGRADE, MONTH), BY_MONTH)
 SEEN_PLAYS = Table("seen_plays", schema(_PLAY, MONTH), BY_MONTH)
-UPGRADE_PLAYS = Table(
-    "upgrade_plays",
-    schema(user_id=TEXT, upgraded_at=INSTANT, played_at=INSTANT, artist=TEXT, song=TEXT),
-)
+UPGRADE_PLAYS = Table("upgrade_plays", _PAIR)
 
 
 def plays_before_upgrades(plays: DataFrame, upgrades: DataFrame) -> DataFrame:
@@ -45,27 +45,30 @@ def plays_before_upgrades(plays: DataFrame, upgrades: DataFrame) -> DataFrame:
     )
 
 
-def start_attribution(log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Append each pair of upgrade and play once, in the batch that brings the later of the two."""
-    store.create(SEEN_UPGRADES, SEEN_PLAYS, UPGRADE_PLAYS)
-
-    def changes(batch: DataFrame, keep: Keep) -> Changes:
-        events = keep(batch)
-        in_reach = touched_months(events, "ts", LOOK_BACK_MS)
+def _attribution_changes(store: Store, batch: DataFrame) -> Changes:
+    """Re-sent events are weeded out among the few pairs rather than among all the plays."""
+    period = touched_period(batch, LOOK_BACK_MS)
+    old_plays = store.read(SEEN_PLAYS).where(period.covers("ts")).select(*_PLAY.names)
+    old_upgrades = store.read(SEEN_UPGRADES).where(period.covers("ts")).select(*_UPGRADE.names)
+    emitted = store.read(UPGRADE_PLAYS).where(F.col("played_at") >= instant(F.lit(period.first_ms)))
 
-        def old_and_new(table: Table, rows: DataFrame, key: list[str]) -> tuple[DataFrame, ...]:
-            old = store.read(table).where(in_reach).select(*key)
-            return old, keep(unseen_keys(rows.select(*key).distinct(), old, key))
+    plays = batch.where(is_play()).select(*_PLAY.names)
+    upgrades = materialize(batch.where(~is_play()).select(*_UPGRADE.names).distinct(), "upgrades")
+    with_new_play = plays_before_upgrades(plays, old_upgrades.unionByName(upgrades))
+    with_old_play = plays_before_upgrades(old_plays, upgrades)
+    pairs = with_new_play.unionByName(with_old_play).distinct()
+    return {
+        SEEN_PLAYS: plays.withColumns(month_parts("ts")),
+        SEEN_UPGRADES: upgrades.withColumns(month_parts("ts")),
+        UPGRADE_PLAYS: unseen_keys(pairs, emitted, _PAIR.names),
+    }
 
-        old_plays, plays = old_and_new(SEEN_PLAYS, events.where(is_play()), _PLAY.names)
-        old_upgrades, upgrades = old_and_new(SEEN_UPGRADES, events.where(~is_play()), _UPGRADE.names)
-        pairs = plays_before_upgrades(plays, old_upgrades.unionByName(upgrades))
-        return {
-            SEEN_PLAYS: plays.withColumns(month_parts("ts")),
-            SEEN_UPGRADES: upgrades.withColumns(month_parts("ts")),
-            UPGRADE_PLAYS: pairs.unionByName(plays_before_upgrades(old_plays, upgrades)),
-        }
 
+def start_attribution(log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """Append each pair of upgrade and play once, in the batch that brings the later of the two."""
+    store.create(SEEN_UPGRADES, SEEN_PLAYS, UPGRADE_PLAYS)
     relevant = is_attributable() & (on_page(UPGRADE_PAGE) | (is_play() & present(*SONG_KEY)))
     events = log.where(relevant).select("page", *_PLAY.names)
-    return start_batches(events, store, "attribution", changes, every)
+    return start_batches(
+        events, store, "attribution", lambda batch: _attribution_changes(store, batch), every
+    )

@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.sources.scratch import cached
+from playmart.session import default_settings
+from playmart.sources.scratch import scratch_scope
 from playmart.sources.store import Changes, Store
 
-Keep = Callable[[DataFrame], DataFrame]
-"""Caches rows until the batch has been committed."""
+# Keeps the state of streaming aggregations on disk instead of in the executors' heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+ChangesOf = Callable[[DataFrame], Changes]
+"""Gives the rows that one batch appends to each table."""
 
 
 def commit_batch(
-    store: Store,
-    name: str,
-    changes: Callable[[DataFrame, Keep], Changes],
-    batch: DataFrame,
-    batch_id: int,
+    store: Store, name: str, changes: ChangesOf, batch: DataFrame, batch_id: int
 ) -> None:
     """Append a batch's changes together with its number, unless that number is committed already.
 
@@ -33,16 +36,15 @@ def commit_batch(
         # Stateful operators only save their state when the batch is read to its end.
         batch.write.format("noop").mode("overwrite").save()
         return
-    with ExitStack() as kept:
-        appended = changes(batch, lambda rows: kept.enter_context(cached(rows)))
-        store.commit(append=appended, marks={name: batch_id})
+    with scratch_scope(store.spark):
+        store.commit(append=changes(batch), marks={name: batch_id})
 
 
 def start_batches(
     stream: DataFrame,
     store: Store,
     name: str,
-    changes: Callable[[DataFrame, Keep], Changes],
+    changes: ChangesOf,
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -52,10 +54,11 @@ def start_batches(
     what has arrived and then stops.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .foreachBatch(lambda batch, batch_id: commit_batch(store, name, changes, batch, batch_id))
         .trigger(**trigger)
-        .start()
     )
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
+        return writer.start()

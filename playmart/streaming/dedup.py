@@ -6,27 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.conditions import present
-from playmart.operators.dedup import first_per_key
+from playmart.functions.times import month_parts
 from playmart.operators.events import EVENT_KEY
-from playmart.operators.joins import unseen_keys
+from playmart.operators.periods import touched_period
+from playmart.operators.unseen import first_unseen
 from playmart.schemas import BY_MONTH, EVENT, MONTH, STAMP, schema
+from playmart.sources.files import number_arrivals
 from playmart.sources.store import Changes, Store, Table
-from playmart.streaming.batches import Keep, start_batches
-from playmart.streaming.memory import not_yet_in
+from playmart.streaming.batches import start_batches
 
 IDENTITY = (*EVENT_KEY, "ts")
 EVENTS = Table("events", schema(STAMP, EVENT, MONTH), BY_MONTH)
 UNKEYED_EVENTS = Table("unkeyed_events", schema(STAMP, EVENT))
 
 
-def start_dedup(log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Append the first copy of each session, item and time; rows that lack one are set aside."""
+def start_dedup(
+    log: DataFrame, store: Store, every: str | None = None, stamped: bool = False
+) -> StreamingQuery:
+    """Append the first copy of each session, item and time; rows that lack one are set aside.
+
+    The output table is also the job's memory, so a copy is recognised however late it comes.
+    """
     store.create(EVENTS, UNKEYED_EVENTS)
 
-    def changes(batch: DataFrame, keep: Keep) -> Changes:
-        keyed = present(*IDENTITY)
-        firsts = first_per_key(keep(batch).where(keyed), IDENTITY)
-        unkeyed = unseen_keys(batch.where(~keyed), store.read(UNKEYED_EVENTS), ["arrival_no"])
-        return {EVENTS: not_yet_in(store, EVENTS, firsts, IDENTITY), UNKEYED_EVENTS: unkeyed}
+    def changes(batch: DataFrame) -> Changes:
+        rows = batch if stamped else number_arrivals(batch, store.next_arrival_no())
+        keyed, passed_on = present(*IDENTITY), store.read(EVENTS)
+        if not store.is_new(EVENTS):
+            passed_on = passed_on.where(touched_period(rows).covers("ts"))
+        firsts = first_unseen(rows.where(keyed), passed_on, IDENTITY)
+        unkeyed = first_unseen(rows.where(~keyed), store.read(UNKEYED_EVENTS), ["arrival_no"])
+        return {EVENTS: firsts.withColumns(month_parts("ts")), UNKEYED_EVENTS: unkeyed}
 
     return start_batches(log, store, "dedup", changes, every)

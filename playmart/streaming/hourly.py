@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.conditions import PAID, at_level, filled
-from playmart.functions.times import HOUR_MS, floor_to, instant, utc_date
+from playmart.functions.times import HOUR_MS, floor_to, instant, month_parts, utc_date
 from playmart.operators.events import timed_plays
+from playmart.operators.periods import touched_period
+from playmart.operators.unseen import unseen_keys
 from playmart.schemas import BY_MONTH, EVENT, INSTANT, LONG, MONTH, STAMP, TEXT, schema
+from playmart.sources.scratch import materialize
 from playmart.sources.store import Changes, Store, Table
-from playmart.streaming.batches import Keep, start_batches
-from playmart.streaming.memory import not_yet_in
+from playmart.streaming.batches import start_batches
 
 _COUNTS = schema(plays=LONG, paid_plays=LONG, listeners=LONG, late_plays=LONG)
 HOURLY_PLAYS = Table(
@@ -23,6 +25,32 @@ HOURLY_LISTENERS = Table("hourly_listeners", schema(MONTH, ts=LONG, user_id=TEXT
 LATE_PLAYS = Table("late_plays", schema(STAMP, EVENT))
 
 
+def _count_by_hour_and_user(plays: DataFrame, is_late: Column) -> DataFrame:
+    return plays.groupBy(floor_to("ts", HOUR_MS).alias("ts"), "user_id").agg(
+        F.count_if(~is_late).alias("plays"),
+        F.count_if(~is_late & at_level(PAID)).alias("paid_plays"),
+        F.count_if(is_late).alias("late_plays"),
+    )
+
+
+def _uncounted_listeners(store: Store, by_user: DataFrame) -> DataFrame:
+    """Late plays bring no listeners, so only the hours within the allowance are ever read back."""
+    heard = by_user.where((F.col("plays") > 0) & filled("user_id")).select("ts", "user_id")
+    if store.is_new(HOURLY_LISTENERS):
+        return heard
+    counted = store.read(HOURLY_LISTENERS).where(touched_period(heard).covers("ts"))
+    return unseen_keys(heard, counted, heard.columns)
+
+
+def _updated_hours(store: Store, additions: DataFrame) -> DataFrame:
+    added = additions.groupBy(instant("ts").alias("hour_start")).agg(
+        *(F.sum(name).alias(name) for name in _COUNTS.names)
+    )
+    before = store.read(HOURLY_PLAYS).select("hour_start", F.struct(*_COUNTS.names).alias("old"))
+    totals = {name: F.zeroifnull(name) + F.zeroifnull(F.col("old")[name]) for name in _COUNTS.names}
+    return added.join(before, "hour_start", "left").withColumns(totals)
+
+
 def start_hourly_plays(
     log: DataFrame, store: Store, every: str | None = None, allowance_days: int = 2
 ) -> StreamingQuery:
@@ -32,28 +60,18 @@ def start_hourly_plays(
     log happens to be cut into batches.
     """
     store.create(HOURLY_PLAYS, HOURLY_LISTENERS, LATE_PLAYS)
+    is_late = F.datediff("file_date", utc_date("ts")) > allowance_days
 
-    def changes(batch: DataFrame, keep: Keep) -> Changes:
-        plays = keep(batch)
-        is_late = F.datediff("file_date", utc_date("ts")) > allowance_days
-        hour_start = instant("ts", HOUR_MS).alias("hour_start")
-
-        heard = plays.where(~is_late & filled("user_id"))
-        heard = heard.select(floor_to("ts", HOUR_MS).alias("ts"), "user_id").distinct()
-        newcomers = keep(not_yet_in(store, HOURLY_LISTENERS, heard, heard.columns))
-        added = plays.groupBy(hour_start).agg(
-            F.count_if(~is_late).alias("plays"),
-            F.count_if(~is_late & at_level(PAID)).alias("paid_plays"),
-            F.count_if(is_late).alias("late_plays"),
+    def changes(batch: DataFrame) -> Changes:
+        by_user = materialize(_count_by_hour_and_user(batch, is_late), "hourly-counts")
+        listeners = _uncounted_listeners(store, by_user)
+        additions = by_user.unionByName(
+            listeners.withColumn("listeners", F.lit(1)), allowMissingColumns=True
         )
-        listeners = newcomers.groupBy(hour_start).agg(F.count("*").alias("listeners"))
-        before = store.read(HOURLY_PLAYS).select("hour_start", F.struct(*_COUNTS.names).alias("old"))
-        totals = {n: F.zeroifnull(n) + F.zeroifnull(F.col("old")[n]) for n in _COUNTS.names}
-        joined = added.join(listeners, "hour_start", "left").join(before, "hour_start", "left")
         return {
-            HOURLY_PLAYS: joined.withColumns(totals),
-            HOURLY_LISTENERS: newcomers,
-            LATE_PLAYS: plays.where(is_late),
+            HOURLY_PLAYS: _updated_hours(store, additions),
+            HOURLY_LISTENERS: listeners.withColumns(month_parts("ts")),
+            LATE_PLAYS: batch.where(is_late),
         }
 
     return start_batches(timed_plays(log), store, "hourly_plays", changes, every)

@@ -1,4 +1,7 @@
-"""Keeping the keyed star current as song and log files arrive."""
+"""Keeping the keyed star current as song and log files arrive.
+
+Unless the files are ``stamped`` with arrival numbers, each batch is numbered by path and line.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.plans import star
-from playmart.sources.files import number_arrivals
+from playmart.sources.files import parse_once
 from playmart.sources.store import Changes, Store
-from playmart.streaming.batches import Keep, start_batches
-
-
-def _stamped(store: Store, batch: DataFrame, keep: Keep, stamped: bool) -> DataFrame:
-    return keep(batch) if stamped else number_arrivals(batch, store.next_arrival_no())
+from playmart.streaming.batches import start_batches
 
 
 def start_catalog_ingest(
@@ -22,8 +21,8 @@ def start_catalog_ingest(
     """Add each unseen song and artist from its first record; records without ids are set aside."""
     store.create(*star.TABLES)
 
-    def changes(batch: DataFrame, keep: Keep) -> Changes:
-        return star.song_changes(store, _stamped(store, batch, keep, stamped))
+    def changes(batch: DataFrame) -> Changes:
+        return star.song_changes(store, parse_once(batch, stamped, store.next_arrival_no()))
 
     return start_batches(records, store, "catalog_ingest", changes, every)
 
@@ -31,16 +30,17 @@ def start_catalog_ingest(
 def start_log_ingest(
     events: DataFrame, store: Store, every: str | None = None, stamped: bool = False
 ) -> StreamingQuery:
-    """Add songplays, instants and users. Of a user's plays at one instant and session, the first wins.
+    """Add songplays, instants and users, all in one commit per batch.
 
-    Songs are resolved against the store's catalogue as it is when the job starts.
+    Of a user's plays at one instant in one session, the first to arrive wins. Songs are resolved
+    against the store's catalogue as it is when the job starts.
     """
     store.create(*star.TABLES)
     index = star.song_index(store)
 
-    def changes(batch: DataFrame, keep: Keep) -> Changes:
-        numbered = _stamped(store, batch, keep, stamped)
-        return star.event_changes(store, numbered, index, star.BY_LISTENING)
+    def changes(batch: DataFrame) -> Changes:
+        parsed = parse_once(batch, stamped, store.next_arrival_no())
+        return star.event_changes(store, parsed, index, star.BY_LISTENING)
 
     return start_batches(events, store, "log_ingest", changes, every)
 

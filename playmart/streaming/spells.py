@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.times import MINUTE_MS, floor_div, instant
+from playmart.functions.times import MINUTE_MS, floor_div, instant, month_parts
 from playmart.operators.events import user_plays
 from playmart.operators.intervals import with_chain_start
+from playmart.operators.periods import Period, touched_period
+from playmart.operators.unseen import narrowed_to, unseen_keys
 from playmart.schemas import BY_MONTH, LONG, MONTH, TEXT, schema
+from playmart.sources.scratch import materialize
 from playmart.sources.store import Changes, Store, Table
-from playmart.streaming.batches import Keep, start_batches
-from playmart.streaming.memory import not_yet_in
+from playmart.streaming.batches import start_batches
 
 MAX_PAUSE_MS = 30 * MINUTE_MS
 
@@ -21,7 +23,7 @@ SPELL_PLAYS = Table("spell_plays", schema(MONTH, user_id=TEXT, ts=LONG), BY_MONT
 SPELLS = Table(
     "spells",
     schema(user_id=TEXT, started=LONG, ended=LONG, plays=LONG),
-    upsert_key=("user_id", "started", "ended"),
+    upsert_key=("ended", "started", "user_id"),
 )
 
 
@@ -31,46 +33,51 @@ def read_spells(store: Store) -> DataFrame:
     return spells.withColumns({name: instant(name) for name in ("started", "ended")})
 
 
-def _spells_in_reach(store: Store, pieces: DataFrame) -> DataFrame:
-    """The stored spells that lie close enough to their user's new plays to be affected."""
-    reach = [
-        (F.min("started") - MAX_PAUSE_MS).alias("earliest"),
-        (F.max("ended") + MAX_PAUSE_MS).alias("latest"),
-    ]
-    stored = store.read(SPELLS)
-    if not store.is_new(SPELLS):
-        # A literal bound on a key column reaches the files, and skips those of older batches.
-        stored = stored.where(F.col("ended") >= F.lit(pieces.agg(*reach).first().earliest))
-    near = (F.col("ended") >= F.col("earliest")) & (F.col("started") <= F.col("latest"))
-    by_user = stored.join(pieces.groupBy("user_id").agg(*reach), "user_id")
-    return by_user.where(near & (F.col("plays") > 0)).select(*stored.columns)
+def _spells_in_reach(store: Store, plays: DataFrame, period: Period) -> DataFrame:
+    """At least those stored spells that the plays can extend or join."""
+    overlaps = (F.col("ended") >= period.first_ms) & (F.col("started") <= period.last_ms)
+    return narrowed_to(store.read(SPELLS).where(overlaps), plays, ["user_id"]).where("plays > 0")
 
 
-def _spell_changes(store: Store, new_plays: DataFrame) -> DataFrame:
+def _spell_changes(new_plays: DataFrame, stored: DataFrame) -> DataFrame:
+    """The spells that have a new play and, without plays, the stored spells that they absorb."""
     # Plays in one slot of the pause's length always share a spell, so a user has at most 48
     # pieces a day, however much they play.
     pieces = (
         new_plays.groupBy("user_id", floor_div("ts", MAX_PAUSE_MS).alias("slot"))
         .agg(F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count("*").alias("plays"))
-        .drop("slot")
+        .select(*stored.columns, F.lit(True).alias("is_new"))
     )
-    earlier = _spells_in_reach(store, pieces)
-    merged = (
-        with_chain_start(pieces.unionByName(earlier), ["user_id"], MAX_PAUSE_MS)
-        .groupBy("user_id", F.col("chain_start").alias("started"))
-        .agg(F.max("ended").alias("ended"), F.sum("plays").alias("plays"))
+    parts = pieces.unionByName(stored.withColumn("is_new", F.lit(False)))
+    chain = Window.partitionBy("user_id", "chain_start")
+    whole = F.struct(
+        F.col("chain_start").alias("started"),
+        F.max("ended").over(chain).alias("ended"),
+        F.sum("plays").over(chain).alias("plays"),
+    )
+    absorbed = F.when(~F.col("is_new"), F.struct("started", "ended", F.lit(0).alias("plays")))
+    return (
+        with_chain_start(parts, ["user_id"], MAX_PAUSE_MS)
+        .withColumns({"whole": whole, "grew": F.bool_or("is_new").over(chain)})
+        .where("grew")
+        .select("user_id", F.inline(F.array_compact(F.array("whole", absorbed))))
+        # Every part names its whole spell, which outweighs an absorbed one with the same bounds.
+        .groupBy(*SPELLS.upsert_key)
+        .agg(F.max("plays").alias("plays"))
     )
-    before = earlier.withColumnRenamed("plays", "plays_before")
-    compared = merged.join(before, list(SPELLS.upsert_key), "full").fillna(0)
-    return compared.where(F.col("plays") != F.col("plays_before"))
 
 
 def start_spells(log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``spells`` current. A late play may extend a spell or join two; a repeat counts once."""
     store.create(SPELL_PLAYS, SPELLS)
 
-    def changes(batch: DataFrame, keep: Keep) -> Changes:
-        new_plays = keep(not_yet_in(store, SPELL_PLAYS, batch.distinct(), batch.columns))
-        return {SPELL_PLAYS: new_plays, SPELLS: _spell_changes(store, new_plays)}
+    def changes(batch: DataFrame) -> Changes:
+        period = touched_period(batch, MAX_PAUSE_MS)
+        counted = store.read(SPELL_PLAYS).where(period.covers("ts"))
+        plays = materialize(unseen_keys(batch.distinct(), counted, batch.columns), "new-plays")
+        return {
+            SPELL_PLAYS: plays.withColumns(month_parts("ts")),
+            SPELLS: _spell_changes(plays, _spells_in_reach(store, plays, period)),
+        }
 
     return start_batches(user_plays(log).select("user_id", "ts"), store, "spells", changes, every)

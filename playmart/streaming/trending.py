@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.conditions import present
-from playmart.functions.times import DAY_MS, HOUR_MS, floor_to, instant, month_parts
+from playmart.functions.times import instant
 from playmart.operators.events import SONG_KEY, timed_plays
 from playmart.operators.ranking import top_per_group
-from playmart.schemas import BY_MONTH, INSTANT, INT, LONG, MONTH, TEXT, schema
+from playmart.schemas import INSTANT, INT, LONG, TEXT, schema
 from playmart.sources.store import Changes, Store, Table
-from playmart.streaming.batches import Keep, start_batches
-from playmart.streaming.memory import read_around
+from playmart.streaming.batches import start_batches
 
-WINDOW_MS = DAY_MS
-SLIDE_MS = 6 * HOUR_MS
+WINDOW = "24 hours"
+SLIDE = "6 hours"
 
-# Each batch's plays per song and slide; ts is the start of the slide.
-SLIDE_PLAYS = Table(
-    "slide_plays", schema(MONTH, ts=LONG, artist=TEXT, song=TEXT, plays=LONG), BY_MONTH
-)
 # A window's list never gets shorter, so upserting by position replaces all of it.
 TRENDING_SONGS = Table(
     "trending_songs",
@@ -30,31 +25,37 @@ TRENDING_SONGS = Table(
 )
 
 
-def _windows_of_slide() -> Column:
-    starts = (instant(F.col("ts") - back) for back in range(0, WINDOW_MS, SLIDE_MS))
-    return F.explode(F.array(*starts)).alias("window_start")
+def window_plays(log: DataFrame) -> DataFrame:
+    """Each song's plays per sliding window, from a table or a stream. Repeats count."""
+    plays = timed_plays(log).where(present(*SONG_KEY))
+    counts = plays.groupBy(F.window(instant("ts"), WINDOW, SLIDE), *SONG_KEY).count()
+    return counts.select("window.start", *SONG_KEY, "count").toDF("window_start", *SONG_KEY, "plays")
+
+
+def _republished(published: DataFrame, changed: DataFrame, size: int) -> DataFrame:
+    """The new lists of the windows that have ``changed`` counts.
+
+    Counts only grow, so a new list is the best of the old list and of the songs that changed.
+    """
+    window, order = ["window_start"], [F.desc("plays"), *SONG_KEY]
+    challengers = top_per_group(changed, window, order, size).withColumn("changed", F.lit(True))
+    contenders = (
+        challengers.unionByName(published.withColumn("changed", F.lit(False)))
+        .withColumn("changed", F.bool_or("changed").over(Window.partitionBy(*window)))
+        .where("changed")
+        .groupBy(*window, *SONG_KEY)
+        .agg(F.max("plays").alias("plays"))
+    )
+    return top_per_group(contenders, window, order, size)
 
 
 def start_trending_songs(
     log: DataFrame, store: Store, every: str | None = None, size: int = 10
 ) -> StreamingQuery:
     """Republish the top songs of every window that a batch touches, however old the window is."""
-    store.create(SLIDE_PLAYS, TRENDING_SONGS)
-
-    def changes(batch: DataFrame, keep: Keep) -> Changes:
-        slides = batch.groupBy(floor_to("ts", SLIDE_MS).alias("ts"), *SONG_KEY)
-        added = keep(slides.agg(F.count("*").alias("plays")).withColumns(month_parts("ts")))
-        touched = added.select(_windows_of_slide()).distinct()
-        counts = (
-            added.unionByName(read_around(store, SLIDE_PLAYS, added, WINDOW_MS))
-            .select(_windows_of_slide(), *SONG_KEY, "plays")
-            # Four windows per calendar day, however large the batch is.
-            .join(F.broadcast(touched), "window_start", "left_semi")
-            .groupBy("window_start", *SONG_KEY)
-            .agg(F.sum("plays").alias("plays"))
-        )
-        lists = top_per_group(counts, ["window_start"], [F.desc("plays"), *SONG_KEY], size)
-        return {SLIDE_PLAYS: added, TRENDING_SONGS: lists}
-
-    plays = timed_plays(log).where(present(*SONG_KEY)).select("ts", *SONG_KEY)
-    return start_batches(plays, store, "trending_songs", changes, every)
+    store.create(TRENDING_SONGS)
+
+    def changes(changed: DataFrame) -> Changes:
+        return {TRENDING_SONGS: _republished(store.read(TRENDING_SONGS), changed, size)}
+
+    return start_batches(window_plays(log), store, "trending_songs", changes, every, "update")

@@ -28,7 +28,7 @@ USER_STATE = Table(
 
 
 def user_states(log: DataFrame) -> DataFrame:
-    """Each user's state, from a table or a stream. Event time decides what is latest, not arrival."""
+    """Each user's state, from a table or a stream. Event time decides what is latest."""
     order = F.struct("ts", "arrival_no")
     users = log.where(is_attributable()).groupBy("user_id")
     return users.agg(
@@ -42,13 +42,11 @@ def user_states(log: DataFrame) -> DataFrame:
 
 
 def start_user_state(log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Upsert the users whom each batch changes. Spark's state holds one fixed-size row per user."""
+    """Upsert the users whom each batch changes. Spark's state holds one fixed-size row per user.
+
+    Events at the same instant are told apart by arrival number, so the log should be stamped.
+    """
     store.create(USER_STATE)
     return start_batches(
-        user_states(log),
-        store,
-        "user_state",
-        lambda changed, keep: {USER_STATE: changed},
-        every,
-        output_mode="update",
+        user_states(log), store, "user_state", lambda rows: {USER_STATE: rows}, every, "update"
     )
