@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import inspect
+import io
 import math
 from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -28,6 +31,21 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*columns))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text, from the result at the top down to the scans."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def grouped(rows: Iterable[dict], *columns: str) -> dict[object, list[dict]]:
+    """The rows, in their order, under each value of one column or each tuple of several."""
+    groups = {}
+    for row in rows:
+        groups.setdefault(itemgetter(*columns)(row), []).append(row)
+    return groups
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]
@@ -40,10 +58,14 @@ def _same(left, right) -> bool:
     return left == right
 
 
-def assert_rows(result: DataFrame | list[tuple], expected: Iterable[tuple]) -> None:
+def _in_order(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
+    listed = rows_of(rows) if isinstance(rows, DataFrame) else rows
+    return sorted((tuple(map(_plain, row)) for row in listed), key=_sort_key)
+
+
+def assert_rows(result: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """The same rows in any order, repeats included; floats may differ in their last digits."""
-    actual = sorted(rows_of(result) if isinstance(result, DataFrame) else result, key=_sort_key)
-    expected = sorted((tuple(map(_plain, row)) for row in expected), key=_sort_key)
+    actual, expected = _in_order(result), _in_order(expected)
     for got, wanted in zip(actual, expected):
         same = len(got) == len(wanted) and all(map(_same, got, wanted))
         assert same, f"{got} != {wanted} ({len(actual)} rows, expected {len(expected)})"

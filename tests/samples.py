@@ -116,6 +116,15 @@ def write_lines(path: Path, lines: Iterable[str]) -> None:
     path.write_text("\n".join(lines), encoding="utf-8")
 
 
+def write_input_root(root: Path, records: Iterable[dict], *days: Iterable[dict]) -> str:
+    """A file per song record and a file per day of events, laid out as the app delivers them."""
+    for number, row in enumerate(records):
+        write_lines(root / f"song_data/A/B/C/TR{number:03}.json", [record_json(row)])
+    for day, events in enumerate(days, MONDAY.day):
+        write_lines(root / f"log_data/2024/11/2024-11-{day:02}-events.json", map(event_json, events))
+    return str(root)
+
+
 def write_csv(path: Path, rows: Iterable[dict], line_end: str = "\r\n") -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     with path.open("w", encoding="utf-8", newline="") as file:
