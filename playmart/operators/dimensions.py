@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ ARTIST_FIELDS = {
 }
 # What a user keeps from the first sighting; only the level changes afterwards.
 PERSON = ("first_name", "last_name", "gender")
+EVENT_TIME = ("ts", "arrival_no")
 
 
 def keyed_records(records: DataFrame) -> DataFrame:
@@ -35,16 +38,18 @@ def time_rows(events: DataFrame, numbering: Weekday, step_ms: int = 1) -> DataFr
     return instants.distinct().withColumns(time_parts(F.unix_millis("start_time"), numbering))
 
 
-def user_sightings(plays: DataFrame, skip_null_levels: bool = False) -> DataFrame:
+def user_sightings(
+    plays: DataFrame, first_by: Sequence[str] = EVENT_TIME, skip_null_levels: bool = False
+) -> DataFrame:
     """One row per user: the person as in the first play and the level as in the last.
 
     ``level_seen`` is the time and arrival number of the play that gave the level, by which a later
     load can tell whether its own news is more recent.
     """
-    order = F.struct("ts", "arrival_no")
+    order = F.struct(*EVENT_TIME)
     level_order = F.when(present("level"), order) if skip_null_levels else order
     sightings = plays.groupBy("user_id").agg(
-        F.min_by(F.struct(*PERSON), order).alias("person"),
+        F.min_by(F.struct(*PERSON), F.struct(*first_by)).alias("person"),
         F.max_by("level", level_order).alias("level"),
         F.max(level_order).alias("level_seen"),
     )

@@ -95,7 +95,7 @@ def consolidate(events: DataFrame, output_root: str, stamped: bool = False) -> C
 
 def read_play_file(spark: SparkSession, output_root: str, stamped: bool = False) -> DataFrame:
     """The play file that ``consolidate`` wrote, with every value as the text it was."""
-    plays = read_csv_events(spark, f"{output_root}/plays", PLAY_FILE, stamped, line_end="\n")
+    plays = read_csv_events(spark, f"{output_root}/plays", PLAY_FILE, stamped, may_be_crlf=False)
     return plays.select(*PLAY_FILE.names, *(["arrival_no"] if stamped else []))
 
 

@@ -119,19 +119,24 @@ def read_csv_events(
     path: str,
     fields: T.StructType = CSV_EVENT,
     stamped: bool = False,
-    line_end: str | None = None,
+    may_be_crlf: bool = True,
 ) -> DataFrame:
     """The records of headered CSV files as text, an empty field being an empty string.
 
-    ``stamped`` files have ``arrival_no`` as one more, last field. Unless ``line_end`` is given it
-    is detected per file.
+    ``stamped`` files have ``arrival_no`` as one more, last field. Records end in LF or CRLF.
     """
-    stamps = schema(arrival_no=LONG) if stamped else schema()
+    stamps = schema(arrival_no=TEXT) if stamped else schema()
     reader = spark.read.schema(_file_shape(stamps, fields, camel_case))
     # Without pruning, a record with too few or too many fields is noticed whichever are selected.
     raw = reader.options(**RFC_4180, **_ANY_DEPTH, columnPruning="false").csv(
-        path, header=True, multiLine=True, lineSep=line_end, columnNameOfCorruptRecord="unparsed"
+        path, header=True, multiLine=True, lineSep="\n", columnNameOfCorruptRecord="unparsed"
     )
+    if stamped:
+        raw = raw.withColumn("arrival_no", F.col("arrival_no").try_cast(LONG))
+    elif may_be_crlf:
+        # Spark's own detection of line ends would also rewrite the CRLFs inside quoted fields.
+        last = camel_case(fields.names[-1])
+        raw = raw.withColumn(last, F.regexp_replace(last, r"\r\z", ""))
     return _as_records(raw, fields, camel_case).fillna("", fields.names)
 
 

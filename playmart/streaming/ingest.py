@@ -40,7 +40,7 @@ def start_log_ingest(
 
     def changes(batch: DataFrame) -> Changes:
         parsed = parse_once(batch, stamped, store.next_arrival_no())
-        return star.event_changes(store, parsed, index, star.BY_LISTENING)
+        return star.event_changes(store, parsed, index, star.STREAM_RULES)
 
     return start_batches(events, store, "log_ingest", changes, every)
 

@@ -80,8 +80,8 @@ def test_log_ingest(spark, store, replay, tmp_path):
     instants = [(at(ts),) for ts in grouped(USER_PLAYS, "ts")]
     assert_rows(streamed.read(star.TIME).select("start_time"), instants)
     users = [
-        (user, plays[0]["last_name"], plays[-1]["level"])
-        for user, plays in grouped(sorted(USER_PLAYS, key=IN_EVENT_TIME), "user_id").items()
+        (user, plays[0]["last_name"], max(plays, key=IN_EVENT_TIME)["level"])
+        for user, plays in grouped(USER_PLAYS, "user_id").items()
     ]
     assert_rows(streamed.read(star.USERS).select("user_id", "last_name", "level"), users)
     all_plays = len(grouped(LOG, "page")["NextSong"])
