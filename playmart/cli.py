@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -115,7 +117,12 @@ def _land(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a data folder."""
-    return find_queries()[args.name](spark, args.data_dir)
+    query = find_queries()[args.name]
+    if not args.date:
+        return query(spark, args.data_dir)
+    if len(inspect.signature(query).parameters) < 3:
+        raise SystemExit(f"{args.name} takes no date")
+    return query(spark, args.data_dir, args.date)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -195,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_query)
     add("name", choices=find_queries(), metavar="NAME", help="see the queries command")
     add("data_dir")
+    add("--date", type=dt.date.fromisoformat, help="a model's cutoff, or the day of a second load")
 
     add = command(_sql)
     add("store")

@@ -1,7 +1,7 @@
 """The chances that a user stops listening, or starts paying, within the next two weeks.
 
-Both are logistic regressions on the last four weeks of a user's activity. They are trained on the
-same question asked at earlier dates, whose answers were all known by the cutoff.
+Both are logistic regressions, mainly on the last four weeks of a user's activity. They are trained
+on the same question asked at earlier dates, whose answers were all known by the cutoff.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from playmart.functions.conditions import (
     on_page,
     present,
 )
-from playmart.functions.times import utc_date
+from playmart.functions.times import as_column, utc_date
 from playmart.models.backtest import DEFAULT_CUTOFF
 from playmart.operators.events import user_plays
 from playmart.parallel import run_together
@@ -41,6 +41,8 @@ HISTORY_DAYS = 28
 HORIZON_DAYS = 14
 # How many days before the cutoff the training examples are taken. None is below the horizon.
 TRAINING_LAGS = (14, 21, 28, 35, 42)
+# Every user starts out as if they had visited the upgrade page twice in this many free events.
+PRIOR_OFFERS, PRIOR_FREE_EVENTS = 2, 200
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,11 @@ class Quality:
 
 def _when_recent(value: Column | str) -> Column:
     recent = F.col("age").between(1, HISTORY_DAYS)
-    return F.when(recent, F.col(value) if isinstance(value, str) else value)
+    return F.when(recent, as_column(value))
+
+
+def _ever(count: str) -> Column:
+    return F.sum(F.when(F.col("age") >= 1, F.col(count)))
 
 
 def _in_horizon() -> Column:
@@ -118,20 +124,28 @@ def predict_churn(log: DataFrame, cutoff: dt.date) -> DataFrame:
 
 
 def predict_upgrades(log: DataFrame, cutoff: dt.date) -> DataFrame:
-    """For recently active users who are free at the cutoff, the chance of an upgrade in two weeks."""
+    """For recently active users who are free at the cutoff, the chance of an upgrade in two weeks.
+
+    Besides how active they are, what counts is how readily they open the upgrade page, over their
+    whole history, and whether they have paid before.
+    """
+    level_known_at = F.when(present("level"), F.struct("ts", "arrival_no"))
     days = log.where(is_attributable()).groupBy("user_id", utc_date("ts").alias("day"))
     days = days.agg(
         F.count("*").alias("events"),
         F.count_if(on_page(UPGRADE_OFFER_PAGE)).alias("offers"),
         F.count_if(on_page(UPGRADE_PAGE)).alias("upgrades"),
-        F.max_by(at_level(FREE), F.when(present("level"), F.struct("ts", "arrival_no"))).alias("free"),
+        F.count_if(at_level(FREE)).alias("free_events"),
+        F.count_if(at_level(PAID)).alias("paid_events"),
+        F.max_by(at_level(FREE), level_known_at).alias("free"),
     )
     figures = {
-        "offers": F.sum(_when_recent("offers")),
+        "offer_rate": (_ever("offers") + PRIOR_OFFERS) / (_ever("free_events") + PRIOR_FREE_EVENTS),
+        "has_paid": F.sign(_ever("paid_events")),
         "free": F.max_by("free", F.when(present("free") & (F.col("age") >= 1), F.col("day"))),
         "upgraded": F.bool_or(_in_horizon() & (F.col("upgrades") > 0)),
     }
-    features = [*_activity_features(), F.log1p("offers")]
+    features = [*_activity_features(), F.log("offer_rate"), F.col("has_paid")]
     scored = _with_probability(_snapshots(days, cutoff, figures).where("free"), features, "upgraded")
     return scored.select("user_id", F.col("recent").alias("recent_events"), "upgraded", "probability")
 

@@ -20,8 +20,7 @@ from playmart.functions.times import midnight_ms
 from playmart.models.backtest import DEFAULT_CUTOFF
 from playmart.operators.events import SONG_KEY, user_plays
 from playmart.operators.joins import lookup_join
-from playmart.operators.ranking import top_per_group
-from playmart.operators.scans import position, scan_groups
+from playmart.operators.ranking import number_rows, top_per_group
 from playmart.sources.scratch import materialize
 from playmart.sources.tables import read_log
 
@@ -66,13 +65,13 @@ def score_candidates(log: DataFrame, cutoff: dt.date, size: int = 10) -> DataFra
     before = _song_plays(log).where(F.col("ts") < midnight_ms(cutoff))
     heard = materialize(before.select("user_id", *SONG_KEY).distinct(), "heard")
     entries = materialize(_chart_entries(heard), "chart-entries")
-    counts = entries.groupBy(*_CHART, *SONG_KEY).agg((-F.count("*")).alias("by_listeners"))
-    charts = scan_groups(counts, _CHART, ["by_listeners", *SONG_KEY], place=position())
+    counts = entries.groupBy(*_CHART, *SONG_KEY).agg(F.count("*").alias("listeners"))
+    charts = number_rows(counts, [F.desc("listeners"), *SONG_KEY], "place", start=1, group=_CHART)
 
     tried = lookup_join(
         _places_to_try(entries, heard, size), materialize(charts, "charts"), [*_CHART, "place"]
     )
-    score = (-F.col("by_listeners") * F.col("weight")).alias("score")
+    score = (F.col("listeners") * F.col("weight")).alias("score")
     unheard = tried.select(*heard.columns, "is_overall", score).join(heard, heard.columns, "left_anti")
     best = top_per_group(unheard, ["user_id", "is_overall"], [F.desc("score"), *SONG_KEY], size)
     return materialize(best.drop("position"), "candidates")

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.functions.conditions import is_attributable, is_play, present
-from playmart.functions.times import floor_div
 from playmart.operators.dedup import last_per_key
+from playmart.operators.joins import hot_keys
 from playmart.operators.scans import Measure, scan_groups
 
 EVENT_KEY = ("session_id", "item_in_session")
 # The log has no song ids, so a played song is known by its artist's name and its title.
 SONG_KEY = ("artist", "song")
 
-ITEMS_PER_BLOCK = 16_384
+# Hardly any session has a higher item number than this.
+USUAL_LAST_ITEM = 4096
 
 
 def timed_plays(log: DataFrame) -> DataFrame:
@@ -38,7 +42,12 @@ def session_events(log: DataFrame, *columns: str) -> DataFrame:
     return last_per_key(keyed, EVENT_KEY).drop("arrival_no")
 
 
-def scan_sessions(events: DataFrame, **measures: Measure) -> DataFrame:
-    """Calculate measures along each session, given at most one row per session and item."""
-    block = floor_div("item_in_session", ITEMS_PER_BLOCK)
-    return scan_groups(events, ["session_id"], ["item_in_session"], block, **measures)
+def scan_sessions(
+    events: DataFrame, session: Sequence[str] = ("session_id",), **measures: Measure
+) -> DataFrame:
+    """Calculate measures along each session, given at most one row per session and item.
+
+    Only unusual item numbers can make a session hot, and a scan finds those by its statistics.
+    """
+    unusual = events.where(~F.col("item_in_session").between(0, USUAL_LAST_ITEM))
+    return scan_groups(events, session, ["item_in_session"], hot_keys(unusual, session), **measures)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.sources.scratch import materialize
@@ -23,10 +23,15 @@ MAX_HOT_KEYS = 10_000
 SALT = "_salt"
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans for the rows. It errs on the large side, joins by far."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows pass Spark's size check, ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -40,6 +45,12 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return heaviest.limit(MAX_HOT_KEYS).select("_key_hash", salts.alias("_salts"))
 
 
+def among_hot_keys(key: Sequence[str], hot: DataFrame) -> Column | None:
+    """Whether a row's key is one of some ``hot_keys``; None if no key is hot."""
+    hashes = [row["_key_hash"] for row in hot.take(MAX_HOT_KEYS)]
+    return F.xxhash64(*key).isin(hashes) if hashes else None
+
+
 def _with_salt_count(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
     hashed = rows.withColumn("_key_hash", F.xxhash64(*key))
     return hashed.join(F.broadcast(hot), "_key_hash", "left").fillna({"_salts": 1})

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.conditions import present
 from playmart.functions.times import month_parts
 
 
@@ -37,10 +38,10 @@ class Period:
 
 def touched_period(rows: DataFrame, margin_ms: int = 0) -> Period:
     """The period of the rows' ``ts``, widened on both sides by a margin of less than a month."""
-    ts = F.col("ts")
-    shifts = sorted({-margin_ms, 0, margin_ms})
-    months = (F.collect_set(_month_no(**month_parts(ts + shift))) for shift in shifts)
-    first, last, *month_nos = rows.agg(F.min(ts), F.max(ts), *months).first()
-    if first is None:
+    first, last = F.min("ts") - margin_ms, F.max("ts") + margin_ms
+    by_month = rows.where(present("ts")).groupBy(_month_no(**month_parts("ts")))
+    spans = by_month.agg(_month_no(**month_parts(first)), _month_no(**month_parts(last)), first, last)
+    if not (found := spans.collect()):
         return Period((), 0, 0)
-    return Period(tuple(sorted(set().union(*month_nos))), first - margin_ms, last + margin_ms)
+    *month_nos, firsts, lasts = zip(*found)
+    return Period(tuple(sorted(set().union(*month_nos))), min(firsts), max(lasts))

@@ -1,8 +1,8 @@
 """Ordered calculations over groups of any size.
 
-A window partitioned by user or session sorts each group in one task. ``scan_groups`` gives the
-same answers while a task only ever holds one block of a group: it runs the window inside each
-block, runs it again over one summary row per block, and combines the two.
+A window partitioned by user or session sorts each group in one task, which suits all but the hot
+groups. ``scan_groups`` cuts those into blocks and gets the same answers: it runs the window inside
+each block, runs it again over one summary row per block, and combines the two.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playmart.functions.conditions import present
 from playmart.functions.times import as_column
+from playmart.operators.joins import among_hot_keys, hot_keys
 from playmart.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -100,24 +100,11 @@ def with_range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFra
     return materialize(ranged, "blocks")
 
 
-def scan_groups(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    block: Column | None = None,
-    **measures: Measure,
+def scan_in_blocks(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:
-    """Add one column per measure, calculated along each group in ascending ``order``.
-
-    ``group`` columns must not be null and ``order`` must be unique within a group. ``block`` is an
-    expression that never decreases along ``order`` and bounds the rows that share a value, such as
-    the hour of distinct instants. Where there is none, blocks are found by ``with_range_blocks``
-    at the cost of one more pass.
-    """
-    if block is None:
-        blocked = with_range_blocks(rows, [*group, *order])
-    else:
-        blocked = rows.withColumn(BLOCK, block)
+    """As ``scan_groups``, cutting every group into blocks. Without a group it scans the table."""
+    blocked = with_range_blocks(rows, [*group, *order])
     summaries = blocked.groupBy(*group, BLOCK).agg(
         *(measure.summarise(F.struct(*order)).alias(name) for name, measure in measures.items())
     )
@@ -127,10 +114,29 @@ def scan_groups(
         BLOCK,
         *(m.carry(F.col(name), across).alias(f"_carried_{name}") for name, m in measures.items()),
     )
-    # Most groups fit in one block and are passed nothing, which keeps this side of the join small.
-    passed = F.array_contains(F.array(*(present(f"_carried_{name}") for name in measures)), True)
     within = Window.partitionBy(*group, BLOCK).orderBy(*order)
-    return blocked.join(carried.where(passed), [*group, BLOCK], "left").select(
+    return blocked.join(carried, [*group, BLOCK]).select(
         *rows.columns,
         *(m.finish(F.col(f"_carried_{name}"), within).alias(name) for name, m in measures.items()),
     )
+
+
+def scan_groups(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    hot: DataFrame | None = None,
+    **measures: Measure,
+) -> DataFrame:
+    """Add one column per measure, calculated along each group in ascending ``order``.
+
+    ``group`` columns must not be null and ``order`` must be unique within a group. ``hot`` is the
+    ``hot_keys`` of the groups, if there is a cheaper way to find them than counting all the rows.
+    """
+    whole = Window.partitionBy(*group).orderBy(*order)
+    in_one_task = {name: measure.finish(F.lit(None), whole) for name, measure in measures.items()}
+    is_hot = among_hot_keys(group, hot_keys(rows, group) if hot is None else hot)
+    if is_hot is None:
+        return rows.withColumns(in_one_task)
+    in_blocks = scan_in_blocks(rows.where(is_hot), group, order, **measures)
+    return rows.where(~is_hot).withColumns(in_one_task).unionByName(in_blocks)

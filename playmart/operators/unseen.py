@@ -7,22 +7,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.conditions import all_of
 from playmart.operators.dedup import first_per_key
-from playmart.operators.joins import fits_broadcast, lookup_join
+from playmart.operators.joins import estimated_bytes, fits_broadcast, lookup_join
+
+# The most 64-bit words, and so broadcast rows, that a Bloom filter has. With ten million keys in
+# it, about one in a hundred other keys passes.
+FILTER_WORDS = 2**21
+# Filtering pays once a table is this many times the size of the delivery.
+MIN_SIZE_RATIO = 3
+
+
+def _filter_slot(key: Sequence[str]) -> tuple[Column, Column]:
+    """The word of a Bloom filter that a key falls in, and the three bits that it sets there."""
+    hashed, one = F.xxhash64(*key), F.lit(1).cast("bigint")
+    places = (F.shiftright(hashed, skipped).bitwiseAND(63).cast("int") for skipped in (32, 40, 48))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    return F.pmod(hashed, F.lit(FILTER_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
 
 
 def narrowed_to(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """At least those stored rows that share a key with ``rows``, nulls being equal.
 
-    When a small delivery meets a large table, the delivery's keys are broadcast and the table is
-    filtered where it is read, so that it is never shuffled. Otherwise it is returned as it is.
+    When a delivery meets a much larger table, its keys are broadcast as a Bloom filter of bounded
+    size. The table is then filtered where it is read, and little of it is ever shuffled.
     """
-    wanted = rows.select(*(F.col(name).alias(f"_wanted_{name}") for name in key))
-    if fits_broadcast(stored) or not fits_broadcast(wanted):
+    wanted = rows.select(*(F.col(name).cast(stored.schema[name].dataType) for name in key))
+    if fits_broadcast(stored) or estimated_bytes(stored) < MIN_SIZE_RATIO * estimated_bytes(wanted):
         return stored
-    same_key = all_of(F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in key)
-    return stored.join(F.broadcast(wanted.distinct()), same_key, "left_semi")
+    word, bits = _filter_slot(key)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_be_wanted = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return stored.join(F.broadcast(words), may_be_wanted, "left_semi")
 
 
 def unseen_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -31,6 +46,19 @@ def unseen_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(known, list(key), "left_anti").select(*rows.columns)
 
 
+def unseen_arrivals(rows: DataFrame, stored: DataFrame, number: str = "arrival_no") -> DataFrame:
+    """The rows whose arrival ``number`` is not stored.
+
+    Numbers rise from one delivery to the next, so a large table's statistics usually show that it
+    has none in the delivery's range, and then nothing is joined at all.
+    """
+    if not fits_broadcast(stored):
+        stored = stored.where(F.col(number).between(*rows.agg(F.min(number), F.max(number)).first()))
+        if stored.isEmpty():
+            return rows
+    return unseen_keys(rows, stored, [number])
+
+
 def unseen_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows whose key is not stored. Keys may repeat on both sides, and nulls are equal."""
     whole_key = F.struct(*key).alias("_key")

@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from playmart.operators.graphs import STEPS_PER_WRITE, edge_shares
-from playmart.operators.joins import repeated_join
+from playmart.operators.graphs import STEPS_PER_WRITE, breadth_first, edge_shares
+from playmart.operators.joins import lookup_join, repeated_join
 from playmart.sources.scratch import materialize
 
 # Up to this many distinct moves, the chances are the solution of one small linear system.
@@ -15,7 +15,7 @@ MAX_DIRECT_MOVES = 2_000
 TOLERANCE = 1e-10
 
 
-def _solve_directly(moves: list[Row], goal: str) -> list[tuple[str, float]]:
+def _solve_directly(moves: list[Row], goal: str) -> dict[str, float]:
     leading = {goal}
     while grown := {move.src for move in moves if move.dst in leading} - leading:
         leading |= grown
@@ -25,11 +25,20 @@ def _solve_directly(moves: list[Row], goal: str) -> list[tuple[str, float]]:
         if move.dst in index:
             system[index[move.src], index[move.dst]] -= move.share
     chances = np.linalg.solve(system, [float(state == goal) for state in index])
-    return [(state, float(chances[place])) for state, place in index.items() if state != goal]
+    return dict(zip(index, chances.tolist()))
+
+
+def _hopeful_moves(shares: DataFrame, goal: str) -> DataFrame:
+    """The moves out of states that lead to the goal. Among the others a walk may circle for ever."""
+    last_states = shares.where(F.col("dst") == goal).select(F.col("src").alias("id"))
+    leading = breadth_first(last_states, shares.select("dst", "src").toDF("src", "dst"))
+    hopeful = lookup_join(shares, leading.select(F.col("id").alias("src")), ["src"], "left_semi")
+    return materialize(hopeful, "moves")
 
 
 def _solve_by_steps(shares: DataFrame, goal: str) -> DataFrame:
     """Lengthen the walks until the chance that one is still ``walking`` is negligible."""
+    shares = _hopeful_moves(shares, goal)
     follow = repeated_join(shares, ["dst"])
     arrives = F.when(F.col("dst") == goal, F.col("share")).otherwise(0.0)
     at_once = shares.groupBy("src").agg(F.sum(arrives).alias("chance"))
@@ -61,4 +70,6 @@ def chance_to_reach(moves: DataFrame, goal: str) -> DataFrame:
     few = shares.limit(MAX_DIRECT_MOVES + 1).collect()
     if len(few) > MAX_DIRECT_MOVES:
         return _solve_by_steps(materialize(shares, "moves"), goal)
-    return moves.sparkSession.createDataFrame(_solve_directly(few, goal), "src string, chance double")
+    chances = _solve_directly(few, goal)
+    solved = F.arrays_zip(F.lit(list(chances)), F.lit(list(chances.values())))
+    return moves.sparkSession.tvf.inline(solved).toDF("src", "chance").where(F.col("src") != goal)

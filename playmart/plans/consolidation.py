@@ -15,7 +15,7 @@ from playmart.schemas import CSV_EVENT, camel_case, subset
 from playmart.sources.files import read_csv_events
 from playmart.sources.scratch import scratch_path
 from playmart.sources.sinks import overwrite, overwrite_quoted_csv
-from playmart.sources.tables import read_table
+from playmart.sources.tables import read_for_parsing
 
 logger = logging.getLogger(__name__)
 
@@ -102,5 +102,5 @@ def read_play_file(spark: SparkSession, output_root: str, stamped: bool = False)
 def csv_event_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily CSV event files as one play file, read back from what was written."""
     output_root = scratch_path(spark, "consolidated")
-    consolidate(parse_csv_lines(read_table(spark, data_dir, "csv_lines")), output_root)
+    consolidate(parse_csv_lines(read_for_parsing(spark, data_dir, "csv_lines")), output_root)
     return read_play_file(spark, output_root)

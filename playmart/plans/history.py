@@ -7,18 +7,16 @@ simply spans several files. Per key, the row with the highest arrival number win
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.conditions import all_of, filled
 from playmart.functions.text import parse_decimal, parse_id, parse_item
-from playmart.functions.times import floor_div
 from playmart.operators.dedup import last_per_key
-from playmart.operators.events import ITEMS_PER_BLOCK
+from playmart.operators.events import scan_sessions
 from playmart.operators.ranking import number_rows
-from playmart.operators.scans import position, scan_groups
+from playmart.operators.scans import position
+from playmart.operators.unions import stack_by
 from playmart.plans.consolidation import PLAY_FILE, consolidate, read_play_file
 from playmart.schemas import FLOAT, INT, LONG, schema, subset
 from playmart.sources.files import number_arrivals, read_csv_events
@@ -77,11 +75,12 @@ def load(store: Store, plays: DataFrame, *tables: Table, all_numbers: bool = Fal
         changes[table] = latest.repartitionByRange(*key).sortWithinPartitions(*key)
         changes[quarantine_of(table)] = plays.where(~usable)
     store.commit(append=changes)
+    store.merge_recent(*changes)
 
 
 def _in_listening_order(items: DataFrame) -> DataFrame:
     session, item = BY_PLAYLIST.upsert_key[:2], "item_in_session"
-    placed = scan_groups(items, session, [item], floor_div(item, ITEMS_PER_BLOCK), place=position())
+    placed = scan_sessions(items, session, place=position())
     place = F.col("place").cast("int").alias("position")
     return placed.select(*session, item, place, "artist", "song", "first_name", "last_name")
 
@@ -126,14 +125,12 @@ def answer_from_csv(
     plays = materialize(read_play_file(spark, work, stamped=True), "plays")
     load(store, plays, *TABLES, all_numbers=True)
 
-    answers = [
-        song_at(store, *session_item).select(F.lit(1).alias("position"), "*"),
-        playlist(store, *user_session),
-        listeners_of(store, song),
-    ]
-    numbered = (rows.select(F.lit(n).alias("question"), "*") for n, rows in enumerate(answers, 1))
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), numbered)
-    kept = materialize(stacked, "answers")
+    answers = {
+        1: song_at(store, *session_item).select(F.lit(1).alias("position"), "*"),
+        2: playlist(store, *user_session),
+        3: listeners_of(store, song),
+    }
+    kept = materialize(stack_by("question", answers), "answers")
     store.drop(*TABLES)
     return kept
 

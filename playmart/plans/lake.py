@@ -7,7 +7,7 @@ by name, independently. Each table is overwritten, so a run that stopped is simp
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from playmart.operators.dimensions import ARTIST_FIELDS, PERSON
 from playmart.operators.events import SONG_KEY
 from playmart.operators.joins import SALT, with_salt
 from playmart.operators.matching import match_by_title_and_name
+from playmart.operators.unions import stack_by
 from playmart.parallel import run_together
 from playmart.schemas import BY_MONTH, PLAY_CONTEXT, TEXT, schema, subset
 from playmart.session import shuffle_width
@@ -106,14 +107,8 @@ def load_log(spark: SparkSession, log_path: str, root: str) -> None:
 
 def count_rows(spark: SparkSession, root: str) -> DataFrame:
     """The rows of each star table, per year and month where the table has those columns."""
-
-    def counted(name: str) -> DataFrame:
-        table = read_lake_table(spark, root, name)
-        lacking = {part: F.lit(None).cast("int") for part in BY_MONTH if part not in table.columns}
-        return table.withColumns(lacking).select(F.lit(name).alias("table_name"), *BY_MONTH)
-
-    rows = reduce(DataFrame.unionByName, map(counted, STAR_TABLES))
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
+    rows = stack_by("table_name", {name: read_lake_table(spark, root, name) for name in STAR_TABLES})
+    return rows.groupBy("table_name", *BY_MONTH).agg(F.count("*").alias("row_count"))
 
 
 def refresh(

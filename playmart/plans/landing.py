@@ -1,38 +1,54 @@
-"""Filling a data folder, on which every report and model runs, from delivered files."""
+"""Filling a data folder, on which every report and model runs, from delivered files.
+
+Each source is landed twice: in fields for the reports, and as raw text for the staging jobs.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.functions.conditions import present
+from playmart.functions.csv_text import RFC_4180
+from playmart.operators.ranking import number_rows
 from playmart.plans import warehouse
+from playmart.schemas import CSV_EVENT
 from playmart.sources import files
 from playmart.sources.sinks import overwrite
 from playmart.sources.store import Store
 from playmart.sources.tables import TABLES, table_path
 
 
-def _land(records: DataFrame, data_dir: str, name: str) -> None:
-    numbered = files.number_arrivals(records)
-    parsed = numbered.where(~present("unparsed")).select(*TABLES[name].names)
-    unparsed = numbered.where(present("unparsed")).select("arrival_no", "file_path", "unparsed")
-    overwrite(parsed, table_path(data_dir, name))
-    overwrite(unparsed, table_path(data_dir, f"{name}_unparsed"))
+def _replace(data_dir: str, name: str, rows: DataFrame) -> None:
+    overwrite(rows.select(*TABLES[name].names).to(TABLES[name]), table_path(data_dir, name))
+
+
+def _replace_parsed(data_dir: str, name: str, records: DataFrame) -> None:
+    _replace(data_dir, name, records.where(~present("unparsed")))
 
 
 def land_json(spark: SparkSession, input_root: str, data_dir: str) -> None:
-    """Replace ``song_catalog`` and ``listen_log`` with the JSON files under an input root."""
-    _land(files.read_json_songs(spark, f"{input_root}/{files.SONG_FOLDER}"), data_dir, "song_catalog")
-    _land(files.read_json_events(spark, f"{input_root}/{files.LOG_FOLDER}"), data_dir, "listen_log")
+    """Replace ``song_catalog``, ``song_files``, ``listen_log`` and ``log_lines`` from JSON files."""
+    song_path, log_path = f"{input_root}/{files.SONG_FOLDER}", f"{input_root}/{files.LOG_FOLDER}"
+    songs, events = files.read_json_songs(spark, song_path), files.read_json_events(spark, log_path)
+    _replace_parsed(data_dir, "song_catalog", files.number_arrivals(songs))
+    _replace_parsed(data_dir, "listen_log", files.number_arrivals(events))
+    song_files = files.read_whole_files(spark, input_root, files.SONG_FOLDER, with_empty=True)
+    _replace(data_dir, "song_files", song_files)
+    _replace(data_dir, "log_lines", files.number_arrivals(files.read_json_lines(spark, log_path)))
 
 
 def land_csv(spark: SparkSession, csv_path: str, data_dir: str) -> None:
-    """Replace ``event_export`` with the CSV event files under a path."""
-    _land(files.read_csv_events(spark, csv_path), data_dir, "event_export")
+    """Replace ``event_export`` and ``csv_lines`` with the records of the CSV files under a path."""
+    records = files.number_arrivals(files.read_csv_events(spark, csv_path))
+    _replace_parsed(data_dir, "event_export", records)
+    quoted = F.to_csv(F.struct(*CSV_EVENT.names), {**RFC_4180, "quoteAll": "true"})
+    lines = records.select("arrival_no", "file_path", F.coalesce("unparsed", quoted).alias("raw_text"))
+    numbered = number_rows(lines, ["arrival_no"], "line_no", start=1, group=["file_path"])
+    _replace(data_dir, "csv_lines", numbered)
 
 
 def snapshot_warehouse(store: Store, data_dir: str) -> None:
     """Replace the ``stored_`` tables with the warehouse's present rows."""
     for table in warehouse.SNAPSHOT_TABLES:
-        name = f"stored_{table.name}"
-        overwrite(store.read(table).select(*TABLES[name].names), table_path(data_dir, name))
+        _replace(data_dir, f"stored_{table.name}", store.read(table))

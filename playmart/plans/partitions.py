@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playmart.functions.times import month_parts, utc_date
 from playmart.operators.events import timed_plays
 from playmart.operators.periods import touched_period
-from playmart.operators.unseen import unseen_keys
+from playmart.operators.unseen import unseen_arrivals
 from playmart.schemas import BY_MONTH, EVENT, MONTH, STAMP, schema
 from playmart.sources import filesystem
 from playmart.sources.scratch import materialize, scratch_path
@@ -57,7 +57,7 @@ def reload_months(delivery: DataFrame, path: str) -> None:
     rows = timed_plays(delivery).withColumns(month_parts("ts")).select(*MONTHLY_PLAYS.names)
     if filesystem.exists(spark, path):
         earlier = read_monthly_plays(spark, path).where(touched_period(rows).in_months())
-        rows = earlier.unionByName(unseen_keys(rows, earlier, ["arrival_no"]))
+        rows = earlier.unionByName(unseen_arrivals(rows, earlier))
     overwrite_partitions(rows, path, BY_MONTH)
 
 

@@ -28,10 +28,10 @@ from playmart.schemas import (
     subset,
 )
 from playmart.sources import filesystem
-from playmart.sources.files import KeyOf
+from playmart.sources.files import KeyOf, split_into_lines
 from playmart.sources.scratch import scratch_path
 from playmart.sources.store import Split, Store, Table
-from playmart.sources.tables import read_table
+from playmart.sources.tables import read_for_parsing
 
 # The width of the warehouse's catalogue text columns, in code points.
 COLUMN_WIDTH = 256
@@ -108,10 +108,7 @@ def stage_event_lines(
 
 def stage_song_files(store: Store, files: DataFrame) -> None:
     """Replace the staged songs with every line of whole song files, matching keys by name."""
-    lines = files.select(
-        "file_path", F.posexplode(F.split("raw_text", "\n")).alias("line_no", "raw_text")
-    )
-    parsed = cut_to_width(parse_lines(lines, SONG_RECORD, str))
+    parsed = cut_to_width(parse_lines(split_into_lines(files), SONG_RECORD, str))
     _replace_staged(store, parsed, STAGING_SONGS, BAD_SONG_LINES)
 
 
@@ -125,7 +122,8 @@ def stage_tables(store: Store, log: DataFrame, catalog: DataFrame) -> None:
 def warehouse_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the raw log lines; returns the staged rows and, with only a reason, the rejected."""
     store = Store(spark, scratch_path(spark, "staging"))
-    stage_event_lines(store, read_table(spark, data_dir, "log_lines"), STAGING_EVENTS_NUMERIC_USER)
+    lines = read_for_parsing(spark, data_dir, "log_lines")
+    stage_event_lines(store, lines, STAGING_EVENTS_NUMERIC_USER)
     rejected = store.read(BAD_EVENT_LINES).select("arrival_no", "reject_reason")
     return rejected.unionByName(store.read(STAGING_EVENTS_NUMERIC_USER), allowMissingColumns=True)
 
@@ -133,5 +131,5 @@ def warehouse_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_stage_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the raw song files, cutting long text to the column width; returns the staged rows."""
     store = Store(spark, scratch_path(spark, "staging"))
-    stage_song_files(store, read_table(spark, data_dir, "song_files"))
+    stage_song_files(store, read_for_parsing(spark, data_dir, "song_files"))
     return store.read(STAGING_SONGS)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.conditions import is_attributable, present
-from playmart.functions.times import HOUR_MS, floor_div, instant
-from playmart.operators.dedup import first_per_key
+from playmart.functions.times import DAY_MS, floor_div, instant
+from playmart.operators.dedup import first_per_key, last_per_key
 from playmart.operators.dimensions import PERSON, user_sightings
 from playmart.operators.events import user_plays
+from playmart.operators.joins import hot_keys, lookup_join
 from playmart.operators.scans import following, position, previous, scan_groups
 from playmart.plans.warehouse import USERS
 from playmart.schemas import TEXT, schema
@@ -56,20 +59,32 @@ def merge_users(store: Store, log: DataFrame) -> None:
         store.commit(replace={USERS: merged, USER_ACTIONS: changed})
 
 
+def _possible_changes(log: DataFrame) -> DataFrame:
+    """A user's level at the start of each day spent on one level, and at each instant of others."""
+    user_day, sighting = ["user_id", "day"], ["user_id", "ts", "level"]
+    events = log.where(is_attributable() & present("level")).select(
+        *sighting, "arrival_no", floor_div("ts", DAY_MS).alias("day")
+    )
+    by_level = events.groupBy(*user_day, "level").agg(F.min("ts").alias("ts"))
+    days = by_level.groupBy(*user_day).agg(
+        F.min("ts").alias("ts"), F.min("level").alias("level"), F.count("*").alias("levels")
+    )
+    days = materialize(days, "days")
+    mixed = lookup_join(events, days.where("levels > 1").select(*user_day), user_day, "left_semi")
+    instants = last_per_key(mixed, ["user_id", "ts"]).select(*sighting)
+    return days.where("levels = 1").select(*sighting).unionByName(instants)
+
+
 def level_history(log: DataFrame) -> DataFrame:
     """Each user's runs of one level in event time, as versions that neither overlap nor leave gaps.
 
     Of a user's events at the same instant, the one that arrived last decides.
     """
-    hour = floor_div("ts", HOUR_MS)
-    levels = (
-        log.where(is_attributable() & present("level"))
-        .groupBy("user_id", "ts")
-        .agg(F.max_by("level", "arrival_no").alias("level"))
-    )
-    compared = scan_groups(levels, ["user_id"], ["ts"], hour, level_before=previous("level"))
+    levels = materialize(_possible_changes(log), "levels")
+    scan = partial(scan_groups, group=["user_id"], order=["ts"], hot=hot_keys(levels, ["user_id"]))
+    compared = scan(levels, level_before=previous("level"))
     changes = compared.where(~F.col("level").eqNullSafe(F.col("level_before")))
-    versions = scan_groups(changes, ["user_id"], ["ts"], version=position(), until=following("ts"))
+    versions = scan(changes, version=position(), until=following("ts"))
     return versions.select(
         "user_id",
         F.col("version").cast("int"),

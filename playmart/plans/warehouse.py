@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from enum import Enum
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,8 @@ from playmart.operators.dimensions import as_artists, keyed_records, time_rows
 from playmart.operators.events import user_plays
 from playmart.operators.matching import match_by_title
 from playmart.operators.periods import touched_period
-from playmart.operators.unseen import unseen_keys, unseen_rows
+from playmart.operators.unions import stack_by
+from playmart.operators.unseen import narrowed_to, unseen_keys, unseen_rows
 from playmart.parallel import run_together
 from playmart.plans import staging
 from playmart.schemas import BY_MONTH, MONTH, NATURAL_KEYS, PLAY_CONTEXT, camel_case, schema
@@ -112,11 +113,14 @@ def insert_time(store: Store, events: DataFrame) -> None:
     store.commit(append={TIME: seconds})
 
 
+def _plays_by_second(events: DataFrame) -> DataFrame:
+    start_time = instant("ts", SECOND_MS).alias("start_time")
+    return user_plays(events).select(start_time, "song", *PLAY_CONTEXT)
+
+
 def songplay_candidates(events: DataFrame, songs: DataFrame) -> DataFrame:
     """The distinct songplays, to the second and without ids, of plays matched by title."""
-    start_time = instant("ts", SECOND_MS).alias("start_time")
-    plays = user_plays(events).select(start_time, "song", *PLAY_CONTEXT)
-    return match_by_title(plays, songs).drop("song").distinct()
+    return match_by_title(_plays_by_second(events), songs).drop("song").distinct()
 
 
 def insert_songplays(
@@ -127,12 +131,13 @@ def insert_songplays(
     Each task numbers the rows that it writes from a range of its own, above every stored id. The
     ids have gaps, but need no shuffle and stay unique when a task is retried.
     """
-    stored, next_id = store.read(SONGPLAYS), 0
+    stored, key, next_id = store.read(SONGPLAYS), NATURAL_KEYS["songplays"], 0
     if not store.is_new(SONGPLAYS):
         next_id = stored.agg(F.greatest(F.max("songplay_id") + 1, F.lit(0))).first()[0]
         if guard is Guard.WHOLE_KEY:
-            stored = stored.where(touched_period(events).in_months())
-    new = guard.admit(songplay_candidates(events, songs), stored, NATURAL_KEYS["songplays"])
+            in_period = stored.where(touched_period(events).in_months()).select(*key)
+            stored = narrowed_to(in_period, _plays_by_second(events), key)
+    new = guard.admit(songplay_candidates(events, songs), stored, key)
     numbered = new.withColumn("songplay_id", F.monotonically_increasing_id() + next_id)
     store.commit(append={SONGPLAYS: numbered.withColumns(month_parts(F.unix_millis("start_time")))})
 
@@ -159,16 +164,15 @@ def load_star(store: Store) -> DataFrame:
         store.read(UNKEYED_SONGS).count(),
         store.read(UNATTRIBUTED_PLAYS).count(),
     )
-    counts = (
-        store.read_marking_new(table, version_before).agg(
-            F.lit(table.name).alias("table_name"),
+    counts = {
+        table.name: store.read_marking_new(table, version_before).agg(
             F.count_if(~F.col("is_new")).alias("rows_before"),
             F.count_if("is_new").alias("rows_inserted"),
             F.count("*").alias("rows_after"),
         )
         for table in STAR_TABLES
-    )
-    return reduce(DataFrame.unionByName, counts)
+    }
+    return stack_by("table_name", counts)
 
 
 def load_files(store: Store, input_root: str, event_key_of: files.KeyOf = camel_case) -> DataFrame:

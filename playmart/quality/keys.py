@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from playmart.operators.dedup import first_per_key
 from playmart.operators.dimensions import ARTIST_FIELDS, keyed_records
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import number_rows
+from playmart.operators.unions import stack_by
 from playmart.schemas import NATURAL_KEYS
 from playmart.sources.tables import read_catalog, read_log, read_table
 
@@ -84,36 +84,30 @@ def count_ordinal_collisions(log: DataFrame) -> DataFrame:
 
 def primary_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that repeat in the stored star, telling plain copies from conflicting versions."""
-    reports = [
-        repeated_keys(read_table(spark, data_dir, f"stored_{name}").drop("songplay_id"), key)
-        .withColumnRenamed(key[0], "key_id")
-        .withColumn("table_name", F.lit(name))
-        for name, key in NATURAL_KEYS.items()
-    ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reports)
-    return stacked.select("table_name", "key_id", "start_time", "session_id", "row_count", "versions")
+    reports = {}
+    for name, key in NATURAL_KEYS.items():
+        table = read_table(spark, data_dir, f"stored_{name}").drop("songplay_id")
+        reports[name] = repeated_keys(table, key).withColumnRenamed(key[0], "key_id")
+    return stack_by("table_name", reports).select(
+        "table_name", "key_id", "start_time", "session_id", "row_count", "versions"
+    )
 
 
 def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in the stored star that point to no dimension row."""
     tables = {name: read_table(spark, data_dir, f"stored_{name}") for name in NATURAL_KEYS}
-    reports = (
-        orphans(tables[name], tables[dimension], column).select(
-            F.lit(f"{name}.{column}").alias("relation"), "*"
-        )
+    reports = {
+        f"{name}.{column}": orphans(tables[name], tables[dimension], column)
         for name, column, dimension in FOREIGN_KEYS
-    )
-    return reduce(DataFrame.unionByName, reports)
+    }
+    return stack_by("relation", reports)
 
 
 def catalog_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue revisions that a first-wins load discards, and what they would have changed."""
     records = keyed_records(read_catalog(spark, data_dir))
-    reports = (
-        discarded_revisions(records, key, fields).select(F.lit(entity).alias("entity"), "*")
-        for entity, (key, fields) in ENTITIES.items()
-    )
-    return reduce(DataFrame.unionByName, reports)
+    reports = {name: discarded_revisions(records, *entity) for name, entity in ENTITIES.items()}
+    return stack_by("entity", reports)
 
 
 def file_ordinal_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

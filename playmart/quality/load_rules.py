@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from playmart.functions.text import has_content
 from playmart.operators.dedup import first_per_key
 from playmart.operators.dimensions import user_sightings
 from playmart.operators.events import user_plays
+from playmart.operators.unions import stack_by
 from playmart.plans.warehouse import Guard, songplay_candidates
 from playmart.schemas import NATURAL_KEYS, USER
 from playmart.sources.scratch import materialize
@@ -36,11 +36,7 @@ def user_dimensions(log: DataFrame) -> dict[str, DataFrame]:
 
 def audit_user_rules(log: DataFrame) -> DataFrame:
     """Per rule: the dimension's rows, the users it covers, and how many of them it repeats."""
-    ruled = (
-        rows.select(F.lit(rule).alias("user_rule"), "user_id")
-        for rule, rows in user_dimensions(log).items()
-    )
-    per_user = reduce(DataFrame.unionByName, ruled).groupBy("user_rule", "user_id").count()
+    per_user = stack_by("user_rule", user_dimensions(log)).groupBy("user_rule", "user_id").count()
     return per_user.groupBy("user_rule").agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("users"),
@@ -57,12 +53,10 @@ def audit_insert_guards(candidates: DataFrame, stored: DataFrame, key: Sequence[
     """
     new = materialize(Guard.WHOLE_KEY.admit(candidates, stored, key).select(*key), "unstored")
     inserted = {guard: guard.admit(new, stored, key) for guard in Guard} | {Guard.WHOLE_KEY: new}
-    counts = (
-        rows.agg(F.lit(guard.value).alias("guard"), F.count("*").alias("inserted"))
-        for guard, rows in inserted.items()
-    )
+    size = F.count("*").alias("inserted")
+    counts = {guard.value: rows.agg(size) for guard, rows in inserted.items()}
     lost = new.agg(F.count("*")).scalar() - F.col("inserted")
-    return reduce(DataFrame.unionByName, counts).withColumn("lost", lost)
+    return stack_by("guard", counts).withColumn("lost", lost)
 
 
 def user_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,13 +71,11 @@ def insert_guard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "users": log.where(is_play() & filled("user_id")).select(*USER.names).distinct(),
         "songplays": songplay_candidates(log, read_table(spark, data_dir, "stored_songs")),
     }
-    audits = (
-        audit_insert_guards(
-            rows, read_table(spark, data_dir, f"stored_{name}"), NATURAL_KEYS[name]
-        ).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in candidates.items()
-    )
-    return reduce(DataFrame.unionByName, audits)
+    audits = {}
+    for name, rows in candidates.items():
+        stored = read_table(spark, data_dir, f"stored_{name}")
+        audits[name] = audit_insert_guards(rows, stored, NATURAL_KEYS[name])
+    return stack_by("table_name", audits)
 
 
 def source_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,14 +88,12 @@ def source_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "song_files": has_content(F.col("raw_text")),
         "csv_lines": F.col("line_no") != 0,
     }
-    marked = (
-        read_table(spark, data_dir, name).select(
-            F.lit(name).alias("table_name"), "file_path", kept.alias("kept")
-        )
+    marked = {
+        name: read_table(spark, data_dir, name).select("file_path", kept.alias("kept"))
         for name, kept in goes_on.items()
-    )
+    }
     per_file = (
-        reduce(DataFrame.unionByName, marked)
+        stack_by("table_name", marked)
         .groupBy("table_name", "file_path")
         .agg(F.count("*").alias("read"), F.count_if("kept").alias("kept"))
     )

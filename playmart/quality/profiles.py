@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.operators.ranking import top_overall
+from playmart.operators.unions import stack_by
 from playmart.schemas import EVENT, SONG_RECORD
 from playmart.sources.tables import read_table
 
@@ -69,26 +69,19 @@ def preview(table: DataFrame, key: str, label: str, size: int = 5) -> DataFrame:
     )
 
 
-def _stacked(by_table: dict[str, DataFrame]) -> DataFrame:
-    named = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in by_table.items())
-    return reduce(DataFrame.unionByName, named)
-
-
 def source_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks and distinct values of every source field, and whether required ones pass."""
-    return _stacked(
-        {
-            name: profile_columns(read_table(spark, data_dir, name).select(*fields), required)
-            for name, (fields, required) in PROFILED.items()
-        }
-    )
+    profiles = {
+        name: profile_columns(read_table(spark, data_dir, name).select(*fields), required)
+        for name, (fields, required) in PROFILED.items()
+    }
+    return stack_by("table_name", profiles)
 
 
 def star_table_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored star table's size and its first five rows in key order."""
-    return _stacked(
-        {
-            name: preview(read_table(spark, data_dir, f"stored_{name}"), key, label)
-            for name, (key, label) in PREVIEWED.items()
-        }
-    )
+    previews = {
+        name: preview(read_table(spark, data_dir, f"stored_{name}"), key, label)
+        for name, (key, label) in PREVIEWED.items()
+    }
+    return stack_by("table_name", previews)

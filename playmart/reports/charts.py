@@ -10,6 +10,8 @@ from playmart.functions.text import regions
 from playmart.functions.times import week_start
 from playmart.operators.events import SONG_KEY, distinct_song_plays
 from playmart.operators.ranking import number_rows, top_per_group
+from playmart.operators.unseen import narrowed_to
+from playmart.sources.scratch import materialize
 from playmart.sources.tables import read_log
 
 
@@ -28,13 +30,11 @@ def chart_songs(log: DataFrame, size: int = 100) -> DataFrame:
     ranked = number_rows(counts, order, "place", start=1, group=["week_start"])
     place, entry = F.col("place").cast("int"), ["week_start", *SONG_KEY]
 
-    chart = ranked.where(F.col("place") <= size)
+    chart = materialize(ranked.where(F.col("place") <= size), "chart")
     week_before = ranked.select(
         F.date_add("week_start", 7).alias("week_start"), *SONG_KEY, place.alias("previous_position")
     )
-    # The chart has at most ``size`` rows per calendar week, however large the log is.
-    returning = week_before.join(F.broadcast(chart), entry, "left_semi")
-    return chart.join(returning, entry, "left").select(
+    return chart.join(narrowed_to(week_before, chart, entry), entry, "left").select(
         "week_start", place.alias("position"), *SONG_KEY, "plays", "listeners", "previous_position"
     )
 

@@ -15,7 +15,7 @@ from playmart.sources.scratch import materialize, scratch_path
 from playmart.sources.sinks import save
 from playmart.sources.tables import read_log, read_table
 
-# 2^13 HyperLogLog registers: at most 4 KB, with a standard error of 1.2%.
+# 2^13 HyperLogLog registers of a byte each: 8 KB at most, with a standard error of 1.2%.
 HLL_BITS = 13
 # 2^14 theta entries: at most 256 KB, with a standard error of 0.8%.
 THETA_BITS = 14

@@ -70,6 +70,41 @@ def share_listening_time(songplays: DataFrame, songs: DataFrame, artists: DataFr
     )
 
 
+def split_subscription_fees(songplays: DataFrame) -> DataFrame:
+    """Each artist's share of a month's fees, if all who played as paying users paid the same.
+
+    ``pro_rata_share`` pools the fees and divides them by plays. ``user_centric_share`` divides each
+    user's fee among the artists that they played, so that no one account can steer the pool.
+    """
+    month = month_start(F.unix_millis("start_time")).alias("month_start")
+    heard = songplays.where(at_level(PAID)).groupBy(month, "user_id", "artist_id").count()
+    payer = ["month_start", "user_id"]
+    payers = heard.groupBy(*payer).agg(F.sum("count").alias("own_plays"))
+    by_artist = lookup_join(heard, payers, payer).groupBy("month_start", "artist_id")
+    earned = by_artist.agg(
+        F.sum("count").alias("paid_plays"),
+        F.count("*").alias("paying_listeners"),
+        F.sum(F.col("count") / F.col("own_plays")).alias("fees"),
+    )
+    # One row per calendar month, however large the fact is.
+    pools = payers.groupBy("month_start").agg(
+        F.sum("own_plays").alias("all_plays"), F.count("*").alias("all_fees")
+    )
+    return earned.join(F.broadcast(pools), "month_start").select(
+        "month_start",
+        "artist_id",
+        "paid_plays",
+        "paying_listeners",
+        (F.col("paid_plays") / F.col("all_plays")).alias("pro_rata_share"),
+        (F.col("fees") / F.col("all_fees")).alias("user_centric_share"),
+    )
+
+
+def artist_payout_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's monthly share of subscription fees, pooled or following each user's plays."""
+    return split_subscription_fees(read_table(spark, data_dir, "stored_songplays"))
+
+
 def star_plays_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored plays by subscription level, gender and decade, with every subtotal."""
     names = ("stored_songplays", "stored_users", "stored_songs")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.conditions import filled, is_play, positive_finite, present
 from playmart.functions.times import SECOND_MS, instant
-from playmart.operators.events import EVENT_KEY, SONG_KEY, session_events
+from playmart.operators.events import SONG_KEY, scan_sessions, session_events
+from playmart.operators.scans import following
 from playmart.sources.tables import read_log
 
 SKIPPED_BELOW = 0.5
@@ -36,15 +37,14 @@ def measure_skips(log: DataFrame) -> DataFrame:
     A play whose next item is missing says nothing and is not measured.
     """
     events = session_events(log, "ts", "page", "length", *SONG_KEY)
-    plays = events.where(is_play() & present(*SONG_KEY) & positive_finite("length"))
-    item_before = F.try_subtract("item_in_session", F.lit(1)).alias("item_in_session")
-    endings = events.select("session_id", item_before, F.col("ts").alias("next_ts"))
+    paired = scan_sessions(events, next_item=following("item_in_session"), next_ts=following("ts"))
+    plays = paired.where(is_play() & present(*SONG_KEY) & positive_finite("length"))
 
     seconds = (F.col("next_ts") - F.col("ts")) / SECOND_MS
     heard = F.least(seconds / F.col("length"), F.lit(1.0))
     skips = F.count_if(heard < SKIPPED_BELOW)
     return (
-        plays.join(endings, list(EVENT_KEY))
+        plays.where(F.col("next_item") - 1 == F.col("item_in_session"))
         .where(F.col("next_ts") >= F.col("ts"))
         .groupBy(*SONG_KEY)
         .agg(

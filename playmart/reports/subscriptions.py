@@ -20,11 +20,18 @@ from playmart.functions.conditions import (
     on_page,
     present,
 )
-from playmart.functions.times import SECOND_MS, instant
+from playmart.functions.times import SECOND_MS, instant, week_start
 from playmart.operators.events import scan_sessions, session_events
 from playmart.operators.joins import lookup_join
-from playmart.operators.scans import following, last_known, scan_groups
+from playmart.operators.scans import (
+    following,
+    last_known,
+    scan_groups,
+    scan_in_blocks,
+    total_before,
+)
 from playmart.operators.walks import chance_to_reach
+from playmart.plans.users import level_history
 from playmart.sources.scratch import materialize
 from playmart.sources.tables import read_log
 
@@ -107,6 +114,30 @@ def rate_pages_by_upgrade_chance(log: DataFrame) -> DataFrame:
     )
 
 
+def count_subscription_movements(history: DataFrame) -> DataFrame:
+    """Per week with any movement in a ``level_history``, how the number of paying users changed.
+
+    A user is ``first_seen_paid`` if their first version is paid; any later one is an upgrade.
+    """
+    paid = history.where(at_level(PAID))
+    began = F.when(F.col("version") == 1, "first_seen_paid").otherwise("upgrades")
+    moves = paid.select(began.alias("move"), F.col("valid_from").alias("at")).union(
+        paid.where(present("valid_to")).select(F.lit("downgrades"), "valid_to")
+    )
+    kinds = ("first_seen_paid", "upgrades", "downgrades")
+    weeks = moves.groupBy(week_start(F.unix_millis("at")).alias("week_start")).agg(
+        *(F.count_if(F.col("move") == kind).alias(kind) for kind in kinds)
+    )
+    net = F.col("first_seen_paid") + F.col("upgrades") - F.col("downgrades")
+    opened = scan_in_blocks(weeks, [], ["week_start"], paying_at_start=total_before(net))
+    return opened.withColumn("paying_at_end", F.col("paying_at_start") + net)
+
+
+def subscription_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paying users at the start and end of each week, and the moves that lie between."""
+    return count_subscription_movements(level_history(read_log(spark, data_dir)))
+
+
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free listeners followed to the upgrade page, the upgrade and their first paid play."""
     return follow_funnel(read_log(spark, data_dir))

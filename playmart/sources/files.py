@@ -22,7 +22,7 @@ from pyspark.sql.streaming import DataStreamReader
 from playmart.functions.csv_text import RFC_4180
 from playmart.functions.times import utc_date
 from playmart.operators.joins import lookup_join
-from playmart.operators.scans import scan_groups, total_before
+from playmart.operators.scans import scan_in_blocks, total_before
 from playmart.schemas import CSV_EVENT, EVENT, LONG, SONG_RECORD, STAMP, TEXT, camel_case, schema
 from playmart.sources import filesystem
 from playmart.sources.scratch import materialize
@@ -45,6 +45,11 @@ def _source() -> Column:
     return F.when(folder.endswith(".json"), folder).otherwise(path)
 
 
+def _origin() -> list[Column]:
+    split = F.struct("_metadata.file_name", "_metadata.file_block_start")
+    return [_source().alias("source"), split.alias("split")]
+
+
 def _file_shape(stamps: T.StructType, fields: T.StructType, key_of: KeyOf) -> T.StructType:
     keys = {key_of(field.name): field.dataType for field in fields}
     return schema(schema(**keys), stamps, unparsed=TEXT)
@@ -65,8 +70,7 @@ def _as_records(raw: DataFrame, fields: T.StructType, key_of: KeyOf) -> DataFram
         ),
         *(F.col(key_of(name)).alias(name) for name in fields.names),
         "unparsed",
-        _source().alias("source"),
-        F.struct("_metadata.file_name", "_metadata.file_block_start").alias("split"),
+        *_origin(),
     )
 
 
@@ -151,7 +155,7 @@ def number_arrivals(records: DataFrame, start: int = 0) -> DataFrame:
     splits = written.groupBy("source", "split", "_split").agg(
         F.count("*").alias("size"), F.min("_serial").alias("low")
     )
-    placed = scan_groups(splits, [], ["source", "split"], before=total_before("size"))
+    placed = scan_in_blocks(splits, [], ["source", "split"], before=total_before("size"))
     offsets = placed.select("_split", (F.col("before") + start - F.col("low")).alias("_offset"))
     joined = lookup_join(written, materialize(offsets, "offsets"), ["_split"])
     numbered = joined.withColumn("arrival_no", F.col("_serial") + F.col("_offset"))
@@ -178,6 +182,7 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
         F.lit(None).cast("bigint").alias("arrival_no"),
         _source().alias("file_path"),
         F.col("value").alias("raw_text"),
+        *_origin(),
     )
 
 
@@ -198,3 +203,9 @@ def read_whole_files(
     # A scan skips empty files, so the names come from the listing that Spark made for it.
     listed = spark.createDataFrame(files.inputFiles(), TEXT).select(relative("value"))
     return listed.join(texts, "file_path", "left").fillna("")
+
+
+def split_into_lines(files: DataFrame) -> DataFrame:
+    """Whole files as a ``raw_text`` per line, with its ``file_path`` and zero-based ``line_no``."""
+    lines = F.posexplode(F.split("raw_text", "\n")).alias("line_no", "raw_text")
+    return files.select("file_path", lines)

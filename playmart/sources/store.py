@@ -24,8 +24,7 @@ from playmart.parallel import run_together
 from playmart.schemas import TEXT, schema
 from playmart.sources import filesystem
 
-# A keyed table is rewritten as one part when it has this many, which bounds the cost of a read.
-MAX_UPSERT_PARTS = 16
+PARTS_PER_MERGE = 16
 MAX_ROWS_PER_COMMIT = 10**12
 
 
@@ -59,6 +58,8 @@ class Split:
 
 
 Changes = Mapping[Table, DataFrame | Split]
+Parts = dict[str, int]
+"""A table's parts from the oldest to the newest, each with the number of commits that it holds."""
 
 
 class Store:
@@ -103,7 +104,7 @@ class Store:
             declared = {t.name: {**vars(t), "schema": t.schema.jsonValue()} for t in tables}
             self._publish(
                 tables=self._state["tables"] | declared,
-                parts=self._state["parts"] | {name: [] for name in declared},
+                parts=self._state["parts"] | {name: {} for name in declared},
             )
 
     def drop(self, *tables: Table) -> None:
@@ -121,15 +122,13 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The rows of a table."""
-        rows = self._read_parts(table)
-        if table.upsert_key and len(self._parts(table)) > 1:
-            rows = last_per_key(rows, table.upsert_key, [table.newest_by or "part"])
-        return rows.select(*table.schema.names)
+        return self._read_parts(table, self._parts(table)).select(*table.schema.names)
 
     def read_marking_new(self, table: Table, since_version: int) -> DataFrame:
-        """The rows of an append-only table; ``is_new`` marks those added after a version."""
+        """The rows of a table; ``is_new`` marks those written after a version."""
         is_new = F.substring_index("part", "-", 1).cast("bigint") > since_version
-        return self._read_parts(table).select(*table.schema.names, is_new.alias("is_new"))
+        rows = self._read_parts(table, self._parts(table))
+        return rows.select(*table.schema.names, is_new.alias("is_new"))
 
     def create_views(self) -> None:
         """Make every table, as it is now, available to ``spark.sql`` under its name."""
@@ -144,33 +143,48 @@ class Store:
     ) -> None:
         """Append to some tables, replace the rows of others and record progress, atomically."""
         append, replace = append or {}, replace or {}
-        part = f"{self.version + 1:012d}-{uuid.uuid4().hex[:12]}"
-        written = self._write({**append, **replace}, part)
+        part, written = self._write({**append, **replace})
         with self._lock:
-            parts = self._state["parts"] | {table.name: [] for table in replace}
-            parts |= {table.name: [*parts[table.name], part] for table in written}
+            parts = self._state["parts"] | {table.name: {} for table in replace}
+            parts |= {table.name: parts[table.name] | {part: 1} for table in written}
             self._publish(parts=parts, marks=self._state["marks"] | dict(marks or {}))
-        for table in append:
-            if table.upsert_key and len(self._parts(table)) >= MAX_UPSERT_PARTS:
-                self.compact(table)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many small commits have built as one part of well-sized files.
 
         A keyed table is put in key order, so that a filter on the key skips most of its files.
         """
-        rows, key = self.read(table), table.upsert_key
+        if not self.is_new(table):
+            self._merge(table, self._parts(table))
+
+    def merge_recent(self, *tables: Table) -> None:
+        """Merge a table's newest parts once there are enough of one size, for jobs that commit often.
+
+        Both a table's parts and the rewrites of any row grow with the logarithm of its commits.
+        """
+        for table in tables:
+            newest = dict(list(self._parts(table).items())[-PARTS_PER_MERGE:])
+            if len(newest) == PARTS_PER_MERGE and len(set(newest.values())) == 1:
+                self._merge(table, newest)
+                self.merge_recent(table)
+
+    def _merge(self, table: Table, old: Parts) -> None:
+        rows, key = self._read_parts(table, old), table.upsert_key
         if key:
             arranged = rows.repartitionByRange(*key).sortWithinPartitions(*key)
         else:
             arranged = rows.hint("rebalance", *table.partition_by)
-        self.commit(replace={table: arranged})
+        part, written = self._write({table: arranged})
+        with self._lock:
+            kept = {name: size for name, size in self._parts(table).items() if name not in old}
+            merged = {part: sum(old.values())} if written else {}
+            self._publish(parts=self._state["parts"] | {table.name: kept | merged})
 
     def _require(self, table: Table) -> None:
         if table.name not in self._state["tables"]:
             raise LookupError(f"{self.root} has no table named {table.name}")
 
-    def _parts(self, table: Table) -> list[str]:
+    def _parts(self, table: Table) -> Parts:
         self._require(table)
         return self._state["parts"][table.name]
 
@@ -180,9 +194,9 @@ class Store:
     def _table_folder(self, part: str, table: Table) -> str:
         return f"{self._part_folder(part)}/table={table.name}"
 
-    def _write(self, changes: Changes, part: str) -> list[Table]:
-        """Write the changes side by side, and return the tables that have files in the part."""
-        writes = {}
+    def _write(self, changes: Changes) -> tuple[str, list[Table]]:
+        """Write the changes side by side; returns the new part and the tables with files in it."""
+        part, writes = f"{self.version + 1:012d}-{uuid.uuid4().hex[:12]}", {}
         for table, change in changes.items():
             self._require(table)
             if isinstance(change, Split):
@@ -192,7 +206,8 @@ class Store:
         if sum(isinstance(target, Split) for target in writes) > 1:
             raise ValueError("A commit can hold only one split")
         run_together(self.spark, writes.values())
-        return [t for t in changes if filesystem.exists(self.spark, self._table_folder(part, t))]
+        has_files = partial(filesystem.exists, self.spark)
+        return part, [table for table in changes if has_files(self._table_folder(part, table))]
 
     def _write_rows(self, table: Table, rows: DataFrame, part: str) -> None:
         writer = rows.select(*table.schema.names).to(table.schema).write
@@ -204,14 +219,17 @@ class Store:
         writer = split.rows.withColumn("table", name).select(*both.names).to(both).write
         writer.mode("append").partitionBy("table").parquet(self._part_folder(part))
 
-    def _read_parts(self, table: Table) -> DataFrame:
+    def _read_parts(self, table: Table, parts: Parts) -> DataFrame:
         stored = schema(table.schema, part=TEXT)
-        if self.is_new(table):
+        if not parts:
             # Unlike an empty list of rows, this is known to be empty, so joins to it are dropped.
             nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in stored]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(stored).option("basePath", f"{self.root}/data")
-        return reader.parquet(*(self._table_folder(part, table) for part in self._parts(table)))
+        rows = reader.parquet(*(self._table_folder(part, table) for part in parts))
+        if table.upsert_key and len(parts) > 1:
+            return last_per_key(rows, table.upsert_key, [table.newest_by or "part"])
+        return rows
 
     def _publish(self, **changed: dict) -> None:
         state = self._state | changed

@@ -31,6 +31,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of text that is far slower to parse than to move, so that no core should sit idle.
+
+    Only a table with too few splits for the cluster is shuffled.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores, rows.columns[0])
+
+
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed event log."""
     return read_table(spark, data_dir, "listen_log")

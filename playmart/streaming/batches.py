@@ -11,11 +11,14 @@ from playmart.session import default_settings
 from playmart.sources.scratch import scratch_scope
 from playmart.sources.store import Changes, Store
 
-# Keeps the state of streaming aggregations on disk instead of in the executors' heaps.
+# The state of streaming aggregations is kept on disk instead of in the executors' heaps. A batch
+# saves only what it changed, and doesn't read each key a second time just to count the rows.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 ChangesOf = Callable[[DataFrame], Changes]
@@ -37,7 +40,9 @@ def commit_batch(
         batch.write.format("noop").mode("overwrite").save()
         return
     with scratch_scope(store.spark):
-        store.commit(append=changes(batch), marks={name: batch_id})
+        appended = changes(batch)
+        store.commit(append=appended, marks={name: batch_id})
+    store.merge_recent(*appended)
 
 
 def start_batches(

@@ -1,5 +1,23 @@
 """Fixtures that all tests share."""
 
-from tests.fixtures import any_dir, at_scale, data_dir, empty_dir, spark, store, untidy_dir
+from tests.fixtures import (
+    any_dir,
+    at_scale,
+    data_dir,
+    empty_dir,
+    large_dir,
+    spark,
+    store,
+    untidy_dir,
+)
 
-__all__ = ["any_dir", "at_scale", "data_dir", "empty_dir", "spark", "store", "untidy_dir"]
+__all__ = [
+    "any_dir",
+    "at_scale",
+    "data_dir",
+    "empty_dir",
+    "large_dir",
+    "spark",
+    "store",
+    "untidy_dir",
+]

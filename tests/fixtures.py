@@ -21,7 +21,10 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # Without native libraries, Hadoop starts a process for every local file that it creates.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK"
+        ),
         "spark.buffer.pageSize": "1m",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
@@ -39,6 +42,12 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Enough listeners for a model's accuracy to mean something."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def untidy_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("untidy"), untidy_tables())
@@ -67,7 +76,7 @@ def store(spark, tmp_path) -> Store:
 def at_scale(spark, monkeypatch):
     """Takes the paths that large inputs take: no broadcasts, and many salts, blocks and tiles."""
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 7)
-    monkeypatch.setattr(events, "ITEMS_PER_BLOCK", 4)
+    monkeypatch.setattr(events, "USUAL_LAST_ITEM", 4)
     monkeypatch.setattr(baskets, "TILE_ITEMS", 4)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -85,13 +85,13 @@ def test_rows_are_numbered_without_gaps(rows, at_scale):
     assert_rows(number_rows(rows, [F.desc("step")], "number", group=["key"]), falling)
 
 
-@pytest.mark.parametrize("steps_per_block", [None, 1, 20, 1000])
-def test_scans_cross_block_boundaries(rows, at_scale, steps_per_block):
+@pytest.mark.parametrize("hot_above", [1, 100, 1000], ids=["all hot", "one hot", "none hot"])
+def test_scans_cross_block_boundaries(rows, at_scale, monkeypatch, hot_above):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", hot_above)
     scanned = scans.scan_groups(
         rows,
         ["key"],
         ["step"],
-        F.floor(F.col("step") / steps_per_block) if steps_per_block else None,
         previous=scans.previous("value"),
         following=scans.following("value"),
         position=scans.position(),
@@ -129,6 +129,24 @@ def test_a_large_table_is_filtered_by_a_small_delivery_before_any_shuffle(spark)
         assert_rows(unseen.unseen_keys(delivery, stored, ["id"]), [(20_000,)])
 
 
+@pytest.mark.parametrize(("words", "most_passing"), [(1, 50_000), (256, 1500)])
+def test_a_crowded_filter_still_passes_every_wanted_key(spark, monkeypatch, words, most_passing):
+    monkeypatch.setattr(unseen, "FILTER_WORDS", words)
+    stored = materialize(spark.range(50_000).selectExpr("nullif(id, 0) AS id"), "stored")
+    wanted = spark.range(1000, numPartitions=1).selectExpr("int(nullif(id, 0)) AS id")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        passing = set(rows_of(unseen.narrowed_to(stored, wanted, ["id"])))
+    assert passing >= set(rows_of(wanted))
+    assert len(passing) <= most_passing
+
+
+def test_arrivals_above_all_stored_ones_need_no_join(spark, at_scale):
+    stored, later = materialize(spark.range(100), "stored"), spark.range(100, 110)
+    assert unseen.unseen_arrivals(later, stored, "id") is later
+    assert_rows(unseen.unseen_arrivals(spark.range(90, 110), stored, "id"), later)
+    assert_rows(unseen.unseen_arrivals(spark.range(0), stored, "id"), [])
+
+
 def test_a_period_skips_the_months_between_its_rows(spark):
     december = MONDAY_MS + 27 * DAY_MS
     february = december + 70 * DAY_MS

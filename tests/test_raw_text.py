@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from playmart.plans import consolidation, staging
 from playmart.plans.song_files import song_file_discovery
+from playmart.quality.monitors import source_key_drift
 from playmart.schemas import CSV_EVENT, EVENT, LONG, SONG_RECORD, TEXT, camel_case, schema
 from playmart.sources.tables import read_table
 from tests.comparing import assert_rows, rows_of
@@ -109,6 +110,24 @@ def test_song_file_discovery(spark, any_dir):
     assert_rows(song_file_discovery(spark, any_dir), expected)
 
 
+def test_key_drift(spark, any_dir):
+    expected = []
+    for name, mapped in ("log_lines", set(map(camel_case, EVENT.names))), ("song_files", SONG_RECORD.names):
+        objects = [
+            (row["file_path"], found)
+            for row in read_rows(any_dir, name)
+            for found in map(as_object, row["raw_text"].split("\n"))
+            if found is not None
+        ]
+        for key in set(mapped).union(*(found for _, found in objects)):
+            paths = [path for path, found in objects if key in found]
+            counts = len(paths), len(objects) - len(paths), len(set(paths))
+            ends = min(paths, default=None), max(paths, default=None)
+            expected.append((name, key, key in mapped, *counts, *ends))
+    assert {row[2] for row in expected} == {True, False}
+    assert_rows(source_key_drift(spark, any_dir), expected)
+
+
 def test_consolidated_csv_reads_back_exactly(spark, any_dir, tmp_path):
     texts = [row["raw_text"] for row in read_rows(any_dir, "csv_lines") if row["line_no"]]
     records = [dict(zip(CSV_EVENT.names, fields)) for fields in filter(None, map(csv_fields, texts))]

@@ -63,14 +63,28 @@ def test_a_second_writer_is_refused(store, pairs):
 
 
 def test_upserts_supersede_rows_before_and_after_compaction(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_PARTS", 3)
+    monkeypatch.setattr(store_module, "PARTS_PER_MERGE", 3)
     for rows in [("a", 5), ("b", 1)], [("a", 2)], [("b", 3)], [("c", 4), ("b", 2)]:
         store.commit(append={KEYED: pairs(*rows), GREATEST: pairs(*rows)})
+        store.merge_recent(KEYED, GREATEST)
     assert_rows(store.read(KEYED), [("a", 2), ("b", 2), ("c", 4)])
     assert_rows(store.read(GREATEST), [("a", 5), ("b", 3), ("c", 4)])
     assert len({Path(file).parent for file in store.read(KEYED).inputFiles()}) == 2
 
 
+def test_merging_keeps_parts_few_and_leaves_the_large_ones_alone(store, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "PARTS_PER_MERGE", 2)
+    rows, folders = [("ab"[number % 2], number) for number in range(7)], []
+    for row in rows:
+        store.commit(append={PLAIN: pairs(row), KEYED: pairs(row)})
+        store.merge_recent(PLAIN, KEYED)
+        folders.append({Path(file).parent for file in reopened(store).read(PLAIN).inputFiles()})
+    assert list(map(len, folders)) == [1, 1, 2, 1, 2, 2, 3]
+    assert folders[3] < folders[6]
+    assert_rows(store.read(PLAIN), rows)
+    assert_rows(store.read(KEYED), rows[-2:])
+
+
 def test_a_split_may_leave_one_table_without_rows(store, pairs):
     for rows in [("a", 1), ("b", 9), ("c", None)], [("d", 8)]:
         split = Split(pairs(*rows), F.col("value") > 5, PLAIN, OTHER)
