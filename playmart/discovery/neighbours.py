@@ -18,9 +18,8 @@ def find_nearby_artists(catalog: DataFrame, count: int = 5, max_km: float = 25.0
     """Each artist's nearest others, placed by the first record that has valid coordinates."""
     on_globe = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
     placed = as_artists(catalog).where(present("artist_id") & on_globe)
-    places = first_per_key(placed.select(F.col("artist_id").alias("id"), "arrival_no", *POINT), ["id"])
-    neighbours = nearest_neighbours(places.drop("arrival_no"), count, max_km)
-    return neighbours.withColumnRenamed("id", "artist_id")
+    places = first_per_key(placed, ["artist_id"]).select(F.col("artist_id").alias("id"), *POINT)
+    return nearest_neighbours(places, count, max_km).withColumnRenamed("id", "artist_id")
 
 
 def pair_similar_listeners(

@@ -16,7 +16,7 @@ from playmart.sources.tables import read_log, read_table
 
 
 def _frequent_items(members: DataFrame, min_baskets: int) -> tuple[DataFrame, DataFrame]:
-    """The ``support`` of each item that is in enough baskets, and the memberships of those items."""
+    """The ``support`` of each item that is in enough baskets, and those items' memberships."""
     counts = members.groupBy("item").agg(F.count("*").alias("support"))
     support = counts.where(F.col("support") >= min_baskets)
     return support, lookup_join(members, support, ["item"], "left_semi")

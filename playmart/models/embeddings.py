@@ -30,7 +30,8 @@ def _dot(left: Column | str, right: Column | str) -> Column:
 def _context_strengths(plays: DataFrame) -> DataFrame:
     """How strongly each song ``id`` goes with each ``context`` song, in both directions."""
     item = F.col("item_in_session")
-    later = plays.withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(CONTEXT_ITEMS)))).select(
+    distances = F.sequence(F.lit(1), F.lit(CONTEXT_ITEMS))
+    later = plays.withColumn("distance", F.explode(distances)).select(
         "session_id",
         F.try_subtract(item, "distance").alias("item_in_session"),
         F.col("id").alias("context"),

@@ -41,11 +41,12 @@ def _artist_histories(log: DataFrame, cutoff: dt.date) -> DataFrame:
     past = day < 0
     all_weights = sum(0.5 ** (age / HALF_LIFE_DAYS) for age in range(1, HISTORY_DAYS + 1))
     weight = F.pow(0.5, -day / HALF_LIFE_DAYS) / all_weights
+    by_weekday = [_plays_on(past & (F.pmod(day, WEEK) == n)) for n in range(WEEK)]
     histories = daily.groupBy("artist").agg(
         _plays_on(past).alias("total"),
         F.sum(F.when(past, F.pow(plays, 2))).alias("squares"),
         F.sum(F.when(past, plays * weight)).alias("rate"),
-        F.array(*(_plays_on(past & (F.pmod(day, WEEK) == n)) for n in range(WEEK))).alias("weekdays"),
+        F.array(*by_weekday).alias("weekdays"),
         F.array(*(_plays_on(day == n) for n in range(-WEEK, WEEK))).alias("fortnight"),
     )
     return materialize(histories.where(F.col("total") >= MIN_PLAYS), "histories")
@@ -74,10 +75,9 @@ def forecast_plays(log: DataFrame, cutoff: dt.date) -> DataFrame:
 
 
 def absolute_errors(forecasts: DataFrame) -> dict[str, float]:
-    """The summed absolute errors of the ``forecast`` and of simply repeating the ``week_before``."""
-    errors = (
-        F.sum(F.abs(F.col(name) - F.col("actual"))).alias(name) for name in ("forecast", "week_before")
-    )
+    """The summed absolute errors of the ``forecast`` and of repeating the ``week_before``."""
+    guesses = ("forecast", "week_before")
+    errors = (F.sum(F.abs(F.col(name) - F.col("actual"))).alias(name) for name in guesses)
     return forecasts.agg(*errors).fillna(0).first().asDict()
 
 

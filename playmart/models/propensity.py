@@ -101,14 +101,16 @@ def _with_probability(snapshots: DataFrame, features: list[Column], outcome: str
     """The snapshots at the cutoff, with the ``probability`` learned from the earlier ones."""
     snapshots = materialize(snapshots.withColumn("features", F.array(*features)), "snapshots")
     training = snapshots.where(F.col("lag") > 0).select(
-        array_to_vector(F.col("features")).alias("features"), F.col(outcome).cast("int").alias("label")
+        array_to_vector(F.col("features")).alias("features"),
+        F.col(outcome).cast("int").alias("label"),
     )
     examples, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     probability = F.lit((positives + 0.5) / (examples + 1))
     if 0 < positives < examples:
         # A fixed prior on the weights, which matters less the more examples there are.
         model = LogisticRegression(regParam=10 / examples, tol=1e-5).fit(training)
-        terms = (F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients))
+        weights = model.coefficients.toArray().tolist()
+        terms = (F.col("features")[place] * weight for place, weight in enumerate(weights))
         probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return snapshots.where(F.col("lag") == 0).withColumn("probability", probability)
 
@@ -146,14 +148,16 @@ def predict_upgrades(log: DataFrame, cutoff: dt.date) -> DataFrame:
         "upgraded": F.bool_or(_in_horizon() & (F.col("upgrades") > 0)),
     }
     features = [*_activity_features(), F.log("offer_rate"), F.col("has_paid")]
-    scored = _with_probability(_snapshots(days, cutoff, figures).where("free"), features, "upgraded")
-    return scored.select("user_id", F.col("recent").alias("recent_events"), "upgraded", "probability")
+    free_users = _snapshots(days, cutoff, figures).where("free")
+    return _with_probability(free_users, features, "upgraded").select(
+        "user_id", F.col("recent").alias("recent_events"), "upgraded", "probability"
+    )
 
 
 def assess(scored: DataFrame, outcome: str, baseline: Column) -> Quality | None:
-    """The quality of ``probability`` as a forecast of ``outcome``; None unless both outcomes occur."""
+    """How well ``probability`` forecasts ``outcome``; None unless both outcomes occur."""
     label = F.col(outcome).cast("double")
-    rows = scored.select(label.alias("label"), "probability", baseline.cast("double").alias("baseline"))
+    rows = scored.withColumns({"label": label, "baseline": baseline.cast("double")})
     error = F.avg(F.pow(F.col("probability") - F.col("label"), 2))
     rate, squared_error = rows.agg(F.avg("label"), error).first()
     if rate in (None, 0, 1):
@@ -166,7 +170,9 @@ def assess(scored: DataFrame, outcome: str, baseline: Column) -> Quality | None:
     return Quality(*areas, squared_error, rate * (1 - rate))
 
 
-def churn_prediction(spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
+def churn_prediction(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Recently active listeners with their chance of playing nothing for two weeks."""
     scored = predict_churn(read_log(spark, data_dir), cutoff)
     logger.info("Churn model: %s", assess(scored, "churned", -F.col("recent_plays")))

@@ -38,14 +38,17 @@ def _song_plays(log: DataFrame) -> DataFrame:
 
 
 def _chart_entries(heard: DataFrame) -> DataFrame:
-    """Each user's songs twice: under the chart of the artist's scene and under the overall chart."""
+    """Each user's songs twice: in the chart of the artist's scene and in the overall chart."""
     scenes = assign_scenes(heard, SCENE_PASSES).select("artist", "community")
-    both = lookup_join(heard, scenes, ["artist"]).withColumn("is_overall", F.explode(F.lit([True, False])))
-    return both.withColumn("community", F.when(F.col("is_overall"), "").otherwise(F.col("community")))
+    return (
+        lookup_join(heard, scenes, ["artist"])
+        .withColumn("is_overall", F.explode(F.lit([True, False])))
+        .withColumn("community", F.when(F.col("is_overall"), "").otherwise(F.col("community")))
+    )
 
 
 def _places_to_try(entries: DataFrame, heard: DataFrame, size: int) -> DataFrame:
-    """Per user and chart, its ``weight`` and every ``place`` that can hold one of the best songs."""
+    """Per user and chart, its ``weight`` and every ``place`` that may hold a best song."""
     libraries = heard.groupBy("user_id").agg(F.count("*").alias("library"))
     volumes = entries.groupBy(*_CHART).agg(F.count("*").alias("volume"))
     known = entries.groupBy("user_id", *_CHART).agg(F.count("*").alias("known"))
@@ -54,7 +57,8 @@ def _places_to_try(entries: DataFrame, heard: DataFrame, size: int) -> DataFrame
 
     # Places are counted off in pages, so that a huge library never becomes one huge array.
     last = F.col("known") + size
-    paged = tastes.withColumn("page", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_PAGE))))
+    page_starts = F.sequence(F.lit(1), last, F.lit(_PLACES_PER_PAGE))
+    paged = tastes.withColumn("page", F.explode(page_starts))
     places = F.sequence("page", F.least(F.col("page") + _PLACES_PER_PAGE - 1, last))
     weight = (share / F.col("volume")).alias("weight")
     return paged.select("user_id", *_CHART, weight, F.explode(places).alias("place"))
@@ -72,7 +76,8 @@ def score_candidates(log: DataFrame, cutoff: dt.date, size: int = 10) -> DataFra
         _places_to_try(entries, heard, size), materialize(charts, "charts"), [*_CHART, "place"]
     )
     score = (F.col("listeners") * F.col("weight")).alias("score")
-    unheard = tried.select(*heard.columns, "is_overall", score).join(heard, heard.columns, "left_anti")
+    scored = tried.select(*heard.columns, "is_overall", score)
+    unheard = scored.join(heard, heard.columns, "left_anti")
     best = top_per_group(unheard, ["user_id", "is_overall"], [F.desc("score"), *SONG_KEY], size)
     return materialize(best.drop("position"), "candidates")
 
@@ -88,7 +93,8 @@ def count_hits(recommended: DataFrame, log: DataFrame, cutoff: dt.date) -> int:
     """The users who play one of their recommended songs from the cutoff on."""
     later = _song_plays(log).where(F.col("ts") >= midnight_ms(cutoff))
     played = later.select("user_id", *SONG_KEY).distinct()
-    return recommended.join(played, played.columns, "left_semi").select("user_id").distinct().count()
+    hits = recommended.join(played, played.columns, "left_semi")
+    return hits.select("user_id").distinct().count()
 
 
 def song_recommendations(

@@ -60,7 +60,8 @@ def _looked_up(
         for rows, side in zip((asked, members), sides)
     )
     probes = lookup_join(pairs, first, [name for name in first.columns if name in pairs.columns])
-    return lookup_join(probes, other, other.columns, "left_semi").select(*basket, "item_a", "item_b")
+    held = lookup_join(probes, other, other.columns, "left_semi")
+    return held.select(*basket, "item_a", "item_b")
 
 
 def frequent_pairs(

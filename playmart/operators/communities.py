@@ -38,7 +38,7 @@ def _chooser(edges: DataFrame, side: str, other: str) -> Callable[[DataFrame], D
 def two_sided_communities(
     edges: DataFrame, side: str, other: str, max_passes: int = 20, min_gain: float = 0.002
 ) -> DataFrame:
-    """Each node of ``side`` with its ``community``, its ``degree`` and how much of it is ``inside``.
+    """Each node of ``side`` with its ``community``, its ``degree`` and the part of it ``inside``.
 
     ``edges`` has one row per pair of nodes, with a whole-number ``weight``. Passes end when one
     raises the modularity by less than ``min_gain``.

@@ -52,8 +52,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ordered = materialize(ordered.distinct(), "components")
     while not _are_stars(ordered):
         ordered = _contract(ordered)
-    centres = ordered.withColumnRenamed("high", "id")
-    return nodes.join(centres, "id", "left").select("id", F.coalesce("low", "id").alias("component"))
+    centred = nodes.join(ordered.withColumnRenamed("high", "id"), "id", "left")
+    return centred.select("id", F.coalesce("low", "id").alias("component"))
 
 
 def edge_shares(edges: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def pagerank(
 
     Edges have a ``weight``. From a node without edges the walk jumps anywhere, which only rescales
     the solution of ``x = (1 - damping) + damping * inflow(x)``. If one more step moves no node by
-    over ``e * (1 - damping)``, no node is off by more than the fraction ``e``; that is when to stop.
+    over ``e * (1 - damping)``, none is off by more than the fraction ``e``; that is when to stop.
     """
     ids = materialize(nodes.select("id"), "nodes")
     follow = repeated_join(materialize(edge_shares(edges), "edges"), ["src"])
@@ -105,7 +105,7 @@ def pagerank(
 
 
 def breadth_first(sources: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``id`` that the sources reach, its fewest ``hops``, and the smallest ``via`` before it."""
+    """Each reachable ``id``, its fewest ``hops`` and, as ``via``, the smallest id a hop nearer."""
     follow = repeated_join(edges.select("src", "dst"), ["src"])
     no_node = F.lit(None).cast(sources.schema["id"].dataType)
     frontier = sources.select("id", no_node.alias("via"), F.lit(0).alias("hops"))

@@ -21,7 +21,8 @@ def _with_standings(rows: DataFrame, label: str, window: WindowSpec) -> DataFram
     entry = F.struct(F.col("_reach").alias("reach"), F.col(label).alias("label"))
     beaten = F.when(F.col("_leader.label") != F.col(label), F.least("_leader.reach", "_reach"))
     led = rows.withColumn("_leader", F.max(entry).over(earlier))
-    standings = F.struct(F.col("_leader").alias("leader"), F.max(beaten).over(earlier).alias("next"))
+    runner_up = F.max(beaten).over(earlier)
+    standings = F.struct(F.col("_leader").alias("leader"), runner_up.alias("next"))
     return led.withColumn("_standings", standings).drop("_leader")
 
 

@@ -64,7 +64,7 @@ def with_salt(rows: DataFrame, key: Sequence[str], hot: DataFrame | None = None)
     """
     counted = _with_salt_count(rows, key, hot_keys(rows, key) if hot is None else hot)
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_salts")
-    return counted.select(*rows.columns, salt.alias(SALT))
+    return counted.select(*rows.columns, F.when(F.col("_salts") > 1, salt).otherwise(0).alias(SALT))
 
 
 def lookup_join(

@@ -69,9 +69,9 @@ def _points_in_reach(points: DataFrame, wanted: int, max_km: float) -> DataFrame
 def nearest_neighbours(places: DataFrame, count: int, max_km: float) -> DataFrame:
     """For each ``id`` at a latitude and longitude, up to ``count`` others within ``max_km``.
 
-    Rows have ``position``, ``neighbour_id`` and ``distance_km``, ordered by distance in whole metres
-    and then by id. Ids that share a point share one search, and only the first few of them can be
-    anyone's neighbours.
+    Rows have ``position``, ``neighbour_id`` and ``distance_km``, ordered by distance in whole
+    metres and then by id. Ids that share a point share one search, and only the first few of them
+    can be anyone's neighbours.
     """
     wanted = count + 1
     other_point = [f"other_{name}" for name in POINT]

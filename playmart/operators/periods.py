@@ -40,7 +40,7 @@ def touched_period(rows: DataFrame, margin_ms: int = 0) -> Period:
     """The period of the rows' ``ts``, widened on both sides by a margin of less than a month."""
     first, last = F.min("ts") - margin_ms, F.max("ts") + margin_ms
     by_month = rows.where(present("ts")).groupBy(_month_no(**month_parts("ts")))
-    spans = by_month.agg(_month_no(**month_parts(first)), _month_no(**month_parts(last)), first, last)
+    spans = by_month.agg(*(_month_no(**month_parts(end)) for end in (first, last)), first, last)
     if not (found := spans.collect()):
         return Period((), 0, 0)
     *month_nos, firsts, lasts = zip(*found)

@@ -45,7 +45,8 @@ def similar_sets(
     """
     members = materialize(members, "members")
     tier = F.floor(F.log2(F.count("*")) * TIERS_PER_DOUBLING).alias("tier")
-    tiered = materialize(lookup_join(members, members.groupBy(*element).agg(tier), element), "tiers")
+    rarities = members.groupBy(*element).agg(tier)
+    tiered = materialize(lookup_join(members, rarities, element), "tiers")
     in_prefix = lookup_join(tiered, _prefixes(tiered, threshold, min_size), ["id"]).where(
         F.col("tier").between(1, F.col("last_tier"))
     )

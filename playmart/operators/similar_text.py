@@ -15,7 +15,7 @@ from playmart.operators.joins import lookup_join
 
 
 def _signature(text: str, length: Column, segments: int) -> Column:
-    """A hash of where ``_segment`` of a text of ``length`` lies in ``text``, moved by ``_shift``."""
+    """A hash of ``text`` where a text of ``length`` has its ``_segment``, moved by ``_shift``."""
     start, end = (F.floor(length * (F.col("_segment") + n) / segments).cast("int") for n in (0, 1))
     piece = F.col(text).substr(start + F.col("_shift") + 1, end - start)
     return F.xxhash64(length, "_segment", piece).alias("_signature")

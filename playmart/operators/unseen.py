@@ -53,7 +53,8 @@ def unseen_arrivals(rows: DataFrame, stored: DataFrame, number: str = "arrival_n
     has none in the delivery's range, and then nothing is joined at all.
     """
     if not fits_broadcast(stored):
-        stored = stored.where(F.col(number).between(*rows.agg(F.min(number), F.max(number)).first()))
+        lowest, highest = rows.agg(F.min(number), F.max(number)).first()
+        stored = stored.where(F.col(number).between(lowest, highest))
         if stored.isEmpty():
             return rows
     return unseen_keys(rows, stored, [number])

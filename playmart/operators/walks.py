@@ -29,7 +29,7 @@ def _solve_directly(moves: list[Row], goal: str) -> dict[str, float]:
 
 
 def _hopeful_moves(shares: DataFrame, goal: str) -> DataFrame:
-    """The moves out of states that lead to the goal. Among the others a walk may circle for ever."""
+    """The moves out of states that lead to the goal. Among others a walk may circle for ever."""
     last_states = shares.where(F.col("dst") == goal).select(F.col("src").alias("id"))
     leading = breadth_first(last_states, shares.select("dst", "src").toDF("src", "dst"))
     hopeful = lookup_join(shares, leading.select(F.col("id").alias("src")), ["src"], "left_semi")

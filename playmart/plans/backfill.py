@@ -60,7 +60,7 @@ def backfill(store: Store, catalog: DataFrame) -> DataFrame:
 
 
 def late_song_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plays that were loaded before their song file came, repaired, and how long they waited."""
+    """The plays loaded before their song file came, repaired, and how long they waited."""
     store, catalog = Store(spark, scratch_path(spark, "backfill")), read_catalog(spark, data_dir)
     load_as_delivered(store, read_log(spark, data_dir), catalog)
     repaired = backfill(store, catalog)

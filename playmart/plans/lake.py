@@ -87,7 +87,8 @@ def load_log(spark: SparkSession, log_path: str, root: str) -> None:
     """
     songs, artists = (read_lake_table(spark, root, name) for name in ("songs", "artists"))
     play_columns = ["ts", *SONG_KEY, *PLAY_CONTEXT]
-    read = read_json_events(spark, log_path).where(present("unparsed") | (is_play() & present("ts")))
+    is_timed_play = is_play() & present("ts")
+    read = read_json_events(spark, log_path).where(is_timed_play | present("unparsed"))
     with scratch_scope(spark):
         delivered = materialize(read.select(*play_columns, *PERSON, *_UNPARSED.names), "plays")
         plays = delivered.where(~present("unparsed")).withColumn("start_time", instant("ts"))
@@ -107,7 +108,8 @@ def load_log(spark: SparkSession, log_path: str, root: str) -> None:
 
 def count_rows(spark: SparkSession, root: str) -> DataFrame:
     """The rows of each star table, per year and month where the table has those columns."""
-    rows = stack_by("table_name", {name: read_lake_table(spark, root, name) for name in STAR_TABLES})
+    tables = {name: read_lake_table(spark, root, name) for name in STAR_TABLES}
+    rows = stack_by("table_name", tables)
     return rows.groupBy("table_name", *BY_MONTH).agg(F.count("*").alias("row_count"))
 
 

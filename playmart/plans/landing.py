@@ -28,7 +28,7 @@ def _replace_parsed(data_dir: str, name: str, records: DataFrame) -> None:
 
 
 def land_json(spark: SparkSession, input_root: str, data_dir: str) -> None:
-    """Replace ``song_catalog``, ``song_files``, ``listen_log`` and ``log_lines`` from JSON files."""
+    """Replace ``song_catalog``, ``song_files``, ``listen_log`` and ``log_lines``."""
     song_path, log_path = f"{input_root}/{files.SONG_FOLDER}", f"{input_root}/{files.LOG_FOLDER}"
     songs, events = files.read_json_songs(spark, song_path), files.read_json_events(spark, log_path)
     _replace_parsed(data_dir, "song_catalog", files.number_arrivals(songs))
@@ -43,7 +43,8 @@ def land_csv(spark: SparkSession, csv_path: str, data_dir: str) -> None:
     records = files.number_arrivals(files.read_csv_events(spark, csv_path))
     _replace_parsed(data_dir, "event_export", records)
     quoted = F.to_csv(F.struct(*CSV_EVENT.names), {**RFC_4180, "quoteAll": "true"})
-    lines = records.select("arrival_no", "file_path", F.coalesce("unparsed", quoted).alias("raw_text"))
+    text = F.coalesce("unparsed", quoted)
+    lines = records.select("arrival_no", "file_path", text.alias("raw_text"))
     numbered = number_rows(lines, ["arrival_no"], "line_no", start=1, group=["file_path"])
     _replace(data_dir, "csv_lines", numbered)
 

@@ -52,7 +52,7 @@ _TOP_LEVEL_PATH = re.compile(r"""\$(?:\.(\w+)|\['([^']+)'\]|\["([^"]+)"\])""")
 
 
 def read_json_paths(spark: SparkSession, path: str) -> KeyOf:
-    """The event keys that a file like ``{"jsonpaths": ["$.artist", ...]}`` lists in column order."""
+    """The keys that a file like ``{"jsonpaths": ["$.artist", ...]}`` lists in column order."""
     listed = json.loads(filesystem.read_text(spark, path))["jsonpaths"]
     matches = [_TOP_LEVEL_PATH.fullmatch(entry) for entry in listed]
     if len(matches) != len(EVENT) or not all(matches):

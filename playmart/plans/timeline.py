@@ -18,8 +18,10 @@ from playmart.sources.tables import read_log
 def play_instants(log: DataFrame) -> DataFrame:
     """One row per instant with a play, with the weekday as each of the three stars numbers it."""
     ms = F.unix_millis("start_time")
-    return time_rows(timed_plays(log), Weekday.MONDAY_0).withColumns(
-        {"weekday_sun0": weekday(ms, Weekday.SUNDAY_0), "weekday_sun1": weekday(ms, Weekday.SUNDAY_1)}
+    return (
+        time_rows(timed_plays(log), Weekday.MONDAY_0)
+        .withColumn("weekday_sun0", weekday(ms, Weekday.SUNDAY_0))
+        .withColumn("weekday_sun1", weekday(ms, Weekday.SUNDAY_1))
     )
 
 

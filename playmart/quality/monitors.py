@@ -56,8 +56,8 @@ def count_json_keys(lines: DataFrame, mapped: Sequence[str]) -> DataFrame:
 def judge_delivery_volumes(delivered: DataFrame, tolerance: float = 2.0) -> DataFrame:
     """Each day's rows beside the median of the same weekday's deliveries in the four weeks before.
 
-    The ``status`` is ``missing`` for a day without rows, ``low`` or ``high`` if they are off by more
-    than the factor ``tolerance``, ``new`` if there is nothing to compare with, and else ``ok``.
+    The ``status`` is ``missing`` for a day without rows, ``low`` or ``high`` if they are off by
+    more than the factor ``tolerance``, ``new`` with nothing to compare with, and else ``ok``.
     """
     days = materialize(delivered.groupBy("file_date").count(), "delivery-days")
     weeks_later = F.col("weeks_later")
@@ -93,7 +93,9 @@ def reconcile_fact(log: DataFrame, songplays: DataFrame, songs: DataFrame) -> Da
     sightings = logged.unionByName(
         songplays.select(*key, F.lit(True).alias("stored")), allowMissingColumns=True
     )
-    merged = sightings.groupBy(*key).agg(*(F.max(name).alias(name) for name in ("listed", "stored")))
+    merged = sightings.groupBy(*key).agg(
+        F.bool_or("listed").alias("listed"), F.bool_or("stored").alias("stored")
+    )
     return merged.groupBy(utc_date(F.unix_millis("start_time")).alias("play_date")).agg(
         F.count_if(present("listed", "stored")).alias("in_both"),
         F.count_if(~present("stored") & F.col("listed")).alias("loadable"),

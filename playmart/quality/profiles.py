@@ -55,7 +55,8 @@ def profile_columns(table: DataFrame, required: Sequence[str] = ()) -> DataFrame
     )
     columns = table.sparkSession.tvf.posexplode(F.lit(table.columns)).toDF("place", "column_name")
     passed = F.when(F.col("column_name").isin(*required), F.col("nulls") + F.col("blanks") == 0)
-    return columns.join(counts, "place", "left").drop("place").fillna(0).withColumn("passed", passed)
+    profile = columns.join(counts, "place", "left").drop("place").fillna(0)
+    return profile.withColumn("passed", passed)
 
 
 def preview(table: DataFrame, key: str, label: str, size: int = 5) -> DataFrame:

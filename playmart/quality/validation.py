@@ -53,7 +53,7 @@ def play_faults() -> dict[str, Column]:
 
 
 def validate_plays(log: DataFrame, output_root: str) -> Validation:
-    """Write sound plays to ``valid``, and the others, whole and with ``reasons``, to ``quarantine``."""
+    """Write sound plays to ``valid`` and the others, with their ``reasons``, to ``quarantine``."""
     checked = log.where(is_play()).withColumn("reasons", names_that_hold(play_faults()))
     valid, quarantine = run_together(
         log.sparkSession,
@@ -63,7 +63,7 @@ def validate_plays(log: DataFrame, output_root: str) -> Validation:
         ],
     )
     result = Validation(valid, quarantine, valid.count(), quarantine.count())
-    logger.info("Read %d plays: %d kept, %d quarantined", result.read, result.kept, result.quarantined)
+    logger.info("%d plays: %d kept, %d quarantined", result.read, result.kept, result.quarantined)
     return result
 
 

@@ -22,6 +22,7 @@ def find_queries() -> dict[str, Query]:
             module = importlib.import_module(entry.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
                 is_own = function.__module__ == module.__name__ and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                parameters = list(inspect.signature(function).parameters)
+                if is_own and parameters[:2] == ["spark", "data_dir"]:
                     found[name] = function
     return found

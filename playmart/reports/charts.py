@@ -53,7 +53,8 @@ def chart_artists_by_region(log: DataFrame, size: int = 10) -> DataFrame:
     populations = heard.groupBy("region").agg(F.count_distinct("user_id").alias("population"))
     top = top_per_group(audiences, ["region"], [F.desc("listeners"), "artist"], size)
     reach = (F.col("listeners") / F.col("population")).alias("reach")
-    return top.join(populations, "region").select("region", "position", "artist", "listeners", reach)
+    listed = top.join(populations, "region")
+    return listed.select("region", "position", "artist", "listeners", reach)
 
 
 def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:

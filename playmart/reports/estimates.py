@@ -89,7 +89,7 @@ def estimate_heavy_titles(log: DataFrame, min_share: float = 0.002) -> DataFrame
 def estimate_audience_overlaps(songplays: DataFrame, artists: int = 100) -> DataFrame:
     """The combined and the shared listeners of each pair of the most played artists."""
     plays = songplays.groupBy("artist_id").count()
-    top = top_overall(plays, [-F.col("count"), "artist_id"], artists).select("artist_id", "position")
+    top = top_overall(plays, [-F.col("count"), "artist_id"], artists).drop("count")
     # Ids are hashed first because a sketch ignores the empty string.
     sketch = F.theta_sketch_agg(F.xxhash64("user_id"), THETA_BITS).alias("sketch")
     audiences = songplays.join(F.broadcast(top), "artist_id").groupBy(*top.columns).agg(sketch)

@@ -78,7 +78,8 @@ def attach_level_in_force(log: DataFrame) -> DataFrame:
     """
     new_level = F.when(on_page(UPGRADE_PAGE), PAID).otherwise(FREE)
     change = F.when(~is_play(), F.struct(new_level.alias("level"), "ts"))
-    timeline = log.where(is_attributable() & on_page(PLAY_PAGE, UPGRADE_PAGE, DOWNGRADE_PAGE)).select(
+    events = log.where(is_attributable() & on_page(PLAY_PAGE, UPGRADE_PAGE, DOWNGRADE_PAGE))
+    timeline = events.select(
         "user_id", "ts", is_play().alias("is_play"), "arrival_no", "level", change.alias("change")
     )
     order = ["ts", "is_play", "arrival_no"]
@@ -144,7 +145,7 @@ def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plays_level_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each play with the subscription change in force, flagged if it was logged at another level."""
+    """Each play with the subscription change in force, flagged if logged at another level."""
     return attach_level_in_force(read_log(spark, data_dir))
 
 

@@ -158,9 +158,10 @@ class Store:
             self._merge(table, self._parts(table))
 
     def merge_recent(self, *tables: Table) -> None:
-        """Merge a table's newest parts once there are enough of one size, for jobs that commit often.
+        """Merge each table's newest parts once there are enough of one size.
 
-        Both a table's parts and the rewrites of any row grow with the logarithm of its commits.
+        Called after every commit, this keeps both the number of parts and the rewrites of any row
+        to the logarithm of the number of commits.
         """
         for table in tables:
             newest = dict(list(self._parts(table).items())[-PARTS_PER_MERGE:])

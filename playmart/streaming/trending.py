@@ -28,8 +28,9 @@ TRENDING_SONGS = Table(
 def window_plays(log: DataFrame) -> DataFrame:
     """Each song's plays per sliding window, from a table or a stream. Repeats count."""
     plays = timed_plays(log).where(present(*SONG_KEY))
-    counts = plays.groupBy(F.window(instant("ts"), WINDOW, SLIDE), *SONG_KEY).count()
-    return counts.select("window.start", *SONG_KEY, "count").toDF("window_start", *SONG_KEY, "plays")
+    windowed = plays.groupBy(F.window(instant("ts"), WINDOW, SLIDE), *SONG_KEY)
+    counts = windowed.agg(F.count("*").alias("plays"))
+    return counts.select(F.col("window.start").alias("window_start"), *SONG_KEY, "plays")
 
 
 def _republished(published: DataFrame, changed: DataFrame, size: int) -> DataFrame:

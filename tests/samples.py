@@ -121,7 +121,8 @@ def write_input_root(root: Path, records: Iterable[dict], *days: Iterable[dict])
     for number, row in enumerate(records):
         write_lines(root / f"song_data/A/B/C/TR{number:03}.json", [record_json(row)])
     for day, events in enumerate(days, MONDAY.day):
-        write_lines(root / f"log_data/2024/11/2024-11-{day:02}-events.json", map(event_json, events))
+        path = root / f"log_data/2024/11/2024-11-{day:02}-events.json"
+        write_lines(path, map(event_json, events))
     return str(root)
 
 

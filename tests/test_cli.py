@@ -16,7 +16,7 @@ SECOND_DAY = [event(ts=MONDAY_MS + DAY_MS, session_id=2, song="Not Listed", leve
 
 @pytest.fixture
 def playmart(spark, tmp_path, monkeypatch):
-    """Runs a command in which ``~`` stands for a folder with delivered ``json`` and ``csv`` files."""
+    """Runs a command in which ``~`` stands for a folder with ``json`` and ``csv`` deliveries."""
     write_input_root(tmp_path / "json", [record()], FIRST_DAY, SECOND_DAY)
     write_csv(tmp_path / "csv/events.csv", FIRST_DAY + SECOND_DAY)
     monkeypatch.setattr(cli, "build_session", lambda: spark)
@@ -50,7 +50,7 @@ def test_a_result_is_printed_unless_it_is_written(playmart, capsys):
 
 
 def test_lake(result_of):
-    counts = result_of("lake ~/json ~/lake --song-partitions year").select("table_name", "row_count")
+    counts = result_of("lake ~/json ~/lake --song-partitions year").drop("year", "month")
     assert_rows(counts, {"songs": 1, "artists": 1, "users": 2, "time": 2, "songplays": 1}.items())
 
 

@@ -17,12 +17,17 @@ def plays_with(data_dir: str, *columns: str) -> list[dict]:
     return [row for row in plays if all(row[name] is not None for name in columns)]
 
 
+def by_first_two_columns(result) -> dict[tuple, tuple]:
+    return {row[:2]: row[2:] for row in rows_of(result)}
+
+
 def test_artist_listeners(spark, any_dir):
     audiences = defaultdict(set)
     for play in plays_with(any_dir, "ts", "artist", "user_id"):
         for period in ("all", f"{at(play['ts']):%Y-%m}") if play["user_id"] else ():
             audiences[play["artist"], period].add(play["user_id"])
-    estimated = {row[:2]: row[2] for row in rows_of(estimates.approx_artist_listeners(spark, any_dir))}
+    rows = rows_of(estimates.approx_artist_listeners(spark, any_dir))
+    estimated = {(artist, period): listeners for artist, period, listeners in rows}
     exact = {key: len(users) for key, users in audiences.items()}
     assert estimated == pytest.approx(exact, rel=0.05, abs=2)
 
@@ -37,7 +42,8 @@ def test_sketches_stay_small_and_merge_across_months_and_deliveries(spark):
     sketches = november.union(delivery(range(50_000, 100_000), MONDAY_MS + 30 * DAY_MS))
     assert max(len(sketch) for *_, sketch in rows_of(sketches)) < 2**estimates.HLL_BITS + 100
     estimated = dict(rows_of(estimates.estimate_artist_audiences(sketches).drop("artist")))
-    assert estimated == pytest.approx({"2024-11": 80_000, "2024-12": 50_000, "all": 100_000}, rel=0.05)
+    exact = {"2024-11": 80_000, "2024-12": 50_000, "all": 100_000}
+    assert estimated == pytest.approx(exact, rel=0.05)
 
 
 def test_session_quantiles(spark, any_dir):
@@ -48,7 +54,8 @@ def test_session_quantiles(spark, any_dir):
         times = [row["ts"] for row in events]
         monday = at(min(times) - (min(times) - MONDAY_MS) % (7 * DAY_MS)).date()
         durations[monday, "paid" in grouped(events, "level")].append(max(times) - min(times))
-    for monday, paid, sessions, *quantiles in rows_of(estimates.approx_session_quantiles(spark, any_dir)):
+    estimated = rows_of(estimates.approx_session_quantiles(spark, any_dir))
+    for monday, paid, sessions, *quantiles in estimated:
         exact = durations.pop((monday, paid))
         assert sessions == len(exact)
         for share, value in zip([0.5, 0.9, 0.99], quantiles, strict=True):
@@ -62,13 +69,14 @@ def test_heavy_titles(spark, any_dir):
     months = defaultdict(Counter)
     for play in plays_with(any_dir, "ts", "song"):
         months[at(play["ts"]).date().replace(day=1)][play["song"]] += 1
-    reported = {row[:2]: row[2:] for row in rows_of(estimates.approx_heavy_hitter_titles(spark, any_dir))}
+    reported = by_first_two_columns(estimates.approx_heavy_hitter_titles(spark, any_dir))
     for month, titles in months.items():
         total = titles.total()
         for title, count in titles.items():
             if (month, title) in reported:
                 assert count >= 0.001 * total
-                assert reported.pop((month, title)) == (pytest.approx(count, abs=0.001 * total), total)
+                plays, month_plays = reported.pop((month, title))
+                assert (plays, month_plays) == (pytest.approx(count, abs=0.001 * total), total)
             else:
                 assert count < 0.002 * total
     assert not reported
@@ -90,7 +98,7 @@ def test_audience_overlaps(spark, any_dir):
     plays = grouped(read_rows(any_dir, "stored_songplays"), "artist_id")
     top = sorted(plays, key=lambda artist: (-len(plays[artist]), artist))[:100]
     audiences = {artist: {row["user_id"] for row in plays[artist]} for artist in sorted(top)}
-    estimated = {row[:2]: row[2:] for row in rows_of(estimates.approx_audience_overlap(spark, any_dir))}
+    estimated = by_first_two_columns(estimates.approx_audience_overlap(spark, any_dir))
     for a, b in combinations(audiences, 2):
         exact = len(audiences[a] | audiences[b]), len(audiences[a] & audiences[b])
         assert estimated.pop((a, b)) == pytest.approx(exact, abs=max(2, 0.05 * exact[0]))

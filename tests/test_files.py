@@ -16,7 +16,7 @@ def test_events_are_typed_and_dated_by_their_file(spark, tmp_path):
     # The second line is cut off on purpose.
     write_lines(tmp_path / "2024/11/2024-11-05-events.json", [event_json(row), '{"ts": 17'])
     write_lines(tmp_path / "notes.txt", [event_json(row)])
-    read = files.read_json_events(spark, str(tmp_path)).select("file_date", "unparsed", *EVENT.names)
+    read = files.read_json_events(spark, str(tmp_path))["file_date", "unparsed", *EVENT.names]
     day = dt.date(2024, 11, 5)
     parsed, cut_off = [row[name] for name in EVENT.names], [None] * len(EVENT)
     assert_rows(read, [(day, None, *parsed), (day, '{"ts": 17', *cut_off)])

@@ -117,7 +117,8 @@ def test_planted_scenes_are_found_despite_a_hit_that_everyone_plays(spark, at_sc
         artists.append(f"{pick.choice('ABC')}0")
         plays += [event(user_id=str(user), artist=a, song=str(pick.randrange(4))) for a in artists]
         plays += [event(user_id=str(user), artist="Hit")] * 7
-    found = {row[0]: row[1:] for row in rows_of(scenes.find_scenes(table(spark, "listen_log", plays)))}
+    artists = scenes.find_scenes(table(spark, "listen_log", plays))
+    found = {row[0]: row[1:] for row in rows_of(artists)}
     *_, hit_loyalty = found.pop("Hit")
     assert len(found) == 18
     assert len({(artist[0], scene) for artist, (scene, *_) in found.items()}) == 3

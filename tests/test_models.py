@@ -51,10 +51,13 @@ def squared_distances(points: np.ndarray, groups: list[np.ndarray]) -> float:
 
 
 def test_who_is_scored_for_churn(spark, any_dir):
-    users = grouped(user_plays(any_dir), "user_id")
-    figures = ((u, len(within(plays, -28, 0)), not within(plays, 0, 14)) for u, plays in users.items())
+    expected = [
+        (user, len(recent), not within(plays, 0, 14))
+        for user, plays in grouped(user_plays(any_dir), "user_id").items()
+        if (recent := within(plays, -28, 0))
+    ]
     scored = rows_of(propensity.churn_prediction(spark, any_dir))
-    assert_rows([row[:3] for row in scored], [row for row in figures if row[1]])
+    assert_rows([row[:3] for row in scored], expected)
     assert all(0 <= row[3] <= 1 for row in scored)
 
 
@@ -78,14 +81,15 @@ def test_churn_beats_ranking_by_plays_and_the_best_constant(spark, large_dir):
     assert quality.baseline_auc == pytest.approx(area_under_roc(churned, -plays))
     assert quality.squared_error == pytest.approx(((probability - churned) ** 2).mean())
     assert quality.auc > quality.baseline_auc
-    assert quality.squared_error < churned.var()
+    assert quality.squared_error < quality.constant_squared_error == pytest.approx(churned.var())
 
 
 def test_upgrade_chances_beat_ranking_by_events_and_have_the_right_mean(spark, large_dir):
     # One cutoff has too few upgrades to tell two rankings apart, so four backtests are pooled.
     log, scored = read_log(spark, large_dir), []
     for weeks in range(4):
-        scored += rows_of(propensity.predict_upgrades(log, DEFAULT_CUTOFF - dt.timedelta(7 * weeks)))
+        cutoff = DEFAULT_CUTOFF - dt.timedelta(weeks=weeks)
+        scored += rows_of(propensity.predict_upgrades(log, cutoff))
     _, events, upgraded, probability = map(np.array, zip(*scored))
     assert upgraded.sum() >= 100
     assert area_under_roc(upgraded, probability) > area_under_roc(upgraded, events)
@@ -108,8 +112,8 @@ def test_forecasts_cover_regularly_played_artists(spark, any_dir):
 
 def test_forecasts_beat_repeating_the_week_before(spark, large_dir):
     forecasts = forecast.artist_plays_forecast(spark, large_dir)
-    actual, week_before, predicted = np.array([row[2:] for row in rows_of(forecasts)]).T
-    errors = {"forecast": abs(predicted - actual).sum(), "week_before": abs(week_before - actual).sum()}
+    actual, before, predicted = np.array([row[2:] for row in rows_of(forecasts)]).T
+    errors = {"forecast": abs(predicted - actual).sum(), "week_before": abs(before - actual).sum()}
     assert forecast.absolute_errors(forecasts) == pytest.approx(errors)
     assert errors["forecast"] <= 0.9 * errors["week_before"]
 
@@ -184,8 +188,9 @@ def test_listeners_lie_nearest_to_their_own_segment(spark, any_dir):
 def test_songs_played_together_get_similar_vectors(spark):
     pick, plays = np.random.default_rng(9), [event(session_id=-1, song="alone"), event(song=None)]
     for session in range(1, 61):
-        titles = (f"{'ABC'[session % 3]}{number}" for number in pick.integers(8, size=10))
-        plays += [event(session_id=session, item_in_session=n, song=t) for n, t in enumerate(titles)]
+        for item, number in enumerate(pick.integers(8, size=10)):
+            title = f"{'ABC'[session % 3]}{number}"
+            plays.append(event(session_id=session, item_in_session=item, song=title))
     songs = embeddings.embed_songs(table(spark, "listen_log", plays), dimensions=6)
     lengths = {title: np.linalg.norm(vector) for _, title, _, vector in rows_of(songs)}
     assert lengths.pop("alone") == 0

@@ -111,8 +111,9 @@ def test_song_file_discovery(spark, any_dir):
 
 
 def test_key_drift(spark, any_dir):
+    mappings = {"log_lines": list(map(camel_case, EVENT.names)), "song_files": SONG_RECORD.names}
     expected = []
-    for name, mapped in ("log_lines", set(map(camel_case, EVENT.names))), ("song_files", SONG_RECORD.names):
+    for name, mapped in mappings.items():
         objects = [
             (row["file_path"], found)
             for row in read_rows(any_dir, name)
@@ -130,7 +131,7 @@ def test_key_drift(spark, any_dir):
 
 def test_consolidated_csv_reads_back_exactly(spark, any_dir, tmp_path):
     texts = [row["raw_text"] for row in read_rows(any_dir, "csv_lines") if row["line_no"]]
-    records = [dict(zip(CSV_EVENT.names, fields)) for fields in filter(None, map(csv_fields, texts))]
+    records = [dict(zip(CSV_EVENT.names, fields)) for fields in map(csv_fields, texts) if fields]
     plays = [
         tuple(record[name] for name in consolidation.PLAY_FILE.names)
         for record in records

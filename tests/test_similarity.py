@@ -42,8 +42,9 @@ def kilometres(a: tuple, b: tuple) -> float:
 def test_similar_listeners(spark, any_dir):
     libraries = defaultdict(set)
     for row in read_rows(any_dir, "listen_log"):
-        if row["page"] == "NextSong" and row["user_id"] and None not in (row["artist"], row["song"]):
-            libraries[row["user_id"]].add((row["artist"], row["song"]))
+        song = row["artist"], row["song"]
+        if row["page"] == "NextSong" and row["user_id"] and None not in song:
+            libraries[row["user_id"]].add(song)
     assert_rows(similar_listeners(spark, any_dir), all_similar_pairs(libraries, 0.5, 10))
 
 
@@ -89,11 +90,12 @@ def test_texts_within_a_few_edits(spark, at_scale, max_edits):
 def test_nearest_neighbours_in_a_crowd_at_the_pole_and_across_the_date_line(spark, at_scale):
     pick, points = random.Random(8), [(10.0, 20.0)] * 9 + [(-45.0, 0.0)]
     for (lat, lon), spread in product([(10, 20), (0, 180), (89.7, 0)], [0.00003, 0.01, 0.3]):
-        scattered = [(pick.uniform(-spread, spread), pick.uniform(-spread, spread)) for _ in range(12)]
-        points += [(lat + north, (lon + east + 180) % 360 - 180) for north, east in scattered]
+        for _ in range(12):
+            north, east = pick.uniform(-spread, spread), pick.uniform(-spread, spread)
+            points.append((lat + north, (lon + east + 180) % 360 - 180))
     expected = []
     for own, point in enumerate(points):
-        distances = ((kilometres(point, p), other) for other, p in enumerate(points) if other != own)
+        distances = ((kilometres(point, p), n) for n, p in enumerate(points) if n != own)
         nearest = sorted((round(km * 1000), other, km) for km, other in distances if km <= 25)[:5]
         expected += [(own, place, other, km) for place, (_, other, km) in enumerate(nearest, 1)]
     numbered = [(number, *point) for number, point in enumerate(points)]

@@ -33,7 +33,8 @@ def test_a_reload_rewrites_only_the_months_that_it_touches(spark, tmp_path):
 
     # December's file is corrupted on purpose: reading November must not open it.
     december.pop().write_bytes(b"not parquet")
-    assert_rows(partitions.read_month(spark, str(path), 2024, 11).select("arrival_no"), [(0,), (5,)])
+    plays = partitions.read_month(spark, str(path), 2024, 11)
+    assert_rows(plays.select("arrival_no"), [(0,), (5,)])
 
 
 def test_compaction_arranges_distinct_events_by_date(spark, tmp_path):

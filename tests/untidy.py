@@ -25,7 +25,8 @@ TITLES += ["Two\nLines", "Two\r\nLines", "\U0001f3b5" * 256, "\U0001f3b5" * 257,
 USERS = ["1", "2", "07", "10", "11", "x y", " ", ""]
 PLACES = ["Aa-Bb, QB-QD", "Cc, QB", "Dd, Ee, QF-QF", "Ff, -", "Gg,QH", "Hh, ", ""]
 AGENTS = ['"T/5 (Slate 11; x64)"', "T/5 ( Phone ) (b)", "T (open", "T ()", "speaker/2", "(\tTab)"]
-PAGES = ["NextSong"] * 14 + ["Home", "Upgrade", "Submit Upgrade", "Submit Downgrade", "nextsong", ""]
+PAGES = ["NextSong"] * 14 + ["Home", "Upgrade", "Submit Upgrade", "Submit Downgrade"]
+PAGES += ["nextsong", ""]
 LENGTHS = [200.5] * 8 + [30.0, 0.0, -1.0, 0.5, 7300.9, 86400.0, 86400.5, math.inf]
 POINTS = [(10.0, 20.0)] * 5 + [(10.0, 20.00001), (10.1, 20.1), (0.0, 179.95), (0.0, -179.95)]
 POINTS += [(0.0, 180.0), (90.0, 0.0), (89.95, 120.0), (91.0, 0.0), (math.nan, 3.0)]
@@ -113,10 +114,11 @@ def _corrupted(pick: random.Random, row: dict) -> str:
 def _song_files(pick: random.Random, catalog: list[dict]) -> list[dict]:
     folders, endings = ["A/B/C/"] * 4 + ["", "A/B/C/D/"], [".json"] * 6 + [".JSON", ".json.tmp"]
     lines = [_corrupted(pick, {name: row[name] for name in SONG_RECORD.names}) for row in catalog]
+    lines += NOT_OBJECTS
     return [
         {
             "file_path": f"song_data/{pick.choice(folders)}{number}{pick.choice(endings)}",
-            "raw_text": "\n".join(pick.sample(lines + NOT_OBJECTS, pick.choice([0, 1, 1, 1, 2, 3]))),
+            "raw_text": "\n".join(pick.sample(lines, pick.choice([0, 1, 1, 1, 2, 3]))),
         }
         for number in range(200)
     ]
@@ -145,7 +147,8 @@ def _csv_lines(pick: random.Random, export: list[dict]) -> list[dict]:
 
     texts = [as_record(list(map(camel_case, CSV_EVENT.names)))]
     texts += [as_record([row[name] for name in CSV_EVENT.names]) for row in export[:150]]
-    texts += [as_record([noise() for _ in range(pick.choice([16, 17, 17, 18]))]) for _ in range(200)]
+    for _ in range(200):
+        texts.append(as_record([noise() for _ in range(pick.choice([16, 17, 17, 18]))]))
     texts += ["", *(start + "," * 16 for start in ['"open', '"a"b', 'a"b', ' "a"', "a\nb", '""""'])]
     return [
         {"file_path": "event_data/events.csv", "line_no": number, "raw_text": text}
