@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.conditions import is_play, present
 from playmart.operators.baskets import baskets_holding, frequent_pairs, with_basket_size
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, lookup_joins
 from playmart.operators.ranking import top_per_group
 from playmart.sources.scratch import materialize
 from playmart.sources.tables import read_log, read_table
@@ -23,9 +23,7 @@ def _frequent_items(members: DataFrame, min_baskets: int) -> tuple[DataFrame, Da
 
 
 def _with_support(rows: DataFrame, support: DataFrame, *items: str) -> DataFrame:
-    for item in items:
-        rows = lookup_join(rows, support.toDF(item, f"{item}_support"), [item])
-    return rows
+    return lookup_joins(rows, {(item,): support.toDF(item, f"{item}_support") for item in items})
 
 
 def relate_songs(songplays: DataFrame, size: int = 10, min_sessions: int = 2) -> DataFrame:

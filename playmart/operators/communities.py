@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join, repeated_join
+from playmart.operators.joins import lookup_join, lookup_joins, repeated_join
 from playmart.sources.scratch import materialize
 
 
@@ -46,9 +46,8 @@ def two_sided_communities(
     edges = materialize(edges, "edges")
     weighed = edges.withColumn("total", edges.agg(F.sum("weight")).scalar())
     degrees = {n: edges.groupBy(n).agg(F.sum("weight").alias("degree")) for n in (side, other)}
-    for name, degree in degrees.items():
-        weighed = lookup_join(weighed, degree.toDF(name, f"{name}_degree"), [name])
-    weighed = materialize(weighed, "edges")
+    lookups = {(name,): degree.toDF(name, f"{name}_degree") for name, degree in degrees.items()}
+    weighed = materialize(lookup_joins(weighed, lookups), "edges")
     others_choose, sides_choose = _chooser(weighed, other, side), _chooser(weighed, side, other)
 
     nodes, modularity = degrees[side].withColumn("community", F.col(side)), 0.0

@@ -7,7 +7,7 @@ keys are repeated.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -89,6 +89,20 @@ def lookup_join(
     return with_salt(rows, key, hot).join(repeated, [*key, SALT], how).drop(SALT)
 
 
+def lookup_joins(
+    rows: DataFrame, lookups: Mapping[tuple[str, ...], DataFrame], how: str = "inner"
+) -> DataFrame:
+    """One ``lookup_join`` after another, with each lookup listed under its key.
+
+    All hot keys are counted on the rows as given, so that no join is repeated for the count.
+    """
+    joined = rows
+    for key, lookup in lookups.items():
+        hot = None if fits_broadcast(lookup) else hot_keys(rows, key)
+        joined = lookup_join(joined, lookup, key, how, hot)
+    return joined
+
+
 def repeated_join(rows: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """An inner ``lookup_join`` for rows that meet many lookups; their hot keys are found once."""
     hot = hot_keys(rows, key)

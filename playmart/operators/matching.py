@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.conditions import filled, present
 from playmart.operators.dedup import first_per_key
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, lookup_joins
 
 STRICT_KEY = ("song", "artist", "length")
 
@@ -30,9 +30,9 @@ def strict_index(songs: DataFrame, artists: DataFrame) -> DataFrame:
     return first_per_key(named, STRICT_KEY, ["song_id"])
 
 
-def match_strictly(plays: DataFrame, index: DataFrame) -> DataFrame:
+def match_strictly(plays: DataFrame, index: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Every play once, with the ids of its song in a ``strict_index``, or with nulls."""
-    return lookup_join(plays, index, STRICT_KEY, "left")
+    return lookup_join(plays, index, STRICT_KEY, "left", hot)
 
 
 def match_by_title(plays: DataFrame, songs: DataFrame) -> DataFrame:
@@ -45,4 +45,4 @@ def match_by_title_and_name(plays: DataFrame, songs: DataFrame, artists: DataFra
     """A row per play, song id with its title and artist id with its name, found independently."""
     titles = as_logged(songs.where(present("song_id")).select("title", "song_id")).distinct()
     names = as_logged(artists.where(filled("artist_id")).select("artist_name", "artist_id"))
-    return lookup_join(lookup_join(plays, titles, ["song"]), names.distinct(), ["artist"])
+    return lookup_joins(plays, {("song",): titles, ("artist",): names.distinct()})

@@ -11,7 +11,7 @@ from playmart.functions.times import utc_date
 from playmart.operators.dedup import first_per_key
 from playmart.operators.events import SONG_KEY, timed_plays
 from playmart.operators.graphs import connected_components
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, lookup_joins
 from playmart.operators.matching import STRICT_KEY, as_logged
 from playmart.operators.similar_text import within_edits
 from playmart.sources.tables import read_catalog, read_log
@@ -32,9 +32,10 @@ def audit_match_rules(log: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy(utc_date("ts").alias("play_date"), *STRICT_KEY, "by_time")
         .count()
     )
-    for name, key in {"by_all": STRICT_KEY, "by_title": ["song"], "by_name": ["artist"]}.items():
-        matches = as_logged(catalog).groupBy(*key).agg(F.count("*").alias(name))
-        tally = lookup_join(tally, matches, key, "left").fillna({name: 0})
+    names = {STRICT_KEY: "by_all", ("song",): "by_title", ("artist",): "by_name"}
+    listed = as_logged(catalog)
+    matches = {key: listed.groupBy(*key).agg(F.count("*").alias(names[key])) for key in names}
+    tally = lookup_joins(tally, matches, "left").fillna(0, list(names.values()))
 
     multiplicities = {
         "strict": F.col("by_all"),
@@ -68,12 +69,13 @@ def find_catalog_gaps(log: DataFrame, catalog: DataFrame) -> DataFrame:
             F.count_distinct(empty_as_null("user_id")).alias("listeners"),
         )
     )
-    near_misses = {"other_duration": SONG_KEY, "other_artist": ["song"]}
-    for name, key in near_misses.items():
-        known = listed.select(*key).distinct().withColumn(name, F.lit(name))
-        gaps = lookup_join(gaps, known, key, "left")
+    near_misses = {"other_duration": SONG_KEY, "other_artist": ("song",)}
+    known = {
+        key: listed.select(*key).distinct().withColumn(name, F.lit(name))
+        for name, key in near_misses.items()
+    }
     reason = F.coalesce(*near_misses, F.lit("unknown_title")).alias("reason")
-    return gaps.select(*SONG_KEY, reason, "plays", "listeners")
+    return lookup_joins(gaps, known, "left").select(*SONG_KEY, reason, "plays", "listeners")
 
 
 def match_misspelt_titles(log: DataFrame, catalog: DataFrame, max_edits: int = 2) -> DataFrame:

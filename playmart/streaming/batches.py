@@ -11,13 +11,12 @@ from playmart.session import default_settings
 from playmart.sources.scratch import scratch_scope
 from playmart.sources.store import Changes, Store
 
-# The state of streaming aggregations is kept on disk instead of in the executors' heaps. A batch
-# saves only what it changed, and doesn't read each key a second time just to count the rows.
+# The state of streaming aggregations is kept on disk instead of in the executors' heaps, and no key
+# is read a second time just to count the rows.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 

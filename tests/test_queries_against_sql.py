@@ -1,10 +1,12 @@
 """Every query that has SQL beside it gives that SQL's columns and rows."""
 
+import re
+
 import pytest
 
 from playmart.plans.increments import songplays_append_new
 from playmart.queries import find_queries
-from tests.comparing import assert_matches_sql, rows_of, sql_path
+from tests.comparing import assert_matches_sql, plan_of, rows_of, sql_path
 from tests.samples import read_rows
 
 QUERIES = find_queries()
@@ -28,8 +30,9 @@ def test_on_typical_data(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_untidy_data_with_hot_keys(spark, untidy_dir, at_scale, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, untidy_dir), sql_path(query).read_text(), untidy_dir)
+    result = QUERIES[name](spark, untidy_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_sql(result, sql_path(QUERIES[name]).read_text(), untidy_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -37,6 +40,18 @@ def test_on_empty_tables(spark, empty_dir, name):
     assert len(rows_of(QUERIES[name](spark, empty_dir))) == ROWS_WHEN_EMPTY.get(name, 0)
 
 
+@pytest.mark.parametrize(
+    "name", ["rolling_active_listeners", "top_artists_by_region", "peak_concurrent_plays"]
+)
+def test_scans_fetch_only_plays_and_the_columns_that_they_need(spark, data_dir, name):
+    plan = plan_of(QUERIES[name](spark, data_dir))
+    scans = re.findall("PushedFilters: (.*), ReadSchema: (.*)", plan)
+    assert scans
+    for filters, columns in scans:
+        assert "EqualTo(page,NextSong)" in filters
+        assert len(columns.split(",")) <= 5
+
+
 def test_appended_songplays_get_unused_ids(spark, any_dir):
     inserted = songplays_append_new(spark, any_dir)
     sql = sql_path(songplays_append_new, "songplays_append_new_without_ids").read_text()
