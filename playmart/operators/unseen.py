@@ -13,8 +13,10 @@ from playmart.operators.joins import estimated_bytes, fits_broadcast, lookup_joi
 # The most 64-bit words, and so broadcast rows, that a Bloom filter has. With ten million keys in
 # it, about one in a hundred other keys passes.
 FILTER_WORDS = 2**21
-# Filtering pays once a table is this many times the size of the delivery.
+# Filtering pays once a table is this many times the size of the delivery's keys, unless those are
+# so many that they would set nearly every bit.
 MIN_SIZE_RATIO = 3
+MAX_KEY_BYTES = 2**29
 
 
 def _filter_slot(key: Sequence[str]) -> tuple[Column, Column]:
@@ -31,8 +33,10 @@ def narrowed_to(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataF
     When a delivery meets a much larger table, its keys are broadcast as a Bloom filter of bounded
     size. The table is then filtered where it is read, and little of it is ever shuffled.
     """
+    if fits_broadcast(stored):
+        return stored
     wanted = rows.select(*(F.col(name).cast(stored.schema[name].dataType) for name in key))
-    if fits_broadcast(stored) or estimated_bytes(stored) < MIN_SIZE_RATIO * estimated_bytes(wanted):
+    if estimated_bytes(wanted) > min(estimated_bytes(stored) // MIN_SIZE_RATIO, MAX_KEY_BYTES):
         return stored
     word, bits = _filter_slot(key)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))

@@ -70,7 +70,7 @@ class Store:
         self.root = root
         self._lock = threading.Lock()
         self.version = self._last_version()
-        self._state = {"tables": {}, "parts": {}, "marks": {}}
+        self._state = {"tables": {}, "created": {}, "parts": {}, "marks": {}}
         if self.version:
             self._state = json.loads(filesystem.read_text(spark, self._commit_file(self.version)))
 
@@ -104,6 +104,7 @@ class Store:
             declared = {t.name: {**vars(t), "schema": t.schema.jsonValue()} for t in tables}
             self._publish(
                 tables=self._state["tables"] | declared,
+                created=self._state["created"] | dict.fromkeys(declared, self.version + 1),
                 parts=self._state["parts"] | {name: {} for name in declared},
             )
 
@@ -113,9 +114,15 @@ class Store:
             kept = sorted(self._state["tables"].keys() - {table.name for table in tables})
             self._publish(
                 tables={name: self._state["tables"][name] for name in kept},
+                created={name: self._state["created"][name] for name in kept},
                 parts={name: self._state["parts"][name] for name in kept},
             )
 
+    def created_in(self, table: Table) -> int:
+        """The version in which the table was last created or reset."""
+        self._require(table)
+        return self._state["created"][table.name]
+
     def is_new(self, table: Table) -> bool:
         """Whether nothing has been written to the table since it was created."""
         return not self._parts(table)

@@ -70,5 +70,5 @@ def start_attribution(log: DataFrame, store: Store, every: str | None = None) ->
     relevant = is_attributable() & (on_page(UPGRADE_PAGE) | (is_play() & present(*SONG_KEY)))
     events = log.where(relevant).select("page", *_PLAY.names)
     return start_batches(
-        events, store, "attribution", lambda batch: _attribution_changes(store, batch), every
+        events, store, UPGRADE_PLAYS, lambda batch: _attribution_changes(store, batch), every
     )

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.session import default_settings
 from playmart.sources.scratch import scratch_scope
-from playmart.sources.store import Changes, Store
+from playmart.sources.store import Changes, Store, Table
 
 # The state of streaming aggregations is kept on disk instead of in the executors' heaps, and no key
 # is read a second time just to count the rows.
@@ -47,16 +47,17 @@ def commit_batch(
 def start_batches(
     stream: DataFrame,
     store: Store,
-    name: str,
+    target: Table,
     changes: ChangesOf,
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start or resume a job, with its checkpoint beside the tables that it writes.
+    """Start or resume the job that fills ``target``. After a reset of that table, it starts over.
 
     The job looks for input at an interval such as ``"1 minute"``. Without ``every`` it works off
-    what has arrived and then stops.
+    what has arrived and then stops. Its checkpoint lies beside the tables.
     """
+    name = f"{target.name}-{store.created_in(target)}"
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(output_mode)

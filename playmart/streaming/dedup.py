@@ -38,4 +38,4 @@ def start_dedup(
         unkeyed = first_unseen(rows.where(~keyed), store.read(UNKEYED_EVENTS), ["arrival_no"])
         return {EVENTS: firsts.withColumns(month_parts("ts")), UNKEYED_EVENTS: unkeyed}
 
-    return start_batches(log, store, "dedup", changes, every)
+    return start_batches(log, store, EVENTS, changes, every)

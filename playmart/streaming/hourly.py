@@ -74,4 +74,4 @@ def start_hourly_plays(
             LATE_PLAYS: batch.where(is_late),
         }
 
-    return start_batches(timed_plays(log), store, "hourly_plays", changes, every)
+    return start_batches(timed_plays(log), store, HOURLY_PLAYS, changes, every)

@@ -24,7 +24,7 @@ def start_catalog_ingest(
     def changes(batch: DataFrame) -> Changes:
         return star.song_changes(store, parse_once(batch, stamped, store.next_arrival_no()))
 
-    return start_batches(records, store, "catalog_ingest", changes, every)
+    return start_batches(records, store, star.SONGS, changes, every)
 
 
 def start_log_ingest(
@@ -42,7 +42,7 @@ def start_log_ingest(
         parsed = parse_once(batch, stamped, store.next_arrival_no())
         return star.event_changes(store, parsed, index, star.STREAM_RULES)
 
-    return start_batches(events, store, "log_ingest", changes, every)
+    return start_batches(events, store, star.SONGPLAYS, changes, every)
 
 
 def read_artists(store: Store) -> DataFrame:

@@ -80,4 +80,4 @@ def start_spells(log: DataFrame, store: Store, every: str | None = None) -> Stre
             SPELLS: _spell_changes(plays, _spells_in_reach(store, plays, period)),
         }
 
-    return start_batches(user_plays(log).select("user_id", "ts"), store, "spells", changes, every)
+    return start_batches(user_plays(log).select("user_id", "ts"), store, SPELLS, changes, every)

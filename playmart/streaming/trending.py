@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.conditions import present
-from playmart.functions.times import instant
+from playmart.functions.times import DAY_MS, HOUR_MS, floor_to, instant, utc_hour
 from playmart.operators.events import SONG_KEY, timed_plays
 from playmart.operators.ranking import top_per_group
 from playmart.schemas import INSTANT, INT, LONG, TEXT, schema
 from playmart.sources.store import Changes, Store, Table
 from playmart.streaming.batches import start_batches
 
-WINDOW = "24 hours"
-SLIDE = "6 hours"
+WINDOW_HOURS = 24
+SLIDE_HOURS = 6
 
 # A window's list never gets shorter, so upserting by position replaces all of it.
 TRENDING_SONGS = Table(
@@ -26,11 +26,25 @@ TRENDING_SONGS = Table(
 
 
 def window_plays(log: DataFrame) -> DataFrame:
-    """Each song's plays per sliding window, from a table or a stream. Repeats count."""
-    plays = timed_plays(log).where(present(*SONG_KEY))
-    windowed = plays.groupBy(F.window(instant("ts"), WINDOW, SLIDE), *SONG_KEY)
-    counts = windowed.agg(F.count("*").alias("plays"))
-    return counts.select(F.col("window.start").alias("window_start"), *SONG_KEY, "plays")
+    """Each song's plays per sliding window, from a table or a stream. Repeats count.
+
+    The windows that start on one day share a row of state, so a play touches two rows, not four.
+    """
+    window = F.window(instant("ts"), f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours")
+    plays = timed_plays(log).where(present(*SONG_KEY)).select(window, *SONG_KEY)
+    start = F.unix_millis("window.start")
+    counts = [
+        F.struct(F.lit(hour).alias("hour"), F.count_if(utc_hour(start) == hour).alias("plays"))
+        for hour in range(0, 24, SLIDE_HOURS)
+    ]
+    window_start = instant(F.col("day") + F.col("hour") * HOUR_MS).alias("window_start")
+    return (
+        plays.groupBy(floor_to(start, DAY_MS).alias("day"), *SONG_KEY)
+        .agg(F.array(*counts).alias("windows"))
+        .select("day", *SONG_KEY, F.inline("windows"))
+        .where(F.col("plays") > 0)
+        .select(window_start, *SONG_KEY, "plays")
+    )
 
 
 def _republished(published: DataFrame, changed: DataFrame, size: int) -> DataFrame:
@@ -59,4 +73,4 @@ def start_trending_songs(
     def changes(changed: DataFrame) -> Changes:
         return {TRENDING_SONGS: _republished(store.read(TRENDING_SONGS), changed, size)}
 
-    return start_batches(window_plays(log), store, "trending_songs", changes, every, "update")
+    return start_batches(window_plays(log), store, TRENDING_SONGS, changes, every, "update")

@@ -48,5 +48,5 @@ def start_user_state(log: DataFrame, store: Store, every: str | None = None) ->
     """
     store.create(USER_STATE)
     return start_batches(
-        user_states(log), store, "user_state", lambda rows: {USER_STATE: rows}, every, "update"
+        user_states(log), store, USER_STATE, lambda rows: {USER_STATE: rows}, every, "update"
     )

@@ -1,6 +1,7 @@
 """The command line, from delivered files to results."""
 
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -44,6 +45,11 @@ def test_every_query_is_listed_with_its_purpose(playmart, capsys):
     assert listed.keys() == find_queries().keys()
 
 
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in find_queries() if f"`{name}`" not in readme] == []
+
+
 def test_a_result_is_printed_unless_it_is_written(playmart, capsys):
     playmart("discover ~/json")
     assert "song_data/A/B/C/TR000.json" in capsys.readouterr().out

@@ -11,12 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from playmart.functions.times import HOUR_MS, MINUTE_MS
 from playmart.plans import star
+from playmart.sources.files import stream_landed_log
 from playmart.sources.store import Store
 from playmart.sources.tables import TABLES
 from playmart.streaming import attribution, dedup, hourly, ingest, spells, trending, user_state
 from playmart.streaming.batches import commit_batch
 from tests.comparing import assert_rows, grouped
-from tests.samples import at, table, write_parquet
+from tests.samples import at, event, table, write_parquet
 from tests.untidy import untidy_tables
 
 LOG, CATALOG = (
@@ -160,6 +161,29 @@ def test_upgrade_attribution(replay):
     assert_rows(replay(attribution.start_attribution).read(attribution.UPGRADE_PLAYS), expected)
 
 
+def test_a_job_starts_over_when_its_table_is_reset(spark, store, tmp_path):
+    write_parquet(tmp_path / "inbox/0.parquet", "listen_log", [event(), event()])
+    for _ in range(2):
+        store.reset(user_state.USER_STATE)
+        log = stream_landed_log(spark, str(tmp_path / "inbox"))
+        user_state.start_user_state(log, store).awaitTermination()
+        assert_rows(store.read(user_state.USER_STATE).select("plays"), [(2,)])
+
+
+def test_a_job_with_an_interval_takes_in_files_as_they_arrive(spark, store, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    log = stream_landed_log(spark, str(tmp_path / "inbox"))
+    running = user_state.start_user_state(log, store, every="100 milliseconds")
+    try:
+        for number in 1, 2:
+            write_parquet(tmp_path / "draft", "listen_log", [event()])
+            (tmp_path / "draft").rename(tmp_path / f"inbox/{number}.parquet")
+            running.processAllAvailable()
+            assert_rows(store.read(user_state.USER_STATE).select("plays"), [(number,)])
+    finally:
+        running.stop()
+
+
 def test_a_checkpoint_that_is_behind_the_tables_is_refused(spark, store):
     store.commit(marks={"job": 5})
     with pytest.raises(RuntimeError, match="older than the tables"):
