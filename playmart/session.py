@@ -2,29 +2,39 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# These apply to the library's Parquet writes in any session that has not set them itself.
+WRITE_SETTINGS = {
+    # Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task's rows fall in a few months; with a writer for each they need no sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
 # None of these changes a result.
 SETTINGS = {
+    **WRITE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Only affects how instants are displayed: calendar parts are computed in UTC regardless.
     "spark.sql.session.timeZone": "UTC",
-    # Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A song file holds one record, so a task should take many of them.
     "spark.sql.files.openCostInBytes": "1m",
-    # A task's rows fall in a few months; with a writer for each they need no sorting.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Every micro-batch and every step of an iteration generates the same code again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many running blocks of default_settings rely on each setting of each session.
+_relied_on = Counter()
+_settings_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -41,12 +51,25 @@ def shuffle_width(spark: SparkSession) -> int:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Inside the block, apply those of the settings that the session has not set itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Inside the block, apply those of the settings that the session has not set itself.
+
+    Blocks in several threads may overlap. The last to end leaves the session as it was.
+    """
+    with _settings_lock:
+        applied = [
+            name
+            for name in settings
+            if _relied_on[spark, name] or spark.conf.get(name, None) is None
+        ]
+        for name in applied:
+            _relied_on[spark, name] += 1
+            spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _settings_lock:
+            for name in applied:
+                _relied_on[spark, name] -= 1
+                if not _relied_on[spark, name]:
+                    del _relied_on[spark, name]
+                    spark.conf.unset(name)

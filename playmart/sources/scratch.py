@@ -15,6 +15,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.sources.filesystem import locate
+from playmart.sources.sinks import write_parquet
 
 
 def _unique_name(label: str) -> str:
@@ -63,5 +64,5 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)

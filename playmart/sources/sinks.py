@@ -7,21 +7,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from playmart.functions.csv_text import RFC_4180
+from playmart.session import WRITE_SETTINGS, default_settings
 
 # A CSV file with line breaks inside quotes is read by a single task, so files are kept small.
 RECORDS_PER_CSV_FILE = 1_000_000
 
 
+def write_parquet(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    mode: str = "errorifexists",
+    **options: str,
+) -> None:
+    """Write a Parquet folder, by default one that must not exist yet."""
+    with default_settings(rows.sparkSession, WRITE_SETTINGS):
+        rows.write.options(**options).parquet(path, mode, list(partition_by) or None)
+
+
 def overwrite(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a whole Parquet table, whatever overwrite mode the session has."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    write_parquet(rows, path, partition_by, "overwrite", partitionOverwriteMode="static")
 
 
 def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that ``rows`` fall in and leave all other files as they are."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
+    write_parquet(rows, path, partition_by, "overwrite", partitionOverwriteMode="dynamic")
 
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -23,6 +23,7 @@ from playmart.operators.dedup import last_per_key
 from playmart.parallel import run_together
 from playmart.schemas import TEXT, schema
 from playmart.sources import filesystem
+from playmart.sources.sinks import write_parquet
 
 PARTS_PER_MERGE = 16
 MAX_ROWS_PER_COMMIT = 10**12
@@ -218,14 +219,14 @@ class Store:
         return part, [table for table in changes if has_files(self._table_folder(part, table))]
 
     def _write_rows(self, table: Table, rows: DataFrame, part: str) -> None:
-        writer = rows.select(*table.schema.names).to(table.schema).write
-        writer.partitionBy(*table.partition_by).parquet(self._table_folder(part, table))
+        declared = rows.select(*table.schema.names).to(table.schema)
+        write_parquet(declared, self._table_folder(part, table), table.partition_by)
 
     def _write_split(self, split: Split, part: str) -> None:
         both = schema(split.if_true.schema, split.otherwise.schema, table=TEXT)
         name = F.when(split.condition, split.if_true.name).otherwise(split.otherwise.name)
-        writer = split.rows.withColumn("table", name).select(*both.names).to(both).write
-        writer.mode("append").partitionBy("table").parquet(self._part_folder(part))
+        declared = split.rows.withColumn("table", name).select(*both.names).to(both)
+        write_parquet(declared, self._part_folder(part), ["table"], mode="append")
 
     def _read_parts(self, table: Table, parts: Parts) -> DataFrame:
         stored = schema(table.schema, part=TEXT)

@@ -3,7 +3,6 @@
 import math
 import random
 from collections import Counter, defaultdict
-from functools import cache
 from itertools import combinations, product
 
 import pytest
@@ -13,7 +12,8 @@ from playmart.operators.baskets import frequent_pairs, with_basket_size
 from playmart.operators.nearest import nearest_neighbours
 from playmart.operators.similar_sets import similar_sets
 from playmart.operators.similar_text import within_edits
-from tests.comparing import assert_rows
+from playmart.quality.resolution import fuzzy_song_match
+from tests.comparing import assert_rows, grouped
 from tests.samples import frame, read_rows
 
 
@@ -26,11 +26,13 @@ def all_similar_pairs(sets: dict, threshold: float, min_size: int) -> list[tuple
     return [pair for pair in scored if pair[3] >= threshold]
 
 
-@cache
 def edits(a: str, b: str) -> int:
-    if not a or not b:
-        return len(a + b)
-    return min(edits(a[1:], b) + 1, edits(a, b[1:]) + 1, edits(a[1:], b[1:]) + (a[0] != b[0]))
+    row = list(range(len(b) + 1))
+    for letter in a:
+        above, row = row, [row[0] + 1]
+        for place, other in enumerate(b):
+            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != other)))
+    return row[-1]
 
 
 def kilometres(a: tuple, b: tuple) -> float:
@@ -71,6 +73,23 @@ def test_pairs_are_counted_in_baskets_of_every_size(spark, at_scale, min_baskets
     assert_rows(frequent_pairs(sized, ["basket"], min_baskets), expected)
 
 
+def test_misspelt_titles(spark, any_dir):
+    catalog, titles = read_rows(any_dir, "song_catalog"), defaultdict(set)
+    for song_id, artist, title in grouped(catalog, "song_id", "artist_name", "title"):
+        if None not in (song_id, artist, title):
+            titles[artist.strip(" ").lower()].add((title.strip(" ").lower(), song_id))
+    plays = grouped(read_rows(any_dir, "listen_log"), "page")["NextSong"]
+    played, expected = grouped(plays, "artist", "song"), []
+    for artist, song in played.keys() - grouped(catalog, "artist_name", "title").keys():
+        if None not in (artist, song):
+            listed, probe = titles[artist.strip(" ").lower()], song.strip(" ").lower()
+            fewest, song_id = min(((edits(probe, t), id_) for t, id_ in listed), default=(3, None))
+            if fewest <= 2:
+                expected.append((artist, song, song_id, fewest, len(played[artist, song])))
+    assert expected
+    assert_rows(fuzzy_song_match(spark, any_dir), expected)
+
+
 @pytest.mark.parametrize("max_edits", [1, 2])
 def test_texts_within_a_few_edits(spark, at_scale, max_edits):
     pick = random.Random(7)
