@@ -84,7 +84,7 @@ def level_history(log: DataFrame) -> DataFrame:
     scan = partial(scan_groups, group=["user_id"], order=["ts"], hot=hot_keys(levels, ["user_id"]))
     compared = scan(levels, level_before=previous("level"))
     changes = compared.where(~F.col("level").eqNullSafe(F.col("level_before")))
-    versions = scan(changes, version=position(), until=following("ts"))
+    versions = scan(materialize(changes, "changes"), version=position(), until=following("ts"))
     return versions.select(
         "user_id",
         F.col("version").cast("int"),
