@@ -42,7 +42,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``id`` with its ``component``, the smallest id that undirected edges connect it to.
+    """Each node with its ``component``, the smallest ``id`` that undirected edges connect it to.
 
     Alternating star contraction (Kiveris et al., 2014) needs few passes even for long chains.
     """
@@ -53,7 +53,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while not _are_stars(ordered):
         ordered = _contract(ordered)
     centred = nodes.join(ordered.withColumnRenamed("high", "id"), "id", "left")
-    return centred.select("id", F.coalesce("low", "id").alias("component"))
+    return centred.select(*nodes.columns, F.coalesce("low", "id").alias("component"))
 
 
 def edge_shares(edges: DataFrame) -> DataFrame:

@@ -34,15 +34,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def _heaviest(counts: DataFrame) -> DataFrame:
+    heaviest = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), "_key_hash")
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    return heaviest.limit(MAX_HOT_KEYS).select("_key_hash", salts.alias("_salts"))
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The hashes of the keys with too many rows for one task, and the salts that each needs.
 
     Counts are exact, so the list comes out the same whenever Spark has to recompute it.
     """
-    counts = rows.groupBy(F.xxhash64(*key).alias("_key_hash")).count()
-    heaviest = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), "_key_hash")
-    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    return heaviest.limit(MAX_HOT_KEYS).select("_key_hash", salts.alias("_salts"))
+    return _heaviest(rows.groupBy(F.xxhash64(*key).alias("_key_hash")).count())
+
+
+def hot_among(counts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """As ``hot_keys``, from a table that already has one row per key with its ``count``."""
+    return _heaviest(counts.select(F.xxhash64(*key).alias("_key_hash"), "count"))
 
 
 def among_hot_keys(key: Sequence[str], hot: DataFrame) -> Column | None:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -57,12 +57,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.delete(own_folder, True)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows to scratch and read them back.
 
     This cuts the lineage, and gives the optimizer the size of the rows instead of an estimate.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    write_parquet(rows, path)
+    write_parquet(rows, path, partition_by)
     return spark.read.schema(rows.schema).parquet(path)
