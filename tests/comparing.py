@@ -14,8 +14,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from playmart.sources.tables import TABLES
-
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -75,10 +73,9 @@ def assert_rows(result: DataFrame | Iterable[tuple], expected: DataFrame | Itera
 def run_sql(sql: str, data_dir: str):
     """A DuckDB relation over the tables of a data folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        if (path := Path(data_dir, f"{name}.parquet")).exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection.sql(sql)
 
 

@@ -34,15 +34,21 @@ def spark(tmp_path_factory):
     return session
 
 
+def _given_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _given_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Enough listeners for a model's accuracy to mean something."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _given_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
