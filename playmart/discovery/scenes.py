@@ -11,7 +11,7 @@ from playmart.operators.joins import lookup_join
 from playmart.sources.tables import read_log
 
 
-def assign_scenes(plays: DataFrame, max_passes: int = 20) -> DataFrame:
+def assign_scenes(plays: DataFrame) -> DataFrame:
     """Each artist's ``community``, from plays with a user and an artist.
 
     A listener is tied to an artist by the number of different titles heard, so one hit on repeat,
@@ -19,7 +19,7 @@ def assign_scenes(plays: DataFrame, max_passes: int = 20) -> DataFrame:
     """
     titles = plays.select("artist", "user_id", "song").distinct()
     ties = titles.groupBy("artist", "user_id").agg(F.count("*").alias("weight"))
-    return two_sided_communities(ties, "artist", "user_id", max_passes)
+    return two_sided_communities(ties, "artist", "user_id")
 
 
 def find_scenes(log: DataFrame) -> DataFrame:

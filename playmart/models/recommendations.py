@@ -26,7 +26,6 @@ from playmart.sources.tables import read_log
 
 logger = logging.getLogger(__name__)
 
-SCENE_PASSES = 2
 # The overall chart counts as one more scene of every user, so that nobody runs out of songs.
 OVERALL_WEIGHT = 0.1
 _PLACES_PER_PAGE = 1024
@@ -39,7 +38,7 @@ def _song_plays(log: DataFrame) -> DataFrame:
 
 def _chart_entries(heard: DataFrame) -> DataFrame:
     """Each user's songs twice: in the chart of the artist's scene and in the overall chart."""
-    scenes = assign_scenes(heard, SCENE_PASSES).select("artist", "community")
+    scenes = assign_scenes(heard).select("artist", "community")
     return (
         lookup_join(heard, scenes, ["artist"])
         .withColumn("is_overall", F.explode(F.lit([True, False])))

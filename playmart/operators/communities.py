@@ -36,12 +36,12 @@ def _chooser(edges: DataFrame, side: str, other: str) -> Callable[[DataFrame], D
 
 
 def two_sided_communities(
-    edges: DataFrame, side: str, other: str, max_passes: int = 20, min_gain: float = 0.002
+    edges: DataFrame, side: str, other: str, min_gain: float = 0.002
 ) -> DataFrame:
     """Each node of ``side`` with its ``community``, its ``degree`` and the part of it ``inside``.
 
     ``edges`` has one row per pair of nodes, with a whole-number ``weight``. Passes end when one
-    raises the modularity by less than ``min_gain``.
+    raises the modularity by no more than ``min_gain``, which must happen as it cannot exceed 1.
     """
     edges = materialize(edges, "edges")
     weighed = edges.withColumn("total", edges.agg(F.sum("weight")).scalar())
@@ -51,9 +51,8 @@ def two_sided_communities(
     others_choose, sides_choose = _chooser(weighed, other, side), _chooser(weighed, side, other)
 
     nodes, modularity = degrees[side].withColumn("community", F.col(side)), 0.0
-    for _ in range(max_passes):
+    while True:
         nodes, before = sides_choose(others_choose(nodes)), modularity
         modularity = -(nodes.agg(F.sum("loss")).first()[0] or 0.0)
-        if modularity - before < min_gain:
-            break
-    return nodes.select(side, "community", "degree", "inside")
+        if modularity - before <= min_gain:
+            return nodes.select(side, "community", "degree", "inside")

@@ -2,74 +2,70 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.graphs import STEPS_PER_WRITE, breadth_first, edge_shares
 from playmart.operators.joins import lookup_join, repeated_join
 from playmart.sources.scratch import materialize
 
-# Up to this many distinct moves, the chances are the solution of one small linear system.
-MAX_DIRECT_MOVES = 2_000
 TOLERANCE = 1e-10
 
-
-def _solve_directly(moves: list[Row], goal: str) -> dict[str, float]:
-    leading = {goal}
-    while grown := {move.src for move in moves if move.dst in leading} - leading:
-        leading |= grown
-    index = {state: place for place, state in enumerate(sorted(leading))}
-    system = np.identity(len(index))
-    for move in moves:
-        if move.dst in index:
-            system[index[move.src], index[move.dst]] -= move.share
-    chances = np.linalg.solve(system, [float(state == goal) for state in index])
-    return dict(zip(index, chances.tolist()))
+# Of the walks from a state: the share that has arrived so far, that is still under way, that
+# arrived in the latest step, and that ended in any way in that step.
+_FIGURES = ("chance", "walking", "arriving", "ending")
 
 
 def _hopeful_moves(shares: DataFrame, goal: str) -> DataFrame:
-    """The moves out of states that lead to the goal. Among others a walk may circle for ever."""
+    """The moves out of states that lead to the goal, and whether each ``ends`` that prospect.
+
+    Among other states a walk may circle for ever.
+    """
     last_states = shares.where(F.col("dst") == goal).select(F.col("src").alias("id"))
     leading = breadth_first(last_states, shares.select("dst", "src").toDF("src", "dst"))
     hopeful = lookup_join(shares, leading.select(F.col("id").alias("src")), ["src"], "left_semi")
-    return materialize(hopeful, "moves")
+    onward = lookup_join(hopeful, leading.select(F.col("id").alias("dst"), "hops"), ["dst"], "left")
+    return materialize(onward.withColumn("ends", F.isnull("hops")), "moves")
 
 
-def _solve_by_steps(shares: DataFrame, goal: str) -> DataFrame:
-    """Lengthen the walks until the chance that one is still ``walking`` is negligible."""
-    shares = _hopeful_moves(shares, goal)
-    follow = repeated_join(shares, ["dst"])
-    arrives = F.when(F.col("dst") == goal, F.col("share")).otherwise(0.0)
-    at_once = shares.groupBy("src").agg(F.sum(arrives).alias("chance"))
-    at_once = materialize(at_once.withColumn("walking", F.lit(0.0)), "chances")
-    state = at_once.withColumn("walking", F.lit(1.0))
-    while not state.where(F.col("walking") > TOLERANCE).isEmpty():
-        for _ in range(STEPS_PER_WRITE):
-            onward = follow(state.withColumnRenamed("src", "dst")).select(
-                "src", *((F.col("share") * F.col(c)).alias(c) for c in ("chance", "walking"))
-            )
-            state = (
-                onward.unionByName(at_once)
-                .groupBy("src")
-                .agg(F.sum("chance").alias("chance"), F.sum("walking").alias("walking"))
-            )
-        state = materialize(state, "chances")
-    return state.select("src", "chance")
+def _first_step(shares: DataFrame, goal: str) -> DataFrame:
+    arrives, ends, share = F.col("dst") == goal, F.col("ends"), F.col("share")
+    sums = (F.sum(F.when(move, share).otherwise(0.0)) for move in (arrives, ~ends, arrives, ends))
+    return materialize(shares.groupBy("src").agg(*sums).toDF("src", *_FIGURES), "chances")
 
 
 def chance_to_reach(moves: DataFrame, goal: str) -> DataFrame:
-    """The ``chance`` that a walk from each ``src`` other than ``goal`` arrives there.
+    """The ``chance``, within ``TOLERANCE``, that a walk from each ``src`` arrives at ``goal``.
 
     ``moves`` counts observed moves from ``src`` to ``dst`` as ``weight``, a null ``dst`` being the
-    end of the walk. States from which the goal cannot be reached may be absent from the result.
+    end of the walk. The goal itself and states that cannot reach it are absent from the result.
+
+    Walks are lengthened step by step. Of those that end in a step, the share that arrives differs
+    from state to state, and every later step only averages these shares. The lowest and the highest
+    therefore bound what becomes of the walks still under way, long before those have died out.
     """
     # Staying in a state only delays the next real move, so such moves are left out.
     leaving = moves.where((F.col("src") != goal) & ~F.col("dst").eqNullSafe(F.col("src")))
-    shares = edge_shares(leaving)
-    few = shares.limit(MAX_DIRECT_MOVES + 1).collect()
-    if len(few) > MAX_DIRECT_MOVES:
-        return _solve_by_steps(materialize(shares, "moves"), goal)
-    chances = _solve_directly(few, goal)
-    solved = F.arrays_zip(F.lit(list(chances)), F.lit(list(chances.values())))
-    return moves.sparkSession.tvf.inline(solved).toDF("src", "chance").where(F.col("src") != goal)
+    shares = _hopeful_moves(materialize(edge_shares(leaving), "moves"), goal)
+    # A uniform pause changes no chance either, and stops the shares from swinging to and fro.
+    pauses = shares.select("src", F.col("src").alias("dst"), F.lit(False).alias("ends")).distinct()
+    shares = shares.withColumn("share", F.col("share") * 2 / 3).unionByName(
+        pauses.withColumn("share", F.lit(1 / 3)), allowMissingColumns=True
+    )
+    shares = materialize(shares, "moves")
+    follow, state = repeated_join(shares, ["dst"]), _first_step(shares, goal)
+    at_once = state.select("src", "chance")
+    while True:
+        arrives = F.try_divide("arriving", "ending")
+        bounds = state.agg(F.max("walking"), F.min(arrives), F.max(arrives))
+        walking, low, high = bounds.fillna(0).first()
+        if walking * (high - low) <= TOLERANCE:
+            chance = F.col("chance") + F.col("walking") * (low + high) / 2
+            return state.select("src", chance.alias("chance"))
+        for _ in range(STEPS_PER_WRITE):
+            onward = follow(state.withColumnRenamed("src", "dst")).select(
+                "src", *((F.col("share") * F.col(name)).alias(name) for name in _FIGURES)
+            )
+            gathered = onward.unionByName(at_once, allowMissingColumns=True).groupBy("src")
+            state = gathered.agg(*(F.sum(name).alias(name) for name in _FIGURES))
+        state = materialize(state, "chances")

@@ -100,9 +100,7 @@ def test_upgrade_chances_of_pages(spark, any_dir):
     assert_rows(page_upgrade_probability(spark, any_dir), expected)
 
 
-@pytest.mark.parametrize("max_direct_moves", [walks.MAX_DIRECT_MOVES, 0])
-def test_walks_that_circle_for_ever_never_arrive(spark, monkeypatch, max_direct_moves):
-    monkeypatch.setattr(walks, "MAX_DIRECT_MOVES", max_direct_moves)
+def test_walks_that_circle_for_ever_never_arrive(spark):
     observed = [("a", "a", 90), ("a", "b", 1), ("a", "x", 3), ("x", "y", 1), ("y", "x", 1)]
     observed += [("b", "a", 1), ("b", "goal", 5), ("b", None, 4), ("goal", "a", 1)]
     moves = frame(spark, "src string, dst string, weight long", observed)
@@ -110,6 +108,12 @@ def test_walks_that_circle_for_ever_never_arrive(spark, monkeypatch, max_direct_
     assert_rows(chances, [("a", 5 / 39), ("b", 20 / 39)])
 
 
+def test_walks_that_hardly_ever_end_are_not_followed_to_the_end(spark):
+    observed = [("a", "b", 10**9), ("b", "a", 10**9), ("a", "goal", 1), ("a", None, 3)]
+    moves = frame(spark, "src string, dst string, weight long", observed)
+    assert_rows(walks.chance_to_reach(moves, "goal"), [("a", 0.25), ("b", 0.25)])
+
+
 def test_planted_scenes_are_found_despite_a_hit_that_everyone_plays(spark, at_scale):
     pick, plays = random.Random(4), [event(artist=None), event(artist="unheard", user_id="")]
     for user in range(90):
