@@ -26,21 +26,50 @@ def _with_support(rows: DataFrame, support: DataFrame, *items: str) -> DataFrame
     return lookup_joins(rows, {(item,): support.toDF(item, f"{item}_support") for item in items})
 
 
+def _twin_songs(heard: DataFrame, session: list[str], min_sessions: int) -> DataFrame:
+    """Each frequent song with its ``support`` and ``item``: the first song of the same sessions."""
+    digests = (F.bit_xor(F.xxhash64(F.lit(seed), *session)) for seed in (1, 2))
+    songs = heard.groupBy("song_id").agg(
+        F.count("*").alias("support"), F.array(*digests).alias("sessions")
+    )
+    frequent, alike = songs.where(F.col("support") >= min_sessions), ["support", "sessions"]
+    firsts = frequent.groupBy(*alike).agg(F.min("song_id").alias("item"))
+    return materialize(lookup_join(frequent, firsts, alike).drop("sessions"), "twins")
+
+
 def relate_songs(songplays: DataFrame, size: int = 10, min_sessions: int = 2) -> DataFrame:
-    """Each song's closest songs by the Jaccard similarity of the sessions they are heard in."""
+    """Each song's closest songs by the Jaccard similarity of the sessions they are heard in.
+
+    Songs of exactly the same sessions score alike, so only the first of them is paired, and only
+    their ``size + 1`` smallest ids can be on any list. Huge sessions that share their songs
+    therefore cost no more than those songs.
+    """
     session = ["user_id", "session_id"]
-    heard = songplays.where(present("session_id")).select(*session, F.col("song_id").alias("item"))
-    support, members = _frequent_items(materialize(heard.distinct(), "sessions"), min_sessions)
+    heard = songplays.where(present("session_id")).select(*session, "song_id").distinct()
+    heard = materialize(heard, "sessions")
+    twins = _twin_songs(heard, session, min_sessions)
+    support = twins.where(F.col("song_id") == F.col("item")).select("item", "support")
+    members = lookup_join(
+        heard.withColumnRenamed("song_id", "item"), support, ["item"], "left_semi"
+    )
     pairs = frequent_pairs(with_basket_size(members, session), session, min_sessions)
 
     either = F.col("item_a_support") + F.col("item_b_support") - F.col("baskets")
     both_ways = _with_support(pairs, support, "item_a", "item_b").select(
-        F.expr("stack(2, item_a, item_b, item_b, item_a) AS (song_id, related_song_id)"),
+        F.expr("stack(2, item_a, item_b, item_b, item_a) AS (item, other)"),
         F.col("baskets").alias("shared_sessions"),
         (F.col("baskets") / either).alias("jaccard"),
     )
-    order = [F.desc("jaccard"), F.desc("shared_sessions"), "related_song_id"]
-    return top_per_group(both_ways, ["song_id"], order, size).select(
+    scored = both_ways.union(support.select("item", "item", "support", F.lit(1.0)))
+    merit = [F.desc("jaccard"), F.desc("shared_sessions")]
+    closest = top_per_group(scored, ["item"], [*merit, "other"], size + 1).drop("position")
+    heads = top_per_group(twins, ["item"], ["song_id"], size + 1).select("item", "song_id")
+    offered = lookup_join(
+        materialize(closest, "closest"), heads.toDF("other", "related_song_id"), ["other"]
+    )
+    lists = top_per_group(offered, ["item"], [*merit, "related_song_id"], size + 1).drop("position")
+    others = lookup_join(twins, lists, ["item"]).where(F.col("song_id") != F.col("related_song_id"))
+    return top_per_group(others, ["song_id"], [*merit, "related_song_id"], size).select(
         "song_id", "position", "related_song_id", "shared_sessions", "jaccard"
     )
 

@@ -8,12 +8,13 @@ from itertools import combinations, product
 import pytest
 
 from playmart.discovery.neighbours import similar_listeners
+from playmart.discovery.together import relate_songs
 from playmart.operators.baskets import frequent_pairs, with_basket_size
 from playmart.operators.nearest import nearest_neighbours
 from playmart.operators.similar_sets import similar_sets
 from playmart.operators.similar_text import within_edits
 from playmart.quality.resolution import fuzzy_song_match
-from tests.comparing import assert_rows, grouped
+from tests.comparing import assert_rows, grouped, rows_of
 from tests.samples import frame, read_rows
 
 
@@ -120,3 +121,15 @@ def test_nearest_neighbours_in_a_crowd_at_the_pole_and_across_the_date_line(spar
     numbered = [(number, *point) for number, point in enumerate(points)]
     places = frame(spark, "id int, latitude double, longitude double", numbered)
     assert_rows(nearest_neighbours(places, 5, 25.0), expected)
+
+
+def test_two_sessions_that_share_twenty_thousand_songs(spark):
+    plays = spark.range(40_000).selectExpr(
+        "'7' AS user_id", "id % 2 AS session_id", "format_string('S%05d', id DIV 2) AS song_id"
+    )
+    expected = [
+        (f"S{song:05}", position, f"S{other:05}", 2, 1.0)
+        for song in range(20_000)
+        for position, other in enumerate([n for n in range(11) if n != song][:10], 1)
+    ]
+    assert sorted(rows_of(relate_songs(plays))) == expected
