@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,25 +27,31 @@ USER_STATE = Table(
 )
 
 
+def _latest(condition: Column, *columns: str) -> Column:
+    """The columns of the last row that meets the condition.
+
+    Events at one instant go by arrival number. Where they have none, the item number and at last
+    the values themselves decide, so the order never depends on how the log was cut into batches.
+    """
+    return F.max(F.when(condition, F.struct("ts", "arrival_no", "item_in_session", *columns)))
+
+
 def user_states(log: DataFrame) -> DataFrame:
     """Each user's state, from a table or a stream. Event time decides what is latest."""
-    order = F.struct("ts", "arrival_no")
+    last_play = _latest(is_play(), "artist", "song")
     users = log.where(is_attributable()).groupBy("user_id")
     return users.agg(
         instant(F.min("ts")).alias("first_seen"),
         instant(F.max("ts")).alias("last_seen"),
-        F.max_by("level", F.when(present("level"), order)).alias("level"),
+        _latest(present("level"), "level")["level"].alias("level"),
         F.count_if(is_play()).alias("plays"),
-        F.max_by("artist", F.when(is_play(), order)).alias("last_artist"),
-        F.max_by("song", F.when(is_play(), order)).alias("last_song"),
+        last_play["artist"].alias("last_artist"),
+        last_play["song"].alias("last_song"),
     )
 
 
 def start_user_state(log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Upsert the users whom each batch changes. Spark's state holds one fixed-size row per user.
-
-    Events at the same instant are told apart by arrival number, so the log should be stamped.
-    """
+    """Upsert the users whom each batch changes. Spark's state holds one fixed-size row per user."""
     store.create(USER_STATE)
     return start_batches(
         user_states(log), store, USER_STATE, lambda rows: {USER_STATE: rows}, every, "update"

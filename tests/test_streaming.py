@@ -188,3 +188,10 @@ def test_a_checkpoint_that_is_behind_the_tables_is_refused(spark, store):
     store.commit(marks={"job": 5})
     with pytest.raises(RuntimeError, match="older than the tables"):
         commit_batch(store, "job", lambda batch: {}, spark.range(1), batch_id=0)
+
+
+def test_user_state_of_unstamped_events_does_not_depend_on_their_order(spark):
+    tied = [event(arrival_no=None, level="paid", song="A"), event(arrival_no=None, song="B")]
+    for rows in tied, tied[::-1]:
+        states = user_state.user_states(table(spark, "listen_log", rows).coalesce(1))
+        assert_rows(states.select("level", "last_song"), [("paid", "B")])
