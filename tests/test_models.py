@@ -96,6 +96,15 @@ def test_upgrade_chances_beat_ranking_by_events_and_have_the_right_mean(spark, l
     assert 1 / 2 < probability.mean() / upgraded.mean() < 2
 
 
+def test_upgrade_chances_hold_up_at_cutoffs_that_chose_no_feature(spark, large_dir):
+    log, margins = read_log(spark, large_dir), []
+    for weeks in -1, 0, 1:
+        scored = propensity.predict_upgrades(log, DEFAULT_CUTOFF + dt.timedelta(weeks=weeks))
+        _, events, upgraded, probability = map(np.array, zip(*rows_of(scored)))
+        margins.append(area_under_roc(upgraded, probability) - area_under_roc(upgraded, events))
+    assert np.mean(margins) > 0
+
+
 def test_forecasts_cover_regularly_played_artists(spark, any_dir):
     plays = grouped(read_rows(any_dir, "listen_log"), "page")["NextSong"]
     usable = (play for play in plays if None not in (play["ts"], play["artist"]))
