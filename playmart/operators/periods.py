@@ -1,18 +1,23 @@
 """Confining work on a month-partitioned table to the time that a delivery touches.
 
-The period is fetched as a few literals, so Spark prunes the other partitions before it opens any
-file, and a load costs the same however long the table's history is.
+The period is fetched as a few literals. Spark prunes the other months before it opens any file, and
+skips the row groups of other days by their statistics, so a load costs the same however long the
+table's history is.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.conditions import present
-from playmart.functions.times import month_parts
+from playmart.functions.conditions import any_of, present
+from playmart.functions.times import DAY_MS, floor_div, instant, month_parts
+
+# Keeps the filter small. Beyond this, the ranges with the shortest gaps between them are joined.
+MAX_RANGES = 16
 
 
 def _month_no(year: Column, month: Column) -> Column:
@@ -21,27 +26,52 @@ def _month_no(year: Column, month: Column) -> Column:
 
 @dataclass(frozen=True)
 class Period:
-    """The UTC months in which some rows fall, and their first and last epoch millisecond."""
+    """The UTC months in which some rows fall, and ranges of epoch milliseconds that hold them."""
 
     month_nos: tuple[int, ...]
-    first_ms: int
-    last_ms: int
+    ranges: tuple[tuple[int, int], ...]
+
+    @property
+    def first_ms(self) -> int:
+        """Where the first range begins."""
+        return self.ranges[0][0]
+
+    @property
+    def last_ms(self) -> int:
+        """Where the last range ends."""
+        return self.ranges[-1][1]
 
     def in_months(self) -> Column:
         """The row's ``year`` and ``month`` are among the period's."""
         return _month_no(F.col("year"), F.col("month")).isin(*self.month_nos)
 
     def covers(self, ms: str) -> Column:
-        """As ``in_months``, and the column ``ms`` is within bounds, which also skips row groups."""
-        return self.in_months() & F.col(ms).between(self.first_ms, self.last_ms)
+        """As ``in_months``, and the column ``ms`` is within one of the ranges."""
+        return self.in_months() & any_of(F.col(ms).between(*ends) for ends in self.ranges)
+
+    def covers_instant(self, column: str, step_ms: int = 1) -> Column:
+        """As ``covers``, for a timestamp column that was floored to ``step_ms``."""
+        bounds = ([instant(F.lit(end - end % step_ms)) for end in ends] for ends in self.ranges)
+        return self.in_months() & any_of(F.col(column).between(*ends) for ends in bounds)
 
 
 def touched_period(rows: DataFrame, margin_ms: int = 0) -> Period:
-    """The period of the rows' ``ts``, widened on both sides by a margin of less than a month."""
+    """The period of the rows' ``ts``, day by day, widened by a margin of less than a month."""
     first, last = F.min("ts") - margin_ms, F.max("ts") + margin_ms
-    by_month = rows.where(present("ts")).groupBy(_month_no(**month_parts("ts")))
-    spans = by_month.agg(*(_month_no(**month_parts(end)) for end in (first, last)), first, last)
-    if not (found := spans.collect()):
-        return Period((), 0, 0)
-    *month_nos, firsts, lasts = zip(*found)
-    return Period(tuple(sorted(set().union(*month_nos))), min(firsts), max(lasts))
+    by_day = rows.where(present("ts")).groupBy(floor_div("ts", DAY_MS))
+    days = by_day.agg(*(_month_no(**month_parts(end)) for end in (first, last)), first, last)
+    if not (found := sorted(days.collect())):
+        return Period((), ((0, 0),))
+    _, *month_nos, firsts, lasts = zip(*found)
+    by_gap = sorted(range(1, len(found)), key=lambda day: lasts[day - 1] - firsts[day])
+    cuts = [0, *sorted(by_gap[: MAX_RANGES - 1]), len(found)]
+    ranges = tuple((firsts[start], lasts[end - 1]) for start, end in pairwise(cuts))
+    return Period(tuple(sorted(set().union(*month_nos))), ranges)
+
+
+def calendar(rows: DataFrame, column: str, step_days: int = 1) -> DataFrame:
+    """Every date from the column's first to its last, whether or not a row has it."""
+    day = F.unix_date(column)
+    days = F.sequence(F.min(day), F.max(day), F.lit(step_days))
+    dates = rows.agg(F.transform(days, lambda number: F.date_from_unix_date(number)).alias("dates"))
+    return dates.select(F.explode("dates").alias(column))

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.conditions import filled, is_attributable, is_play, present
-from playmart.functions.text import has_content
 from playmart.operators.dedup import first_per_key
 from playmart.operators.dimensions import user_sightings
 from playmart.operators.events import user_plays
 from playmart.operators.unions import stack_by
+from playmart.plans.consolidation import parse_csv_lines
+from playmart.plans.staging import STAGING_EVENTS_NUMERIC_USER, parse_lines
 from playmart.plans.warehouse import Guard, songplay_candidates
-from playmart.schemas import NATURAL_KEYS, USER
+from playmart.schemas import EVENT, NATURAL_KEYS, SONG_RECORD, USER, camel_case, subset
+from playmart.sources.files import split_into_lines
 from playmart.sources.scratch import materialize
-from playmart.sources.tables import read_log, read_table
+from playmart.sources.tables import read_for_parsing, read_log, read_table
 
 
 def user_dimensions(log: DataFrame) -> dict[str, DataFrame]:
@@ -78,24 +81,35 @@ def insert_guard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_by("table_name", audits)
 
 
-def source_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source: its files, its rows, the rows that a load goes on with, and its largest file."""
-    goes_on = {
-        "listen_log": is_play() & is_attributable(),
-        "song_catalog": present("song_id", "artist_id"),
-        "event_export": filled("artist"),
-        "log_lines": has_content(F.col("raw_text")),
-        "song_files": has_content(F.col("raw_text")),
-        "csv_lines": F.col("line_no") != 0,
+def _rows_that_go_on(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Per source, whether its own load has ``kept`` each record; null marks what is no record."""
+    read, raw = partial(read_table, spark, data_dir), partial(read_for_parsing, spark, data_dir)
+    event = subset(STAGING_EVENTS_NUMERIC_USER.schema, *EVENT.names)
+    song_lines, staged = split_into_lines(raw("song_files")), ~present("reject_reason")
+    rules = {
+        "listen_log": (read("listen_log"), is_play() & is_attributable()),
+        "song_catalog": (read("song_catalog"), present("song_id", "artist_id")),
+        "event_export": (read("event_export"), filled("artist")),
+        "log_lines": (parse_lines(raw("log_lines"), event, camel_case), staged),
+        "song_files": (parse_lines(song_lines, SONG_RECORD, str), staged),
+        "csv_lines": (parse_csv_lines(raw("csv_lines")), filled("artist") & ~present("unparsed")),
     }
-    marked = {
-        name: read_table(spark, data_dir, name).select("file_path", kept.alias("kept"))
-        for name, kept in goes_on.items()
+    every_file = {name: read(name).select("file_path", F.lit(None)) for name in rules}
+    return {
+        name: rows.select("file_path", kept.alias("kept")).union(every_file[name])
+        for name, (rows, kept) in rules.items()
     }
+
+
+def source_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source: its files, its rows, the rows that a load goes on with, and its largest file.
+
+    Headers and blank lines are no rows, though a file that has nothing else still counts.
+    """
     per_file = (
-        stack_by("table_name", marked)
+        stack_by("table_name", _rows_that_go_on(spark, data_dir))
         .groupBy("table_name", "file_path")
-        .agg(F.count("*").alias("read"), F.count_if("kept").alias("kept"))
+        .agg(F.count("kept").alias("read"), F.count_if("kept").alias("kept"))
     )
     return per_file.groupBy("table_name").agg(
         F.count("*").alias("files"),

@@ -12,6 +12,7 @@ from playmart.functions.json_text import json_object
 from playmart.functions.times import SECOND_MS, instant, utc_date
 from playmart.operators.events import user_plays
 from playmart.operators.joins import lookup_join
+from playmart.operators.periods import calendar
 from playmart.operators.unions import stack_by
 from playmart.schemas import EVENT, NATURAL_KEYS, SONG_RECORD, camel_case
 from playmart.sources.files import split_into_lines
@@ -21,35 +22,24 @@ from playmart.sources.tables import read_for_parsing, read_log, read_table
 WEEKS_COMPARED = 4
 
 
-def count_json_keys(lines: DataFrame, mapped: Sequence[str]) -> DataFrame:
-    """Every top-level key that occurs or is ``mapped``, with the records and files that have it.
+def find_key_drift(lines: DataFrame, mapped: Sequence[str]) -> DataFrame:
+    """Per file, each ``mapped`` key that is ``missing`` from records and each that is ``unmapped``.
 
-    Staging ignores unknown keys and reads missing ones as null, so a renamed field shows only here.
+    ``records`` is how many of the file's JSON objects are concerned. Staging ignores unknown keys
+    and reads missing ones as null, so a renamed field shows only here.
     """
     objects = lines.where(json_object(F.col("raw_text"), []).isNotNull())
-    keys = F.array_distinct(F.json_object_keys("raw_text")).alias("keys")
-    shapes = materialize(objects.groupBy("file_path", keys).count(), "shapes")
-    found = shapes.select("file_path", "count", F.explode("keys").alias("key"))
-    expected = lines.sparkSession.tvf.explode(F.lit(list(mapped))).toDF("key")
-    records = F.zeroifnull(F.sum("count"))
-    counts = (
-        found.unionByName(expected, allowMissingColumns=True)
-        .groupBy("key")
-        .agg(
-            records.alias("records_with"),
-            F.count_distinct("file_path").alias("files"),
-            F.min("file_path").alias("first_file"),
-            F.max("file_path").alias("last_file"),
-        )
+    shapes = objects.groupBy("file_path", F.json_object_keys("raw_text").alias("keys")).count()
+    expected = F.lit(list(mapped))
+    problems = F.create_map(
+        F.lit("missing"), F.array_except(expected, "keys"),
+        F.lit("unmapped"), F.array_except("keys", expected),
     )
-    return counts.select(
-        "key",
-        F.col("key").isin(*mapped).alias("mapped"),
-        "records_with",
-        (shapes.agg(records).scalar() - F.col("records_with")).alias("records_without"),
-        "files",
-        "first_file",
-        "last_file",
+    return (
+        shapes.select("file_path", "count", F.explode(problems).alias("problem", "keys"))
+        .withColumn("key", F.explode("keys"))
+        .groupBy("key", "problem", "file_path")
+        .agg(F.sum("count").alias("records"))
     )
 
 
@@ -57,18 +47,21 @@ def judge_delivery_volumes(delivered: DataFrame, tolerance: float = 2.0) -> Data
     """Each day's rows beside the median of the same weekday's deliveries in the four weeks before.
 
     The ``status`` is ``missing`` for a day without rows, ``low`` or ``high`` if they are off by
-    more than the factor ``tolerance``, ``new`` with nothing to compare with, and else ``ok``.
+    more than the factor ``tolerance``, ``new`` with nothing to compare with, and else ``ok``. Every
+    day from the first delivery to the last has a row.
     """
     days = materialize(delivered.groupBy("file_date").count(), "delivery-days")
-    weeks_later = F.col("weeks_later")
+    later_days = F.explode(F.lit([7 * (week + 1) for week in range(WEEKS_COMPARED)]))
+    baselines = (
+        days.withColumn("later", later_days)
+        .groupBy(F.date_add("file_date", "later").alias("file_date"))
+        .agg(F.median("count").alias("usual_rows"))
+    )
     compared = (
-        days.withColumn("weeks_later", F.explode(F.lit(list(range(WEEKS_COMPARED + 1)))))
-        .groupBy(F.date_add("file_date", 7 * weeks_later).alias("file_date"))
-        .agg(
-            F.zeroifnull(F.max(F.when(weeks_later == 0, F.col("count")))).alias("row_count"),
-            F.median(F.when(weeks_later > 0, F.col("count"))).alias("usual_rows"),
-        )
-        .where(F.col("file_date") <= days.agg(F.max("file_date")).scalar())
+        calendar(days, "file_date")
+        .join(days, "file_date", "left")
+        .join(baselines, "file_date", "left")
+        .select("file_date", F.zeroifnull("count").alias("row_count"), "usual_rows")
     )
     rows, usual = F.col("row_count"), F.col("usual_rows")
     status = (
@@ -109,8 +102,8 @@ def source_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_for_parsing(spark, data_dir, "log_lines")
     songs = split_into_lines(read_for_parsing(spark, data_dir, "song_files"))
     counts = {
-        "log_lines": count_json_keys(events, [camel_case(name) for name in EVENT.names]),
-        "song_files": count_json_keys(songs, SONG_RECORD.names),
+        "log_lines": find_key_drift(events, [camel_case(name) for name in EVENT.names]),
+        "song_files": find_key_drift(songs, SONG_RECORD.names),
     }
     return stack_by("table_name", counts)
 

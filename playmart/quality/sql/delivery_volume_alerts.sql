@@ -15,4 +15,3 @@ SELECT *, CASE WHEN row_count = 0 THEN 'missing'
                WHEN row_count > usual_rows * 2 THEN 'high'
                ELSE 'ok' END AS status
 FROM compared
-WHERE row_count > 0 OR usual_rows IS NOT NULL

@@ -21,17 +21,20 @@ from playmart.functions.conditions import (
     present,
 )
 from playmart.functions.times import SECOND_MS, instant, week_start
+from playmart.operators.dedup import last_per_key
 from playmart.operators.events import scan_sessions, session_events
 from playmart.operators.joins import lookup_join
+from playmart.operators.periods import calendar
 from playmart.operators.scans import (
     following,
     last_known,
+    previous,
     scan_groups,
     scan_in_blocks,
     total_before,
 )
+from playmart.operators.unions import stack_by
 from playmart.operators.walks import chance_to_reach
-from playmart.plans.users import level_history
 from playmart.sources.scratch import materialize
 from playmart.sources.tables import read_log
 
@@ -115,28 +118,44 @@ def rate_pages_by_upgrade_chance(log: DataFrame) -> DataFrame:
     )
 
 
-def count_subscription_movements(history: DataFrame) -> DataFrame:
-    """Per week with any movement in a ``level_history``, how the number of paying users changed.
+def count_subscription_movements(log: DataFrame) -> DataFrame:
+    """For every week of the log, its sign-ups and how the number of paying users changed.
 
-    A user is ``first_seen_paid`` if their first version is paid; any later one is an upgrade.
+    Sessions may report a stale level, so only submitted upgrades and downgrades change a user's,
+    and one that repeats the last changes nothing. A user signs up with their first event. They
+    start on the level that their first submission leaves, or without one on the first level that
+    was logged.
     """
-    paid = history.where(at_level(PAID))
-    began = F.when(F.col("version") == 1, "first_seen_paid").otherwise("upgrades")
-    moves = paid.select(began.alias("move"), F.col("valid_from").alias("at")).union(
-        paid.where(present("valid_to")).select(F.lit("downgrades"), "valid_to")
+    events = log.where(is_attributable()).withColumn("pays", on_page(UPGRADE_PAGE))
+    is_submit = on_page(UPGRADE_PAGE, DOWNGRADE_PAGE)
+    first_level = F.min_by("level", F.when(present("level"), F.struct("ts", "arrival_no")))
+    first_submit = F.min_by("pays", F.when(is_submit, F.struct("ts", -F.col("arrival_no"))))
+    sign_ups = events.groupBy("user_id").agg(
+        F.min("ts").alias("ts"), F.coalesce(~first_submit, first_level == PAID).alias("pays")
     )
-    kinds = ("first_seen_paid", "upgrades", "downgrades")
-    weeks = moves.groupBy(week_start(F.unix_millis("at")).alias("week_start")).agg(
-        *(F.count_if(F.col("move") == kind).alias(kind) for kind in kinds)
+    submits = events.where(is_submit).select("user_id", "ts", "pays", "arrival_no")
+    submits = materialize(last_per_key(submits, ["user_id", "ts"]), "submits")
+    compared = scan_groups(submits, ["user_id"], ["ts"], paid_before=previous("pays"))
+    changes = compared.where(~F.col("pays").eqNullSafe(F.col("paid_before")))
+
+    is_new, pays = F.col("move") == "sign_up", F.col("pays")
+    moves = stack_by("move", {"sign_up": sign_ups, "change": changes})
+    weeks = moves.groupBy(week_start("ts").alias("week_start")).agg(
+        F.count_if(is_new).alias("sign_ups"),
+        F.count_if(is_new & pays).alias("paid_sign_ups"),
+        F.count_if(~is_new & pays).alias("upgrades"),
+        F.count_if(~is_new & ~pays).alias("downgrades"),
     )
-    net = F.col("first_seen_paid") + F.col("upgrades") - F.col("downgrades")
+    every_week = calendar(events.select(week_start("ts").alias("week_start")), "week_start", 7)
+    weeks = materialize(every_week.join(weeks, "week_start", "left").fillna(0), "weeks")
+    net = F.col("paid_sign_ups") + F.col("upgrades") - F.col("downgrades")
     opened = scan_in_blocks(weeks, [], ["week_start"], paying_at_start=total_before(net))
     return opened.withColumn("paying_at_end", F.col("paying_at_start") + net)
 
 
 def subscription_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paying users at the start and end of each week, and the moves that lie between."""
-    return count_subscription_movements(level_history(read_log(spark, data_dir)))
+    return count_subscription_movements(read_log(spark, data_dir))
 
 
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,20 @@ import csv
 import json
 import re
 import string
+from collections import Counter
 
 import pytest
 from pyspark.sql import types as T
 
+from playmart.operators.dimensions import keyed_records
+from playmart.operators.events import user_plays
 from playmart.plans import consolidation, staging
 from playmart.plans.song_files import song_file_discovery
+from playmart.quality.load_rules import source_row_audit
 from playmart.quality.monitors import source_key_drift
 from playmart.schemas import CSV_EVENT, EVENT, LONG, SONG_RECORD, TEXT, camel_case, schema
 from playmart.sources.tables import read_table
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, grouped, rows_of
 from tests.samples import read_rows, table
 
 
@@ -21,16 +25,30 @@ def _reject_constant(name: str):
     raise ValueError(name)
 
 
+class Digits(str):
+    """A JSON number as it was spelt."""
+
+
 def as_object(line: str) -> dict | None:
     try:
-        value = json.loads(line, parse_constant=_reject_constant)
+        value = json.loads(
+            line, parse_constant=_reject_constant, parse_int=Digits, parse_float=Digits
+        )
     except ValueError:
         return None
     return value if isinstance(value, dict) else None
 
 
+def spelt(value) -> str:
+    if isinstance(value, list):
+        return f"[{','.join(map(spelt, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{spelt(key)}:{spelt(item)}" for key, item in value.items()) + "}"
+    return value if isinstance(value, Digits) else json.dumps(value)
+
+
 def as_text(value) -> str | None:
-    return value if isinstance(value, str | None) else json.dumps(value, separators=(",", ":"))
+    return value if isinstance(value, str | None) else spelt(value)
 
 
 def as_typed(value, kind: T.DataType):
@@ -112,7 +130,7 @@ def test_song_file_discovery(spark, any_dir):
 
 def test_key_drift(spark, any_dir):
     mappings = {"log_lines": list(map(camel_case, EVENT.names)), "song_files": SONG_RECORD.names}
-    expected = []
+    expected = Counter()
     for name, mapped in mappings.items():
         objects = [
             (row["file_path"], found)
@@ -120,13 +138,50 @@ def test_key_drift(spark, any_dir):
             for found in map(as_object, row["raw_text"].split("\n"))
             if found is not None
         ]
-        for key in set(mapped).union(*(found for _, found in objects)):
-            paths = [path for path, found in objects if key in found]
-            counts = len(paths), len(objects) - len(paths), len(set(paths))
-            ends = min(paths, default=None), max(paths, default=None)
-            expected.append((name, key, key in mapped, *counts, *ends))
-    assert {row[2] for row in expected} == {True, False}
-    assert_rows(source_key_drift(spark, any_dir), expected)
+        for path, found in objects:
+            for key in found.keys() ^ set(mapped):
+                expected[name, key, "missing" if key in mapped else "unmapped", path] += 1
+    assert {row[2] for row in expected} == {"missing", "unmapped"}
+    assert_rows(
+        source_key_drift(spark, any_dir), [(*row, count) for row, count in expected.items()]
+    )
+
+
+def test_the_audit_keeps_as_many_rows_as_the_loads_write(spark, any_dir):
+    written = {
+        "log_lines": staging.warehouse_stage_events(spark, any_dir).where("reject_reason IS NULL"),
+        "song_files": staging.warehouse_stage_songs(spark, any_dir),
+        "csv_lines": consolidation.csv_event_consolidation(spark, any_dir),
+        "listen_log": user_plays(read_table(spark, any_dir, "listen_log")),
+        "song_catalog": keyed_records(read_table(spark, any_dir, "song_catalog")),
+        "event_export": read_table(spark, any_dir, "event_export").where("artist <> ''"),
+    }
+
+    def records(name: str, row: dict) -> int:
+        if name in ("log_lines", "song_files"):
+            return sum(map(has_content, row["raw_text"].split("\n")))
+        return int(row.get("line_no") != 0)
+
+    expected = []
+    for name, rows in written.items():
+        files = grouped(read_rows(any_dir, name), "file_path").values()
+        sizes = [sum(records(name, row) for row in file) for file in files]
+        expected.append((name, len(sizes), sum(sizes), rows.count(), max(sizes)))
+    assert_rows(source_row_audit(spark, any_dir), expected)
+
+
+def test_numbers_keep_their_digits_and_count_alike_bare_or_quoted(spark):
+    texts = {
+        '{"title": 12345678901234567890.123, "duration": 1e999}': "12345678901234567890.123",
+        '{"title": [1.50, "2.50", {"a": -0}], "duration": "1e999"}': '[1.50,"2.50",{"a":-0}]',
+        '{"title": "say \\"1.0\\", 2]", "duration": 1E+999 }': 'say "1.0", 2]',
+    }
+    lines = table(spark, "song_files", [{"raw_text": text} for text in [*texts, "{1.5: 2}"]])
+    staged = staging.parse_lines(lines, SONG_RECORD, str).select(
+        "title", "duration", "reject_reason"
+    )
+    expected = [(title, float("inf"), None) for title in texts.values()]
+    assert_rows(staged, [*expected, (None, None, "malformed")])
 
 
 def test_consolidated_csv_reads_back_exactly(spark, any_dir, tmp_path):
