@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.conditions import present
@@ -39,12 +39,15 @@ def time_rows(events: DataFrame, numbering: Weekday, step_ms: int = 1) -> DataFr
 
 
 def user_sightings(
-    plays: DataFrame, first_by: Sequence[str] = EVENT_TIME, skip_null_levels: bool = False
+    plays: DataFrame,
+    first_by: Sequence[str] = EVENT_TIME,
+    skip_null_levels: bool = False,
+    **more: Column,
 ) -> DataFrame:
     """One row per user: the person as in the first play and the level as in the last.
 
     ``level_seen`` is the time and arrival number of the play that gave the level, by which a later
-    load can tell whether its own news is more recent.
+    load can tell whether its own news is more recent. ``more`` are further aggregates.
     """
     order = F.struct(*EVENT_TIME)
     level_order = F.when(present("level"), order) if skip_null_levels else order
@@ -52,5 +55,6 @@ def user_sightings(
         F.min_by(F.struct(*PERSON), F.struct(*first_by)).alias("person"),
         F.max_by("level", level_order).alias("level"),
         F.max(level_order).alias("level_seen"),
+        *(aggregate.alias(name) for name, aggregate in more.items()),
     )
-    return sightings.select("user_id", "person.*", "level", "level_seen")
+    return sightings.select("user_id", "person.*", "level", "level_seen", *more)

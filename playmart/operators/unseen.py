@@ -8,46 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.dedup import first_per_key
-from playmart.operators.joins import estimated_bytes, fits_broadcast, lookup_join
-
-# The most 64-bit words, and so broadcast rows, that a Bloom filter has. With ten million keys in
-# it, about one in a hundred other keys passes.
-FILTER_WORDS = 2**21
-# Filtering pays once a table is this many times the size of the delivery's keys, unless those are
-# so many that they would set nearly every bit.
-MIN_SIZE_RATIO = 3
-MAX_KEY_BYTES = 2**29
-
-
-def _filter_slot(key: Sequence[str]) -> tuple[Column, Column]:
-    """The word of a Bloom filter that a key falls in, and the three bits that it sets there."""
-    hashed, one = F.xxhash64(*key), F.lit(1).cast("bigint")
-    places = (F.shiftright(hashed, skipped).bitwiseAND(63).cast("int") for skipped in (32, 40, 48))
-    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
-    return F.pmod(hashed, F.lit(FILTER_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
-
-
-def narrowed_to(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """At least those stored rows that share a key with ``rows``, nulls being equal.
-
-    When a delivery meets a much larger table, its keys are broadcast as a Bloom filter of bounded
-    size. The table is then filtered where it is read, and little of it is ever shuffled.
-    """
-    if fits_broadcast(stored):
-        return stored
-    wanted = rows.select(*(F.col(name).cast(stored.schema[name].dataType) for name in key))
-    if estimated_bytes(wanted) > min(estimated_bytes(stored) // MIN_SIZE_RATIO, MAX_KEY_BYTES):
-        return stored
-    word, bits = _filter_slot(key)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_be_wanted = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return stored.join(F.broadcast(words), may_be_wanted, "left_semi")
+from playmart.operators.joins import fits_broadcast
 
 
 def unseen_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not stored. On each side, keys are unique and not null."""
-    known = narrowed_to(stored.select(*key), rows, key)
-    return rows.join(known, list(key), "left_anti").select(*rows.columns)
+    return rows.join(stored.select(*key), list(key), "left_anti").select(*rows.columns)
 
 
 def unseen_arrivals(rows: DataFrame, stored: DataFrame, number: str = "arrival_no") -> DataFrame:
@@ -65,10 +31,14 @@ def unseen_arrivals(rows: DataFrame, stored: DataFrame, number: str = "arrival_n
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All rows whose key is not stored. Keys may repeat on both sides, and nulls are equal."""
+    """All rows whose key is not stored. Keys may repeat on both sides, and nulls are equal.
+
+    Keys are nearly unique here, so none are counted. The stored side is reduced to one row per key,
+    which lets Spark split a hot key of the other side by itself.
+    """
     whole_key = F.struct(*key).alias("_key")
-    known = narrowed_to(stored.select(*key), rows, key).distinct().select(whole_key)
-    return lookup_join(rows.select("*", whole_key), known, ["_key"], "left_anti").drop("_key")
+    known = stored.select(*key).distinct().select(whole_key)
+    return rows.select("*", whole_key).join(known, "_key", "left_anti").drop("_key")
 
 
 def first_unseen(
@@ -82,6 +52,6 @@ def first_unseen(
     The stored keys simply compete with the rows and always win, so one shuffle removes both the
     repeats and what is known.
     """
-    known = narrowed_to(stored.select(*key), rows, key).withColumn("_is_new", F.lit(False))
+    known = stored.select(*key).withColumn("_is_new", F.lit(False))
     both = rows.withColumn("_is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
     return first_per_key(both, key, ["_is_new", *order]).where("_is_new").drop("_is_new")

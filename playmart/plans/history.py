@@ -75,7 +75,6 @@ def load(store: Store, plays: DataFrame, *tables: Table, all_numbers: bool = Fal
         changes[table] = latest.repartitionByRange(*key).sortWithinPartitions(*key)
         changes[quarantine_of(table)] = plays.where(~usable)
     store.commit(append=changes)
-    store.merge_recent(*changes)
 
 
 def _in_listening_order(items: DataFrame) -> DataFrame:

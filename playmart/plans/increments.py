@@ -21,9 +21,11 @@ def restore_snapshot(store: Store, data_dir: str, *tables: Table) -> None:
     """Create the warehouse and replace the given tables with the data folder's ``stored_`` rows."""
     store.create(*warehouse.TABLES)
     rows = {table: read_table(store.spark, data_dir, f"stored_{table.name}") for table in tables}
+    marks = {}
     if SONGPLAYS in rows:
-        rows[SONGPLAYS] = rows[SONGPLAYS].withColumns(month_parts(F.unix_millis("start_time")))
-    store.commit(replace=rows)
+        monthly = rows[SONGPLAYS].withColumns(month_parts(F.unix_millis("start_time")))
+        rows[SONGPLAYS], marks = warehouse.noting_next_id(monthly)
+    store.commit(replace=rows, marks=marks)
 
 
 def _working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> tuple[Store, int]:

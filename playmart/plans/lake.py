@@ -79,13 +79,15 @@ def load_songs(
         )
 
 
-def load_log(spark: SparkSession, log_path: str, root: str) -> None:
+def load_log(spark: SparkSession, log_path: str, root: str, songs: DataFrame | None = None) -> None:
     """Replace ``users``, ``time`` and ``songplays`` from the log files and the written catalogue.
 
     ``users`` and ``time`` get a row per play. ``songplays`` gets a row per play, song id with its
-    title and artist id with its name; a play that lacks either match gives none.
+    title and artist id with its name; a play that lacks either match gives none. Pass the written
+    ``songs`` if their many folders have been listed already.
     """
-    songs, artists = (read_lake_table(spark, root, name) for name in ("songs", "artists"))
+    songs = read_lake_table(spark, root, "songs") if songs is None else songs
+    artists = read_lake_table(spark, root, "artists")
     play_columns = ["ts", *SONG_KEY, *PLAY_CONTEXT]
     is_timed_play = is_play() & present("ts")
     read = read_json_events(spark, log_path).where(is_timed_play | present("unparsed"))
@@ -106,9 +108,12 @@ def load_log(spark: SparkSession, log_path: str, root: str) -> None:
         )
 
 
-def count_rows(spark: SparkSession, root: str) -> DataFrame:
+def count_rows(spark: SparkSession, root: str, songs: DataFrame | None = None) -> DataFrame:
     """The rows of each star table, per year and month where the table has those columns."""
-    tables = {name: read_lake_table(spark, root, name) for name in STAR_TABLES}
+    tables = {} if songs is None else {"songs": songs}
+    tables |= {
+        name: read_lake_table(spark, root, name) for name in STAR_TABLES if name not in tables
+    }
     rows = stack_by("table_name", tables)
     return rows.groupBy("table_name", *BY_MONTH).agg(F.count("*").alias("row_count"))
 
@@ -121,5 +126,6 @@ def refresh(
 ) -> DataFrame:
     """Rebuild the whole lake, catalogue first, and return what each table now holds."""
     load_songs(spark, f"{input_root}/{SONG_FOLDER}", output_root, song_partitions)
-    load_log(spark, f"{input_root}/{LOG_FOLDER}", output_root)
-    return count_rows(spark, output_root)
+    songs = read_lake_table(spark, output_root, "songs")
+    load_log(spark, f"{input_root}/{LOG_FOLDER}", output_root, songs)
+    return count_rows(spark, output_root, songs)

@@ -14,8 +14,9 @@ from playmart.operators.periods import touched_period
 from playmart.operators.unseen import unseen_arrivals
 from playmart.schemas import BY_MONTH, EVENT, MONTH, STAMP, schema
 from playmart.sources import filesystem
+from playmart.sources.rewrites import FolderTable
 from playmart.sources.scratch import materialize, scratch_path
-from playmart.sources.sinks import overwrite_partitions, save
+from playmart.sources.sinks import save
 from playmart.sources.tables import read_log
 
 logger = logging.getLogger(__name__)
@@ -51,14 +52,17 @@ def read_month(spark: SparkSession, path: str, year: int, month: int) -> DataFra
 def reload_months(delivery: DataFrame, path: str) -> None:
     """Add a delivery's plays to the table, rewriting only the months in which they fall.
 
-    Rows are recognised by their arrival number, so loading a delivery twice changes nothing.
+    Rows are recognised by their arrival number, so loading a delivery twice changes nothing. A load
+    that stops loses no earlier row.
     """
-    spark = delivery.sparkSession
+    table = FolderTable(delivery.sparkSession, path, MONTHLY_PLAYS, BY_MONTH)
     rows = timed_plays(delivery).withColumns(month_parts("ts")).select(*MONTHLY_PLAYS.names)
-    if filesystem.exists(spark, path):
-        earlier = read_monthly_plays(spark, path).where(touched_period(rows).in_months())
-        rows = earlier.unionByName(unseen_arrivals(rows, earlier))
-    overwrite_partitions(rows, path, BY_MONTH)
+    if not filesystem.exists(table.spark, path):
+        table.overwrite(rows)
+        return
+    table.recover()
+    earlier = table.read().where(touched_period(rows).in_months())
+    table.rewrite(earlier.unionByName(unseen_arrivals(rows, earlier)))
 
 
 def event_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from enum import Enum
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playmart import schemas
@@ -23,20 +23,20 @@ from playmart.operators.events import user_plays
 from playmart.operators.matching import match_by_title
 from playmart.operators.periods import touched_period
 from playmart.operators.unions import stack_by
-from playmart.operators.unseen import narrowed_to, unseen_keys, unseen_rows
+from playmart.operators.unseen import unseen_keys, unseen_rows
 from playmart.parallel import run_together
 from playmart.plans import staging
 from playmart.schemas import BY_MONTH, MONTH, NATURAL_KEYS, PLAY_CONTEXT, camel_case, schema
 from playmart.sources import files
-from playmart.sources.store import Store, Table
+from playmart.sources.store import Marks, Store, Table
 
 logger = logging.getLogger(__name__)
 
 SONGS = Table("songs", schemas.SONG)
 ARTISTS = Table("artists", schemas.ARTIST)
 USERS = Table("users", schemas.USER)
-TIME = Table("time", schemas.TIME, BY_MONTH)
-SONGPLAYS = Table("songplays", schema(schemas.SONGPLAY, MONTH), BY_MONTH)
+TIME = Table("time", schemas.TIME, BY_MONTH, sort_by="start_time")
+SONGPLAYS = Table("songplays", schema(schemas.SONGPLAY, MONTH), BY_MONTH, sort_by="start_time")
 SNAPSHOT_TABLES = (SONGS, ARTISTS, USERS, SONGPLAYS)
 STAR_TABLES = (*SNAPSHOT_TABLES, TIME)
 
@@ -54,6 +54,8 @@ TABLES = (
     UNATTRIBUTED_PLAYS,
 )
 
+_NEXT_ID = "next_songplay_id"
+
 
 class Guard(Enum):
     """Which stored rows keep a new user or songplay out.
@@ -108,19 +110,23 @@ def insert_time(store: Store, events: DataFrame) -> None:
     """Append the seconds, of events on any page, that the time dimension lacks."""
     seconds = time_rows(events, Weekday.SUNDAY_0, SECOND_MS)
     if not store.is_new(TIME):
-        stored = store.read(TIME).where(touched_period(events).in_months())
-        seconds = unseen_keys(seconds, stored, ["start_time"])
+        touched = touched_period(events).covers_instant("start_time", SECOND_MS)
+        seconds = unseen_keys(seconds, store.read(TIME).where(touched), ["start_time"])
     store.commit(append={TIME: seconds})
 
 
-def _plays_by_second(events: DataFrame) -> DataFrame:
+def songplay_candidates(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """The distinct songplays, to the second and without ids, of plays matched by title."""
     start_time = instant("ts", SECOND_MS).alias("start_time")
-    return user_plays(events).select(start_time, "song", *PLAY_CONTEXT)
+    plays = user_plays(events).select(start_time, "song", *PLAY_CONTEXT)
+    return match_by_title(plays, songs).drop("song").distinct()
 
 
-def songplay_candidates(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """The distinct songplays, to the second and without ids, of plays matched by title."""
-    return match_by_title(_plays_by_second(events), songs).drop("song").distinct()
+def noting_next_id(songplays: DataFrame, at_least: int = 0) -> tuple[DataFrame, Marks]:
+    """The songplays, and a mark to commit with them, from which the next load numbers its own."""
+    seen = Observation()
+    observed = songplays.observe(seen, (F.max("songplay_id") + 1).alias(_NEXT_ID))
+    return observed, {_NEXT_ID: lambda: max(seen.get.get(_NEXT_ID) or 0, at_least)}
 
 
 def insert_songplays(
@@ -131,15 +137,19 @@ def insert_songplays(
     Each task numbers the rows that it writes from a range of its own, above every stored id. The
     ids have gaps, but need no shuffle and stay unique when a task is retried.
     """
-    stored, key, next_id = store.read(SONGPLAYS), NATURAL_KEYS["songplays"], 0
+    stored, next_id = store.read(SONGPLAYS), 0
     if not store.is_new(SONGPLAYS):
-        next_id = stored.agg(F.greatest(F.max("songplay_id") + 1, F.lit(0))).first()[0]
+        if (next_id := store.mark(_NEXT_ID)) is None:
+            # Only a fact that was filled by other means lacks the mark, and only until now.
+            next_id = stored.agg(F.greatest(F.max("songplay_id") + 1, F.lit(0))).first()[0]
         if guard is Guard.WHOLE_KEY:
-            in_period = stored.where(touched_period(events).in_months()).select(*key)
-            stored = narrowed_to(in_period, _plays_by_second(events), key)
-    new = guard.admit(songplay_candidates(events, songs), stored, key)
+            stored = stored.where(touched_period(events).covers_instant("start_time", SECOND_MS))
+    new = guard.admit(songplay_candidates(events, songs), stored, NATURAL_KEYS["songplays"])
     numbered = new.withColumn("songplay_id", F.monotonically_increasing_id() + next_id)
-    store.commit(append={SONGPLAYS: numbered.withColumns(month_parts(F.unix_millis("start_time")))})
+    rows, marks = noting_next_id(numbered, next_id)
+    store.commit(
+        {SONGPLAYS: rows.withColumns(month_parts(F.unix_millis("start_time")))}, marks=marks
+    )
 
 
 def load_star(store: Store) -> DataFrame:

@@ -10,7 +10,6 @@ from playmart.functions.text import regions
 from playmart.functions.times import week_start
 from playmart.operators.events import SONG_KEY, distinct_song_plays
 from playmart.operators.ranking import number_rows, top_per_group
-from playmart.operators.unseen import narrowed_to
 from playmart.sources.scratch import materialize
 from playmart.sources.tables import read_log
 
@@ -34,7 +33,7 @@ def chart_songs(log: DataFrame, size: int = 100) -> DataFrame:
     week_before = ranked.select(
         F.date_add("week_start", 7).alias("week_start"), *SONG_KEY, place.alias("previous_position")
     )
-    return chart.join(narrowed_to(week_before, chart, entry), entry, "left").select(
+    return chart.join(week_before.join(chart, entry, "left_semi"), entry, "left").select(
         "week_start", place.alias("position"), *SONG_KEY, "plays", "listeners", "previous_position"
     )
 

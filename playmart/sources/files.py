@@ -11,6 +11,7 @@ record comes with:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ from playmart.functions.times import utc_date
 from playmart.operators.joins import lookup_join
 from playmart.operators.scans import scan_in_blocks, total_before
 from playmart.schemas import CSV_EVENT, EVENT, LONG, SONG_RECORD, STAMP, TEXT, camel_case, schema
+from playmart.session import default_settings
 from playmart.sources import filesystem
 from playmart.sources.scratch import materialize
 
@@ -34,17 +36,39 @@ LOG_FOLDER = "log_data"
 _ANY_DEPTH = {"recursiveFileLookup": "true"}
 _JSON_FILES = {**_ANY_DEPTH, "pathGlobFilter": "*.json"}
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+Paths = str | list[str]
 KeyOf = Callable[[str], str]
 """Gives the name that a column has in the files."""
 
 
-def _source() -> Column:
+def _source(uri: str = "_metadata.file_path") -> Column:
     """A delivery is one file, or a folder named like one that holds the parts Spark wrote it in."""
-    path = F.col("_metadata.file_path")
+    path = F.col(uri)
     folder = F.substring_index(path, "/part-", 1)
     return F.when(folder.endswith(".json"), folder).otherwise(path)
 
 
+def _below(spark: SparkSession, folder: str, uri: Column | str) -> Column:
+    """The plain path of a file's URI, from below the folder on."""
+    path = F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(filesystem.absolute_path(spark, folder).rstrip("/")) + 2))
+
+
+def _listing(files: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that a reader has found, even the empty ones that its scan skips.
+
+    The names go from Spark's own listing straight to the executors, not through Python.
+    """
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    found = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    text = jvm.org.apache.spark.sql.Encoders.STRING()
+    spread = spark._jsc.sc().parallelize(found, 1 + found.length() // 10_000, text.clsTag())
+    names = spark._jsparkSession.createDataset(spread, text)
+    return DataFrame(names.toDF(), spark).toDF("uri")
+
+
 def _origin() -> list[Column]:
     split = F.struct("_metadata.file_name", "_metadata.file_block_start")
     return [_source().alias("source"), split.alias("split")]
@@ -75,7 +99,7 @@ def _as_records(raw: DataFrame, fields: T.StructType, key_of: KeyOf) -> DataFram
 
 
 def _json_records(
-    reader: DataFrameReader | DataStreamReader, path: str, fields: T.StructType, key_of: KeyOf
+    reader: DataFrameReader | DataStreamReader, path: Paths, fields: T.StructType, key_of: KeyOf
 ) -> DataFrame:
     declared = reader.schema(_file_shape(STAMP, fields, key_of)).options(**_JSON_FILES)
     return _as_records(declared.json(path, columnNameOfCorruptRecord="unparsed"), fields, key_of)
@@ -86,16 +110,43 @@ def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStre
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def read_json_events(spark: SparkSession, path: str) -> DataFrame:
+def read_json_events(spark: SparkSession, path: Paths) -> DataFrame:
     """The events in JSON-lines log files."""
     return _json_records(spark.read, path, EVENT, camel_case)
 
 
-def read_json_songs(spark: SparkSession, path: str) -> DataFrame:
+def read_json_songs(spark: SparkSession, path: Paths) -> DataFrame:
     """The records in JSON song files."""
     return _json_records(spark.read, path, SONG_RECORD, str)
 
 
+def read_json_texts(spark: SparkSession, path: Paths) -> DataFrame:
+    """Small JSON files, each whole as ``raw_text`` and with the stamps that describe the file."""
+    texts = spark.read.options(**_JSON_FILES).text(path, wholetext=True)
+    raw = texts.withColumn("unparsed", F.lit(None).cast("string"))
+    return _as_records(raw, schema(raw_text=TEXT), lambda name: "value")
+
+
+def read_named(
+    read: Callable[[SparkSession, Paths], DataFrame],
+    spark: SparkSession,
+    folder: str,
+    sources: list[str],
+) -> DataFrame:
+    """``read`` only some deliveries of a folder, which go by their paths below it."""
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", f"{folder}/{source}") for source in sources]
+    # Left to itself, Spark would start a task per file to look at it.
+    width = str(spark.sparkContext.defaultParallelism)
+    with default_settings(
+        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": width}
+    ):
+        records = read(spark, paths)
+    named = records.withColumns(
+        {"file_path": F.nullif("file_path", "source"), "source": _below(spark, folder, "source")}
+    )
+    return named.withColumn("file_path", F.coalesce("file_path", "source"))
+
+
 def stream_json_events(
     spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -144,14 +195,14 @@ def read_csv_events(
     return _as_records(raw, fields, camel_case).fillna("", fields.names)
 
 
-def number_arrivals(records: DataFrame, start: int = 0) -> DataFrame:
-    """Stamp records fresh from a reader with an ``arrival_no``, by file path and then by line.
-
-    The records are parsed once and written down in the order they were read. Only a count per
-    file split is put in order; the records themselves are never sorted.
-    """
+def mark_read_order(records: DataFrame) -> DataFrame:
+    """Note on records fresh from a reader what ``number_marked`` needs once they are written."""
     marks = {"_split": F.xxhash64("source", "split"), "_serial": F.monotonically_increasing_id()}
-    written = materialize(records.withColumns(marks), "records")
+    return records.withColumns(marks)
+
+
+def number_marked(written: DataFrame, start: int = 0) -> DataFrame:
+    """Number by file path and line. Only a count per file split is sorted, never the records."""
     splits = written.groupBy("source", "split", "_split").agg(
         F.count("*").alias("size"), F.min("_serial").alias("low")
     )
@@ -159,7 +210,12 @@ def number_arrivals(records: DataFrame, start: int = 0) -> DataFrame:
     offsets = placed.select("_split", (F.col("before") + start - F.col("low")).alias("_offset"))
     joined = lookup_join(written, materialize(offsets, "offsets"), ["_split"])
     numbered = joined.withColumn("arrival_no", F.col("_serial") + F.col("_offset"))
-    return numbered.select(*records.columns)
+    return numbered.drop("_split", "_serial", "_offset")
+
+
+def number_arrivals(records: DataFrame, start: int = 0) -> DataFrame:
+    """Parse records fresh from a reader once, and stamp them with an ``arrival_no``."""
+    return number_marked(materialize(mark_read_order(records), "records"), start)
 
 
 def parse_once(records: DataFrame, stamped: bool, start: int = 0) -> DataFrame:
@@ -169,10 +225,13 @@ def parse_once(records: DataFrame, stamped: bool, start: int = 0) -> DataFrame:
     return number_arrivals(records, start).drop("split")
 
 
-def list_json_sources(spark: SparkSession, path: str) -> DataFrame:
-    """The ``source`` of every JSON delivery that has content, without opening any."""
-    files = spark.read.format("binaryFile").options(**_JSON_FILES).load(path)
-    return files.select(_source().alias("source")).distinct()
+def list_json_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Each JSON delivery's path below the folder as ``source``, and its ``bytes``, unopened."""
+    files = spark.read.format("binaryFile").options(**_JSON_FILES).load(folder)
+    sizes = files.select(F.col("_metadata.file_path").alias("uri"), "length")
+    found = sizes.unionByName(_listing(files).withColumn("length", F.lit(0)))
+    source = _below(spark, folder, _source("uri")).alias("source")
+    return found.groupBy(source).agg(F.sum("length").alias("bytes"))
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -191,17 +250,11 @@ def read_whole_files(
 ) -> DataFrame:
     """Every small file in a folder of ``root``: its path below ``root`` and its whole text."""
     files = spark.read.options(**_ANY_DEPTH).text(f"{root}/{folder}", wholetext=True)
-    root_length = len(filesystem.absolute_path(spark, root).rstrip("/"))
-
-    def relative(uri: str) -> Column:
-        path = F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(root_length + 2)).alias("file_path")
-
-    texts = files.select(relative("_metadata.file_path"), F.col("value").alias("raw_text"))
+    path = _below(spark, root, "_metadata.file_path")
+    texts = files.select(path.alias("file_path"), F.col("value").alias("raw_text"))
     if not with_empty:
         return texts
-    # A scan skips empty files, so the names come from the listing that Spark made for it.
-    listed = spark.createDataFrame(files.inputFiles(), TEXT).select(relative("value"))
+    listed = _listing(files).select(_below(spark, root, "uri").alias("file_path"))
     return listed.join(texts, "file_path", "left").fillna("")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +47,20 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def last_number(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """The last of some files that are numbered from 1 without gaps, found without listing them."""
+    number, step = 0, 1
+    while step:
+        if exists(spark, path_of(number + step)):
+            number, step = number + step, step * 2
+        else:
+            step //= 2
+    return number
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself made in this run, under a name of its choosing."""
+    system, location = locate(spark, path)
+    system.delete(location, True)

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.sources.filesystem import locate
+from playmart.sources.filesystem import remove_own_folder
 from playmart.sources.sinks import write_parquet
 
 
@@ -48,13 +48,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     A DataFrame that was built inside the block must be written or collected inside it too.
     """
     name = _unique_name("playmart")
-    system, own_folder = locate(spark, f"{_shared_folder(spark)}/{name}")
+    own_folder = f"{_shared_folder(spark)}/{name}"
     outer = _scope_folder.set(name)
     try:
         yield
     finally:
         _scope_folder.reset(outer)
-        system.delete(own_folder, True)
+        remove_own_folder(spark, own_folder)
 
 
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -66,3 +66,12 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     path = scratch_path(spark, label)
     write_parquet(rows, path, partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(parts: Iterable[DataFrame], label: str) -> DataFrame:
+    """As ``materialize``, for one or more parts that are each written before the next is made."""
+    path = None
+    for rows in parts:
+        path = path or scratch_path(rows.sparkSession, label)
+        write_parquet(rows, path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

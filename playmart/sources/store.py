@@ -2,8 +2,9 @@
 
 Spark writes each change to a folder of its own, ``data/part=<commit>/table=<name>``. A change
 counts only once a numbered file in ``_commits`` lists that part, so a job that stops halfway leaves
-every table as it was. Files are never changed or removed, which also means that a DataFrame keeps
-showing the version it was read from. A store has one writing application at a time.
+every table as it was. Commits never change or remove a file, so a DataFrame keeps showing the
+version it was read from until its table is dropped, reset or compacted. A store has one writing
+application at a time.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,8 +26,7 @@ from playmart.schemas import TEXT, schema
 from playmart.sources import filesystem
 from playmart.sources.sinks import write_parquet
 
-PARTS_PER_MERGE = 16
-MAX_ROWS_PER_COMMIT = 10**12
+MAX_ROWS_PER_LOAD = 10**12
 
 
 @dataclass(frozen=True, eq=False)
@@ -36,6 +36,8 @@ class Table:
     With an ``upsert_key``, an appended row supersedes earlier rows with the same key, so a load
     writes only the rows it changes; each append must then hold a key at most once. The later
     commit wins, or the greater value of ``newest_by`` if that is given.
+
+    Every file is written in the order of ``sort_by``, so that bounds on it skip row groups.
     """
 
     name: str
@@ -43,6 +45,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     upsert_key: tuple[str, ...] = ()
     newest_by: str | None = None
+    sort_by: str | None = None
 
 
 @dataclass(frozen=True, eq=False)
@@ -59,8 +62,10 @@ class Split:
 
 
 Changes = Mapping[Table, DataFrame | Split]
-Parts = dict[str, int]
-"""A table's parts from the oldest to the newest, each with the number of commits that it holds."""
+Parts = list[str]
+"""A table's parts from the oldest to the newest."""
+Marks = Mapping[str, int | Callable[[], int]]
+"""Progress to record. A function is asked once the rows have been written."""
 
 
 class Store:
@@ -70,10 +75,11 @@ class Store:
         self.spark = spark
         self.root = root
         self._lock = threading.Lock()
-        self.version = self._last_version()
-        self._state = {"tables": {}, "created": {}, "parts": {}, "marks": {}}
+        self._own_parts: set[tuple[str, str]] = set()
+        self.version = filesystem.last_number(spark, self._commit_file)
+        self._state = {"tables": {}, "created": {}, "parts": {}, "marks": {}, "loads": self.version}
         if self.version:
-            self._state = json.loads(filesystem.read_text(spark, self._commit_file(self.version)))
+            self._state |= json.loads(filesystem.read_text(spark, self._commit_file(self.version)))
 
     def tables(self) -> list[Table]:
         """The tables that exist, as they were declared."""
@@ -86,9 +92,13 @@ class Store:
         """The progress that was last committed under ``name``, such as a stream's batch number."""
         return self._state["marks"].get(name)
 
+    def load_no(self) -> int:
+        """The number of the load that the next commit belongs to."""
+        return self._state["loads"] + 1
+
     def next_arrival_no(self) -> int:
-        """Where the next commit may start numbering rows, above those of all earlier commits."""
-        return (self.version + 1) * MAX_ROWS_PER_COMMIT
+        """Where the current load starts numbering rows, above those of all earlier loads."""
+        return self.load_no() * MAX_ROWS_PER_LOAD
 
     def create(self, *tables: Table) -> None:
         """Create those of the tables that do not exist yet, empty."""
@@ -106,11 +116,12 @@ class Store:
             self._publish(
                 tables=self._state["tables"] | declared,
                 created=self._state["created"] | dict.fromkeys(declared, self.version + 1),
-                parts=self._state["parts"] | {name: {} for name in declared},
+                parts=self._state["parts"] | {name: [] for name in declared},
             )
+        self.free_superseded(*tables)
 
     def drop(self, *tables: Table) -> None:
-        """Drop the tables if they exist. Their files stay for readers of earlier versions."""
+        """Drop the tables if they exist."""
         with self._lock:
             kept = sorted(self._state["tables"].keys() - {table.name for table in tables})
             self._publish(
@@ -118,6 +129,25 @@ class Store:
                 created={name: self._state["created"][name] for name in kept},
                 parts={name: self._state["parts"][name] for name in kept},
             )
+        self.free_superseded(*tables)
+
+    def free_superseded(self, *tables: Table) -> None:
+        """Remove the tables' folders that this object has committed and that no longer count.
+
+        Folders of earlier runs are left to their owner; ``folders_in_use`` names those to keep.
+        """
+        names = {table.name for table in tables}
+        with self._lock:
+            listed = {(name, part) for name in names for part in self._state["parts"].get(name, [])}
+            unlisted = {own for own in self._own_parts if own[0] in names} - listed
+            self._own_parts -= unlisted
+        for name, part in unlisted:
+            filesystem.remove_own_folder(self.spark, self._table_folder(part, name))
+
+    def folders_in_use(self) -> list[str]:
+        """The folders under ``data`` that make up the tables now."""
+        listed = self._state["parts"].items()
+        return [self._table_folder(part, name) for name, parts in listed for part in parts]
 
     def created_in(self, table: Table) -> int:
         """The version in which the table was last created or reset."""
@@ -147,47 +177,41 @@ class Store:
         self,
         append: Changes | None = None,
         replace: Changes | None = None,
-        marks: Mapping[str, int] | None = None,
+        marks: Marks | None = None,
+        ends_load: bool = True,
     ) -> None:
-        """Append to some tables, replace the rows of others and record progress, atomically."""
+        """Append to some tables, replace the rows of others and record progress, atomically.
+
+        A commit is a load of its own, unless ``ends_load`` leaves the load open for the next.
+        """
         append, replace = append or {}, replace or {}
         part, written = self._write({**append, **replace})
+        progress = {
+            name: mark() if callable(mark) else mark for name, mark in (marks or {}).items()
+        }
         with self._lock:
-            parts = self._state["parts"] | {table.name: {} for table in replace}
-            parts |= {table.name: parts[table.name] | {part: 1} for table in written}
-            self._publish(parts=parts, marks=self._state["marks"] | dict(marks or {}))
+            parts = self._state["parts"] | {table.name: [] for table in replace}
+            self._publish(
+                parts=parts | {name: [*parts[name], part] for name in written},
+                marks=self._state["marks"] | progress,
+                loads=self._state["loads"] + ends_load,
+            )
+            self._own_parts.update((name, part) for name in written)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many small commits have built as one part of well-sized files.
 
-        A keyed table is put in key order, so that a filter on the key skips most of its files.
-        """
-        if not self.is_new(table):
-            self._merge(table, self._parts(table))
-
-    def merge_recent(self, *tables: Table) -> None:
-        """Merge each table's newest parts once there are enough of one size.
-
-        Called after every commit, this keeps both the number of parts and the rewrites of any row
-        to the logarithm of the number of commits.
+        A keyed or sorted table is put in that order, so that a filter on it skips most files.
         """
-        for table in tables:
-            newest = dict(list(self._parts(table).items())[-PARTS_PER_MERGE:])
-            if len(newest) == PARTS_PER_MERGE and len(set(newest.values())) == 1:
-                self._merge(table, newest)
-                self.merge_recent(table)
-
-    def _merge(self, table: Table, old: Parts) -> None:
-        rows, key = self._read_parts(table, old), table.upsert_key
-        if key:
-            arranged = rows.repartitionByRange(*key).sortWithinPartitions(*key)
+        if self.is_new(table):
+            return
+        rows, order = self.read(table), [table.sort_by] if table.sort_by else table.upsert_key
+        if order:
+            arranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         else:
             arranged = rows.hint("rebalance", *table.partition_by)
-        part, written = self._write({table: arranged})
-        with self._lock:
-            kept = {name: size for name, size in self._parts(table).items() if name not in old}
-            merged = {part: sum(old.values())} if written else {}
-            self._publish(parts=self._state["parts"] | {table.name: kept | merged})
+        self.commit(replace={table: arranged}, ends_load=False)
+        self.free_superseded(table)
 
     def _require(self, table: Table) -> None:
         if table.name not in self._state["tables"]:
@@ -200,10 +224,10 @@ class Store:
     def _part_folder(self, part: str) -> str:
         return f"{self.root}/data/part={part}"
 
-    def _table_folder(self, part: str, table: Table) -> str:
-        return f"{self._part_folder(part)}/table={table.name}"
+    def _table_folder(self, part: str, name: str) -> str:
+        return f"{self._part_folder(part)}/table={name}"
 
-    def _write(self, changes: Changes) -> tuple[str, list[Table]]:
+    def _write(self, changes: Changes) -> tuple[str, list[str]]:
         """Write the changes side by side; returns the new part and the tables with files in it."""
         part, writes = f"{self.version + 1:012d}-{uuid.uuid4().hex[:12]}", {}
         for table, change in changes.items():
@@ -216,11 +240,13 @@ class Store:
             raise ValueError("A commit can hold only one split")
         run_together(self.spark, writes.values())
         has_files = partial(filesystem.exists, self.spark)
-        return part, [table for table in changes if has_files(self._table_folder(part, table))]
+        return part, [t.name for t in changes if has_files(self._table_folder(part, t.name))]
 
     def _write_rows(self, table: Table, rows: DataFrame, part: str) -> None:
         declared = rows.select(*table.schema.names).to(table.schema)
-        write_parquet(declared, self._table_folder(part, table), table.partition_by)
+        if table.sort_by:
+            declared = declared.sortWithinPartitions(*table.partition_by, table.sort_by)
+        write_parquet(declared, self._table_folder(part, table.name), table.partition_by)
 
     def _write_split(self, split: Split, part: str) -> None:
         both = schema(split.if_true.schema, split.otherwise.schema, table=TEXT)
@@ -235,25 +261,15 @@ class Store:
             nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in stored]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(stored).option("basePath", f"{self.root}/data")
-        rows = reader.parquet(*(self._table_folder(part, table) for part in parts))
+        rows = reader.parquet(*(self._table_folder(part, table.name) for part in parts))
         if table.upsert_key and len(parts) > 1:
             return last_per_key(rows, table.upsert_key, [table.newest_by or "part"])
         return rows
 
-    def _publish(self, **changed: dict) -> None:
+    def _publish(self, **changed: dict | int) -> None:
         state = self._state | changed
         filesystem.publish_text(self.spark, self._commit_file(self.version + 1), json.dumps(state))
         self._state, self.version = state, self.version + 1
 
     def _commit_file(self, version: int) -> str:
         return f"{self.root}/_commits/{version:012d}.json"
-
-    def _last_version(self) -> int:
-        """Versions have no gaps, so the last is found by probing instead of listing them all."""
-        version, step = 0, 1
-        while step:
-            if filesystem.exists(self.spark, self._commit_file(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        return version

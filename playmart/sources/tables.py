@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
-from playmart.schemas import INT, LONG, TEXT, schema
+from playmart.schemas import DATE, INT, LONG, TEXT, schema
 
 TABLES = {
     "listen_log": schema(schemas.STAMP, schemas.EVENT),
@@ -18,6 +18,7 @@ TABLES = {
     "stored_users": schemas.USER,
     "stored_songs": schemas.SONG,
     "stored_artists": schemas.ARTIST,
+    "erasure_requests": schema(request_id=LONG, user_id=TEXT, requested_on=DATE),
 }
 
 

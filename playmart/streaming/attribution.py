@@ -23,7 +23,7 @@ _UPGRADE = schema(user_id=TEXT, ts=LONG)
 _PLAY = schema(_UPGRADE, artist=TEXT, song=TEXT)
 _PAIR = schema(user_id=TEXT, upgraded_at=INSTANT, played_at=INSTANT, artist=TEXT, song=TEXT)
 SEEN_UPGRADES = Table("seen_upgrades", schema(_UPGRADE, MONTH), BY_MONTH)
-SEEN_PLAYS = Table("seen_plays", schema(_PLAY, MONTH), BY_MONTH)
+SEEN_PLAYS = Table("seen_plays", schema(_PLAY, MONTH), BY_MONTH, sort_by="ts")
 UPGRADE_PLAYS = Table("upgrade_plays", _PAIR)
 
 

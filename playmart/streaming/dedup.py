@@ -16,7 +16,7 @@ from playmart.sources.store import Changes, Store, Table
 from playmart.streaming.batches import start_batches
 
 IDENTITY = (*EVENT_KEY, "ts")
-EVENTS = Table("events", schema(STAMP, EVENT, MONTH), BY_MONTH)
+EVENTS = Table("events", schema(STAMP, EVENT, MONTH), BY_MONTH, sort_by="ts")
 UNKEYED_EVENTS = Table("unkeyed_events", schema(STAMP, EVENT))
 
 

@@ -48,4 +48,5 @@ def start_log_ingest(
 def read_artists(store: Store) -> DataFrame:
     """The ingested artists, each with the number of ``songs`` that were first listed as theirs."""
     songs = store.read(star.SONGS).groupBy("artist_id").agg(F.count("*").alias("songs"))
-    return store.read(star.ARTISTS).join(songs, "artist_id", "left").fillna({"songs": 0})
+    artists = store.read(star.ARTISTS).drop("file_path")
+    return artists.join(songs, "artist_id", "left").fillna({"songs": 0})

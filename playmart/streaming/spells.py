@@ -10,7 +10,7 @@ from playmart.functions.times import MINUTE_MS, floor_div, instant, month_parts
 from playmart.operators.events import user_plays
 from playmart.operators.intervals import with_chain_start
 from playmart.operators.periods import Period, touched_period
-from playmart.operators.unseen import narrowed_to, unseen_keys
+from playmart.operators.unseen import unseen_keys
 from playmart.schemas import BY_MONTH, LONG, MONTH, TEXT, schema
 from playmart.sources.scratch import materialize
 from playmart.sources.store import Changes, Store, Table
@@ -18,7 +18,7 @@ from playmart.streaming.batches import start_batches
 
 MAX_PAUSE_MS = 30 * MINUTE_MS
 
-SPELL_PLAYS = Table("spell_plays", schema(MONTH, user_id=TEXT, ts=LONG), BY_MONTH)
+SPELL_PLAYS = Table("spell_plays", schema(MONTH, user_id=TEXT, ts=LONG), BY_MONTH, sort_by="ts")
 # A spell that has become part of a longer one is upserted with no plays.
 SPELLS = Table(
     "spells",
@@ -36,7 +36,8 @@ def read_spells(store: Store) -> DataFrame:
 def _spells_in_reach(store: Store, plays: DataFrame, period: Period) -> DataFrame:
     """At least those stored spells that the plays can extend or join."""
     overlaps = (F.col("ended") >= period.first_ms) & (F.col("started") <= period.last_ms)
-    return narrowed_to(store.read(SPELLS).where(overlaps), plays, ["user_id"]).where("plays > 0")
+    spells = store.read(SPELLS).where(overlaps).where("plays > 0")
+    return spells.join(plays.select("user_id").distinct(), "user_id", "left_semi")
 
 
 def _spell_changes(new_plays: DataFrame, stored: DataFrame) -> DataFrame:

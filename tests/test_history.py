@@ -1,5 +1,7 @@
 """The listening history's three lookup tables, from CSV files to answers."""
 
+from pathlib import Path
+
 from playmart.plans import history
 from playmart.schemas import CSV_EVENT
 from tests.comparing import assert_rows, plan_of
@@ -31,6 +33,9 @@ def test_the_three_questions_are_answered_from_csv_files(spark, tmp_path):
         (3, 3, None, None, None, "Ana", "Cole"),
     ]
     assert_rows(answers, expected)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    left = {file.parent.name for file in scratch.glob("*/history-*/tables/**/*.parquet")}
+    assert left == {f"table={history.quarantine_of(each).name}" for each in history.TABLES}
 
 
 def test_the_highest_arrival_number_wins_in_whatever_order_loads_run(spark, store):

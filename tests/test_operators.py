@@ -120,24 +120,17 @@ def test_a_stored_null_blocks_only_null_keys(spark, rows, at_scale):
     assert_rows(unseen.first_unseen(rows, stored, ["value"], ["step"]), firsts.values())
 
 
-def test_a_large_table_is_filtered_by_a_small_delivery_before_any_shuffle(spark):
-    stored = materialize(spark.range(20_000), "stored")
-    delivery = materialize(spark.range(19_998, 20_001, numPartitions=1), "delivery")
-    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5000"}):
-        assert_rows(unseen.narrowed_to(stored, delivery, ["id"]), [(19_998,), (19_999,)])
-        assert unseen.narrowed_to(stored, stored, ["id"]) is stored
-        assert_rows(unseen.unseen_keys(delivery, stored, ["id"]), [(20_000,)])
-
-
-@pytest.mark.parametrize(("words", "most_passing"), [(1, 50_000), (256, 1500)])
-def test_a_crowded_filter_still_passes_every_wanted_key(spark, monkeypatch, words, most_passing):
-    monkeypatch.setattr(unseen, "FILTER_WORDS", words)
-    stored = materialize(spark.range(50_000).selectExpr("nullif(id, 0) AS id"), "stored")
-    wanted = spark.range(1000, numPartitions=1).selectExpr("int(nullif(id, 0)) AS id")
-    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        passing = set(rows_of(unseen.narrowed_to(stored, wanted, ["id"])))
-    assert passing >= set(rows_of(wanted))
-    assert len(passing) <= most_passing
+def test_spark_can_split_a_hot_key_among_unseen_rows(spark, at_scale):
+    rows = spark.range(20_000, numPartitions=4).selectExpr("greatest(id, 9999) AS key", "hash(id)")
+    early = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with default_settings(spark, early):
+        new = unseen.unseen_rows(rows, spark.range(19_999).toDF("key"), ["key"])
+        assert [row.key for row in new.collect()] == [19_999]
+    assert "skew=true" in plan_of(new)
 
 
 def test_arrivals_above_all_stored_ones_need_no_join(spark, at_scale):
@@ -158,6 +151,15 @@ def test_a_period_skips_the_months_between_its_rows(spark):
     assert table.where(touched_period(table.limit(0)).in_months()).isEmpty()
 
 
+def test_a_period_of_many_days_keeps_its_widest_gaps(spark):
+    days = [*range(0, 40), *range(45, 60)]
+    period = touched_period(frame(spark, "ts long", [(MONDAY_MS + n * DAY_MS,) for n in days]))
+    table = spark.range(-5, 70).withColumn("ts", MONDAY_MS + F.col("id") * DAY_MS)
+    covered = table.withColumns(month_parts("ts")).where(period.covers("ts"))
+    assert len(period.ranges) == 16
+    assert_rows(covered.select("id"), [(day,) for day in days])
+
+
 def test_first_clashes_equal_those_found_by_pairing(spark, at_scale):
     pick = random.Random(2)
     spans = []

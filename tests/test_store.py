@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from playmart.parallel import run_together
 from playmart.schemas import INT, TEXT, schema
 from playmart.sources import scratch
-from playmart.sources import store as store_module
 from playmart.sources.store import Split, Store, Table
 from tests.comparing import assert_rows
 from tests.samples import frame
@@ -62,27 +61,38 @@ def test_a_second_writer_is_refused(store, pairs):
     assert_rows(reopened(store).read(PLAIN), [("a", 1)])
 
 
-def test_upserts_supersede_rows_before_and_after_compaction(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "PARTS_PER_MERGE", 3)
+def stored_folders(store: Store) -> set[Path]:
+    return {file.parent for file in Path(store.root).rglob("*.parquet")}
+
+
+def test_upserts_supersede_rows_before_and_after_compaction(store, pairs):
     for rows in [("a", 5), ("b", 1)], [("a", 2)], [("b", 3)], [("c", 4), ("b", 2)]:
         store.commit(append={KEYED: pairs(*rows), GREATEST: pairs(*rows)})
-        store.merge_recent(KEYED, GREATEST)
-    assert_rows(store.read(KEYED), [("a", 2), ("b", 2), ("c", 4)])
-    assert_rows(store.read(GREATEST), [("a", 5), ("b", 3), ("c", 4)])
-    assert len({Path(file).parent for file in store.read(KEYED).inputFiles()}) == 2
-
-
-def test_merging_keeps_parts_few_and_leaves_the_large_ones_alone(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "PARTS_PER_MERGE", 2)
-    rows, folders = [("ab"[number % 2], number) for number in range(7)], []
-    for row in rows:
-        store.commit(append={PLAIN: pairs(row), KEYED: pairs(row)})
-        store.merge_recent(PLAIN, KEYED)
-        folders.append({Path(file).parent for file in reopened(store).read(PLAIN).inputFiles()})
-    assert list(map(len, folders)) == [1, 1, 2, 1, 2, 2, 3]
-    assert folders[3] < folders[6]
-    assert_rows(store.read(PLAIN), rows)
-    assert_rows(store.read(KEYED), rows[-2:])
+    for folders in 8, 2:
+        assert len(stored_folders(store)) == folders
+        assert_rows(reopened(store).read(KEYED), [("a", 2), ("b", 2), ("c", 4)])
+        assert_rows(reopened(store).read(GREATEST), [("a", 5), ("b", 3), ("c", 4)])
+        store.compact(KEYED)
+        store.compact(GREATEST)
+
+
+def test_drop_and_reset_free_only_what_the_same_run_has_written(store, pairs):
+    store.commit(append={PLAIN: pairs(("a", 1))})
+    earlier, later = stored_folders(store), reopened(store)
+    later.commit(append=dict.fromkeys([PLAIN, OTHER, KEYED], pairs(("b", 2))))
+    later.commit(replace={OTHER: pairs(("c", 3))})
+    later.drop(PLAIN)
+    later.reset(OTHER)
+    assert stored_folders(store) == earlier | set(map(Path, later.folders_in_use()))
+    assert_rows(later.read(KEYED), [("b", 2)])
+
+
+def test_a_load_may_span_several_commits(store):
+    first = store.next_arrival_no()
+    store.commit(ends_load=False)
+    assert reopened(store).next_arrival_no() == first
+    store.commit()
+    assert reopened(store).next_arrival_no() > first
 
 
 def test_a_split_may_leave_one_table_without_rows(store, pairs):

@@ -188,6 +188,10 @@ def untidy_tables(seed: int = 7) -> dict[str, list[dict]]:
         "csv_lines": _csv_lines(pick, export),
         "stored_songplays": _stored_songplays(pick, log),
         "stored_users": [_with_nulls(pick, row, USER.names[1:]) for row in pick.sample(known, 25)],
+        "erasure_requests": [
+            {"request_id": 2 * number, "user_id": user, "requested_on": MONDAY.date()}
+            for number, user in enumerate(["7", "7", "10", "1 ", "007", "", None])
+        ],
         "stored_songs": pick.choices(keyed, k=70),
         "stored_artists": [
             {name.removeprefix("artist_"): value for name, value in row.items()} | row
