@@ -21,6 +21,7 @@ from playmart.plans import (
     star_files,
     warehouse,
 )
+from playmart.quality import stars
 from playmart.queries import find_queries
 from playmart.schemas import camel_case
 from playmart.session import build_session
@@ -63,7 +64,19 @@ def _warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
 def _star(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the JSON files that the keyed star has not loaded yet."""
     store, limits = Store(spark, args.store), (args.files_per_commit, args.max_commits)
-    return star_files.load_files(store, args.input_root, args.stamped, *limits)
+    return star_files.load_files(
+        store, args.input_root, args.stamped, *limits, args.first_record_only
+    )
+
+
+def _check(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check the warehouse's five tables for size, repeated keys and broken references."""
+    return stars.check_warehouse(Store(spark, args.store))
+
+
+def _diff(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare a keyed star with a rebuilt one, table by table."""
+    return stars.compare_stars(Store(spark, args.store), Store(spark, args.rebuilt), args.details)
 
 
 def _reset(spark: SparkSession, args: Namespace) -> None:
@@ -161,8 +174,17 @@ def _parser() -> argparse.ArgumentParser:
     add("input_root", help=INPUT_ROOT_HELP)
     add("store")
     add("--stamped", action="store_true", help=STAMPED_HELP)
-    add("--files-per-commit", type=int, default=star_files.FILES_PER_COMMIT)
+    add("--files-per-commit", type=int, default=star_files.FILES_PER_GROUP)
     add("--max-commits", type=int, help="stop after this many commits of log files")
+    add("--first-record-only", action="store_true", help="ignore the rest of each song file")
+
+    add = command(_check)
+    add("store")
+
+    add = command(_diff)
+    add("store")
+    add("rebuilt")
+    add("details", help="a new folder for the keys that differ")
 
     add = command(_reset, has_result=False)
     add("kind", choices=RESETS)

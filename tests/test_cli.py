@@ -64,6 +64,9 @@ def test_the_star_is_loaded_in_steps_compacted_and_reset(playmart, result_of):
     assert result_of("star ~/json ~/star --files-per-commit 1 --max-commits 1").count() == 1
     assert result_of("star ~/json ~/star").count() == 2
     playmart("compact ~/star")
+    playmart("star ~/json ~/rebuilt --first-record-only")
+    differences = result_of("diff ~/star ~/rebuilt ~/details")
+    assert_rows(differences.select("only_incremental", "only_rebuilt", "changed"), [(0, 0, 0)] * 5)
     heard = "SELECT song_id, users.level FROM songplays JOIN users USING (user_id)"
     assert_rows(result_of("sql ~/star", heard), [("SO1", "paid"), (None, "paid")])
     playmart("reset star ~/star")
@@ -72,6 +75,7 @@ def test_the_star_is_loaded_in_steps_compacted_and_reset(playmart, result_of):
 
 def test_queries_run_on_landed_files_and_a_warehouse(playmart, result_of):
     playmart("warehouse ~/json ~/warehouse")
+    assert result_of("check ~/warehouse").where("passed").count() == 5
     playmart("land ~/data --json ~/json --csv ~/csv --warehouse ~/warehouse")
     reconciled = result_of("query fact_log_reconciliation ~/data").drop("play_date")
     assert_rows(reconciled, [(1, 0, 0, 0), (0, 0, 1, 0)])

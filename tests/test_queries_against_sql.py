@@ -15,8 +15,8 @@ WITH_SQL = [name for name, query in QUERIES.items() if sql_path(query).exists()]
 ROWS_WHEN_EMPTY = {
     "insert_guard_audit": 6,
     "listening_by_weekday_hour": 168,
-    "source_key_drift": 28,
     "source_null_profile": 28,
+    "star_rebuild_diff": 5,
     "upgrade_funnel": 4,
     "warehouse_incremental_load": 4,
 }

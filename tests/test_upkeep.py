@@ -5,11 +5,15 @@ import datetime as dt
 import pytest
 
 from playmart.functions.times import DAY_MS
-from playmart.plans import backfill, partitions, users
+from playmart.plans import backfill, erasure, partitions, repair, song_rollup, users, warehouse
+from playmart.plans.increments import restore_snapshot
 from playmart.plans.warehouse import USERS
+from playmart.quality.stars import check_warehouse
 from playmart.quality.validation import validate_plays
 from playmart.sources import filesystem
+from playmart.sources.rewrites import FolderTable
 from playmart.sources.store import Store
+from playmart.sources.tables import read_catalog, read_log
 from tests.comparing import assert_rows, rows_of
 from tests.samples import MONDAY, MONDAY_MS, event, record, table
 
@@ -92,3 +96,84 @@ def test_validation_accounts_for_every_play(spark, tmp_path):
     assert (result.read, result.kept, result.quarantined) == (3, 2, 1)
     assert result.valid.columns == log.columns
     assert_rows(result.quarantine.select("level", "reasons"), [("Paid", "no_time,bad_level")])
+
+
+def stop_between_removal_and_move(table: FolderTable, rows, emptied=()):
+    """The worst moment of an overwrite: the old rows are gone and the new ones not yet there."""
+    for partition in table.partitions_of(rows):
+        rows.drop(*table.partition_by).limit(0).write.parquet(
+            f"{table.path}/{partition}", "overwrite"
+        )
+    raise InterruptedError
+
+
+def test_a_stopped_reload_loses_no_earlier_row(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "plays")
+    first, second, third = (table(spark, "listen_log", [event(arrival_no=n)]) for n in range(3))
+    partitions.reload_months(first, path)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(FolderTable, "overwrite", stop_between_removal_and_move)
+        partitions.reload_months(second, path)
+    partitions.reload_months(third, path)
+    assert_rows(partitions.read_monthly_plays(spark, path).select("arrival_no"), [(0,), (1,), (2,)])
+
+
+def test_a_stopped_erasure_is_completed_and_leaves_no_trace(spark, tmp_path, monkeypatch):
+    days = [MONDAY.date() + dt.timedelta(n) for n in range(3)]
+    held = [(0, "7"), (0, "07"), (0, None), (1, "7"), (2, "")]
+    log = table(spark, "listen_log", [event(file_date=days[n], user_id=user) for n, user in held])
+    copy = FolderTable(spark, str(tmp_path / "log"), log.schema, ("file_date",))
+    copy.overwrite(log)
+    untouched = set(tmp_path.glob(f"log/file_date={days[2]}/*"))
+    requests = table(spark, "erasure_requests", [{"user_id": user} for user in ("7", "", None)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(FolderTable, "overwrite", stop_between_removal_and_move)
+        erasure.erase_users(copy, requests)
+
+    report = erasure.erase_users(copy, requests)
+    assert_rows(report, [(days[0], 2, 0, 0, 2, False), (days[2], 1, 0, 0, 1, False)])
+    assert set(tmp_path.glob(f"log/file_date={days[2]}/*")) == untouched
+    every_file = spark.read.parquet(*map(str, tmp_path.rglob("*.parquet")))
+    assert set(rows_of(every_file.select("user_id"))) == {("07",), (None,), ("",)}
+
+
+def test_a_repaired_star_keeps_its_keys_and_needs_no_second_repair(spark, store, untidy_dir):
+    restore_snapshot(store, untidy_dir, *warehouse.SNAPSHOT_TABLES)
+    sources = read_log(spark, untidy_dir), read_catalog(spark, untidy_dir)
+    repair.repair_star(store, *sources)
+    passed = check_warehouse(store).where("table_name <> 'songplays'").select("passed")
+    assert_rows(passed, [(True,)] * 4)
+    repaired = {each: store.read(each) for each in warehouse.STAR_TABLES}
+    repair.repair_star(store, *sources)
+    for each, rows in repaired.items():
+        assert_rows(store.read(each), rows)
+
+
+def test_a_correction_moves_a_play_exactly_once_despite_a_stop(spark, store, monkeypatch):
+    days = [MONDAY.date() + dt.timedelta(n) for n in range(3)]
+    first = [event(ts=MONDAY_MS + n * DAY_MS) for n in range(3)] + [
+        event(ts=MONDAY_MS + DAY_MS - 1)
+    ]
+    song_rollup.apply_delivery(store, table(spark, "listen_log", first), days[0])
+    rollup = song_rollup.rollup_of(store)
+    untouched = [file for file in rollup.read().inputFiles() if str(days[2]) in file]
+
+    changes = [{"song": "Other"}, {"page": "Home"}, {}]
+    resent = [first[n] | change | {"arrival_no": 10 + n} for n, change in enumerate(changes)]
+    second = table(spark, "listen_log", resent)
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "publish_text", stop)
+        song_rollup.apply_delivery(store, second, days[1])
+    for _ in range(2):
+        song_rollup.apply_delivery(store, second, days[1])
+
+    counts = [(days[0], "Other", 1), (days[0], "Low Tide", 1), (days[2], "Low Tide", 1)]
+    assert_rows(rollup.read().select("play_date", "song", "plays"), counts)
+    assert set(untouched) <= set(rollup.read().inputFiles())
+    published = store.read(song_rollup.ROLLUP_CHANGES).where(f"delivery_week = '{days[1]}'")
+    moved = [(days[0], "Other", 0, 1), (days[0], "Low Tide", 2, 1), (days[1], "Low Tide", 1, 0)]
+    assert_rows(published.drop("delivery_week", "artist"), moved)

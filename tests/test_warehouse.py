@@ -1,11 +1,14 @@
 """The warehouse job, from JSON files through staging to the star."""
 
 import json
+import logging
+from pathlib import Path
 
 import pytest
 
 from playmart.plans import staging, warehouse
 from playmart.plans.warehouse import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Guard
+from playmart.quality.stars import check_warehouse
 from playmart.schemas import EVENT
 from playmart.sources.store import Store
 from tests.comparing import assert_rows, rows_of
@@ -94,3 +97,35 @@ def test_a_paths_file_maps_keys_to_columns(spark, store, tmp_path):
     write_lines(path, [json.dumps({"jsonpaths": entries[1:]})])
     with pytest.raises(ValueError, match="one top-level key for each"):
         staging.read_json_paths(spark, str(path))
+
+
+def test_a_later_load_opens_no_other_month_and_still_takes_unused_ids(spark, store):
+    warehouse.reset(store)
+    songs = table(spark, "song_catalog", [record()])
+    warehouse.insert_songplays(
+        store, table(spark, "listen_log", [event(ts=0), event(ts=5000)]), songs
+    )
+    highest = max(row[0] for row in rows_of(store.read(SONGPLAYS)))
+    # The old month is corrupted on purpose.
+    for file in Path(store.root).rglob("year=1970/*/*.parquet"):
+        file.write_bytes(b"not parquet")
+    for delivery in [event()], [event()], [event(user_id="2")]:
+        warehouse.insert_songplays(store, table(spark, "listen_log", delivery), songs)
+    first, second = sorted(row[0] for row in rows_of(store.read(SONGPLAYS).where("year = 2024")))
+    assert highest < first < second
+
+
+def test_the_check_reports_repeated_and_missing_keys(store, source, caplog):
+    caplog.set_level(logging.INFO, "playmart")
+    warehouse.load_files(store, source)
+    store.commit(replace={ARTISTS: store.read(ARTISTS).where("artist_id <> 'AR2'")})
+    expected = [
+        ("songs", 4, 3, 1, 1, 0, False),
+        ("artists", 2, 2, 0, 1, 1, False),
+        ("users", 2, 1, 1, 0, 0, False),
+        ("songplays", 2, 1, 1, None, None, False),
+        ("time", 3, 3, 0, 2, 0, True),
+    ]
+    assert_rows(check_warehouse(store), expected)
+    assert "1 song records without an id, 1 plays without a time or user" in caplog.text
+    assert all(f"First rows of {name}:\n  Row(" in caplog.text for name in SIZES)
