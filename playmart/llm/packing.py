@@ -16,7 +16,7 @@ from operator import attrgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -204,19 +204,21 @@ def pack_sequences(
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of ``pack_sequences``, with the checksum of its ids as they lie there."""
+    """One row per piece of ``pack_sequences``, with its ``token_ids`` as they lie in its sequence."""
 
-    def with_checksum(piece):
+    def with_ids(piece: Column) -> Column:
         first_byte, size = piece["offset"] * _ID_BYTES + 1, piece["length"] * _ID_BYTES
         ids = F.substring("token_ids", first_byte.cast("int"), size.cast("int"))
-        return piece.withField("ids_crc32", F.crc32(ids))
+        return piece.withField("token_ids", ids)
 
-    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum)))
+    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))
     return pieces.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset"
     )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences of 2,048 tokens."""
-    return list_pieces(pack_sequences(read_documents(spark, data_dir)))
+    """Where each piece of each document lies in sequences of 2,048 tokens, and its checksum."""
+    pieces = list_pieces(pack_sequences(read_documents(spark, data_dir)))
+    checked = pieces.withColumn("token_ids", F.crc32("token_ids"))
+    return checked.withColumnRenamed("token_ids", "ids_crc32")
