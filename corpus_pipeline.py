@@ -58,7 +58,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats too, into sequences, and list where each piece of it lies.
+    """Pack every row, repeats too, into sequences; returns each piece's token ids and its place.
 
     A null or empty text is its end token alone, and a null ``doc_id`` stays null.
     """
