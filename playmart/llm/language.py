@@ -25,6 +25,8 @@ from playmart.sources.scratch import materialize
 
 UNDETERMINED = "und"
 FOLDS = 5
+# Bounds the model that goes to every task, which has a row of weights per language.
+MAX_LANGUAGES = 256
 
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _CHARACTERS_AT_ONCE = 1 << 20
@@ -111,9 +113,9 @@ class LanguageModel:
 
 def _balanced_sample(labelled: DataFrame, size: int) -> DataFrame:
     """At most ``size`` distinct texts, equally many per language, numbered by ``position`` in it."""
-    counts = labelled.groupBy("lang").count().take(size + 1)
-    if len(counts) > size:
-        raise ValueError(f"A sample of {size} texts can't hold every language.")
+    counts = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    if len(counts) > min(size, MAX_LANGUAGES):
+        raise ValueError(f"At most {min(size, MAX_LANGUAGES)} languages can be learnt.")
     quota = size // max(len(counts), 1)
     # Drawing lots first spares most texts the shuffle.
     chances = (F.lit(value) for name, count in counts for value in (name, 2.0 * quota / count))
