@@ -57,12 +57,23 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return materialize(weighed.mapInArrow(sketch, schema), "sketches")
 
 
-def _exact_copies(sketches: DataFrame) -> DataFrame:
-    """Each ``id`` and ``fingerprint`` for which a smaller id, the ``original``, has the same set."""
-    sets = sketches.groupBy("fingerprint").agg(F.min("id").alias("original"), F.max("id").alias("last"))
-    repeated = materialize(sets.where(F.col("original") < F.col("last")).drop("last"), "originals")
-    copies = lookup_join(sketches.select("id", "fingerprint"), repeated, ["fingerprint"])
-    return materialize(copies.where(F.col("id") != F.col("original")), "copies")
+def _originals(sketches: DataFrame) -> DataFrame:
+    """One sketch per distinct set, with the smallest ``id`` that has it and the ``count`` of all."""
+    originals = sketches.groupBy("fingerprint").agg(
+        F.min("id").alias("id"),
+        F.min_by("weight", "id").alias("weight"),
+        F.first("buckets").alias("buckets"),
+        F.count("*").alias("count"),
+    )
+    return materialize(originals, "originals")
+
+
+def _exact_copies(sketches: DataFrame, originals: DataFrame) -> DataFrame:
+    """Edges from every id to the original that has the same set."""
+    repeated, key = originals.where(F.col("count") > 1), ["fingerprint"]
+    copies = sketches.select(*key, F.col("id").alias("src"))
+    targets = repeated.select(*key, F.col("id").alias("dst"))
+    return lookup_join(copies, targets, key, hot=hot_among(repeated, key)).select("src", "dst")
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -113,10 +124,10 @@ def _unsettled_cells(members: DataFrame, block_bytes: int) -> DataFrame:
     return meetings.select("id", "label", cell.alias("cell")).distinct()
 
 
-def _edges(texts: DataFrame, sketches: DataFrame, minhash: MinHash, block_bytes: int) -> DataFrame:
-    """Edges between ids that have the same components as all links have."""
-    copies = _exact_copies(sketches)
-    originals = sketches.join(copies, ["id", "fingerprint"], "left_anti")
+def _near_copies(
+    texts: DataFrame, originals: DataFrame, minhash: MinHash, block_bytes: int
+) -> DataFrame:
+    """Edges that give the originals the same components as all their links would."""
     banded = originals.select("id", "weight", F.explode("buckets").alias("bucket"))
     members = _in_mixed_buckets(banded.withColumn("label", F.col("id")))
     lined_up = _line_up(members, ["leader"], block_bytes)
@@ -126,7 +137,7 @@ def _edges(texts: DataFrame, sketches: DataFrame, minhash: MinHash, block_bytes:
     links = _links(suspects.withColumn("cell", F.explode(F.array_distinct(blocks))), minhash)
     components = connected_components(suspects.select("id").distinct(), links)
     labels = materialize(components.withColumnRenamed("component", "label"), "labels")
-    edges = labels.union(copies.select("id", "original")).toDF("src", "dst")
+    edges = labels.toDF("src", "dst")
 
     unsettled = _in_mixed_buckets(members.select("bucket", "id", "weight").join(labels, "id"))
     if unsettled.isEmpty():
@@ -150,7 +161,9 @@ def find_near_duplicates(
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     sketches = _sketches(texts, minhash)
     linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
-    edges = _edges(texts, linkable, minhash, block_bytes)
+    originals = _originals(linkable)
+    near = _near_copies(texts, originals, minhash, block_bytes)
+    edges = near.union(_exact_copies(linkable, originals))
     components = connected_components(sketches.select("id", "n_shingles"), edges)
     return components.toDF("doc_id", "n_shingles", "component_id")
 
