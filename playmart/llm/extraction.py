@@ -1,6 +1,6 @@
 """The main text of web pages, by labelling their blocks with a minimum cut.
 
-A linear classifier gives each block its log-odds of being content, which become its capacity to the
+A logistic classifier gives each block its log-odds of being content, which become its capacity to the
 source or the sink. Blocks that follow each other, or are siblings in the tree, are joined by edges
 that cost the more to cut the closer they are. The minimum cut is then the cheapest labelling: a short
 line stays with the article around it, and a lone sentence among menus goes with the menus.
@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 from operator import mul
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +40,8 @@ class Features(NamedTuple):
     in_densest_container: float
 
 
-# Set by hand, as pages come without labels. Markup outweighs length, and nothing outweighs exclusion.
-WEIGHTS = Features(
+# What is believed before any page has been seen. Markup outweighs length, and exclusion everything.
+PRIOR = Features(
     bias=-4.5,
     log_length=0.8,
     link_share=-7.0,
@@ -56,6 +57,7 @@ WEIGHTS = Features(
 SMOOTHNESS = 1.0
 
 _CAPACITY_UNITS = 100
+_PAGE_WEIGHT = 1 << 20
 _FAR = 8
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 # Stock phrases of legal and promotional notices.
@@ -130,7 +132,7 @@ def _smoothness_edges(blocks: Sequence[Block], strength: float) -> Iterator[tupl
         last_child[block.element.parent] = number
 
 
-def main_text(page: str | None, weights: Features = WEIGHTS, smoothness: float = SMOOTHNESS) -> str:
+def main_text(page: str | None, weights: Features = PRIOR, smoothness: float = SMOOTHNESS) -> str:
     """The content blocks of one page, a line each."""
     blocks = read_blocks(page or "")
     odds = [round(_CAPACITY_UNITS * sum(map(mul, weights, block))) for block in describe(blocks)]
@@ -138,8 +140,57 @@ def main_text(page: str | None, weights: Features = WEIGHTS, smoothness: float =
     return "\n".join(block.text for block, wanted in zip(blocks, is_content) if wanted)
 
 
+def _examples(page: str) -> Iterator[dict]:
+    """The blocks whose markup says what they are, described with that markup and without it.
+
+    The second view teaches the classifier to manage on pages that have no such markup. Every page
+    weighs the same, and values are rounded so that only a bounded number of examples can differ.
+    """
+    marked = read_blocks(page)
+    known = [at for at, block in enumerate(marked) if block.element.zone != PLAIN]
+    for view in marked, read_blocks(page, heed_markup=False):
+        described = list(describe(view))
+        for at in known:
+            yield {
+                "features": [round(4 * value) / 4 for value in described[at]],
+                "is_content": marked[at].element.zone == CONTENT and marked[at].link_share < 0.5,
+                "weight": math.ceil(_PAGE_WEIGHT / len(known)),
+            }
+
+
+def fit_block_classifier(pages: DataFrame, sample_size: int = 500, trust: float = 50) -> Features:
+    """Weights by logistic regression on about ``sample_size`` pages, labelled by their own markup.
+
+    Such labels are weak, so the whole sample only counts as ``trust`` independent examples against
+    the ``PRIOR``. Without any marked block that prior is returned.
+    """
+
+    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for page in batch["html"]:
+                if examples := list(_examples(page.as_py())):
+                    yield pa.RecordBatch.from_pylist(examples)
+
+    is_drawn = F.pmod(F.xxhash64("html"), F.lit(max(pages.count(), 1))) < sample_size
+    sample = pages.select("html").dropna().where(is_drawn).distinct()
+    examples = sample.mapInArrow(labelled, "features array<double>, is_content boolean, weight long")
+    tally = sorted(examples.groupBy("features", "is_content").sum("weight").collect())
+    if not tally:
+        return PRIOR
+    features, is_content, counts = map(np.array, zip(*tally))
+    counts, weights = counts * trust / counts.sum(), np.array(PRIOR)
+    # The loss never curves more than this, so every step lowers it.
+    step = np.linalg.inv(features.T * counts @ features / 4 + np.eye(len(PRIOR)))
+    while True:
+        errors = counts * (1 / (1 + np.exp(-features @ weights)) - is_content)
+        gradient = features.T @ errors + weights - PRIOR
+        if np.abs(gradient).max() < 1e-6:
+            return Features(*weights.tolist())
+        weights -= step @ gradient
+
+
 def extract_text(
-    pages: DataFrame, weights: Features = WEIGHTS, smoothness: float = SMOOTHNESS
+    pages: DataFrame, weights: Features = PRIOR, smoothness: float = SMOOTHNESS
 ) -> DataFrame:
     """The pages with the main ``text`` of their whole ``html``, however long or badly nested.
 
@@ -157,5 +208,6 @@ def extract_text(
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without menus, adverts, comments and markup."""
-    extracted = extract_text(read_pages(spark, data_dir))
+    pages = read_pages(spark, data_dir)
+    extracted = extract_text(pages, fit_block_classifier(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

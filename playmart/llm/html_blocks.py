@@ -82,7 +82,7 @@ class Block:
     element: Element
 
 
-def _zone_by_attributes(attributes: str, in_article: bool) -> int:
+def _zone_by_attributes(attributes: str, in_content: bool) -> int:
     zone = PLAIN
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
@@ -90,20 +90,24 @@ def _zone_by_attributes(attributes: str, in_article: bool) -> int:
             return EXCLUDED
         if name in ("class", "id", "role", "itemprop"):
             for word in map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", value))):
-                if word != "header" or not in_article:
+                if word != "header" or not in_content:
                     zone = max(zone, _ZONE_OF_WORD.get(word, PLAIN))
     return zone
 
 
-def _child(parent: Element, tag: str, attributes: str) -> Element:
-    # An article's own header holds its headline.
-    zone = PLAIN if tag == "header" and parent.in_article else _ZONE_OF_TAG.get(tag, PLAIN)
+def _zone(parent: Element, tag: str, attributes: str) -> int:
+    # Within content, a header holds the headline.
+    in_content = parent.zone == CONTENT
+    zone = PLAIN if tag == "header" and in_content else _ZONE_OF_TAG.get(tag, PLAIN)
     if attributes and tag not in ("html", "body", "main"):
-        zone = max(zone, _zone_by_attributes(attributes, parent.in_article))
-    if zone == PLAIN or parent.zone == EXCLUDED:
-        zone = parent.zone
+        zone = max(zone, _zone_by_attributes(attributes, in_content))
+    return parent.zone if zone == PLAIN or parent.zone == EXCLUDED else zone
+
+
+def _child(parent: Element, tag: str, attributes: str) -> Element:
     box = (parent.box or parent) if tag in _INLINE else None
     in_link, in_article = parent.in_link or tag == "a", parent.in_article or tag == "article"
+    zone = _zone(parent, tag, attributes)
     return Element(tag, parent, parent.depth + 1, zone, in_link, in_article, box)
 
 
@@ -152,8 +156,11 @@ class _Tree:
             self.current = self.current.parent
 
 
-def read_blocks(page: str) -> list[Block]:
-    """The page's blocks in order, with references decoded and white space collapsed."""
+def read_blocks(page: str, heed_markup: bool = True) -> list[Block]:
+    """The page's blocks in order, with references decoded and white space collapsed.
+
+    Without ``heed_markup`` they are the same blocks, but nothing says what they are for.
+    """
     tree, position = _Tree(), 0
     while markup := _MARKUP.search(page, position):
         if markup.start() > position:
@@ -173,4 +180,7 @@ def read_blocks(page: str) -> list[Block]:
             tree.start(tag, attributes)
     tree.text(page[position:])
     tree.end_block()
+    if not heed_markup:
+        for block in tree.blocks:
+            block.element.zone, block.element.in_article = PLAIN, False
     return tree.blocks

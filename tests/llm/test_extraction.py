@@ -8,8 +8,9 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.llm.extraction import extract_text, main_text, page_texts
+from playmart.llm.extraction import PRIOR, extract_text, fit_block_classifier, main_text, page_texts
 from playmart.llm.min_cut import source_side
+from playmart.llm.tables import read_pages
 from tests.comparing import assert_rows, plan_of, rows_of
 from tests.llm.corpora import given, prose, with_clashing_columns
 
@@ -28,15 +29,34 @@ LAYOUTS = {
         <div>&copy; 2020 The site. All rights reserved.</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td><a href=/t>Terms</a> | <a href=/p>Help</a>",
     "form around all": f"<form><nav>{LINKS}</nav><div>{BODY}</div><button>Send</button></form>",
+    "headline apart": f"""<div class=site-header>The site</div><main><header><h1>A title</h1></header>
+        <div class=text><p>{ONE}</p><p>Yes.</p><p>{TWO}</p></div></main>
+        <div class=reader-comments><p>{OTHER}</p></div>""",
     "interrupted": f"""<article><header><h1>A title</h1></header><p>{ONE}<div class=ad>{OTHER}</div>
         <p>Yes.<form><label>Your name</label><input></form><p hidden>{OTHER}</p>
         <p>{TWO}<span style="display: none">unseen</span></article><p>A stray line.</p>""",
 }
 
 
+@pytest.fixture(scope="module")
+def fitted(spark, data_dir):
+    return fit_block_classifier(read_pages(spark, data_dir))
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_the_article_is_found_in_any_layout(layout):
-    assert main_text(LAYOUTS[layout]) == ARTICLE
+def test_the_article_is_found_in_any_layout(layout, fitted):
+    assert main_text(LAYOUTS[layout]) == main_text(LAYOUTS[layout], fitted) == ARTICLE
+
+
+def test_fitting_helps_on_unseen_pages_whose_markup_says_nothing(fitted, large_dir):
+    pages = [row["html"] for row in given(large_dir, "pages")]
+    plain = [re.sub(r"<(/?)(?:article|nav|footer|div)[^>]*", r"<\1div", page) for page in pages]
+
+    def share_right(weights) -> float:
+        right = (main_text(bare, weights) == main_text(page) for page, bare in zip(pages, plain))
+        return sum(right) / len(pages)
+
+    assert share_right(fitted) >= max(share_right(PRIOR), 0.95)
 
 
 def test_the_given_pages_yield_their_articles(spark, data_dir):
@@ -78,6 +98,7 @@ def test_odd_rows(spark):
     texts = [(1, ""), (2, ""), (3, ""), (None, ARTICLE), (5, ONE), (5, ONE)]
     assert_rows(extracted.select("page_id", "text"), texts)
     assert rows_of(extract_text(pages.limit(0))) == []
+    assert fit_block_classifier(pages) == fit_block_classifier(pages.limit(0)) == PRIOR
 
 
 def test_the_cut_is_the_cheapest_labelling_with_the_least_content():
