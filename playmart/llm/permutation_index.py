@@ -150,7 +150,7 @@ class PermutationIndex:
         return cls(chosen, _with_permutations(corpus, chosen), per_part)
 
     def search(
-        self, queries: DataFrame, k: int, rerank_share: float = 0.05, reranked_per_hit: int = 15
+        self, queries: DataFrame, k: int, rerank_share: float = 0.1, reranked_per_hit: int = 15
     ) -> DataFrame:
         """The ``k`` nearest found per query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
