@@ -1,9 +1,9 @@
 """The main text of web pages, by labelling their blocks with a minimum cut.
 
-A logistic classifier gives each block its log-odds of being content, which become its capacity to the
-source or the sink. Blocks that follow each other, or are siblings in the tree, are joined by edges
-that cost the more to cut the closer they are. The minimum cut is then the cheapest labelling: a short
-line stays with the article around it, and a lone sentence among menus goes with the menus.
+A logistic classifier gives each block its log-odds of being content, which become its capacity to
+the source or the sink. Blocks that follow each other, or are siblings in the tree, are joined by
+edges that cost the more to cut the closer they are. The minimum cut is then the cheapest labelling:
+a short line stays with the article around it, and a lone sentence among menus goes with the menus.
 """
 
 from __future__ import annotations
@@ -173,7 +173,9 @@ def fit_block_classifier(pages: DataFrame, sample_size: int = 500, trust: float
 
     is_drawn = F.pmod(F.xxhash64("html"), F.lit(max(pages.count(), 1))) < sample_size
     sample = pages.select("html").dropna().where(is_drawn).distinct()
-    examples = sample.mapInArrow(labelled, "features array<double>, is_content boolean, weight long")
+    examples = sample.mapInArrow(
+        labelled, "features array<double>, is_content boolean, weight long"
+    )
     tally = sorted(examples.groupBy("features", "is_content").sum("weight").collect())
     if not tally:
         return PRIOR
@@ -201,7 +203,9 @@ def extract_text(
 
     @F.arrow_udf("string")
     def extracted(batch: pa.Array) -> pa.Array:
-        return pa.array([main_text(page.as_py(), weights, smoothness) for page in batch], pa.string())
+        return pa.array(
+            [main_text(page.as_py(), weights, smoothness) for page in batch], pa.string()
+        )
 
     return pages.withColumn("text", extracted("html"))
 
@@ -210,4 +214,6 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without menus, adverts, comments and markup."""
     pages = read_pages(spark, data_dir)
     extracted = extract_text(pages, fit_block_classifier(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )

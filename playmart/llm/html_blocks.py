@@ -24,16 +24,17 @@ _ZONE_OF_TAG = {
     **dict.fromkeys("article main".split(), CONTENT),
     **dict.fromkeys("form header".split(), MARGIN),
     **dict.fromkeys(
-        "aside audio button canvas dialog footer menu nav select svg template video".split(), EXCLUDED
+        "aside audio button canvas dialog footer menu nav select svg template video".split(),
+        EXCLUDED,
     ),
 }
 # Words that sites commonly use in class, id and role attributes.
 _ZONE_OF_WORD = {
     **dict.fromkeys("article articlebody content entry main post story".split(), CONTENT),
     **dict.fromkeys(
-        """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs header
-        masthead menu nav navbar navigation notice pager pagination rail search share sharing side
-        sidebar social toolbar topbar widget""".split(),
+        """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
+        header masthead menu nav navbar navigation notice pager pagination rail search share sharing
+        side sidebar social toolbar topbar widget""".split(),
         MARGIN,
     ),
     **dict.fromkeys(

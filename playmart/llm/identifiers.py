@@ -12,7 +12,7 @@ from playmart.llm.spans import let, matches
 
 
 def _digits(value: Column) -> Column:
-    return F.regexp_replace(value, "[^0-9]", "")
+    return F.length(F.regexp_replace(value, "[^0-9]", ""))
 
 
 def _passes_luhn(value: Column) -> Column:
@@ -50,9 +50,9 @@ KINDS = (
     Kind(
         "card",
         r"[0-9](?:[ -]?[0-9])++",
-        lambda value: F.length(_digits(value)).between(12, 19) & _passes_luhn(value),
+        lambda value: _digits(value).between(12, 19) & _passes_luhn(value),
     ),
-    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15)),
+    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: _digits(value).between(9, 15)),
 )
 
 

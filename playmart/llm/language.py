@@ -1,10 +1,10 @@
 """Language identification by a string kernel and kernel ridge regression.
 
-The kernel of two texts counts the character n-grams, of every length up to a limit, that are present
-in both, and is normalised to 1 for equal texts. With Nyström's approximation the one-versus-rest
-regression needs that kernel only against some landmark texts. The kernel is an inner product of
-presence vectors, so landmarks and coefficients multiply out to one matrix, and a batch of texts is
-scored by the product of its sparse presence matrix with that one.
+The kernel of two texts counts the character n-grams, of every length up to a limit, that are
+present in both, and is normalised to 1 for equal texts. With Nyström's approximation the
+one-versus-rest regression needs that kernel only against some landmark texts. The kernel is an
+inner product of presence vectors, so landmarks and coefficients multiply out to one matrix, and a
+batch of texts is scored by the product of its sparse presence matrix with that one.
 """
 
 from __future__ import annotations
@@ -112,7 +112,7 @@ class LanguageModel:
 
 
 def _balanced_sample(labelled: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` distinct texts, equally many per language, numbered by ``position`` in it."""
+    """At most ``size`` distinct texts, equally many per language, with their ``position`` in it."""
     counts = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(counts) > min(size, MAX_LANGUAGES):
         raise ValueError(f"At most {min(size, MAX_LANGUAGES)} languages can be learnt.")
@@ -134,8 +134,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``sample_size`` rows; nothing else is read.
 
-    Rows without a language or a letter teach nothing, and repeated ones count once. The driver
-    receives only the sample's kernel against the ``landmarks``, and those landmarks' n-grams.
+    Rows without a language or a letter teach nothing, and repeated ones count once. All that is
+    collected is the sample's kernel against the ``landmarks``, and those landmarks' n-grams.
     """
     sample = _balanced_sample(labelled.select("text", "lang").dropna(subset="lang"), sample_size)
 
@@ -169,7 +169,7 @@ def fit_language_model(
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents with ``lang_pred`` and a ``score`` from 0 to 1, judged by all of ``text`` alone.
+    """The documents with ``lang_pred`` and a ``score`` from 0 to 1, from the whole ``text`` alone.
 
     A text that is null or has no letter gets ``und`` and 0, as do all if the model had nothing to
     learn from. A tie goes to the first language by code point. Every row is answered by itself, and

@@ -1,10 +1,10 @@
 """Finding license notices by MinHash over overlapping windows, in DataFrame operations alone.
 
 Templates are sorted into scales by their length. At each scale a text is covered by windows that
-overlap by half, so that any stretch as long as the scale lies whole in one. A window's set holds only
-the shingles that some template of the scale has, since no other can add to a containment; windows
-with too few of them cost nothing more. The bands of the rest retrieve templates, and the share of a
-template's shingles that the window really holds decides.
+overlap by half, so that any stretch as long as the scale lies whole in one. A window's set holds
+only the shingles that some template of the scale has, since no other can add to a containment;
+windows with too few of them cost nothing more. The bands of the rest retrieve templates, and the
+share of a template's shingles that the window really holds decides.
 """
 
 from __future__ import annotations
@@ -39,7 +39,9 @@ def _shingles(text: Column) -> Column:
     def hashes(words: Column) -> Column:
         firsts = F.slice(words, 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(0)))
         return F.transform(
-            firsts, lambda word, at: F.xxhash64(word, *(words[at + n] for n in range(1, SHINGLE_WORDS)))
+            firsts, lambda word, at: F.xxhash64(
+                word, *(words[at + n] for n in range(1, SHINGLE_WORDS))
+            )
         )
 
     return let(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0), hashes)
@@ -68,11 +70,12 @@ def _template_table(
     if not 0 < sum(len(wording) for _, wording in templates) <= MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Templates must have 1 to {MAX_TEMPLATE_CHARACTERS} characters in all.")
     listed = F.posexplode(F.lit([list(pair) for pair in templates])).alias("template", "pair")
-    sets = spark.range(1, numPartitions=1).select(listed).select(
-        "template", F.col("pair")[0].alias("license"), _shingles(F.col("pair")[1]).alias("all")
-    )
+    pairs = spark.range(1, numPartitions=1).select(listed)
+    sets = pairs.withColumns({"license": F.col("pair")[0], "all": _shingles(F.col("pair")[1])})
     scale = F.pow(2, F.ceil(F.log2(_STRETCH * F.size("all")))).cast("int")
-    scaled = sets.select("template", "license", F.array_distinct("all").alias("wanted"), scale.alias("scale"))
+    scaled = sets.select(
+        "template", "license", F.array_distinct("all").alias("wanted"), scale.alias("scale")
+    )
 
     least, bands = {}, {}
     for width, smallest in scaled.groupBy("scale").agg(F.min(F.size("wanted"))).collect():
@@ -86,11 +89,13 @@ def _template_table(
     def by_scale(values: dict[int, int]) -> Column:
         return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("scale")]
 
-    return materialize(scaled.withColumns({"least": by_scale(least), "bands": by_scale(bands)}), "templates")
+    return materialize(
+        scaled.withColumns({"least": by_scale(least), "bands": by_scale(bands)}), "templates"
+    )
 
 
 def _windows(documents: DataFrame, templates: DataFrame) -> DataFrame:
-    """The windows that could hold a template, with their ``hits``: each a ``word`` and ``shingle``."""
+    """The windows that could hold a template, with their ``hits`` of a ``word`` and ``shingle``."""
     settings = ["scale", "least", "bands"]
     vocabulary = templates.select(*settings, F.explode("wanted").alias("shingle")).distinct()
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
@@ -109,8 +114,9 @@ def _unrivalled(found: Column) -> Column:
     """The matches that no better one overlaps, such as a license's other version."""
 
     def beats(rival: Column, match: Column) -> Column:
-        overlap = (rival["start_word"] < match["end_word"]) & (match["start_word"] < rival["end_word"])
-        return overlap & (rival["containment"] > match["containment"])
+        start = F.greatest(rival["start_word"], match["start_word"])
+        end = F.least(rival["end_word"], match["end_word"])
+        return (start < end) & (rival["containment"] > match["containment"])
 
     return F.filter(found, lambda match: ~F.exists(found, lambda rival: beats(rival, match)))
 
@@ -126,27 +132,30 @@ def find_licenses(
 
     ``templates`` pairs license names with wordings. A wording matches where a window holds at least
     ``min_containment`` of its shingles. The bands are set so that even the least favourable such
-    window is missed with no more than ``miss_chance``. Words are runs of letters and digits, counted
-    from 0 with the end exclusive.
+    window is missed with no more than ``miss_chance``. Words are runs of letters and digits,
+    counted from 0 with the end exclusive.
 
-    Of a license's matches in a text the best counts, then the longest, then the first. Null and empty
-    texts have none. Repeated rows are reported once, and a null ``doc_id`` stays null. Other columns
-    are ignored, and no documents give no rows.
+    Of a license's matches in a text the best counts, then the longest, then the first. Null and
+    empty texts have none. Repeated rows are reported once, and a null ``doc_id`` stays null. Other
+    columns are ignored, and no documents give no rows.
     """
     table = _template_table(
         documents.sparkSession, templates, min_containment, rows_per_band, miss_chance
     )
-    index = table.select("template", F.explode(_buckets(F.col("wanted"), rows_per_band)).alias("bucket"))
-    probes = _windows(documents, table).select(
-        *_TEXT, "hits", F.explode(_buckets(F.col("hits.shingle"), rows_per_band)).alias("bucket")
-    )
-    retrieved = probes.join(F.broadcast(index), "bucket").select(*_TEXT, "hits", "template").distinct()
 
+    def bucket(shingles: str) -> Column:
+        return F.explode(_buckets(F.col(shingles), rows_per_band)).alias("bucket")
+
+    index = F.broadcast(table.select("template", bucket("wanted")))
+    probes = _windows(documents, table).select(*_TEXT, "hits", bucket("hits.shingle"))
+    retrieved = probes.join(index, "bucket").select(*_TEXT, "hits", "template").distinct()
+
+    shared = F.array_intersect("wanted", "hits.shingle")
     held = F.filter("hits", lambda hit: F.array_contains("wanted", hit["shingle"]))["word"]
     verified = retrieved.join(F.broadcast(table), "template").select(
         *_TEXT,
         "license",
-        (F.size(F.array_intersect("wanted", "hits.shingle")) / F.size("wanted")).alias("containment"),
+        (F.size(shared) / F.size("wanted")).alias("containment"),
         F.array_min(held).cast("long").alias("start_word"),
         (F.array_max(held) + SHINGLE_WORDS).cast("long").alias("end_word"),
     )

@@ -8,8 +8,8 @@ from collections.abc import Iterable, Sequence
 def source_side(preferences: Sequence[int], edges: Iterable[tuple[int, int, int]]) -> list[bool]:
     """Whether each node is on the source's side of a minimum cut; in a tie it is not.
 
-    A positive preference is the capacity from the source to a node, and a negative one that from the
-    node to the sink. ``edges`` are undirected: two nodes and a capacity.
+    A positive preference is the capacity from the source to a node, and a negative one that from
+    the node to the sink. ``edges`` are undirected: two nodes and a capacity.
     """
     surplus = list(preferences)
     residual = [{} for _ in surplus]

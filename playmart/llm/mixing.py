@@ -41,7 +41,7 @@ def cyclic_weights(cycle: Sequence[float]) -> Weights:
 
 @dataclass(frozen=True)
 class Recipe:
-    """What to mix: ``budget_share`` times the corpus, using no document over ``max_epochs`` times."""
+    """What to mix: ``budget_share`` times the corpus, with no document over ``max_epochs`` times."""
 
     weights: Weights
     budget_share: float = 1.0

@@ -33,7 +33,7 @@ _OVERLAP = 1 / 16
 
 
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Per row: its ``weight``, ``n_shingles``, a ``fingerprint`` of its set, and its ``buckets``."""
+    """Per row: ``weight``, ``n_shingles``, a ``fingerprint`` of its set, and ``buckets``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,7 +58,7 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _originals(sketches: DataFrame) -> DataFrame:
-    """One sketch per distinct set, with the smallest ``id`` that has it and the ``count`` of all."""
+    """One sketch per distinct set, with its smallest ``id`` and the ``count`` of all its rows."""
     originals = sketches.groupBy("fingerprint").agg(
         F.min("id").alias("id"),
         F.min_by("weight", "id").alias("weight"),

@@ -122,9 +122,9 @@ def _usable(rows: DataFrame, per_part: int, dimension: int = 0) -> Vectors:
 class PermutationIndex:
     """Every usable row of a table with a ``vec_id`` and an ``embedding``, ready to be searched.
 
-    A row takes no part if its id is null, or if its vector is null, empty, zero, not of the commonest
-    dimension, or holds null or non-finite components. A repeated id counts once, and other columns
-    are ignored. The same goes for queries.
+    A row takes no part if its id is null, or if its vector is null, empty, zero, not of the
+    commonest dimension, or holds null or non-finite components. A repeated id counts once, and
+    other columns are ignored. The same goes for queries.
     """
 
     pivots: Pivots
@@ -140,7 +140,7 @@ class PermutationIndex:
         sample_size: int = 4096,
         per_part: int = VECTORS_PER_PART,
     ) -> PermutationIndex:
-        """Choose ``pivots`` among ``sample_size`` rows, and index all by their ``prefix`` nearest."""
+        """Choose ``pivots`` among ``sample_size`` rows, and index all by the ``prefix`` nearest."""
         if not 0 < prefix <= pivots <= np.iinfo(np.int16).max:
             raise ValueError("prefix and pivots must satisfy 0 < prefix <= pivots < 32768.")
         corpus = _usable(embeddings, per_part)
@@ -188,4 +188,5 @@ class PermutationIndex:
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest neighbours found for every twentieth embedding among all the others."""
     embeddings = read_embeddings(spark, data_dir)
-    return PermutationIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 20 == 0), 20)
+    queries = embeddings.where(F.col("vec_id") % 20 == 0)
+    return PermutationIndex.build(embeddings).search(queries, k=20)

@@ -1,10 +1,10 @@
 """Removing personal data, and the terms that would give it away, in DataFrame operations alone.
 
-The protected entities are the identifiers that patterns find. An entity ``c`` carries the information
-``IC(c) = -log p(c)``, and a term ``t`` discloses ``PMI(c; t) = log(p(c, t) / (p(c) p(t)))`` of it,
-where probabilities are shares of all documents (Sánchez and Batet, 2016). In the documents that hold
-an entity, a term that discloses too much of it is generalised to its initial, or removed if even the
-initial discloses too much. Documents without an identifier are left alone.
+The protected entities are the identifiers that patterns find. An entity ``c`` carries the
+information ``IC(c) = -log p(c)``, and a term ``t`` discloses ``PMI(c; t) = log(p(c, t) / (p(c)
+p(t)))`` of it, where probabilities are shares of all documents (Sánchez and Batet, 2016). In the
+documents that hold an entity, a term that discloses too much of it is generalised to its initial,
+or removed if even the initial discloses too much. Documents without an identifier are left alone.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 def _blanked(text: Column, spans: Column) -> Column:
     """The text with spaces for its identifiers, so that no part of one counts as a term."""
-    return replace_spans(text, spans, lambda span: F.repeat(F.lit(" "), span["end"] - span["start"]))
+    return replace_spans(
+        text, spans, lambda span: F.repeat(F.lit(" "), span["end"] - span["start"])
+    )
 
 
 def _generalised(word: Column) -> Column:
@@ -49,7 +51,9 @@ def _mentions(texts: DataFrame, min_support: int) -> DataFrame:
     That keeps a directory of addresses from pairing each of them with each of its words.
     """
     named = F.transform("spans", lambda span: F.xxhash64(span["kind"], F.lower(span["value"])))
-    mentions = texts.select("text_key", "copies", F.explode(F.array_distinct(named)).alias("entity"))
+    mentions = texts.select(
+        "text_key", "copies", F.explode(F.array_distinct(named)).alias("entity")
+    )
     entities = mentions.groupBy("entity").agg(
         F.count("*").alias("support"),
         F.sum("copies").alias("entity_count"),
@@ -73,8 +77,8 @@ def _revealing_terms(
     )
     together = materialize(together.where(F.col("support") >= min_support), "co-occurrences")
 
-    text = F.col("text")
-    everywhere = documents.select(F.explode(_terms(_blanked(text, find_identifiers(text)))).alias("term"))
+    blanked = _blanked(F.col("text"), find_identifiers(F.col("text")))
+    everywhere = documents.select(F.explode(_terms(blanked)).alias("term"))
     counts = everywhere.groupBy("term").agg(F.count("*").alias("term_count"))
     information = F.log(documents.count() / F.col("entity_count"))
     disclosed = information + F.log(F.col("joint_count") / F.col("term_count"))
@@ -89,11 +93,10 @@ def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
     affected = texts.join(revealing.select("text_key").distinct(), "text_key")
     words = affected.select("text_key", F.inline(matches(F.col("blanked"), _WORD)))
     hits = words.withColumn("term", F.lower("value")).join(revealing, ["text_key", "term"])
-    also_in_general = revealing.select("text_key", F.col("term").alias("general"), F.lit(True).alias("still"))
-    judged = hits.withColumn("general", _generalised(F.col("term"))).join(
-        also_in_general, ["text_key", "general"], "left"
-    )
-    replacement = F.when(F.col("still") | (F.length("value") == 1), REMOVED)
+    too_telling = revealing.toDF("text_key", "general").withColumn("still_reveals", F.lit(True))
+    generalised = hits.withColumn("general", _generalised(F.col("term")))
+    judged = generalised.join(too_telling, ["text_key", "general"], "left")
+    replacement = F.when(F.col("still_reveals") | (F.length("value") == 1), REMOVED)
     span = F.struct(
         "start",
         "end",
@@ -105,7 +108,7 @@ def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
 
 def _tagged(span: Column) -> Column:
     tag = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-    return F.struct(*(span[name].alias(name) for name in ("start", "end", "kind")), tag.alias("replacement"))
+    return span.dropFields("value").withField("replacement", tag)
 
 
 def sanitise(documents: DataFrame, max_disclosure: float = 0.9, min_support: int = 3) -> DataFrame:
@@ -121,7 +124,9 @@ def sanitise(documents: DataFrame, max_disclosure: float = 0.9, min_support: int
     ``identifiers.KINDS``. Repeated rows all count as documents and all get the same answer. Other
     columns may hold anything, and existing columns of those two names are replaced.
     """
-    found = documents.select(F.struct("*").alias("row"), find_identifiers(F.col("text")).alias("spans"))
+    found = documents.select(
+        F.struct("*").alias("row"), find_identifiers(F.col("text")).alias("spans")
+    )
     has_spans, text = F.size("spans") > 0, F.col("row.text")
     exposed = materialize(found.where(has_spans).withColumn("text_key", F.md5(text)), "exposed")
     texts = exposed.groupBy("text_key").agg(
@@ -136,20 +141,29 @@ def sanitise(documents: DataFrame, max_disclosure: float = 0.9, min_support: int
     marked = lookup_join(exposed, more, ["text_key"], "left").select(
         "row", F.coalesce(merged, tags).alias("spans")
     )
-    marked = marked.withColumn("sanitised", replace_spans(text, F.col("spans"), lambda s: s["replacement"]))
-    untouched = found.where(~has_spans).select("row", F.array().alias("spans"), text.alias("sanitised"))
+    marked = marked.withColumn(
+        "sanitised", replace_spans(text, F.col("spans"), lambda s: s["replacement"])
+    )
+    untouched = found.where(~has_spans).select(
+        "row", F.array().alias("spans"), text.alias("sanitised")
+    )
     kept = [name for name in documents.columns if name.lower() not in ("spans", "sanitised")]
     everything = marked.unionByName(untouched)
-    return everything.select(*(F.col("row")[name].alias(name) for name in kept), "spans", "sanitised")
+    return everything.select(
+        *(F.col("row")[name].alias(name) for name in kept), "spans", "sanitised"
+    )
 
 
 def _listed(spans: Column) -> Column:
-    described = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    described = F.transform(
+        spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+    )
     return F.array_join(described, ",")
 
 
 def _count_of(kind: str) -> Column:
-    return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    of_kind = F.filter("spans", lambda span: span["kind"] == kind)
+    return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:

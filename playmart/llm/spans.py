@@ -39,7 +39,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         )
         carried = F.slice(_short_scan(totals, combine, F.lit(0)), 1, F.size(chunks))
         scanned = F.zip_with(
-            chunks, carried, lambda chunk, first: F.slice(_short_scan(chunk, combine, first), 2, _CHUNK)
+            chunks, carried, lambda chunk, first: F.slice(
+                _short_scan(chunk, combine, first), 2, _CHUNK
+            )
         )
         return F.concat(F.array(F.lit(0)), F.flatten(scanned))
 
@@ -71,7 +73,9 @@ def matches(text: Column, pattern: str) -> Column:
 def _span_maker(ends: Column) -> Callable[[Column, Column], Column]:
     def span(value: Column, number: Column) -> Column:
         end = ends[number + 1]
-        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+        return F.struct(
+            (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")
+        )
 
     return span
 
@@ -100,7 +104,9 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
         # With four bytes per code point, a stretch is cut out without counting from the start.
         wide = F.encode(text, "UTF-32")
         covered = running(spans["end"], F.greatest)
-        rebuilt = let(wide, lambda wide: let(covered, lambda covered: rebuild(wide, spans, covered)))
+        rebuilt = let(
+            wide, lambda wide: let(covered, lambda covered: rebuild(wide, spans, covered))
+        )
         return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
 
     return let(spans, replaced)

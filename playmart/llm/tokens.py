@@ -176,8 +176,8 @@ def _read_definition(path: str) -> str:
     definition = Path(path).read_text(encoding="utf-8")
     encoder = Encoder(definition, IDS)
     pre_tokens, _ = encoder.cut(pa.array(_PROBES))
-    separable = b"".join(encoder.encode(pre_tokens.to_pylist())) == b"".join(encoder.encode(_PROBES))
-    if not separable or json.loads(definition)["model"].get("dropout"):
+    piecewise, whole = (b"".join(encoder.encode(some)) for some in (pre_tokens.tolist(), _PROBES))
+    if piecewise != whole or json.loads(definition)["model"].get("dropout"):
         raise ValueError(f"{path} doesn't encode a word the same way wherever it stands.")
     return definition
 

@@ -1,9 +1,10 @@
 """Exact largest inner products, pruned by vector length and by partial sums in a rotated space.
 
 A shard is scanned from its longest vector to its shortest, and a query stops once the product of
-the lengths can't reach its k-th score. Until then, a pair's inner product is summed over the leading
-singular directions only. By Cauchy-Schwarz the rest adds at most the product of the residual
-lengths, and only pairs that could still reach the k-th score are computed in full, in integers.
+the lengths can't reach its k-th score. Until then, a pair's inner product is summed over the
+leading singular directions only. By Cauchy-Schwarz the rest adds at most the product of the
+residual lengths, and only pairs that could still reach the k-th score are computed in full, in
+integers.
 """
 
 from __future__ import annotations

@@ -65,8 +65,8 @@ def search_in_blocks(
 ) -> DataFrame:
     """Let every block of queries ``search`` every shard, and rank each query's ``k`` best hits.
 
-    ``search`` gets a shard in the order of its ids and a block, and returns the query id, row id and
-    score of its hits. Each task keeps only a query's best before hits are shuffled.
+    ``search`` gets a shard in the order of its ids and a block, and returns the query id, row id
+    and score of its hits. Each task keeps only a query's best before hits are shuffled.
     """
     hit = HIT.append(pa.field("score", {"long": pa.int64(), "double": pa.float64()}[score_type]))
 
@@ -90,6 +90,8 @@ def search_in_blocks(
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the ``exact`` neighbours that a search has ``found``; 1 if there are none."""
-    marked = exact.join(found.select("query_id", "vec_id", F.lit(1).alias("hit")), HIT.names, "left")
+    marked = exact.join(
+        found.select("query_id", "vec_id", F.lit(1).alias("hit")), HIT.names, "left"
+    )
     share = marked.agg(F.avg(F.zeroifnull("hit"))).first()[0]
     return 1.0 if share is None else share

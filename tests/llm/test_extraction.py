@@ -29,8 +29,8 @@ LAYOUTS = {
         <div>&copy; 2020 The site. All rights reserved.</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td><a href=/t>Terms</a> | <a href=/p>Help</a>",
     "form around all": f"<form><nav>{LINKS}</nav><div>{BODY}</div><button>Send</button></form>",
-    "headline apart": f"""<div class=site-header>The site</div><main><header><h1>A title</h1></header>
-        <div class=text><p>{ONE}</p><p>Yes.</p><p>{TWO}</p></div></main>
+    "headline apart": f"""<div class=site-header>The site</div><main><header><h1>A title</h1>
+        </header><div class=text><p>{ONE}</p><p>Yes.</p><p>{TWO}</p></div></main>
         <div class=reader-comments><p>{OTHER}</p></div>""",
     "interrupted": f"""<article><header><h1>A title</h1></header><p>{ONE}<div class=ad>{OTHER}</div>
         <p>Yes.<form><label>Your name</label><input></form><p hidden>{OTHER}</p>

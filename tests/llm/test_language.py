@@ -55,7 +55,9 @@ def test_the_kernel_counts_shared_n_grams_of_whole_texts(monkeypatch):
 
 def test_odd_rows(spark, model):
     late = "0 " * 700_000 + prose(1, 50, ALPHABETS["cc"])
-    rows = [(1, None), (2, ""), (3, "12 ² !"), (None, "abcd dcba"), (5, "lkji"), (5, "lkji"), (6, late)]
+    rows = [
+        (1, None), (2, ""), (3, "12 ² !"), (None, "abcd dcba"), (5, "lkji"), (5, "lkji"), (6, late)
+    ]
     corpus = with_clashing_columns(documents(spark, rows))
     found = identify_languages(corpus, model).select("doc_id", "lang_pred", F.col("score") > 0)
     known = [(None, "aa", True), (5, "bb", True), (5, "bb", True), (6, "cc", True)]

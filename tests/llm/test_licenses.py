@@ -50,8 +50,12 @@ def test_the_notices_of_the_corpus_are_found_and_nothing_else(spark, data_dir):
 
 
 def test_every_template_is_told_from_its_relatives_at_any_offset(spark):
-    rows = [(n, f"{prose(n, n)} {text.upper()}\n{prose(n, 9)}") for n, (_, text) in enumerate(TEMPLATES)]
-    expected = [(n, name, 1.0, n, n + len(words_of(text))) for n, (name, text) in enumerate(TEMPLATES)]
+    rows = [
+        (n, f"{prose(n, n)} {text.upper()}\n{prose(n, 9)}") for n, (_, text) in enumerate(TEMPLATES)
+    ]
+    expected = [
+        (n, name, 1.0, n, n + len(words_of(text))) for n, (name, text) in enumerate(TEMPLATES)
+    ]
     assert_rows(find_licenses(documents(spark, rows)), expected)
 
 
@@ -65,8 +69,12 @@ def test_edited_notices_match_as_brute_force_says(spark):
             at = chance.randrange(len(words))
             words[at : at + chance.randint(0, 1)] = ["edit"]
         rows.append((number, f"{prose(number, chance.randrange(600))} {' '.join(words)} the end"))
-    scores = [(key, name, best_containment(text, own)) for key, text in rows for name, own in templates]
-    found = find_licenses(documents(spark, rows), templates).select("doc_id", "license", "containment")
+    scores = [
+        (key, name, best_containment(text, own)) for key, text in rows for name, own in templates
+    ]
+    found = find_licenses(documents(spark, rows), templates).select(
+        "doc_id", "license", "containment"
+    )
     assert_rows(found, [row for row in scores if row[2] >= 0.8])
     assert sum(0.8 <= row[2] < 1 for row in scores) > 20 < sum(0.5 < row[2] < 0.8 for row in scores)
 

@@ -56,7 +56,7 @@ def test_odd_rows_and_a_hot_source(spark, tmp_path, at_scale):
 def test_the_mix_repeats_rows_as_planned_however_they_are_partitioned(spark):
     rows = [*ROWS, ROWS[3], ROWS[3], (None, "no id", None, "a")]
     planned = Counter()
-    for key, copies in rows_of(plan_mix(documents(spark, rows), TRAINING_RECIPE).select("doc_id", "copies")):
+    for key, *_, copies in rows_of(plan_mix(documents(spark, rows), TRAINING_RECIPE)):
         planned[key] += copies
     corpus = with_clashing_columns(documents(spark, reversed(rows), partitions=7))
     mixed = mix_sources(corpus, TRAINING_RECIPE)

@@ -57,10 +57,14 @@ def all_spans(texts: list[str]) -> dict[str, list[tuple]]:
         return support[entity, term] >= 3 and mutual > 0.9 * math.log(len(texts) / alone[entity])
 
     def term_spans(text: str) -> list[tuple]:
-        risky = (word for word in words[text] if any(reveals(word[0].lower(), c) for c in entities[text]))
+        risky = (
+            word for word in words[text] if any(reveals(word[0].lower(), c) for c in entities[text])
+        )
         return [("term", *word.span()) for word in risky]
 
-    return {text: sorted(identifiers(text) + term_spans(text), key=lambda s: s[1]) for text in words}
+    return {
+        text: sorted(identifiers(text) + term_spans(text), key=lambda s: s[1]) for text in words
+    }
 
 
 def check_report(spark, folder: str) -> None:
@@ -72,7 +76,9 @@ def check_report(spark, folder: str) -> None:
 
     def report(key: int, text: str) -> tuple:
         kinds, digest = Counter(s[0] for s in spans[text]), listed(identifiers(text)).encode()
-        return key, *(kinds[k] for k in PATTERNS), hashlib.sha256(digest).hexdigest(), listed(spans[text])
+        return key, *(kinds[k] for k in PATTERNS), hashlib.sha256(digest).hexdigest(), listed(
+            spans[text]
+        )
 
     result = personal_data_report(spark, folder)
     assert_rows(result, [report(*row) for row in rows])
@@ -85,7 +91,9 @@ def test_the_corpus(spark, data_dir):
 
 def test_jumbled_fragments_with_hot_entities(spark, tmp_path, at_scale):
     chance = random.Random(0)
-    parts = [*" .-@+()_a1😀", "b@c.example", "10.0.0.1", "256", "4111 1111 1111 1111", "+1 555 0100 12"]
+    parts = [
+        *" .-@+()_a1😀", "b@c.example", "10.0.0.1", "256", "4111 1111 1111 1111", "+1 555 0100 12"
+    ]
     texts = ["".join(chance.choices(parts, k=chance.randrange(14))) for _ in range(1500)]
     texts += [f"zorb{n % 7} of z{n % 7}@mail.example, {prose(n, 5)}" for n in range(18)] * 2
     documents(spark, enumerate([None, *texts])).write.parquet(f"{tmp_path}/documents.parquet")
@@ -94,7 +102,9 @@ def test_jumbled_fragments_with_hot_entities(spark, tmp_path, at_scale):
 
 def test_revealing_terms_are_generalised_or_removed_and_clean_texts_stay(spark):
     clean = [f"very plain note {n}, write to us" for n in range(60)] + ["Velmor is also a town"]
-    exposed = [f"{lead} Velmor Quist, write to vq@mail.example" for lead in ("very", "plain", "note")]
+    exposed = [
+        f"{lead} Velmor Quist, write to vq@mail.example" for lead in ("very", "plain", "note")
+    ]
     copies = ["Only Xanthe has x@mail.example"] * 5
     result = sanitise(documents(spark, enumerate(clean + exposed + copies)))
     hidden = [f"{lead} V* [REMOVED], write to [EMAIL]" for lead in ("very", "plain", "note")]
@@ -115,7 +125,9 @@ def test_odd_rows(spark):
     corpus = with_clashing_columns(documents(spark, rows))
     result = sanitise(corpus)
     assert sorted(result.columns) == sorted(corpus.columns)
-    assert_rows(result.select("doc_id", "sanitised", "row"), [(k, changes[t], "extra") for k, t in rows])
+    assert_rows(
+        result.select("doc_id", "sanitised", "row"), [(k, changes[t], "extra") for k, t in rows]
+    )
 
 
 def test_no_documents(spark):

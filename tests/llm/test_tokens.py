@@ -19,7 +19,9 @@ from tests.comparing import assert_rows, grouped, plan_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, given, prose, with_clashing_columns
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-ODD_ROWS = [*enumerate(ODD_TEXTS), (None, "no id"), (20, "twice"), (20, "twice"), (21, prose(1, 30_000))]
+ODD_ROWS = [
+    *enumerate(ODD_TEXTS), (None, "no id"), (20, "twice"), (20, "twice"), (21, prose(1, 30_000))
+]
 
 
 def path_of(name: str) -> str:
@@ -33,7 +35,10 @@ def encoder_of(name: str = FILES[0]):
 
 def test_counts_of_the_corpus(spark, data_dir):
     encode, result = encoder_of(), token_counts(spark, data_dir)
-    sizes = [(row["doc_id"], row["text"], len(encode(row["text"]))) for row in given(data_dir, "documents")]
+    sizes = [
+        (row["doc_id"], row["text"], len(encode(row["text"])))
+        for row in given(data_dir, "documents")
+    ]
     assert_rows(result, [(key, len(text.encode()), size, size > 2048) for key, text, size in sizes])
     assert "Exchange" not in plan_of(result)
 
@@ -55,12 +60,15 @@ def test_any_text_gets_the_ids_of_the_tokenizer(name):
     keys = [" the", "the", " a"]
     lookup = Lookup(encoder, pa.table({"key": keys, "entry": encoder.encode(keys)}))
     parts = [*" \n\t\r\x0b\x1c\x85\xa0 　́'sΣİ1.<é", "  ", "the", "a", "<|endoftext|>"]
-    text = strategies.lists(strategies.sampled_from(parts) | strategies.text(max_size=2)).map("".join)
+    part = strategies.sampled_from(parts) | strategies.text(max_size=2)
+    text = strategies.lists(part).map("".join)
 
     @settings(max_examples=400, deadline=None, database=None, derandomize=True)
     @for_all(strategies.lists(text, min_size=1))
     def check(texts):
-        assert [ids.tolist() for ids in ids_of_texts(lookup, pa.array(texts))] == list(map(encode, texts))
+        assert [ids.tolist() for ids in ids_of_texts(lookup, pa.array(texts))] == list(
+            map(encode, texts)
+        )
 
     check()
 
@@ -112,7 +120,9 @@ def test_sequences_give_odd_rows_back(spark, monkeypatch, tasks_per_merge):
             own = ids[piece["offset"] :][: piece["length"]]
             found.update((piece["doc_id"], *placed) for placed in enumerate(own, piece["start"]))
     encode = encoder_of()
-    assert found == Counter((key, *at) for key, text in rows for at in enumerate([*encode(text), 1]))
+    assert found == Counter(
+        (key, *at) for key, text in rows for at in enumerate([*encode(text), 1])
+    )
     assert len({sequence[0] for sequence in sequences}) == len(sequences)
     assert sum(sequence[1] < 63 for sequence in sequences) <= -(-5 // tasks_per_merge)
 

@@ -69,7 +69,9 @@ def test_bounds_spare_most_products():
     ids = np.arange(len(vectors))
     shard = SortedShard(ids, vectors)
     found = zip(*(column.tolist() for column in shard.best(ids[::50], vectors[::50], 5)))
-    assert list(found) == [(query, row, score) for query, _, row, score in every_pair(vectors, 50, 5)]
+    assert list(found) == [
+        (query, row, score) for query, _, row, score in every_pair(vectors, 50, 5)
+    ]
     assert shard.products_computed < 0.05 * len(ids) * len(ids[::50])
 
 
@@ -100,7 +102,9 @@ def test_a_tiny_index_returns_all_usable_rows_with_ties_by_id(spark):
     vectors = np.array([[1.0, 0, 0], [0, 2, 0], [0, 2, 0], [-1, 1, 0]])
     rows = list(enumerate(vectors.tolist()))
     table = embeddings(spark, [*rows, rows[0], *UNUSABLE, (906, [0.0, 0.0, 0.0])])
-    assert_rows(PermutationIndex.build(table, per_part=2).search(table, 20), every_pair(vectors, 1, 20))
+    assert_rows(
+        PermutationIndex.build(table, per_part=2).search(table, 20), every_pair(vectors, 1, 20)
+    )
 
 
 @pytest.mark.parametrize("rows", [[], UNUSABLE[:3], [(0, [1.0, 2.0])]])
