@@ -71,7 +71,8 @@ def with_salt(rows: DataFrame, key: Sequence[str], hot: DataFrame | None = None)
     therefore spread too, and a retried task sends every row where it went before.
     """
     counted = _with_salt_count(rows, key, hot_keys(rows, key) if hot is None else hot)
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_salts")
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), "_salts")
     return counted.select(*rows.columns, F.when(F.col("_salts") > 1, salt).otherwise(0).alias(SALT))
 
 
