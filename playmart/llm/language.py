@@ -143,8 +143,10 @@ def fit_language_model(
     def grams_of(texts: pa.Array) -> pa.Array:
         return pa.array(map(spectrum.present, texts.to_pylist()), pa.list_(pa.int32()))
 
-    firsts = sample.orderBy("position", "lang").limit(landmarks).select(grams_of("text"))
-    marks = [grams.values.to_numpy() for grams in firsts.toArrow().column(0)]
+    in_turn = [("position", "ascending"), ("lang", "ascending")]
+    firsts = materialize(sample.orderBy("position", "lang").limit(landmarks), "landmarks")
+    described = firsts.select("position", "lang", grams_of("text").alias("grams")).toArrow()
+    marks = [grams.values.to_numpy() for grams in described.sort_by(in_turn)["grams"]]
     if not marks:
         return LanguageModel(spectrum, (), np.empty((0, 0), np.float32))
 
@@ -155,7 +157,7 @@ def fit_language_model(
 
     spread = sample.repartition(min(sample.sparkSession.sparkContext.defaultParallelism, 32))
     rows = spread.mapInArrow(with_kernel, "position int, lang string, kernel array<double>")
-    rows = rows.toArrow().sort_by([("position", "ascending"), ("lang", "ascending")])
+    rows = rows.toArrow().sort_by(in_turn)
     kernel = as_matrix(rows["kernel"])
     languages, labels = np.unique(rows["lang"].to_numpy(), return_inverse=True)
 
@@ -172,8 +174,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents with ``lang_pred`` and a ``score`` from 0 to 1, from the whole ``text`` alone.
 
     A text that is null or has no letter gets ``und`` and 0, as do all if the model had nothing to
-    learn from. A tie goes to the first language by code point. Every row is answered by itself, and
-    existing columns of those two names are replaced.
+    learn from. A tie goes to the first language by code point. Every row, repeated or not, is
+    answered by itself, so no rows give none. Existing columns of those two names are replaced.
     """
     prediction = model.prediction("text")
     return documents.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
