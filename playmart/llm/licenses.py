@@ -21,7 +21,8 @@ from playmart.llm.tables import read_documents
 from playmart.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
-# Bounds all that is broadcast, which is derived from the templates alone.
+# These bound all that is broadcast, which is derived from the templates alone.
+MAX_TEMPLATES = 5000
 MAX_TEMPLATE_CHARACTERS = 1_000_000
 # A notice may be stretched so much by inserted words and still fit one window.
 _STRETCH = 1.25
@@ -67,8 +68,12 @@ def _template_table(
     miss_chance: float,
 ) -> DataFrame:
     """Per template: its ``wanted`` shingles, and its ``scale`` with that scale's settings."""
-    if not 0 < sum(len(wording) for _, wording in templates) <= MAX_TEMPLATE_CHARACTERS:
-        raise ValueError(f"Templates must have 1 to {MAX_TEMPLATE_CHARACTERS} characters in all.")
+    if not 0 < len(templates) <= MAX_TEMPLATES:
+        raise ValueError(f"There must be 1 to {MAX_TEMPLATES} templates.")
+    if sum(len(wording) for _, wording in templates) > MAX_TEMPLATE_CHARACTERS:
+        raise ValueError(f"Templates may have {MAX_TEMPLATE_CHARACTERS} characters in all.")
+    if not 0 < min_containment <= 1:
+        raise ValueError("min_containment must be above 0 and at most 1.")
     listed = F.posexplode(F.lit([list(pair) for pair in templates])).alias("template", "pair")
     pairs = spark.range(1, numPartitions=1).select(listed)
     sets = pairs.withColumns({"license": F.col("pair")[0], "all": _shingles(F.col("pair")[1])})
@@ -135,9 +140,9 @@ def find_licenses(
     window is missed with no more than ``miss_chance``. Words are runs of letters and digits,
     counted from 0 with the end exclusive.
 
-    Of a license's matches in a text the best counts, then the longest, then the first. Null and
-    empty texts have none. Repeated rows are reported once, and a null ``doc_id`` stays null. Other
-    columns are ignored, and no documents give no rows.
+    Texts of any length are scanned whole. Of a license's matches in one the best counts, then the
+    longest, then the first. Null and empty texts have none. Repeated rows are reported once, and a
+    null ``doc_id`` stays null. Other columns are ignored, and no documents give no rows.
     """
     table = _template_table(
         documents.sparkSession, templates, min_containment, rows_per_band, miss_chance

@@ -41,7 +41,7 @@ def cyclic_weights(cycle: Sequence[float]) -> Weights:
 
 @dataclass(frozen=True)
 class Recipe:
-    """What to mix: ``budget_share`` times the corpus, with no document over ``max_epochs`` times."""
+    """A mix of ``budget_share`` times the corpus, with no document over ``max_epochs`` times."""
 
     weights: Weights
     budget_share: float = 1.0
@@ -131,6 +131,7 @@ def plan_mix(documents: DataFrame, recipe: Recipe, size: Column | None = None) -
     taken whole, so a source ends within one of its documents of its target, and the mix within half
     a document of the budget. The choice depends only on ids, sizes and the seed.
 
+    A text that is longer than its source's whole target is still taken whole or not at all.
     Null is a source like any other. Null, empty and blank texts have size 0 and are never taken.
     Rows that agree in source, size and ``doc_id``, null or not, are taken equally often. Equal
     finish times go by source. Other columns are ignored, and no documents give no rows.

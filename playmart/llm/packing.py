@@ -204,7 +204,7 @@ def pack_sequences(
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of ``pack_sequences``, with its ``token_ids`` as its sequence holds them."""
+    """One row per piece of ``pack_sequences``, with the ``token_ids`` that it has there."""
 
     def with_ids(piece: Column) -> Column:
         first_byte, size = piece["offset"] * _ID_BYTES + 1, piece["length"] * _ID_BYTES

@@ -120,9 +120,10 @@ def sanitise(documents: DataFrame, max_disclosure: float = 0.9, min_support: int
     copies would prove nothing. Counts cover all documents, but only those with identifiers are
     shuffled.
 
-    Null and empty texts have no spans and stay as they are. Spans with one start go in the order of
-    ``identifiers.KINDS``. Repeated rows all count as documents and all get the same answer. Other
-    columns may hold anything, and existing columns of those two names are replaced.
+    Texts of any length are searched whole, while null and empty ones have no spans and stay as they
+    are. Spans with one start go in the order of ``identifiers.KINDS``. Repeated rows all count as
+    documents and all get the same answer. Other columns may hold anything, and existing columns of
+    those two names are replaced. No documents give no rows.
     """
     found = documents.select(
         F.struct("*").alias("row"), find_identifiers(F.col("text")).alias("spans")

@@ -242,8 +242,9 @@ def ids_of_texts(lookup: Lookup, texts: pa.Array) -> Iterator[np.ndarray]:
 def count_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """The documents with ``n_tokens``: the length of ``text`` without added special tokens.
 
-    Texts of any length are counted whole; null and empty ones have 0. Every row is answered by
-    itself, whatever its other columns hold, and an existing ``n_tokens`` column is replaced.
+    Texts of any length are counted whole; null and empty ones have 0. Every row, repeated or not,
+    is answered by itself, so no rows give none. Other columns may hold anything, and an existing
+    ``n_tokens`` column is replaced.
     """
     lookup = share_lookup(documents, tokenizer_path or default_tokenizer(), LENGTH)
 
