@@ -2,10 +2,15 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before has kept. All but
 the last return the columns that they were given, extra ones included, and no rows give no rows.
+Texts of any length are handled whole, and ties are broken as each operator's docstring says.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +20,8 @@ from playmart.llm.near_duplicates import drop_near_duplicates
 from playmart.llm.packing import list_pieces, pack_sequences
 from playmart.llm.sanitising import sanitise
 from playmart.llm.tables import read_documents
-from playmart.sources.scratch import materialize
+from playmart.session import build_session
+from playmart.sources.scratch import materialize, scratch_scope
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,3 +86,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    args, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
