@@ -6,13 +6,15 @@ A task compares one block or two and returns a spanning forest, so pairs are nev
 
 The first pass compares within blocks, which overlap a little. That joins up a group of near copies,
 however large, in linear time. The second pass leaves nothing out: wherever a bucket still holds
-different components, its members meet the blocks that hold the others.
+different components, its members meet the blocks that hold the others. Only pairs that provably
+have too many shingles of their own are spared, which is what keeps a much quoted passage cheap.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,25 +34,30 @@ _ROW_BYTES = 1024
 _OVERLAP = 1 / 16
 
 
+def _shingled(batch: pa.RecordBatch, minhash: MinHash) -> Iterator[tuple[pa.RecordBatch, list]]:
+    """The rows in small slices, without their ``text`` but beside its shingle sets."""
+    rows, done = batch.drop_columns("text"), 0
+    for some in small_slices(batch["text"]):
+        yield rows.slice(done, len(some)), list(minhash.shingle_sets(some))
+        done += len(some)
+
+
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Per row: ``weight``, ``n_shingles``, a ``fingerprint`` of its set, and ``buckets``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = 0
-            for some in small_slices(batch["text"]):
-                sets = list(minhash.shingle_sets(some))
+            for rows, sets in _shingled(batch, minhash):
                 buckets = minhash.buckets(minhash.signatures(sets))
                 yield pa.record_batch(
                     {
-                        "id": batch["id"].slice(done, len(some)),
-                        "weight": batch["weight"].slice(done, len(some)),
+                        "id": rows["id"],
+                        "weight": rows["weight"],
                         "n_shingles": pa.array(map(len, sets), pa.int64()),
                         "fingerprint": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
                         "buckets": pa.array(list(buckets), pa.list_(pa.int64())),
                     }
                 )
-                done += len(some)
 
     weighed = texts.withColumn("weight", F.octet_length("text").cast("long") + _ROW_BYTES)
     schema = "id long, weight long, n_shingles long, fingerprint binary, buckets array<long>"
@@ -110,6 +117,35 @@ def _links(cells: DataFrame, minhash: MinHash) -> DataFrame:
     return materialize(grouped.applyInArrow(link, "src long, dst long"), "links")
 
 
+def _prospects(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each ``id`` that could be linked with another of these texts, and whether it is ``strong``.
+
+    A shingle that only one text has widens every union and no intersection. A text is strong if it
+    could bear a partner with as many of those as it has itself; of two linked texts, one must be.
+    """
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, sets in _shingled(batch, minhash):
+                shingles = pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))
+                yield ids.append_column("shingles", shingles)
+
+    sets = texts.select("id", "text").mapInArrow(shingled, "id long, shingles array<long>")
+    described = sets.withColumns({"set_hash": F.xxhash64("shingles"), "size": F.size("shingles")})
+    described, owner = materialize(described, "shingles"), ["id", "set_hash", "size"]
+    occurrences = described.select(*owner, F.explode("shingles").alias("shingle"))
+    shingles = occurrences.groupBy("shingle").agg(
+        F.count("*").alias("texts"), *(F.min(name).alias(name) for name in owner)
+    )
+    private = shingles.where(F.col("texts") == 1).groupBy(*owner).count()
+    sized = described.select(*owner).join(private, owner, "left").fillna({"count": 0})
+    size, own = F.col("size").cast("long"), F.col("count")
+    hopeful = sized.where(minhash.reaches(size - own, size))
+    return hopeful.groupBy("id").agg(
+        F.bool_or(minhash.reaches(size - own, size + own)).alias("strong")
+    )
+
+
 def _unsettled_cells(members: DataFrame, block_bytes: int) -> DataFrame:
     """Per ``id``, the pairs of blocks in which it meets the other labels of its buckets."""
     lined_up = _line_up(members, ["leader", "label"], block_bytes)
@@ -121,7 +157,7 @@ def _unsettled_cells(members: DataFrame, block_bytes: int) -> DataFrame:
     foreign = (F.col("low") != F.col("label")) | (F.col("high") != F.col("label"))
     cell = F.concat_ws("-", F.least("block", "other"), F.greatest("block", "other"))
     meetings = lookup_join(placed, present, ["bucket"]).where(foreign)
-    return meetings.select("id", "label", cell.alias("cell")).distinct()
+    return meetings.select("id", cell.alias("cell")).distinct()
 
 
 def _near_copies(
@@ -142,8 +178,13 @@ def _near_copies(
     unsettled = _in_mixed_buckets(members.select("bucket", "id", "weight").join(labels, "id"))
     if unsettled.isEmpty():
         return edges
-    cells = _unsettled_cells(unsettled, block_bytes).hint("shuffle_hash")
-    return edges.union(_links(suspects.select("id", "text").join(cells, "id"), minhash))
+    left_over = unsettled.select("id", "label").distinct().hint("shuffle_hash")
+    doubtful = materialize(suspects.select("id", "text").join(left_over, "id"), "doubtful")
+    # Texts that aren't strong needn't meet each other, just as if they all had one label.
+    camp = F.struct(F.when(F.col("strong"), F.col("label")))
+    camps = unsettled.join(materialize(_prospects(doubtful, minhash), "prospects"), "id")
+    cells = _unsettled_cells(camps.withColumn("label", camp), block_bytes)
+    return edges.union(_links(doubtful.join(cells.hint("shuffle_hash"), "id"), minhash))
 
 
 def find_near_duplicates(

@@ -18,6 +18,19 @@ _SHINGLES_AT_ONCE = 1024
 _SIGNATURE_MARGIN = 5
 
 
+def _sizes(sets: Sequence[np.ndarray]) -> np.ndarray:
+    return np.fromiter(map(len, sets), np.int64)
+
+
+def _held_in(known: np.ndarray, sets: Sequence[np.ndarray]) -> np.ndarray:
+    """How many of each set's shingles are among the sorted ``known`` ones."""
+    if not len(known):
+        return np.zeros(len(sets), np.int64)
+    sought = np.concatenate(sets)
+    found = known.take(np.searchsorted(known, sought), mode="clip") == sought
+    return np.diff(np.searchsorted(np.flatnonzero(found), np.cumsum(_sizes(sets))), prepend=0)
+
+
 @dataclass(frozen=True)
 class MinHash:
     """Texts are linked if their sets of ``words``-word shingles overlap by ``percent`` (Jaccard).
@@ -81,37 +94,40 @@ class MinHash:
         weighted = signatures * (self._random(self.bands * self.rows, 3) | 1)
         return weighted.reshape(-1, self.bands, self.rows).sum(axis=2).view(np.int64)
 
+    def reaches(self, shared, union):
+        """Whether an intersection and a union of these sizes, as arrays or columns, make a link."""
+        return 100 * shared >= self.percent * union
+
     def merge_linked(self, sets: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
         """Each set's smallest reachable label, where equal labels count as linked already.
 
-        A pair is tried only while its labels differ. It must share a band, then agree in enough of
-        its signatures, and at last reach the threshold on its full sets.
+        A pair is tried only while its labels differ, and if both have enough shingles that occur
+        twice at all. It must share a band, then agree in enough of its signatures, and at last
+        reach the threshold on its full sets.
         """
         signatures = self.signatures(sets)
         buckets = np.ascontiguousarray(self.buckets(signatures).T)
         size, share = self.bands * self.rows, self.percent / 100
         least_agreement = size * share - _SIGNATURE_MARGIN * math.sqrt(size * share * (1 - share))
+        shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+        sizes, shareable = _sizes(sets), _held_in(shingles[counts > 1], sets)
         labels = labels.copy()
-        for row, own in enumerate(sets):
+        for row in np.flatnonzero(self.reaches(shareable, np.maximum(sizes, 1))):
+            most = np.minimum(shareable[:row], shareable[row])
+            hopeful = self.reaches(most, sizes[:row] + sizes[row] - most)
             in_a_bucket = (buckets[:, :row] == buckets[:, row, None]).any(axis=0)
-            mates = np.flatnonzero(in_a_bucket & (labels[:row] != labels[row]))
+            mates = np.flatnonzero(hopeful & in_a_bucket & (labels[:row] != labels[row]))
             agreement = (signatures[mates] == signatures[row]).sum(axis=1)
             mates = mates[np.argsort(-agreement)[: np.count_nonzero(agreement >= least_agreement)]]
             # The likeliest mate usually settles all the others, so the batches start small.
             batch = 1
-            while len(own) and len(mates):
+            while len(mates):
                 tried, mates = mates[:batch], mates[batch:]
-                linked = tried[self._confirm(own, [sets[mate] for mate in tried])]
+                shared = _held_in(sets[row], [sets[mate] for mate in tried])
+                linked = tried[self.reaches(shared, sizes[tried] + sizes[row] - shared)]
                 if len(linked):
                     joined = labels[np.append(linked, row)]
                     labels[np.isin(labels, joined, kind="sort")] = joined.min()
                     mates = mates[labels[mates] != labels[row]]
                 batch *= 4
         return labels
-
-    def _confirm(self, own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
-        sizes = np.array([len(other) for other in others])
-        sought = np.concatenate(others)
-        found = own.take(np.searchsorted(own, sought), mode="clip") == sought
-        shared = np.diff(np.searchsorted(np.flatnonzero(found), np.cumsum(sizes)), prepend=0)
-        return 100 * shared >= self.percent * (len(own) + sizes - shared)

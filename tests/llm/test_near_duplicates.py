@@ -7,6 +7,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from playmart.llm import near_duplicates
 from playmart.llm.near_duplicates import (
     drop_near_duplicates,
     find_near_duplicates,
@@ -64,6 +65,20 @@ def test_hot_groups_lose_no_link_however_small_the_blocks(spark, at_scale, block
     assert_rows(find_near_duplicates(corpus, block_bytes=block_bytes), every_pair(rows))
 
 
+def test_texts_that_only_share_a_passage_never_meet_a_second_time(spark, monkeypatch):
+    passage, compared = prose(-1, 120), []
+    rows = [(n, f"{passage} {prose(n + 2, 25 + n % 30)}") for n in range(600)]
+
+    def counted(cells, minhash, links=near_duplicates._links):
+        compared.append(cells.count())
+        return links(cells, minhash)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    found = find_near_duplicates(documents(spark, rows), block_bytes=50_000)
+    assert found.where("doc_id = component_id").count() == 600
+    assert 600 <= compared[0] < 700 and compared[1] == 0
+
+
 def test_the_threshold_case_short_texts_and_the_end_of_long_ones(spark):
     long = prose(1, 60_000)
     rows = [
