@@ -75,7 +75,8 @@ def test_the_star_is_loaded_in_steps_compacted_and_reset(playmart, result_of):
 
 def test_queries_run_on_landed_files_and_a_warehouse(playmart, result_of):
     playmart("warehouse ~/json ~/warehouse")
-    assert result_of("check ~/warehouse").where("passed").count() == 5
+    failed = result_of("check ~/warehouse").where("NOT passed")
+    assert_rows(failed.select("table_name", "repeated_keys"), [("users", 1)])
     playmart("land ~/data --json ~/json --csv ~/csv --warehouse ~/warehouse")
     reconciled = result_of("query fact_log_reconciliation ~/data").drop("play_date")
     assert_rows(reconciled, [(1, 0, 0, 0), (0, 0, 1, 0)])
