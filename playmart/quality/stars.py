@@ -28,6 +28,7 @@ _COMPARED = {
     star.ARTISTS: schemas.ARTIST.names,
     star.TIME: schemas.TIME.names,
 }
+_WAREHOUSE_KEYS = {**schemas.NATURAL_KEYS, "time": ("start_time",)}
 _DIFFERENCES = ("only_incremental", "only_rebuilt", "changed")
 
 
@@ -70,7 +71,7 @@ def compare_stars(incremental: Store, rebuilt: Store, details_path: str) -> Data
 
 
 def _key_check(store: Store, table: Table) -> DataFrame:
-    key = schemas.NATURAL_KEYS[table.name]
+    key = _WAREHOUSE_KEYS[table.name]
     keys = store.read(table).select(*key, F.lit(True).alias("stored"))
     if is_dimension := table is not warehouse.SONGPLAYS:
         keys = keys.union(store.read(warehouse.SONGPLAYS).select(*key, F.lit(False)))
@@ -89,7 +90,7 @@ def _key_check(store: Store, table: Table) -> DataFrame:
 
 
 def _show_first_rows(store: Store, table: Table) -> None:
-    order = map(F.asc_nulls_last, [*schemas.NATURAL_KEYS[table.name], *table.schema.names])
+    order = map(F.asc_nulls_last, [*_WAREHOUSE_KEYS[table.name], *table.schema.names])
     rows = store.read(table).orderBy(*order).take(5)
     logger.info("First rows of %s:%s", table.name, "".join(f"\n  {row}" for row in rows))
 

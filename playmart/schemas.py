@@ -107,6 +107,5 @@ NATURAL_KEYS = {
     "songs": ("song_id",),
     "artists": ("artist_id",),
     "users": ("user_id",),
-    "time": ("start_time",),
     "songplays": ("user_id", "start_time", "session_id"),
 }
