@@ -61,17 +61,15 @@ def relate_songs(songplays: DataFrame, size: int = 10, min_sessions: int = 2) ->
         (F.col("baskets") / either).alias("jaccard"),
     )
     scored = both_ways.union(support.select("item", "item", "support", F.lit(1.0)))
-    merit = [F.desc("jaccard"), F.desc("shared_sessions")]
-    closest = top_per_group(scored, ["item"], [*merit, "other"], size + 1).drop("position")
     heads = top_per_group(twins, ["item"], ["song_id"], size + 1).select("item", "song_id")
-    offered = lookup_join(
-        materialize(closest, "closest"), heads.toDF("other", "related_song_id"), ["other"]
-    )
-    lists = top_per_group(offered, ["item"], [*merit, "related_song_id"], size + 1).drop("position")
-    others = lookup_join(twins, lists, ["item"]).where(F.col("song_id") != F.col("related_song_id"))
-    return top_per_group(others, ["song_id"], [*merit, "related_song_id"], size).select(
-        "song_id", "position", "related_song_id", "shared_sessions", "jaccard"
-    )
+    offered = scored.join(heads.toDF("other", "related_song_id"), "other")
+    order = [F.desc("jaccard"), F.desc("shared_sessions"), "related_song_id"]
+    shown = ["related_song_id", "shared_sessions", "jaccard"]
+    lists = top_per_group(offered, ["item"], order, size + 1).groupBy("item")
+    lists = lists.agg(F.sort_array(F.collect_list(F.struct("position", *shown))).alias("entries"))
+    others = F.filter("entries", lambda entry: entry["related_song_id"] != F.col("song_id"))
+    placed = F.transform(others, lambda entry, index: entry.withField("position", index + 1))
+    return lookup_join(twins, lists, ["item"]).select("song_id", F.inline(F.slice(placed, 1, size)))
 
 
 def _frequent_triples(
