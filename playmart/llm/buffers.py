@@ -11,6 +11,8 @@ import xxhash
 
 # The arrays that are derived from a slice take some twenty times its size.
 SLICE_BYTES = 2 << 20
+# A batch is held several times over on its way from the executor to its Python worker.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES)}
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from playmart.llm.buffers import SMALL_BATCHES
 from playmart.llm.tables import read_documents
 from playmart.llm.tokens import (
     CONTEXT_TOKENS,
@@ -29,6 +30,7 @@ from playmart.llm.tokens import (
     ids_of_texts,
     share_lookup,
 )
+from playmart.session import default_settings
 from playmart.sources.scratch import materialize
 
 END_ID = 1
@@ -192,7 +194,8 @@ def pack_sequences(
 
     schema = from_arrow_schema(_SEQUENCE)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    packed = materialize(texts.mapInArrow(pack_partition, schema), "sequences", ["leftover"])
+    with default_settings(documents.sparkSession, SMALL_BATCHES):
+        packed = materialize(texts.mapInArrow(pack_partition, schema), "sequences", ["leftover"])
     first_id = F.col("sequence_id") - F.col("sequence_id") % (TASKS_PER_MERGE * _IDS_PER_TASK)
     leftovers = packed.where("leftover").withColumn("first_id", first_id)
     merged = leftovers.groupBy("first_id").applyInArrow(merge, schema)

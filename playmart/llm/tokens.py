@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from playmart.llm.buffers import bytes_and_offsets, hash_spans, small_slices
+from playmart.llm.buffers import SMALL_BATCHES, bytes_and_offsets, hash_spans, small_slices
 from playmart.llm.tables import read_documents
+from playmart.session import default_settings
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
@@ -207,7 +208,8 @@ def _frequent_pre_tokens(texts: DataFrame, definition: str, entry: Entry) -> pa.
 
     sample = texts.sample(min(1.0, SAMPLE_DOCUMENTS / max(texts.count(), 1)), seed=0)
     table = sample.repartition(1).mapInArrow(tabulate, f"key string, entry {entry.sql_type}")
-    return table.toArrow()
+    with default_settings(texts.sparkSession, SMALL_BATCHES):
+        return table.toArrow()
 
 
 def share_lookup(documents: DataFrame, tokenizer_path: str, entry: Entry) -> Callable[[], Lookup]:
