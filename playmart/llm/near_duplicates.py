@@ -20,18 +20,21 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.llm.buffers import small_slices
+from playmart.llm.buffers import SMALL_BATCHES, small_slices
 from playmart.llm.shingles import MinHash
 from playmart.llm.tables import read_documents
 from playmart.operators.graphs import connected_components
 from playmart.operators.joins import hot_among, lookup_join
 from playmart.operators.scans import scan_in_blocks, total_before
+from playmart.session import default_settings
 from playmart.sources.scratch import materialize
 
 BLOCK_BYTES = 8 << 20
 # What a document weighs in a block besides its text, which bounds the documents of a block too.
 _ROW_BYTES = 1024
 _OVERLAP = 1 / 16
+# Every step writes its result down, so its shuffle files needn't wait for a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _shingled(batch: pa.RecordBatch, minhash: MinHash) -> Iterator[tuple[pa.RecordBatch, list]]:
@@ -200,12 +203,13 @@ def find_near_duplicates(
     linked with nothing and has none. Other columns are ignored, and no documents give no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
-    sketches = _sketches(texts, minhash)
-    linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
-    originals = _originals(linkable)
-    near = _near_copies(texts, originals, minhash, block_bytes)
-    edges = near.union(_exact_copies(linkable, originals))
-    components = connected_components(sketches.select("id", "n_shingles"), edges)
+    with default_settings(documents.sparkSession, SMALL_BATCHES | _FREE_SHUFFLES):
+        sketches = _sketches(texts, minhash)
+        linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
+        originals = _originals(linkable)
+        near = _near_copies(texts, originals, minhash, block_bytes)
+        edges = near.union(_exact_copies(linkable, originals))
+        components = connected_components(sketches.select("id", "n_shingles"), edges)
     return components.toDF("doc_id", "n_shingles", "component_id")
 
 
