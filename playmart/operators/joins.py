@@ -92,7 +92,8 @@ def lookup_join(
         return rows.join(lookup, list(key), how)
     hot = hot_keys(rows, key) if hot is None else hot
     # Equal keys must hash alike, and an int does not hash like a bigint.
-    alike = lookup.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in key})
+    fields = rows.schema.toNullable()
+    alike = lookup.withColumns({name: F.col(name).cast(fields[name].dataType) for name in key})
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias(SALT)
     repeated = _with_salt_count(alike, key, hot).select(*lookup.columns, every_salt)
     return with_salt(rows, key, hot).join(repeated, [*key, SALT], how).drop(SALT)

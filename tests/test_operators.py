@@ -180,3 +180,10 @@ def test_a_long_span_chains_past_the_short_ones_inside_it(spark):
     spans = [("u", 0, 50), ("u", 5, 6), ("u", 60, 60), ("u", 71, 80), ("v", 55, 55)]
     chained = with_chain_start(frame(spark, "u string, started int, ended int", spans), ["u"], 10)
     assert_rows(chained, [(*span, start) for span, start in zip(spans, [0, 0, 0, 71, 55])])
+
+
+def test_a_salted_lookup_takes_a_struct_key_whose_field_is_never_null(spark, at_scale):
+    rows = spark.range(20).select(F.struct(F.lit("hot").alias("name")).alias("key"), "id")
+    lookup = spark.createDataFrame([(("hot",), 7)], "key struct<name: string>, found int")
+    joined = joins.lookup_join(rows, lookup, ["key"])
+    assert_rows(joined.select("id", "found"), [(n, 7) for n in range(20)])
