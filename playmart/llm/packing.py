@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from playmart.llm.buffers import SMALL_BATCHES
+from playmart.llm.encoders import IDS
 from playmart.llm.tables import read_documents
 from playmart.llm.tokens import (
     CONTEXT_TOKENS,
     ID_TYPE,
-    IDS,
     default_tokenizer,
     ids_of_texts,
     share_lookup,

@@ -1,30 +1,24 @@
 """Exact token counts and token ids, by looking pre-tokens up instead of encoding them again.
 
-A text is cut where no token can cross: before the white space that leads a word, and before the
-punctuation that ends it. Each such pre-token is sought in a broadcast hash table of frequent ones,
-then in a cache of the Python worker, and goes to the tokenizer only if it is in neither. No
-pre-token is ever shuffled.
+A text is cut between words, where no token can cross. Each such pre-token is sought in a broadcast
+hash table of frequent ones, then in a cache of the Python worker, and goes to the tokenizer only if
+it is in neither. No pre-token is ever shuffled.
 """
 
 from __future__ import annotations
 
-import json
 import os
-import re
-import string
-import struct
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from pathlib import Path
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from playmart.llm.buffers import SMALL_BATCHES, bytes_and_offsets, hash_spans, small_slices
+from playmart.llm.encoders import LENGTH, Encoder, Entry, read_tokenizer
 from playmart.llm.tables import read_documents
 from playmart.session import default_settings
 
@@ -38,90 +32,6 @@ TABLE_ENTRIES = 1 << 18
 CACHE_ENTRIES = 400_000
 MAX_KEPT_BYTES = 48
 
-_IS_SPACE = np.isin(np.arange(256), list(string.whitespace.encode()))
-_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
-# In UTF-8, all white space beyond ASCII begins with one of these bytes.
-_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-# Latin, Greek and Cyrillic letters. Unicode normalisation never joins one with its neighbour.
-_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
-# Texts on which a tokenizer shows whether it may be applied one pre-token at a time.
-_PROBES = ("It's one of the  two,\n\nthree.\nfour \t 56 é ", " in a\r\nb   c")
-
-
-@dataclass(frozen=True)
-class Entry:
-    """What a lookup keeps of a pre-token's ids."""
-
-    of: Callable[[list[int]], object]
-    arrow_type: pa.DataType
-    sql_type: str
-
-
-LENGTH = Entry(len, pa.int32(), "int")
-IDS = Entry(lambda ids: struct.pack(f"<{len(ids)}I", *ids), pa.binary(), "binary")
-
-
-class Encoder:
-    """Cuts texts into pre-tokens and encodes these, given a ``tokenizers`` JSON definition."""
-
-    def __init__(self, definition: str, entry: Entry):
-        self._entry = entry
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._opens_word = np.arange(256) > 32
-        self._opens_word[[*_WIDE_SPACE_LEADS, *(token.encode()[0] for token in added)]] = False
-        marks = set(string.punctuation).difference(*added)
-        self._ends_word = np.isin(np.arange(256), list(map(ord, marks)))
-        self._spelling = self._learn_spelling(added)
-        letters = "".join(map(chr, self._spelling)).strip()
-        self._is_plain_word = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
-
-    def _model_input(self, text: str) -> list[str]:
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        text = text if normalizer is None else normalizer.normalize_str(text)
-        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
-
-    def _learn_spelling(self, added: list[str]) -> dict[int, str]:
-        """How a plain word reaches the tokenizer's model, letter by letter, if it is that simple.
-
-        Normalising and splitting take two thirds of the tokenizer's time, which this saves.
-        """
-        seen = {letter: self._model_input(letter) for letter in _PLAIN_LETTERS}
-        letters = {letter: parts[0] for letter, parts in seen.items() if len(parts) == 1}
-        spelling = str.maketrans({" ": "".join(self._model_input(" ")), **letters})
-        word = "".join([*letters, *reversed(letters)])
-        holds = all(self._model_input(w) == [w.translate(spelling)] for w in (word, f" {word}"))
-        may_hide_a_token = any(set(token) <= {" ", *letters} for token in added)
-        return spelling if holds and not may_hide_a_token else {}
-
-    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """All pre-tokens in order, and the boundaries of the texts among them."""
-        data, offsets = bytes_and_offsets(texts)
-        # White space and the common punctuation come before all letters.
-        at = np.flatnonzero(data[1:-1] < ord("A")) + 1
-        before, here, after = data[at - 1], data[at], data[at + 1]
-        is_cut = np.zeros(len(data) + 1, bool)
-        leads_word = _IS_SPACE[here] & self._opens_word[after]
-        is_cut[at] = leads_word | (_IS_LETTER[before] & self._ends_word[here])
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pre_tokens = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
-        return pre_tokens, np.searchsorted(cuts, offsets)
-
-    def encode(self, pre_tokens: Iterable[str]) -> list:
-        """The entry of each pre-token, from the tokenizer itself."""
-        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
-
-        def ids(pre_token: str) -> list[int]:
-            if self._is_plain_word(pre_token):
-                return [token.id for token in tokenize(pre_token.translate(spelling))]
-            return self._tokenizer.encode(pre_token, add_special_tokens=False).ids
-
-        return list(map(self._entry.of, map(ids, pre_tokens)))
-
 
 class Lookup:
     """The two tiers in front of an encoder.
@@ -173,21 +83,13 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def _read_definition(path: str) -> str:
-    definition = Path(path).read_text(encoding="utf-8")
-    encoder = Encoder(definition, IDS)
-    pre_tokens, _ = encoder.cut(pa.array(_PROBES))
-    piecewise, whole = (b"".join(encoder.encode(some)) for some in (pre_tokens.tolist(), _PROBES))
-    if piecewise != whole or json.loads(definition)["model"].get("dropout"):
-        raise ValueError(f"{path} doesn't encode a word the same way wherever it stands.")
-    return definition
-
-
-def _frequent_pre_tokens(texts: DataFrame, definition: str, entry: Entry) -> pa.Table:
+def _frequent_pre_tokens(
+    texts: DataFrame, make_encoder: Callable[[], Encoder], entry: Entry
+) -> pa.Table:
     """The ``TABLE_ENTRIES`` commonest pre-tokens of a bounded sample, with their entries."""
 
     def tabulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition, entry)
+        encoder = make_encoder()
         tallies = [pa.schema({"values": pa.large_string(), "counts": pa.int64()}).empty_table()]
 
         def commonest(size: int) -> pa.Table:
@@ -217,17 +119,17 @@ def share_lookup(documents: DataFrame, tokenizer_path: str, entry: Entry) -> Cal
 
     Raises ``ValueError`` for a tokenizer whose tokens cross words or depend on their place.
     """
-    definition = _read_definition(tokenizer_path)
-    frequent = _frequent_pre_tokens(documents.select("text"), definition, entry)
+    make_encoder = partial(read_tokenizer(tokenizer_path), entry)
+    frequent = _frequent_pre_tokens(documents.select("text"), make_encoder, entry)
     context = documents.sparkSession.sparkContext
-    shared = context.broadcast({"definition": definition, "frequent": frequent})
+    shared = context.broadcast({"make_encoder": make_encoder, "frequent": frequent})
 
     def lookup_of_worker() -> Lookup:
         # A worker keeps its copy of a broadcast value from task to task, and the cache with it.
         state = shared.value
         if "lookup" not in state:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            state["lookup"] = Lookup(Encoder(state["definition"], entry), state["frequent"])
+            state["lookup"] = Lookup(state["make_encoder"](), state["frequent"])
         return state["lookup"]
 
     return lookup_of_worker
@@ -244,6 +146,8 @@ def ids_of_texts(lookup: Lookup, texts: pa.Array) -> Iterator[np.ndarray]:
 def count_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """The documents with ``n_tokens``: the length of ``text`` without added special tokens.
 
+    The tokenizer is a ``tokenizers`` JSON file or a SentencePiece ``.model``.
+
     Texts of any length are counted whole; null and empty ones have 0. Every row, repeated or not,
     is answered by itself, so no rows give none. Other columns may hold anything, and an existing
     ``n_tokens`` column is replaced.

@@ -10,15 +10,17 @@ import pyarrow as pa
 import pytest
 from hypothesis import given as for_all
 from hypothesis import settings, strategies
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, normalizers
 
 from playmart.llm import packing, tokens
+from playmart.llm.encoders import IDS, read_tokenizer
 from playmart.llm.packing import Packer, Piece, list_pieces, pack_sequences, packed_pieces
-from playmart.llm.tokens import IDS, Encoder, Lookup, count_tokens, ids_of_texts, token_counts
+from playmart.llm.tokens import Lookup, count_tokens, ids_of_texts, token_counts
 from tests.comparing import assert_rows, grouped, plan_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, given, prose, with_clashing_columns
 
-FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
+FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
 ODD_ROWS = [
     *enumerate(ODD_TEXTS), (None, "no id"), (20, "twice"), (20, "twice"), (21, prose(1, 30_000))
 ]
@@ -29,6 +31,9 @@ def path_of(name: str) -> str:
 
 
 def encoder_of(name: str = FILES[0]):
+    if name.endswith(".model"):
+        processor = SentencePieceProcessor(model_file=path_of(name))
+        return lambda text: processor.encode(text or "")
     tokenizer = Tokenizer.from_file(path_of(name))
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
@@ -55,12 +60,11 @@ def test_odd_rows_are_counted_with_tiers_that_overflow(spark, monkeypatch, name)
 
 @pytest.mark.parametrize("name", FILES)
 def test_any_text_gets_the_ids_of_the_tokenizer(name):
-    with open(path_of(name), encoding="utf-8") as file:
-        encoder, encode = Encoder(file.read(), IDS), encoder_of(name)
+    encoder, encode = read_tokenizer(path_of(name))(IDS), encoder_of(name)
     keys = [" the", "the", " a"]
     lookup = Lookup(encoder, pa.table({"key": keys, "entry": encoder.encode(keys)}))
     parts = [*" \n\t\r\x0b\x1c\x85\xa0 　́'sΣİ1.<é", "  ", "the", "a", "<|endoftext|>"]
-    part = strategies.sampled_from(parts) | strategies.text(max_size=2)
+    part = strategies.sampled_from([*parts, "▁", "<s>"]) | strategies.text(max_size=2)
     text = strategies.lists(part).map("".join)
 
     @settings(max_examples=400, deadline=None, database=None, derandomize=True)
