@@ -3,7 +3,7 @@
 Each source queues its documents in a shuffled order, once per epoch. A document's virtual finish
 time is the size of its queue up to and including itself, divided by the source's weight. All queues
 are merged by that time and cut off at the budget. Every running total is taken over ranges, so a
-hot source is spread over many tasks, and texts are never shuffled.
+hot source is spread over many tasks. Texts are shuffled only if they are wanted in that order.
 """
 
 from __future__ import annotations
@@ -148,6 +148,26 @@ def mix_sources(documents: DataFrame, recipe: Recipe, size: Column | None = None
     return planned.select(F.inline(F.array_repeat("row", "copies")))
 
 
+def mix_in_order(documents: DataFrame, recipe: Recipe, size: Column | None = None) -> DataFrame:
+    """The rows of ``mix_sources`` as the queue serves them, range-sorted by their ``mix_offset``.
+
+    That offset is the size of all that comes before a row. Training may stop anywhere: up to there,
+    the sources that haven't run dry have their weights, and none repeats a document before it has
+    given all its others. Rows that agree in source, size and ``doc_id`` share the offset of the
+    first of them, and an existing ``mix_offset`` column is replaced.
+    """
+    rows = _sized(documents, size, F.struct("*").alias("row"))
+    sized = materialize(rows.drop("row"), "sizes")
+    served = _schedule(sized, *_targets(sized, recipe), recipe)
+    identity = F.struct("doc_id", "queue", "size").alias("identity")
+    turns = served.groupBy(identity, "turn").agg(F.min("offset").alias("offset"))
+    places = turns.groupBy("identity").agg(F.collect_list("offset").alias("offsets"))
+    placed = lookup_join(rows.select(identity, "row"), materialize(places, "places"), ["identity"])
+    copies = placed.select("row", F.explode("offsets").alias("offset"))
+    numbered = copies.select(F.col("row").withField("mix_offset", F.col("offset")).alias("row"))
+    return numbered.select("row.*").orderBy("mix_offset")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes of each document, beside its source's target."""
     planned = plan_mix(read_documents(spark, data_dir), TRAINING_RECIPE)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from playmart.llm.mixing import (
     TRAINING_RECIPE,
     Recipe,
+    mix_in_order,
     mix_sources,
     named_weights,
     plan_mix,
@@ -53,17 +54,35 @@ def test_odd_rows_and_a_hot_source(spark, tmp_path, at_scale):
     check_query(spark, str(tmp_path))
 
 
-def test_the_mix_repeats_rows_as_planned_however_they_are_partitioned(spark):
+@pytest.mark.parametrize("mix, added", [(mix_sources, []), (mix_in_order, ["mix_offset"])])
+def test_the_mix_repeats_rows_as_planned_however_they_are_partitioned(spark, mix, added):
     rows = [*ROWS, ROWS[3], ROWS[3], (None, "no id", None, "a")]
     planned = Counter()
     for key, *_, copies in rows_of(plan_mix(documents(spark, rows), TRAINING_RECIPE)):
         planned[key] += copies
     corpus = with_clashing_columns(documents(spark, reversed(rows), partitions=7))
-    mixed = mix_sources(corpus, TRAINING_RECIPE)
-    assert mixed.dtypes == corpus.dtypes
+    mixed = mix(corpus, TRAINING_RECIPE)
+    assert mixed.dtypes == corpus.dtypes + [(name, "bigint") for name in added]
     assert Counter(row[0] for row in rows_of(mixed)) == planned
 
 
+def test_every_beginning_of_the_ordered_mix_has_the_weights(spark, at_scale):
+    weights = {"a": 3, None: 1}
+    rows = [(n, prose(n, 1 + n % 9), None, "a" if n % 3 else None) for n in range(300)]
+    recipe = Recipe(named_weights(weights), budget_share=1.2, max_epochs=2)
+    corpus = documents(spark, rows).withColumn("mix_offset", F.lit("extra"))
+    mixed = mix_in_order(corpus, recipe).collect()
+
+    taken = Counter()
+    for row in mixed:
+        assert row.mix_offset == taken.total()
+        taken[row.source] += len(row.text.split())
+        assert abs(taken["a"] / weights["a"] - taken[None] / weights[None]) <= 9
+    of_a = [row.doc_id for row in mixed if row.source == "a"]
+    assert len(set(of_a[:200])) == 200 < len(of_a)
+    assert rows_of(mix_in_order(corpus.limit(0), recipe)) == []
+
+
 def test_what_a_small_source_lacks_goes_to_the_others_by_weight(spark):
     sources = ["small"] * 5 + ["big"] * 100 + [None] * 100 + ["unnamed"] * 35
     corpus = documents(spark, [(n, "same size", None, name) for n, name in enumerate(sources)])
