@@ -22,6 +22,8 @@ TERM = "term"
 REMOVED = "[REMOVED]"
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+# An entity and a term that stand in one text.
+_PAIR = ["text_key", "copies", "entity", "entity_count", "term"]
 
 
 def _blanked(text: Column, spans: Column) -> Column:
@@ -44,38 +46,52 @@ def _terms(blanked: Column) -> Column:
     )
 
 
-def _mentions(texts: DataFrame, min_support: int) -> DataFrame:
-    """Each ``text_key`` with the entities of enough different texts, and their ``entity_count``.
+def _mentions(texts: DataFrame) -> DataFrame:
+    """Each ``text_key`` with each ``entity`` that it holds, and that entity's ``value``."""
+    values = F.array_distinct(F.transform("spans", lambda span: F.lower(span["value"])))
+    mentions = texts.select("text_key", "copies", F.explode(values).alias("value"))
+    return mentions.withColumn("entity", F.xxhash64("value"))
+
+
+def _terms_beside(texts: DataFrame, recurring: DataFrame) -> DataFrame:
+    """The pairs of each of the ``recurring`` entities with every term of its texts.
 
     Entities that occur in exactly the same texts have the same statistics, so one stands for all.
     That keeps a directory of addresses from pairing each of them with each of its words.
     """
-    named = F.transform("spans", lambda span: F.xxhash64(span["kind"], F.lower(span["value"])))
-    mentions = texts.select(
-        "text_key", "copies", F.explode(F.array_distinct(named)).alias("entity")
-    )
-    entities = mentions.groupBy("entity").agg(
-        F.count("*").alias("support"),
-        F.sum("copies").alias("entity_count"),
-        F.bit_xor(F.xxhash64("text_key")).alias("whereabouts"),
-    )
-    alike = entities.where(F.col("support") >= min_support).groupBy("whereabouts", "entity_count")
-    chosen = materialize(alike.agg(F.min("entity").alias("entity")).drop("whereabouts"), "entities")
-    return materialize(lookup_join(mentions, chosen, ["entity"]), "mentions")
+    alike = recurring.groupBy("whereabouts", "entity_count")
+    chosen = materialize(alike.agg(F.min("entity").alias("entity")).drop("whereabouts"), "chosen")
+    mentions = lookup_join(_mentions(texts).drop("value"), chosen, ["entity"])
+    beside = texts.select("text_key", "blanked").join(mentions, "text_key")
+    return beside.withColumn("term", F.explode(_terms(F.col("blanked")))).select(_PAIR)
+
+
+def _terms_within(texts: DataFrame, entities: DataFrame) -> DataFrame:
+    """The pairs of each entity with those of its own words that a text has outside it too."""
+    own_words = _mentions(texts).withColumn("term", F.explode(_terms(F.col("value"))))
+    echoed = F.array_intersect(_terms(F.col("blanked")), _terms(F.array_join("spans.value", " ")))
+    echoes = texts.select("text_key", F.explode(echoed).alias("term"))
+    pairs = materialize(own_words.drop("value").join(echoes, ["text_key", "term"]), "echoes")
+    return lookup_join(pairs, entities.select("entity", "entity_count"), ["entity"]).select(_PAIR)
 
 
 def _revealing_terms(
     documents: DataFrame, texts: DataFrame, max_disclosure: float, min_support: int
 ) -> DataFrame:
     """Each ``text_key`` with each ``term`` that discloses too much of one of its entities."""
-    mentions = _mentions(texts, min_support)
-    beside = texts.select("text_key", "blanked").join(mentions, "text_key")
-    terms = beside.select(*mentions.columns, F.explode(_terms(F.col("blanked"))).alias("term"))
-    terms = materialize(terms, "terms")
-    together = terms.groupBy("entity", "entity_count", "term").agg(
+    entities = _mentions(texts).groupBy("entity").agg(
+        F.count("*").alias("support"),
+        F.sum("copies").alias("entity_count"),
+        F.bit_xor(F.xxhash64("text_key")).alias("whereabouts"),
+    )
+    entities = materialize(entities, "entities")
+    beside = _terms_beside(texts, entities.where(F.col("support") >= min_support))
+    within = _terms_within(texts, entities).withColumn("needed", F.lit(1))
+    terms = materialize(beside.withColumn("needed", F.lit(min_support)).union(within), "terms")
+    together = terms.groupBy("entity", "entity_count", "term", "needed").agg(
         F.count("*").alias("support"), F.sum("copies").alias("joint_count")
     )
-    together = materialize(together.where(F.col("support") >= min_support), "co-occurrences")
+    together = materialize(together.where(F.col("support") >= F.col("needed")), "co-occurrences")
 
     blanked = _blanked(F.col("text"), find_identifiers(F.col("text")))
     everywhere = documents.select(F.explode(_terms(blanked)).alias("term"))
@@ -117,8 +133,9 @@ def sanitise(documents: DataFrame, max_disclosure: float = 0.9, min_support: int
     A span has ``start``, ``end``, ``kind`` and ``replacement``. Identifiers become a tag of their
     kind. A term is revealing if it discloses more than the share ``max_disclosure`` of an entity's
     information, and stands beside it in at least ``min_support`` different texts; one text and its
-    copies would prove nothing. Counts cover all documents, but only those with identifiers are
-    shuffled.
+    copies would prove nothing. A word that the identifier itself spells, such as the surname in an
+    email address, is no coincidence, so for that one text is enough. Counts cover all documents,
+    but only those with identifiers are shuffled.
 
     Texts of any length are searched whole, while null and empty ones have no spans and stay as they
     are. Spans with one start go in the order of ``identifiers.KINDS``. Repeated rows all count as

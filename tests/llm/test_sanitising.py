@@ -54,7 +54,8 @@ def all_spans(texts: list[str]) -> dict[str, list[tuple]]:
 
     def reveals(term: str, entity: tuple) -> bool:
         mutual = math.log(len(texts) * joint[entity, term] / (alone[entity] * alone[term]))
-        return support[entity, term] >= 3 and mutual > 0.9 * math.log(len(texts) / alone[entity])
+        attested = support[entity, term] >= 3 or term in re.findall(r"[^\W_]+", entity[1])
+        return attested and mutual > 0.9 * math.log(len(texts) / alone[entity])
 
     def term_spans(text: str) -> list[tuple]:
         risky = (
@@ -112,6 +113,14 @@ def test_revealing_terms_are_generalised_or_removed_and_clean_texts_stay(spark):
     assert_rows(result.select("doc_id", "sanitised"), enumerate(expected))
 
 
+def test_a_rare_name_that_an_address_spells_is_hidden_on_the_evidence_of_one_text(spark):
+    clean = [f"quite a plain mail from Ann, number {n}" for n in range(60)]
+    exposed = "Ann Quorrel of Zenth gets mail at ann.quorrel@mail.example"
+    result = sanitise(documents(spark, enumerate([*clean, exposed])))
+    expected = [*clean, "Ann Q* of Zenth gets mail at [EMAIL]"]
+    assert_rows(result.select("doc_id", "sanitised"), enumerate(expected))
+
+
 def test_odd_rows(spark):
     addresses = [f"10.0.{n // 250}.{n % 250}" for n in range(20_000)]
     changes = {
