@@ -83,6 +83,12 @@ def _exact_copies(sketches: DataFrame, originals: DataFrame) -> DataFrame:
     return lookup_join(copies, targets, key, hot=hot_among(repeated, key)).select("src", "dst")
 
 
+def _without_repeats(texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Each row once, lest its repeats swell a block. Unique ids prove it with no text moved."""
+    repeated = sketches.groupBy("id").count().where(F.col("count") > 1)
+    return texts if repeated.isEmpty() else texts.distinct()
+
+
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     """The members of the buckets that hold several labels, with the smallest as ``leader``."""
     buckets = members.groupBy("bucket").agg(
@@ -203,7 +209,7 @@ def find_near_duplicates(
     sketches = _sketches(texts, minhash)
     linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
     originals = _originals(linkable)
-    near = _near_copies(texts, originals, minhash, block_bytes)
+    near = _near_copies(_without_repeats(texts, linkable), originals, minhash, block_bytes)
     edges = near.union(_exact_copies(linkable, originals))
     components = connected_components(sketches.select("id", "n_shingles"), edges)
     return components.toDF("doc_id", "n_shingles", "component_id")

@@ -65,18 +65,32 @@ def test_hot_groups_lose_no_link_however_small_the_blocks(spark, at_scale, block
     assert_rows(find_near_duplicates(corpus, block_bytes=block_bytes), every_pair(rows))
 
 
-def test_texts_that_only_share_a_passage_never_meet_a_second_time(spark, monkeypatch):
-    passage, compared = prose(-1, 120), []
-    rows = [(n, f"{passage} {prose(n + 2, 25 + n % 30)}") for n in range(600)]
+@pytest.fixture
+def cell_sizes(monkeypatch) -> list[list[int]]:
+    """For each pass, the number of rows that each of its tasks is given to compare."""
+    passes = []
 
     def counted(cells, minhash, links=near_duplicates._links):
-        compared.append(cells.count())
+        passes.append([size for _, size in rows_of(cells.groupBy("cell").count())])
         return links(cells, minhash)
 
     monkeypatch.setattr(near_duplicates, "_links", counted)
+    return passes
+
+
+def test_texts_that_only_share_a_passage_never_meet_a_second_time(spark, cell_sizes):
+    passage = prose(-1, 120)
+    rows = [(n, f"{passage} {prose(n + 2, 25 + n % 30)}") for n in range(600)]
     found = find_near_duplicates(documents(spark, rows), block_bytes=50_000)
     assert found.where("doc_id = component_id").count() == 600
-    assert 600 <= compared[0] < 700 and compared[1] == 0
+    assert 600 <= sum(cell_sizes[0]) < 700 and cell_sizes[1] == []
+
+
+def test_a_much_repeated_row_is_compared_once(spark, cell_sizes):
+    text = prose(1, 60)
+    found = find_near_duplicates(documents(spark, [*[(1, text)] * 3000, (2, f"{text} more")]))
+    assert_rows(found.groupBy("doc_id", "component_id").count(), [(1, 1, 3000), (2, 1, 1)])
+    assert cell_sizes == [[2]]
 
 
 def test_the_threshold_case_short_texts_and_the_end_of_long_ones(spark):
