@@ -12,6 +12,7 @@ have too many shingles of their own are spared, which is what keeps a much quote
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -26,12 +27,15 @@ from playmart.llm.tables import read_documents
 from playmart.operators.graphs import connected_components
 from playmart.operators.joins import hot_among, lookup_join
 from playmart.operators.scans import scan_in_blocks, total_before
+from playmart.session import shuffle_width
 from playmart.sources.scratch import materialize
 
 BLOCK_BYTES = 8 << 20
 # What a document weighs in a block besides its text, which bounds the documents of a block too.
 _ROW_BYTES = 1024
+# These two are shares of a block.
 _OVERLAP = 1 / 16
+_SMALLEST_BLOCK = 1 / 32
 
 
 def _shingled(batch: pa.RecordBatch, minhash: MinHash) -> Iterator[tuple[pa.RecordBatch, list]]:
@@ -100,14 +104,14 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     return materialize(joined, "members")
 
 
-def _line_up(members: DataFrame, order: Sequence[str], block_bytes: int) -> DataFrame:
-    """Each ``id`` with its ``label`` and its ``position``, of which a block covers one unit."""
+def _line_up(members: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Each ``id`` with its ``label``, its ``weight`` and the weight of all ``ahead`` of it."""
     documents = members.groupBy("id", "label").agg(
         F.min("leader").alias("leader"), F.max("weight").alias("weight")
     )
     shuffled = documents.withColumn("lot", F.xxhash64("id"))
     lined_up = scan_in_blocks(shuffled, [], [*order, "lot"], ahead=total_before("weight"))
-    return lined_up.select("id", "label", (F.col("ahead") / block_bytes).alias("position"))
+    return lined_up.select("id", "label", "weight", "ahead")
 
 
 def _links(cells: DataFrame, minhash: MinHash) -> DataFrame:
@@ -153,9 +157,16 @@ def _prospects(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _unsettled_cells(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Per ``id``, the pairs of blocks in which it meets the other labels of its buckets."""
-    lined_up = _line_up(members, ["leader", "label"], block_bytes)
-    blocks = lined_up.select("id", F.floor("position").alias("block"))
+    """Per ``id``, the pairs of blocks in which it meets the other labels of its buckets.
+
+    Blocks shrink until there is a pair of them for every task, so that a large group which is all
+    that is left to compare doesn't fall to one.
+    """
+    lined_up = _line_up(members, ["leader", "label"])
+    total = lined_up.agg(F.sum("weight")).first()[0] or 0
+    even_share = total / math.sqrt(2 * shuffle_width(members.sparkSession))
+    size = min(block_bytes, max(even_share, _SMALLEST_BLOCK * block_bytes))
+    blocks = lined_up.select("id", F.floor(F.col("ahead") / size).alias("block"))
     placed = materialize(members.select("bucket", "id", "label").join(blocks, "id"), "placed")
     present = placed.groupBy("bucket", F.col("block").alias("other")).agg(
         F.min("label").alias("low"), F.max("label").alias("high")
@@ -172,7 +183,8 @@ def _near_copies(
     """Edges that give the originals the same components as all their links would."""
     banded = originals.select("id", "weight", F.explode("buckets").alias("bucket"))
     members = _in_mixed_buckets(banded.withColumn("label", F.col("id")))
-    lined_up = _line_up(members, ["leader"], block_bytes)
+    position = (F.col("ahead") / block_bytes).alias("position")
+    lined_up = _line_up(members, ["leader"]).select("id", "label", position)
     suspects = materialize(texts.join(lined_up.hint("shuffle_hash"), "id"), "suspects")
 
     blocks = F.array(F.floor("position"), F.floor(F.col("position") + _OVERLAP))
