@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -10,11 +12,12 @@ import pyarrow as pa
 import xxhash
 
 # The arrays that are derived from a slice take some twenty times its size.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 # A batch is held several times over on its way from the executor to its Python worker.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES)}
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)}
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_HAS_GLIBC = platform.libc_ver()[0] == "glibc"
 
 
 def bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -27,10 +30,26 @@ def bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def release_free_memory() -> None:
+    """Give back to the system what Arrow and the C library hold without using it.
+
+    A Python worker outlives its tasks. Each allocator would keep as much as it ever needed, and
+    over the stages of a long job those peaks add up.
+    """
+    pa.default_memory_pool().release_unused()
+    if _HAS_GLIBC:
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def small_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in order, in slices of at most ``SLICE_BYTES`` plus one text."""
+    """The texts in order, in slices of at most ``SLICE_BYTES`` plus one text.
+
+    Before a batch of several slices, the memory that earlier work has left free is released.
+    """
     _, offsets = bytes_and_offsets(texts)
     cuts = np.flatnonzero(np.diff(offsets[:-1] // SLICE_BYTES)) + 1
+    if len(cuts):
+        release_free_memory()
     for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
         yield texts.slice(start, end - start)
 

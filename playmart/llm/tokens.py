@@ -29,7 +29,7 @@ ID_TYPE = np.dtype("<u4")
 # These bound memory and set the speed. None of them changes a result.
 SAMPLE_DOCUMENTS = 10_000
 TABLE_ENTRIES = 1 << 18
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 150_000
 MAX_KEPT_BYTES = 48
 
 
