@@ -53,17 +53,42 @@ def _mentions(texts: DataFrame) -> DataFrame:
     return mentions.withColumn("entity", F.xxhash64("value"))
 
 
-def _terms_beside(texts: DataFrame, recurring: DataFrame) -> DataFrame:
-    """The pairs of each of the ``recurring`` entities with every term of its texts.
+def _recurring_mentions(texts: DataFrame, recurring: DataFrame) -> DataFrame:
+    """The ``_mentions`` of the ``recurring`` entities, with their ``entity_count``.
 
     Entities that occur in exactly the same texts have the same statistics, so one stands for all.
     That keeps a directory of addresses from pairing each of them with each of its words.
     """
     alike = recurring.groupBy("whereabouts", "entity_count")
     chosen = materialize(alike.agg(F.min("entity").alias("entity")).drop("whereabouts"), "chosen")
-    mentions = lookup_join(_mentions(texts).drop("value"), chosen, ["entity"])
-    beside = texts.select("text_key", "blanked").join(mentions, "text_key")
-    return beside.withColumn("term", F.explode(_terms(F.col("blanked")))).select(_PAIR)
+    return materialize(lookup_join(_mentions(texts).drop("value"), chosen, ["entity"]), "mentions")
+
+
+def _terms_beside(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each ``term`` of a mentioning text, with the least and greatest count of its entities."""
+    counts = mentions.groupBy("text_key").agg(
+        F.min("entity_count").alias("rarest"), F.max("entity_count").alias("commonest")
+    )
+    term = F.explode(_terms(F.col("blanked"))).alias("term")
+    return texts.join(counts, "text_key").select(*counts.columns, "copies", term)
+
+
+def _worst_cases(beside: DataFrame, min_support: int) -> DataFrame:
+    """Per attested ``term``, the ``joint_count`` and ``entity_count`` that would disclose the most.
+
+    A term tells most about an entity that occurs just where it does, or as nearly so as the counts
+    of the entities around it allow.
+    """
+    seen = beside.groupBy("term").agg(
+        F.count("*").alias("support"),
+        F.sum("copies").alias("held"),
+        F.min("rarest").alias("rarest"),
+        F.max("commonest").alias("commonest"),
+    )
+    joint = F.least("held", "commonest")
+    return seen.where(F.col("support") >= min_support).select(
+        "term", joint.alias("joint_count"), F.greatest(joint, "rarest").alias("entity_count")
+    )
 
 
 def _terms_within(texts: DataFrame, entities: DataFrame) -> DataFrame:
@@ -75,32 +100,48 @@ def _terms_within(texts: DataFrame, entities: DataFrame) -> DataFrame:
     return lookup_join(pairs, entities.select("entity", "entity_count"), ["entity"]).select(_PAIR)
 
 
+def _term_counts(documents: DataFrame) -> DataFrame:
+    """Each ``term`` of the corpus with its ``term_count``, the number of documents that have it."""
+    blanked = _blanked(F.col("text"), find_identifiers(F.col("text")))
+    everywhere = documents.select(F.explode(_terms(blanked)).alias("term"))
+    return everywhere.groupBy("term").agg(F.count("*").alias("term_count"))
+
+
+def _discloses(share: float, corpus_size: int) -> Column:
+    """Whether a row's term discloses more than that share of its entity's information."""
+    information = F.log(corpus_size / F.col("entity_count"))
+    return information + F.log(F.col("joint_count") / F.col("term_count")) > share * information
+
+
 def _revealing_terms(
-    documents: DataFrame, texts: DataFrame, max_disclosure: float, min_support: int
+    texts: DataFrame, term_counts: DataFrame, discloses: Column, min_support: int
 ) -> DataFrame:
-    """Each ``text_key`` with each ``term`` that discloses too much of one of its entities."""
+    """Each ``text_key`` with each ``term`` that ``discloses`` too much of one of its entities.
+
+    Only terms that would do so in their worst case are paired with a text's recurring entities.
+    """
     entities = _mentions(texts).groupBy("entity").agg(
         F.count("*").alias("support"),
         F.sum("copies").alias("entity_count"),
         F.bit_xor(F.xxhash64("text_key")).alias("whereabouts"),
     )
     entities = materialize(entities, "entities")
-    beside = _terms_beside(texts, entities.where(F.col("support") >= min_support))
-    within = _terms_within(texts, entities).withColumn("needed", F.lit(1))
-    terms = materialize(beside.withColumn("needed", F.lit(min_support)).union(within), "terms")
-    together = terms.groupBy("entity", "entity_count", "term", "needed").agg(
+    mentions = _recurring_mentions(texts, entities.where(F.col("support") >= min_support))
+    beside, within = _terms_beside(texts, mentions), _terms_within(texts, entities)
+    cases = _worst_cases(beside, min_support).join(within.select("term").distinct(), "term", "full")
+    counted = materialize(cases.join(term_counts, "term"), "term-counts")
+    suspects = materialize(counted.where(discloses).select("term"), "suspect-terms")
+
+    suspected = lookup_join(beside.select("text_key", "term"), suspects, ["term"], "left_semi")
+    pairs = suspected.join(mentions, "text_key").select(*_PAIR, F.lit(min_support).alias("needed"))
+    pairs = materialize(pairs.union(within.withColumn("needed", F.lit(1))), "pairs")
+    together = pairs.groupBy("entity", "entity_count", "term", "needed").agg(
         F.count("*").alias("support"), F.sum("copies").alias("joint_count")
     )
     together = materialize(together.where(F.col("support") >= F.col("needed")), "co-occurrences")
-
-    blanked = _blanked(F.col("text"), find_identifiers(F.col("text")))
-    everywhere = documents.select(F.explode(_terms(blanked)).alias("term"))
-    counts = everywhere.groupBy("term").agg(F.count("*").alias("term_count"))
-    information = F.log(documents.count() / F.col("entity_count"))
-    disclosed = information + F.log(F.col("joint_count") / F.col("term_count"))
-    scored = lookup_join(together, counts, ["term"])
-    risky = scored.where(disclosed > max_disclosure * information).select("entity", "term")
-    revealing = lookup_join(terms, materialize(risky, "risks"), ["entity", "term"], "left_semi")
+    scored = lookup_join(together, counted.select("term", "term_count"), ["term"])
+    risky = materialize(scored.where(discloses).select("entity", "term"), "risks")
+    revealing = lookup_join(pairs, risky, ["entity", "term"], "left_semi")
     return materialize(revealing.select("text_key", "term").distinct(), "revealing")
 
 
@@ -152,7 +193,8 @@ def sanitise(documents: DataFrame, max_disclosure: float = 0.9, min_support: int
     )
     texts = texts.withColumn("blanked", _blanked(F.col("text"), F.col("spans"))).drop("text")
     texts = materialize(texts, "exposed-texts")
-    more = _term_spans(texts, _revealing_terms(documents, texts, max_disclosure, min_support))
+    counts, discloses = _term_counts(documents), _discloses(max_disclosure, documents.count())
+    more = _term_spans(texts, _revealing_terms(texts, counts, discloses, min_support))
 
     tags = F.transform("spans", _tagged)
     merged = F.array_sort(F.concat(tags, "more"), lambda one, other: one["start"] - other["start"])

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+from playmart.llm import sanitising
 from playmart.llm.sanitising import personal_data_report, sanitise
 from tests.comparing import assert_rows, plan_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, given, prose, with_clashing_columns
@@ -101,6 +102,38 @@ def test_jumbled_fragments_with_hot_entities(spark, tmp_path, at_scale):
     check_report(spark, str(tmp_path))
 
 
+def test_names_of_any_loyalty_to_addresses_of_any_frequency(spark, tmp_path, at_scale):
+    chance, texts = random.Random(1), []
+    for number in range(900):
+        people = {int(40 ** chance.random()) for _ in range(chance.randrange(3))}
+        names = [f"name{n}" for n in people if chance.random() < 0.8]
+        strays = [f"name{chance.randrange(40)}"] * (chance.random() < 0.3)
+        text = " ".join([f"note{number}", *names, *strays, *(f"p{n}@mail.example" for n in people)])
+        texts += [text] * chance.choice([1, 1, 1, 4])
+    hidden = {t[a:b] for t, spans in all_spans(texts).items() for k, a, b in spans if k == "term"}
+    assert 10 < len(hidden) < 35
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    check_report(spark, str(tmp_path))
+
+
+def test_long_texts_with_many_addresses_pair_only_their_suspect_terms(spark, monkeypatch):
+    written = {}
+
+    def recorded(rows, label, materialize=sanitising.materialize):
+        written[label] = materialize(rows, label)
+        return written[label]
+
+    monkeypatch.setattr(sanitising, "materialize", recorded)
+    chance, common = random.Random(0), prose(0, 1000)
+    addresses = [f"10.0.0.{n}" for n in range(200)]
+    lists = [", ".join(chance.sample(addresses, 100)) for _ in range(20)]
+    logs = [f"{common} {prose(n, 500)} {listed}" for n, listed in enumerate(lists, 1)]
+    signed = [f"Quorrel 10.1.1.1 {word}" for word in common.split()[:3]]
+    result = sanitise(documents(spark, enumerate([*[common] * 60, *logs, *signed])))
+    assert result.where("exists(spans, span -> span.kind = 'term')").count() == 3
+    assert {term for (term,) in rows_of(written["pairs"].select("term"))} == {"quorrel", "q*"}
+
+
 def test_revealing_terms_are_generalised_or_removed_and_clean_texts_stay(spark):
     clean = [f"very plain note {n}, write to us" for n in range(60)] + ["Velmor is also a town"]
     exposed = [
