@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from playmart.llm.spans import let, matches
 
+WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
+
 
 def _digits(value: Column) -> Column:
     return F.length(F.regexp_replace(value, "[^0-9]", ""))
@@ -35,7 +38,7 @@ class Kind:
 
     name: str
     pattern: str
-    valid: Callable[[Column], Column]
+    valid: Callable[[Column], Column] = lambda value: F.lit(True)
 
 
 # Look-behinds and possessive repeats change no match. They keep a long run of letters or digits
@@ -44,7 +47,6 @@ KINDS = (
     Kind(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        lambda value: F.lit(True),
     ),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_address),
     Kind(
@@ -56,11 +58,28 @@ KINDS = (
 )
 
 
-def find_identifiers(text: Column) -> Column:
-    """The spans of all identifiers, with ``kind`` and ``value``, by start and then as in ``KINDS``.
+def named_entities(kind: str, names: Iterable[str]) -> Kind:
+    """A kind whose entities are known by name, such as diagnoses or clients.
+
+    Names match as whole words in any case and across any white space, and the longest comes first.
+    Every name is tried at every word, so this suits hundreds of names rather than millions.
+    """
+    spellings = {r"\s++".join(map(re.escape, name.split())) for name in names} - {""}
+    if not spellings:
+        raise ValueError(f"The kind {kind} needs at least one name.")
+    choice = "|".join(sorted(spellings, key=lambda spelling: (-len(spelling), spelling)))
+    return Kind(kind, f"(?iU)(?<!{WORD_CHARACTER})(?:{choice})(?!{WORD_CHARACTER})")
+
+
+def find_identifiers(text: Column, kinds: Sequence[Kind] = KINDS) -> Column:
+    """The spans of all identifiers, with ``kind`` and ``value``, by start and then as in ``kinds``.
 
     Each kind is sought by itself, so spans of different kinds may overlap. Null has none.
     """
+    if not kinds:
+        raise ValueError("There must be at least one kind of identifier.")
+    # Every standard kind has a digit or an at sign, which spares many texts the search.
+    clue = "[0-9@]" if set(kinds) <= set(KINDS) else ""
 
     def of_kind(rank: int, kind: Kind, text: Column) -> Column:
         found = F.filter(matches(text, kind.pattern), lambda span: kind.valid(span["value"]))
@@ -74,7 +93,7 @@ def find_identifiers(text: Column) -> Column:
         )
 
     def search(text: Column) -> Column:
-        found = F.concat(*(of_kind(rank, kind, text) for rank, kind in enumerate(KINDS)))
-        return F.when(text.rlike("[0-9@]"), F.sort_array(found)["span"]).otherwise(F.array())
+        found = F.concat(*(of_kind(rank, kind, text) for rank, kind in enumerate(kinds)))
+        return F.when(text.rlike(clue), F.sort_array(found)["span"]).otherwise(F.array())
 
     return let(text, search)

@@ -1,6 +1,6 @@
 """Removing personal data, and the terms that would give it away, in DataFrame operations alone.
 
-The protected entities are the identifiers that patterns find. An entity ``c`` carries the
+The protected entities are the identifiers that patterns or lists find. An entity ``c`` carries the
 information ``IC(c) = -log p(c)``, and a term ``t`` discloses ``PMI(c; t) = log(p(c, t) / (p(c)
 p(t)))`` of it, where probabilities are shares of all documents (Sánchez and Batet, 2016). In the
 documents that hold an entity, a term that discloses too much of it is generalised to its initial,
@@ -9,10 +9,12 @@ or removed if even the initial discloses too much. Documents without an identifi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.identifiers import KINDS, find_identifiers
+from playmart.llm.identifiers import KINDS, WORD_CHARACTER, Kind, find_identifiers
 from playmart.llm.spans import let, matches, replace_spans
 from playmart.llm.tables import read_documents
 from playmart.operators.joins import lookup_join
@@ -21,7 +23,7 @@ from playmart.sources.scratch import materialize
 TERM = "term"
 REMOVED = "[REMOVED]"
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+_WORD = f"{WORD_CHARACTER}+"
 # An entity and a term that stand in one text.
 _PAIR = ["text_key", "copies", "entity", "entity_count", "term"]
 
@@ -48,7 +50,11 @@ def _terms(blanked: Column) -> Column:
 
 def _mentions(texts: DataFrame) -> DataFrame:
     """Each ``text_key`` with each ``entity`` that it holds, and that entity's ``value``."""
-    values = F.array_distinct(F.transform("spans", lambda span: F.lower(span["value"])))
+
+    def spelling(span: Column) -> Column:
+        return F.regexp_replace(F.lower(span["value"]), r"(?U)\s+", " ")
+
+    values = F.array_distinct(F.transform("spans", spelling))
     mentions = texts.select("text_key", "copies", F.explode(values).alias("value"))
     return mentions.withColumn("entity", F.xxhash64("value"))
 
@@ -100,9 +106,9 @@ def _terms_within(texts: DataFrame, entities: DataFrame) -> DataFrame:
     return lookup_join(pairs, entities.select("entity", "entity_count"), ["entity"]).select(_PAIR)
 
 
-def _term_counts(documents: DataFrame) -> DataFrame:
+def _term_counts(documents: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """Each ``term`` of the corpus with its ``term_count``, the number of documents that have it."""
-    blanked = _blanked(F.col("text"), find_identifiers(F.col("text")))
+    blanked = _blanked(F.col("text"), find_identifiers(F.col("text"), kinds))
     everywhere = documents.select(F.explode(_terms(blanked)).alias("term"))
     return everywhere.groupBy("term").agg(F.count("*").alias("term_count"))
 
@@ -168,7 +174,12 @@ def _tagged(span: Column) -> Column:
     return span.dropFields("value").withField("replacement", tag)
 
 
-def sanitise(documents: DataFrame, max_disclosure: float = 0.9, min_support: int = 3) -> DataFrame:
+def sanitise(
+    documents: DataFrame,
+    max_disclosure: float = 0.9,
+    min_support: int = 3,
+    kinds: Sequence[Kind] = KINDS,
+) -> DataFrame:
     """The documents with the ``spans`` of their personal data, and the ``sanitised`` text.
 
     A span has ``start``, ``end``, ``kind`` and ``replacement``. Identifiers become a tag of their
@@ -176,15 +187,18 @@ def sanitise(documents: DataFrame, max_disclosure: float = 0.9, min_support: int
     information, and stands beside it in at least ``min_support`` different texts; one text and its
     copies would prove nothing. A word that the identifier itself spells, such as the surname in an
     email address, is no coincidence, so for that one text is enough. Counts cover all documents,
-    but only those with identifiers are shuffled.
+    but only those with identifiers are shuffled. To protect more than the standard identifiers, add
+    a ``Kind`` of your own or some ``identifiers.named_entities`` to the ``kinds``.
 
     Texts of any length are searched whole, while null and empty ones have no spans and stay as they
-    are. Spans with one start go in the order of ``identifiers.KINDS``. Repeated rows all count as
-    documents and all get the same answer. Other columns may hold anything, and existing columns of
-    those two names are replaced. No documents give no rows.
+    are. Spans with one start go in the order of ``kinds``. Repeated rows all count as documents and
+    all get the same answer. Other columns may hold anything, and existing columns of those two
+    names are replaced. No documents give no rows.
     """
+    if not 0 < max_disclosure <= 1 or min_support < 1:
+        raise ValueError("max_disclosure must be above 0 and at most 1, and min_support positive.")
     found = documents.select(
-        F.struct("*").alias("row"), find_identifiers(F.col("text")).alias("spans")
+        F.struct("*").alias("row"), find_identifiers(F.col("text"), kinds).alias("spans")
     )
     has_spans, text = F.size("spans") > 0, F.col("row.text")
     exposed = materialize(found.where(has_spans).withColumn("text_key", F.md5(text)), "exposed")
@@ -193,8 +207,9 @@ def sanitise(documents: DataFrame, max_disclosure: float = 0.9, min_support: int
     )
     texts = texts.withColumn("blanked", _blanked(F.col("text"), F.col("spans"))).drop("text")
     texts = materialize(texts, "exposed-texts")
-    counts, discloses = _term_counts(documents), _discloses(max_disclosure, documents.count())
-    more = _term_spans(texts, _revealing_terms(texts, counts, discloses, min_support))
+    discloses = _discloses(max_disclosure, documents.count())
+    revealing = _revealing_terms(texts, _term_counts(documents, kinds), discloses, min_support)
+    more = _term_spans(texts, revealing)
 
     tags = F.transform("spans", _tagged)
     merged = F.array_sort(F.concat(tags, "more"), lambda one, other: one["start"] - other["start"])

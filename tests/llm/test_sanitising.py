@@ -6,7 +6,10 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from playmart.llm import sanitising
+from playmart.llm.identifiers import KINDS, named_entities
 from playmart.llm.sanitising import personal_data_report, sanitise
 from tests.comparing import assert_rows, plan_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, given, prose, with_clashing_columns
@@ -154,6 +157,26 @@ def test_a_rare_name_that_an_address_spells_is_hidden_on_the_evidence_of_one_tex
     assert_rows(result.select("doc_id", "sanitised"), enumerate(expected))
 
 
+def test_named_entities_are_protected_with_the_terms_that_reveal_them(spark):
+    ailments = named_entities("ailment", ["grey", "grey pöx", "type (b)", " "])
+    clean = [f"we take note {n} of a greyhound for now" for n in range(60)]
+    changes = {
+        **{text: text for text in [*clean, None]},
+        "we take Zorvex for Grey PÖX": "we take [REMOVED] for [AILMENT]",
+        "for grey\n pöx take zorvex": "for [AILMENT] take [REMOVED]",
+        "grey pöx: Zorvex now": "[AILMENT]: [REMOVED] now",
+        "note of TYPE (B) for x@mail.example": "note of [AILMENT] for [EMAIL]",
+    }
+    result = sanitise(documents(spark, enumerate(changes)), kinds=[*KINDS, ailments])
+    assert_rows(result.select("doc_id", "sanitised"), enumerate(changes.values()))
+
+
+@pytest.mark.parametrize("setting", [{"max_disclosure": 0}, {"min_support": 0}, {"kinds": []}])
+def test_senseless_settings_are_refused(spark, setting):
+    with pytest.raises(ValueError):
+        sanitise(documents(spark, []), **setting)
+
+
 def test_odd_rows(spark):
     addresses = [f"10.0.{n // 250}.{n % 250}" for n in range(20_000)]
     changes = {
