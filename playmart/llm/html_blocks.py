@@ -8,7 +8,8 @@ from collections import Counter
 from dataclasses import dataclass
 
 # What markup says about the text inside an element. Main content may lie within a MARGIN, such as
-# a form or a "has-sidebar" wrapper around the whole page, but never within an EXCLUDED element.
+# a form or a "has-sidebar" wrapper around the whole page. Within an EXCLUDED element it takes a
+# visible <main>, which shows that a name such as "sticky-footer" only described the page's layout.
 PLAIN, CONTENT, MARGIN, EXCLUDED = range(4)
 
 # Groups of HTML elements.
@@ -21,11 +22,10 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = "iframe noembed noframes noscript script style textarea title".split()
 _CLOSED_BY_ITS_LIKE = frozenset("a dd dt li option td th tr".split())
 _ZONE_OF_TAG = {
-    **dict.fromkeys("article main".split(), CONTENT),
+    "article": CONTENT,
     **dict.fromkeys("form header".split(), MARGIN),
     **dict.fromkeys(
-        "aside audio button canvas dialog footer menu nav select svg template video".split(),
-        EXCLUDED,
+        "aside audio button canvas dialog footer menu nav select svg video".split(), EXCLUDED
     ),
 }
 # Words that sites commonly use in class, id and role attributes.
@@ -55,9 +55,12 @@ _MARKUP = re.compile(
 _END_OF_UNSEEN = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _UNSEEN}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*(?:=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Class names such as "has-comments" or "tag-cookies" describe an element's topic, not its role.
-_DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with)[-_][\w-]+")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Class names such as "tag-cookies" or "comments-open" tell of a topic or a state, not of a role.
+_DESCRIPTIVE_NAME = re.compile(
+    r"\b(?:category|has|no|tag|with)[-_][\w-]+"
+    r"|(?<![^\W_])[^\W_]++[-_](?:accepted|allowed|closed|disabled|enabled|open)\b"
+)
+_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(slots=True, eq=False)
@@ -70,6 +73,7 @@ class Element:
     zone: int
     in_link: bool = False
     in_article: bool = False
+    hidden: bool = False
     box: Element | None = None
     """For an inline element, the nearest one around it that is not."""
 
@@ -83,33 +87,36 @@ class Block:
     element: Element
 
 
-def _zone_by_attributes(attributes: str, in_content: bool) -> int:
-    zone = PLAIN
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name == "hidden" or name == "style" and _INVISIBLE_STYLE.search(value):
-            return EXCLUDED
-        if name in ("class", "id", "role", "itemprop"):
-            for word in map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", value))):
-                if word != "header" or not in_content:
-                    zone = max(zone, _ZONE_OF_WORD.get(word, PLAIN))
-    return zone
+def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
+    invisible = _INVISIBLE_STYLE.search(attributes.get("style", ""))
+    return tag == "template" or "hidden" in attributes or bool(invisible)
+
+
+def _zone_by_attributes(attributes: dict[str, str], in_content: bool) -> int:
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    words = set(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))))
+    telling = words - {"header"} if in_content else words
+    return max((_ZONE_OF_WORD.get(word, PLAIN) for word in telling), default=PLAIN)
 
 
-def _zone(parent: Element, tag: str, attributes: str) -> int:
+def _zone(parent: Element, tag: str, attributes: dict[str, str]) -> int:
+    if tag == "main":
+        return CONTENT
     # Within content, a header holds the headline.
     in_content = parent.zone == CONTENT
     zone = PLAIN if tag == "header" and in_content else _ZONE_OF_TAG.get(tag, PLAIN)
-    if attributes and tag not in ("html", "body", "main"):
+    if attributes and tag not in ("html", "body"):
         zone = max(zone, _zone_by_attributes(attributes, in_content))
     return parent.zone if zone == PLAIN or parent.zone == EXCLUDED else zone
 
 
-def _child(parent: Element, tag: str, attributes: str) -> Element:
+def _child(parent: Element, tag: str, written_attributes: str) -> Element:
+    attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(written_attributes)}
     box = (parent.box or parent) if tag in _INLINE else None
     in_link, in_article = parent.in_link or tag == "a", parent.in_article or tag == "article"
-    zone = _zone(parent, tag, attributes)
-    return Element(tag, parent, parent.depth + 1, zone, in_link, in_article, box)
+    hidden = parent.hidden or _is_hidden(tag, attributes)
+    zone = EXCLUDED if hidden else _zone(parent, tag, attributes)
+    return Element(tag, parent, parent.depth + 1, zone, in_link, in_article, hidden, box)
 
 
 class _Tree:

@@ -35,6 +35,10 @@ LAYOUTS = {
     "interrupted": f"""<article><header><h1>A title</h1></header><p>{ONE}<div class=ad>{OTHER}</div>
         <p>Yes.<form><label>Your name</label><input></form><p hidden>{OTHER}</p>
         <p>{TWO}<span style="display: none">unseen</span></article><p>A stray line.</p>""",
+    "states": f"""<div class=cookies_accepted><div class="menu menu-open">{OTHER}</div>
+        <article class="post comments-open">{BODY}</article><div class=comments>{OTHER}</div>""",
+    "misleading wrapper": f"""<div class=sticky-footer>{LINKS}<main>{BODY}</main><p>{OTHER}</p>
+        <div style="DISPLAY:NONE"><main>{OTHER}</main></div><template><main>{OTHER}</main>""",
 }
 
 
