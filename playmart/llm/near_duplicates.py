@@ -25,7 +25,7 @@ from playmart.llm.buffers import small_slices
 from playmart.llm.shingles import MinHash
 from playmart.llm.tables import read_documents
 from playmart.operators.graphs import connected_components
-from playmart.operators.joins import hot_among, lookup_join
+from playmart.operators.joins import fits_broadcast, hot_among, lookup_join
 from playmart.operators.scans import scan_in_blocks, total_before
 from playmart.session import shuffle_width
 from playmart.sources.scratch import materialize
@@ -87,10 +87,13 @@ def _exact_copies(sketches: DataFrame, originals: DataFrame) -> DataFrame:
     return lookup_join(copies, targets, key, hot=hot_among(repeated, key)).select("src", "dst")
 
 
+def _is_unique(rows: DataFrame, key: str) -> bool:
+    return rows.groupBy(key).count().where(F.col("count") > 1).isEmpty()
+
+
 def _without_repeats(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """Each row once, lest its repeats swell a block. Unique ids prove it with no text moved."""
-    repeated = sketches.groupBy("id").count().where(F.col("count") > 1)
-    return texts if repeated.isEmpty() else texts.distinct()
+    return texts if _is_unique(sketches, "id") else texts.distinct()
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -231,14 +234,17 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     """Of each group of near duplicates, the row with the smallest ``doc_id``, with all its columns.
 
     Of rows that share that id, one with the first text by code point stays. Rows without an id go.
-    Null and empty texts are duplicates of nothing, so they stay.
+    Null and empty texts are duplicates of nothing, so they stay. Only repeated ids cost a sort.
     """
     classes = find_near_duplicates(documents, minhash)
-    surplus = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    surplus = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    surplus = materialize(surplus, "surplus")
     rows = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text")))
-    firsts = rows.withColumn("place", place).where(F.col("place") == 1)
-    return firsts.join(surplus, "doc_id", "left_anti").select("row.*")
+    if not _is_unique(rows, "doc_id"):
+        by_text = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text"))
+        rows = rows.withColumn("place", F.row_number().over(by_text)).where(F.col("place") == 1)
+    unwanted = surplus if fits_broadcast(surplus) else surplus.hint("shuffle_hash")
+    return rows.join(unwanted, "doc_id", "left_anti").select("row.*")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

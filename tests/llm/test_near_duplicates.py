@@ -14,7 +14,7 @@ from playmart.llm.near_duplicates import (
     near_duplicate_classes,
 )
 from playmart.llm.shingles import MinHash
-from tests.comparing import assert_matches_sql, assert_rows, rows_of, sql_path
+from tests.comparing import assert_matches_sql, assert_rows, plan_of, rows_of, sql_path
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 
@@ -124,6 +124,13 @@ def test_null_and_repeated_ids(spark):
     assert_rows(kept.select("doc_id", "text"), [(3, "x"), (6, None), (7, None)])
 
 
+def test_rows_with_unique_ids_are_dropped_without_sorting_texts(spark, at_scale):
+    rows = list(enumerate(drifting_copies(4, 40)))
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert "Sort" not in plan_of(kept)
+    assert_rows(kept.select("doc_id"), {(group,) for _, _, group in every_pair(rows)})
+
+
 def test_no_documents(spark):
     assert rows_of(drop_near_duplicates(documents(spark, []))) == []
 
