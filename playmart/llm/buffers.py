@@ -10,16 +10,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import SparkSession
 
 # The arrays that are derived from a slice take some twenty times its size.
-SLICE_BYTES = 1 << 20
-# A batch is held several times over on its way from the executor to its Python worker.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)}
+SLICE_BYTES = 1 << 19
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _HAS_GLIBC = platform.libc_ver()[0] == "glibc"
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python two slices at a time, unless the session has chosen a size itself.
+
+    A batch is held several times over on its way, outside the executor's heap, and that memory is
+    not given back. The setting stays, since a DataFrame runs after its operator has returned.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
+
 def bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of string or binary values end to end, and their boundaries. Null is empty."""
     values = values.cast(pa.large_binary())

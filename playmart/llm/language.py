@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.buffers import small_slices
+from playmart.llm.buffers import prefer_small_batches, small_slices
 from playmart.llm.tables import read_documents
 from playmart.llm.vectors import as_matrix
 from playmart.operators.ranking import top_per_group
@@ -137,6 +137,7 @@ def fit_language_model(
     Rows without a language or a letter teach nothing, and repeated ones count once. All that is
     collected is the sample's kernel against the ``landmarks``, and those landmarks' n-grams.
     """
+    prefer_small_batches(labelled.sparkSession)
     sample = _balanced_sample(labelled.select("text", "lang").dropna(subset="lang"), sample_size)
 
     @F.arrow_udf("array<int>")
@@ -177,6 +178,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     learn from. A tie goes to the first language by code point. Every row, repeated or not, is
     answered by itself, so no rows give none. Existing columns of those two names are replaced.
     """
+    prefer_small_batches(documents.sparkSession)
     prediction = model.prediction("text")
     return documents.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
 
@@ -194,6 +196,7 @@ def keep_recognised(
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
+    prefer_small_batches(documents.sparkSession)
     prediction = model.prediction("text")
     wanted = prediction["lang_pred"].isin(*(model.languages if languages is None else languages))
     return documents.where(wanted & (prediction["score"] >= min_score))

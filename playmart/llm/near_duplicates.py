@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.llm.buffers import small_slices
+from playmart.llm.buffers import prefer_small_batches, small_slices
 from playmart.llm.shingles import MinHash
 from playmart.llm.tables import read_documents
 from playmart.operators.graphs import connected_components
@@ -220,6 +220,7 @@ def find_near_duplicates(
     threshold is linked. Rows that share a ``doc_id`` share a component, and a row without one is
     linked with nothing and has none. Other columns are ignored, and no documents give no rows.
     """
+    prefer_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     sketches = _sketches(texts, minhash)
     linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playmart.llm.buffers import SMALL_BATCHES
 from playmart.llm.encoders import IDS
 from playmart.llm.tables import read_documents
 from playmart.llm.tokens import (
@@ -30,7 +29,6 @@ from playmart.llm.tokens import (
     ids_of_texts,
     share_lookup,
 )
-from playmart.session import default_settings
 from playmart.sources.scratch import materialize
 
 END_ID = 1
@@ -40,7 +38,7 @@ TASKS_PER_MERGE = 16
 _ID_BYTES = ID_TYPE.itemsize
 # Each task numbers its sequences in a range of its own. The upper half is for merged leftovers.
 _IDS_PER_TASK = 1 << 32
-_SEQUENCES_PER_BATCH = 256
+_SEQUENCES_PER_BATCH = 64
 _PIECE = pa.struct(dict.fromkeys(["doc_id", "start", "length", "doc_tokens", "offset"], pa.int64()))
 _SEQUENCE = pa.schema(
     {
@@ -194,8 +192,7 @@ def pack_sequences(
 
     schema = from_arrow_schema(_SEQUENCE)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    with default_settings(documents.sparkSession, SMALL_BATCHES):
-        packed = materialize(texts.mapInArrow(pack_partition, schema), "sequences", ["leftover"])
+    packed = materialize(texts.mapInArrow(pack_partition, schema), "sequences", ["leftover"])
     first_id = F.col("sequence_id") - F.col("sequence_id") % (TASKS_PER_MERGE * _IDS_PER_TASK)
     leftovers = packed.where("leftover").withColumn("first_id", first_id)
     merged = leftovers.groupBy("first_id").applyInArrow(merge, schema)

@@ -17,10 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.buffers import SMALL_BATCHES, bytes_and_offsets, hash_spans, small_slices
+from playmart.llm.buffers import bytes_and_offsets, hash_spans, prefer_small_batches, small_slices
 from playmart.llm.encoders import LENGTH, Encoder, Entry, read_tokenizer
 from playmart.llm.tables import read_documents
-from playmart.session import default_settings
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
@@ -29,8 +28,9 @@ ID_TYPE = np.dtype("<u4")
 # These bound memory and set the speed. None of them changes a result.
 SAMPLE_DOCUMENTS = 10_000
 TABLE_ENTRIES = 1 << 18
-CACHE_ENTRIES = 150_000
+CACHE_ENTRIES = 30_000
 MAX_KEPT_BYTES = 48
+_ENTRIES_PER_BATCH = 10_000
 
 
 class Lookup:
@@ -92,26 +92,26 @@ def _frequent_pre_tokens(
         encoder = make_encoder()
         tallies = [pa.schema({"values": pa.large_string(), "counts": pa.int64()}).empty_table()]
 
-        def commonest(size: int) -> pa.Table:
+        def commonest() -> pa.Table:
             grouped = pa.concat_tables(tallies).group_by("values", use_threads=False)
             summed = grouped.aggregate([("counts", "sum")]).rename_columns({"counts_sum": "counts"})
-            return summed.take(pc.array_sort_indices(summed["counts"], "descending")[:size])
+            by_count = pc.array_sort_indices(summed["counts"], "descending")
+            return summed.take(by_count[:TABLE_ENTRIES])
 
         for batch in batches:
             for some in small_slices(batch.column(0)):
                 pre_tokens, _ = encoder.cut(some)
                 short = pc.less_equal(pc.binary_length(pre_tokens), MAX_KEPT_BYTES)
                 tallies.append(pa.Table.from_struct_array(pre_tokens.filter(short).value_counts()))
-                if sum(map(len, tallies)) > 3 * TABLE_ENTRIES:
-                    tallies = [commonest(2 * TABLE_ENTRIES)]
-        keys = commonest(TABLE_ENTRIES)["values"].to_pylist()
-        entries = pa.array(encoder.encode(keys), entry.arrow_type)
-        yield pa.record_batch({"key": pa.array(keys, pa.string()), "entry": entries})
+                if sum(map(len, tallies)) > 1.5 * TABLE_ENTRIES:
+                    tallies = [commonest()]
+        for some in commonest().to_batches(_ENTRIES_PER_BATCH):
+            entries = pa.array(encoder.encode(some["values"].to_pylist()), entry.arrow_type)
+            yield pa.record_batch({"key": some["values"].cast(pa.string()), "entry": entries})
 
     sample = texts.sample(min(1.0, SAMPLE_DOCUMENTS / max(texts.count(), 1)), seed=0)
     table = sample.repartition(1).mapInArrow(tabulate, f"key string, entry {entry.sql_type}")
-    with default_settings(texts.sparkSession, SMALL_BATCHES):
-        return table.toArrow()
+    return table.toArrow()
 
 
 def share_lookup(documents: DataFrame, tokenizer_path: str, entry: Entry) -> Callable[[], Lookup]:
@@ -119,6 +119,7 @@ def share_lookup(documents: DataFrame, tokenizer_path: str, entry: Entry) -> Cal
 
     Raises ``ValueError`` for a tokenizer whose tokens cross words or depend on their place.
     """
+    prefer_small_batches(documents.sparkSession)
     make_encoder = partial(read_tokenizer(tokenizer_path), entry)
     frequent = _frequent_pre_tokens(documents.select("text"), make_encoder, entry)
     context = documents.sparkSession.sparkContext
