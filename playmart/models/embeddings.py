@@ -6,6 +6,8 @@ fit on one machine, ALS keeps its factors distributed, so the catalogue may have
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,10 @@ from playmart.sources.tables import read_log
 
 # Songs up to this many items apart are each other's context; nearer ones count for more.
 CONTEXT_ITEMS = 3
+# Every step of ALS sends a song's vector to each block that holds one of its neighbours. Blocks are
+# therefore as large as a task can hold, however wide the session's shuffles are.
+PAIRS_PER_BLOCK = 8_000_000
+USUAL_BLOCKS = 8
 
 
 def _dot(left: Column | str, right: Column | str) -> Column:
@@ -37,11 +43,18 @@ def _context_strengths(plays: DataFrame) -> DataFrame:
         F.col("id").alias("context"),
         "distance",
     )
-    both_ways = plays.join(later, list(EVENT_KEY)).selectExpr(
-        "stack(2, id, context, context, id) AS (id, context)", "distance"
-    )
-    strength = F.log1p(F.sum(1 / F.col("distance"))).alias("strength")
-    return both_ways.groupBy("id", "context").agg(strength)
+    ends = F.least("id", "context").alias("low"), F.greatest("id", "context").alias("high")
+    nearness = F.sum(1 / F.col("distance")).alias("nearness")
+    pairs = materialize(plays.join(later, list(EVENT_KEY)).groupBy(*ends).agg(nearness), "contexts")
+    # Both directions of a song that follows itself are the same pair.
+    directions = F.when(F.col("low") == F.col("high"), 2).otherwise(1)
+    strength = F.log1p(directions * F.col("nearness"))
+    mirrored = pairs.where("low < high").select("high", "low", strength)
+    return pairs.select("low", "high", strength).union(mirrored).toDF("id", "context", "strength")
+
+
+def _block_count(spark: SparkSession, pairs: int) -> int:
+    return max(min(USUAL_BLOCKS, shuffle_width(spark)), math.ceil(pairs / PAIRS_PER_BLOCK))
 
 
 def embed_songs(log: DataFrame, dimensions: int = 48, iterations: int = 5) -> DataFrame:
@@ -54,10 +67,10 @@ def embed_songs(log: DataFrame, dimensions: int = 48, iterations: int = 5) -> Da
     counted = plays.groupBy(*SONG_KEY).agg(F.count("*").alias("plays"))
     songs = materialize(number_rows(counted, SONG_KEY, "id"), "songs")
     numbered = lookup_join(plays, songs.drop("plays"), SONG_KEY).select(*EVENT_KEY, "id")
-    strengths = materialize(_context_strengths(numbered), "contexts")
+    strengths = _context_strengths(materialize(numbered, "numbered-plays"))
 
     zeros = F.array_repeat(F.lit(0).cast("float"), dimensions)
-    if strengths.isEmpty():
+    if not (pairs := strengths.count()):
         return songs.select(*counted.columns, zeros.alias("vector"))
     learner = ALS(
         rank=dimensions,
@@ -66,11 +79,13 @@ def embed_songs(log: DataFrame, dimensions: int = 48, iterations: int = 5) -> Da
         alpha=20.0,
         regParam=0.1,
         seed=0,
+        # Cuts the lineage, so that Spark may free the shuffle files of finished iterations.
+        checkpointInterval=1,
         userCol="id",
         itemCol="context",
         ratingCol="strength",
     )
-    factors = learner.setNumBlocks(shuffle_width(log.sparkSession)).fit(strengths).userFactors
+    factors = learner.setNumBlocks(_block_count(log.sparkSession, pairs)).fit(strengths).userFactors
     measured = factors.withColumn("norm", F.sqrt(_dot("features", "features"))).where("norm > 0")
     unit = F.transform("features", lambda value: (value / F.col("norm")).cast("float"))
     vector = F.coalesce(unit, zeros).alias("vector")

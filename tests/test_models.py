@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from playmart.functions.times import DAY_MS, midnight_ms
 from playmart.models import embeddings, forecast, propensity, recommendations, segments
 from playmart.models.backtest import DEFAULT_CUTOFF
+from playmart.session import shuffle_width
 from playmart.sources.tables import read_log
 from tests.comparing import assert_rows, grouped, rows_of
 from tests.samples import at, event, read_rows, table
@@ -218,3 +219,20 @@ def test_vectors_tell_the_next_song_of_held_out_sessions_from_a_random_play(spar
     current, following = map(np.array, zip(*steps))
     shuffled = np.random.default_rng(10).permutation(following)
     assert ((current * following).sum(axis=1) > (current * shuffled).sum(axis=1)).mean() > 0.65
+
+
+def test_wide_shuffles_do_not_multiply_the_blocks_that_vectors_are_sent_to(spark, monkeypatch):
+    fit, fitted = embeddings.ALS.fit, []
+
+    def noting_fit(learner, strengths):
+        fitted.append((learner.getNumUserBlocks(), rows_of(strengths)))
+        return fit(learner, strengths)
+
+    monkeypatch.setattr(embeddings.ALS, "fit", noting_fit)
+    monkeypatch.setattr(embeddings, "shuffle_width", lambda session: 5 * shuffle_width(session))
+    plays = [event(item_in_session=item, song=song) for item, song in enumerate("ABA")]
+    embeddings.embed_songs(table(spark, "listen_log", plays), dimensions=2, iterations=1)
+    [(blocks, strengths)] = fitted
+    assert blocks == 8
+    assert_rows(strengths, [(0, 0, math.log(2)), (0, 1, math.log(3)), (1, 0, math.log(3))])
+    assert embeddings._block_count(spark, 100 * embeddings.PAIRS_PER_BLOCK) == 100
