@@ -27,6 +27,7 @@ from playmart.session import shuffle_width
 from playmart.sources.files import LOG_FOLDER, SONG_FOLDER, read_json_events, read_json_songs
 from playmart.sources.scratch import materialize, scratch_scope
 from playmart.sources.sinks import overwrite
+from playmart.sources.small_partitions import overwrite_small_partitions, read_small_partitions
 
 STAR_TABLES = {
     "songs": schemas.SONG,
@@ -45,11 +46,14 @@ SONG_PARTITIONS = ("year", "artist_id")
 
 def read_lake_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One written table. Partition columns have their declared types and places."""
+    if name == "songs":
+        return read_small_partitions(spark, f"{root}/{name}", TABLES[name], SONG_PARTITIONS)
     return spark.read.schema(TABLES[name]).parquet(f"{root}/{name}").select(*TABLES[name].names)
 
 
 def _write(root: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-    overwrite(rows.select(*TABLES[name].names), f"{root}/{name}", partition_by)
+    write = overwrite_small_partitions if tuple(partition_by) == SONG_PARTITIONS else overwrite
+    write(rows.select(*TABLES[name].names), f"{root}/{name}", partition_by)
 
 
 def load_songs(
