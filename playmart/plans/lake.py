@@ -88,7 +88,7 @@ def load_log(spark: SparkSession, log_path: str, root: str, songs: DataFrame | N
 
     ``users`` and ``time`` get a row per play. ``songplays`` gets a row per play, song id with its
     title and artist id with its name; a play that lacks either match gives none. Pass the written
-    ``songs`` if their many folders have been listed already.
+    ``songs`` if they are at hand already.
     """
     songs = read_lake_table(spark, root, "songs") if songs is None else songs
     artists = read_lake_table(spark, root, "artists")
@@ -99,8 +99,10 @@ def load_log(spark: SparkSession, log_path: str, root: str, songs: DataFrame | N
         delivered = materialize(read.select(*play_columns, *PERSON, *_UNPARSED.names), "plays")
         plays = delivered.where(~present("unparsed")).withColumn("start_time", instant("ts"))
         time = plays.withColumns(time_parts("ts", Weekday.SUNDAY_1))
-        matched = match_by_title_and_name(plays.select("start_time", *play_columns), songs, artists)
-        songplays = matched.withColumns(month_parts("ts"))
+        # The songs' many folders are opened once, and the join learns how large the titles are.
+        titles = materialize(songs.select("title", "song_id"), "titles")
+        matched = match_by_title_and_name(plays.select(*play_columns), titles, artists)
+        songplays = matched.withColumns({"start_time": instant("ts"), **month_parts("ts")})
         run_together(
             spark,
             [

@@ -1,6 +1,7 @@
 """The lake job, from JSON files to Parquet folders."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.functions.times import DAY_MS, HOUR_MS
 from playmart.plans import lake
@@ -87,3 +88,23 @@ def test_a_run_replaces_whatever_an_earlier_one_left(spark, tmp_path):
     lake.refresh(spark, earlier, output)
     source = write_input_root(tmp_path / "input", RECORDS, EVENTS)
     assert_rows(lake.refresh(spark, source, output, song_partitions=["year"]), COUNTS)
+
+
+def test_the_log_job_goes_through_the_written_songs_once(spark, tmp_path, at_scale, monkeypatch):
+    source, output = write_input_root(tmp_path / "input", RECORDS, EVENTS), str(tmp_path / "output")
+    lake.load_songs(spark, f"{source}/song_data", output)
+    match, read = lake.match_by_title_and_name, spark.sparkContext.accumulator(0)
+
+    def counted(title):
+        read.add(1)
+        return title
+
+    def match_after_a_look(plays, songs, artists):
+        songs.collect()
+        return match(plays, songs, artists)
+
+    monkeypatch.setattr(lake, "match_by_title_and_name", match_after_a_look)
+    songs = lake.read_lake_table(spark, output, "songs")
+    counting = songs.withColumn("title", F.udf(counted)("title"))
+    lake.load_log(spark, f"{source}/log_data", output, counting)
+    assert read.value == len(RECORDS)
