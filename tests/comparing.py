@@ -6,13 +6,14 @@ import datetime as dt
 import inspect
 import io
 import math
-from collections.abc import Callable, Iterable
-from contextlib import redirect_stdout
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from operator import itemgetter
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -91,3 +92,19 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     columns = list(zip(expected.columns, kinds))
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_rows(result, expected.fetchall())
+
+
+@contextmanager
+def shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that, after the block, holds the bytes that each of its stages shuffled."""
+    context, group, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield sizes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    scala, tracker = context._jsc.sc(), context.statusTracker()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    sizes += (scala.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)

@@ -1,6 +1,7 @@
 """Reading delivered JSON and CSV files."""
 
 import datetime as dt
+import gzip
 
 import pytest
 
@@ -63,3 +64,17 @@ def test_whole_files_have_relative_paths(spark, tmp_path):
     with_empty = files.read_whole_files(spark, str(tmp_path), "songs", with_empty=True)
     assert dict(rows_of(with_empty)) == texts
     assert files.read_whole_files(spark, str(tmp_path), "songs").count() == 1
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_the_parts_of_a_log_may_be_gzipped(spark, tmp_path, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(files.filesystem, "mounted_path", lambda spark, path: None)
+    (tmp_path / "day.json").mkdir()
+    packed = gzip.compress(event_json(event(song="Packed")).encode())
+    for name in "day.json/part-0.json.gz", "archive.json.gz":
+        (tmp_path / name).write_bytes(packed)
+    assert_rows(files.read_json_events(spark, str(tmp_path)).select("song"), [("Packed",)])
+    assert files.read_json_lines(spark, str(tmp_path)).count() == 1
+    listed = files.list_json_sources(spark, str(tmp_path), is_log=True)
+    assert_rows(listed, [("day.json", len(packed))])
