@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.operators import joins
+from playmart.operators import joins, sieves, unseen
+from playmart.plans import star
 from tests.comparing import assert_rows, shuffled_bytes
-from tests.wide_logs import LOG_BYTES, large_catalog, small_broadcasts, wide_log
+from tests.wide_logs import LOG_BYTES, PLAYS, large_catalog, small_broadcasts, wide_log
 
 
 @pytest.fixture(autouse=True)
@@ -33,3 +34,22 @@ def test_plays_of_popular_songs_are_joined_where_they_are(spark, log, catalog, h
     with shuffled_bytes(spark) as sizes:
         assert_rows(joins.popular_join(plays, lookup, ["song"], how), map(tuple, expected))
     assert 0 < sum(sizes) < LOG_BYTES / 2
+
+
+@pytest.mark.parametrize("words", [1, 256, sieves.WORDS])
+def test_first_unseen_rows_are_exact_however_full_the_sieve(log, monkeypatch, words):
+    monkeypatch.setattr(sieves, "WORDS", words)
+    rows = log.selectExpr("arrival_no", "nullif(arrival_no % 5000, 7) AS key", "user_agent")
+    stored = log.where("arrival_no % 3 = 0").selectExpr("int(arrival_no) AS key")
+    expected = unseen.first_unseen(rows, stored, ["key"])
+    assert_rows(unseen.first_unseen_wide(rows, stored, ["key"]), expected)
+
+
+def test_a_streamed_batch_shuffles_few_of_its_plays(spark, store, log, catalog):
+    star.load_songs(store, catalog)
+    again = log.where("arrival_no < 50").withColumn("arrival_no", F.col("arrival_no") + PLAYS)
+    index = star.song_index(store)
+    with shuffled_bytes(spark) as sizes:
+        store.commit(star.event_changes(store, log.union(again), index, star.STREAM_RULES))
+    assert_rows(store.read(star.SONGPLAYS).select("songplay_id"), log.select("arrival_no"))
+    assert 0 < sum(sizes) < LOG_BYTES / 2
