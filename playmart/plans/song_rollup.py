@@ -1,21 +1,24 @@
 """Plays per day and song, kept current as events arrive late, are sent again or are corrected.
 
-An event's current version is the one that arrived last. A store keeps the versions, from which the
-counts of any day can be derived, and the published changes. The rollup itself is a plain Parquet
-table with a folder per day.
+An event's current version is the one that arrived last. A store keeps the versions, and the
+published changes, which add up to the counts of any day. The rollup itself is a plain Parquet table
+with a folder per day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.conditions import is_play, present
-from playmart.functions.times import DAY_MS, floor_to, month_parts, utc_date
+from playmart.functions.conditions import any_of, is_play, present
+from playmart.functions.times import month_parts, utc_date
 from playmart.operators.events import EVENT_KEY, SONG_KEY
-from playmart.operators.periods import touched_period
+from playmart.operators.joins import fits_broadcast
+from playmart.operators.periods import Period, touched_period
+from playmart.operators.sieves import sieve_of, sift
 from playmart.schemas import BY_MONTH, DATE, EVENT, LONG, MONTH, TEXT, schema, subset
 from playmart.sources.rewrites import FolderTable
 from playmart.sources.scratch import materialize, scratch_path, scratch_scope
@@ -44,50 +47,76 @@ def rollup_of(store: Store) -> FolderTable:
     return FolderTable(store.spark, f"{store.root}/song_days", shape, ("play_date",))
 
 
-def _before_and_after(store: Store, delivery: DataFrame) -> DataFrame:
-    """Every event of the delivery's days, with its version ``before`` and ``after``."""
-    counts = is_play() & present(*SONG_KEY)
-    delivered = delivery.where(present(*_IDENTITY)).select(
-        *_IDENTITY, "arrival_no", *(F.when(counts, F.col(name)).alias(name) for name in SONG_KEY)
-    )
-    noons = delivered.select((floor_to("ts", DAY_MS) + DAY_MS // 2).alias("ts"))
-    stored = store.read(EVENT_VERSIONS).where(touched_period(noons, DAY_MS // 2).covers("ts"))
-    versions = stored.withColumn("stored", F.lit(True)).unionByName(delivered, True)
+def _met_again(stored: DataFrame, rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
+    """At least the stored rows that share a key with ``rows``. ``time`` is part of the key."""
+    if fits_broadcast(stored):
+        return stored
+    late = rows.where(F.col(time) <= stored.agg(F.max(time)).scalar())
+    return sift(stored, key, sieve_of(late.to(subset(stored.schema, *key)), key))[0]
+
+
+def _newer_versions(store: Store, delivered: DataFrame, period: Period) -> DataFrame:
+    """The events that get a new current version, with the one ``before`` and ``after``."""
+    stored = store.read(EVENT_VERSIONS).where(period.covers("ts"))
+    rivals = _met_again(stored, delivered, _IDENTITY, "ts")
+    versions = rivals.withColumn("stored", F.lit(True)).unionByName(delivered, True)
     version = F.struct("arrival_no", *SONG_KEY)
-    return versions.groupBy(*_IDENTITY).agg(
+    events = versions.groupBy(*_IDENTITY).agg(
         F.max(F.when(F.col("stored"), version)).alias("before"), F.max(version).alias("after")
     )
+    return events.where(~F.col("after").eqNullSafe(F.col("before")))
+
 
+def _as_gains(changes: DataFrame) -> DataFrame:
+    return changes.selectExpr(*_DAY_AND_SONG.names, "plays_after - plays_before AS plays")
 
-def _counts(events: DataFrame) -> DataFrame:
-    def vote(state: str) -> Column:
-        return F.struct(F.lit(state).alias("state"), *(f"{state}.{name}" for name in SONG_KEY))
 
-    states = ("before", "after")
-    votes = events.select(utc_date("ts").alias("play_date"), F.inline(F.array(*map(vote, states))))
-    totals = (F.count_if(F.col("state") == state).alias(f"plays_{state}") for state in states)
-    return votes.where(present(*SONG_KEY)).groupBy(*_DAY_AND_SONG.names).agg(*totals)
+def _published(store: Store, period: Period) -> DataFrame:
+    """The ``plays`` that each earlier delivery added to a song or took, on the period's days."""
+    bounds = ([utc_date(F.lit(end).cast(LONG)) for end in ends] for ends in period.ranges)
+    in_period = any_of(F.col("play_date").between(*ends) for ends in bounds)
+    return _as_gains(store.read(ROLLUP_CHANGES).where(in_period))
+
+
+def _changes(newer: DataFrame, published: DataFrame) -> DataFrame:
+    def vote(state: str, gain: int) -> Column:
+        return F.struct(F.lit(gain).alias("gain"), *(f"{state}.{name}" for name in SONG_KEY))
+
+    both = F.inline(F.array(vote("before", -1), vote("after", 1)))
+    votes = newer.select(utc_date("ts").alias("play_date"), both).where(present(*SONG_KEY))
+    earlier = _met_again(published, votes, _DAY_AND_SONG.names, "play_date")
+    before, gain = F.zeroifnull(F.sum("plays")), F.zeroifnull(F.sum("gain"))
+    by_key = earlier.unionByName(votes, True).groupBy(*_DAY_AND_SONG.names)
+    counts = by_key.agg(before.alias("plays_before"), (before + gain).alias("plays_after"))
+    return counts.where(F.col("plays_before") != F.col("plays_after"))
 
 
 def apply_delivery(store: Store, delivery: DataFrame, week: dt.date) -> None:
     """Bring the rollup up to date with a delivery of the log, and publish the counts that changed.
 
-    Only days with a change are rewritten. Versions and changes are committed together and last, so
-    after a stop the same delivery is simply applied again, and a repeat changes nothing.
+    Only days with a change are rewritten, and their other events are not counted again. Versions
+    and changes are committed together and last, so after a stop the same delivery is simply applied
+    again, and a repeat changes nothing.
     """
     store.create(EVENT_VERSIONS, ROLLUP_CHANGES)
-    rollup = rollup_of(store)
+    rollup, key, counts = rollup_of(store), _DAY_AND_SONG.names, is_play() & present(*SONG_KEY)
+    delivered = delivery.where(present(*_IDENTITY)).select(
+        *_IDENTITY, "arrival_no", *(F.when(counts, F.col(name)).alias(name) for name in SONG_KEY)
+    )
+    period = touched_period(delivered)
+    published = _published(store, period)
     with scratch_scope(store.spark):
-        events = materialize(_before_and_after(store, delivery), "events")
-        counts = materialize(_counts(events), "counts")
-        changes = counts.where(F.col("plays_before") != F.col("plays_after"))
+        newer = materialize(_newer_versions(store, delivered, period), "events")
+        changes = materialize(_changes(newer, published), "changes")
 
         days = rollup.partitions_of(changes)
-        current = counts.where(rollup.is_in(days) & (F.col("plays_after") > 0))
-        rows = current.select(*_DAY_AND_SONG.names, F.col("plays_after").alias("plays"))
-        rollup.overwrite(rows.hint("rebalance", "play_date"), days - rollup.partitions_of(rows))
+        gains = published.union(_as_gains(changes)).where(rollup.is_in(days))
+        plays = F.sum("plays").alias("plays")
+        emptied = rollup.partitions_of(gains.groupBy("play_date").agg(plays).where("plays = 0"))
+        # One shuffle both adds up the gains and gathers each day in few files.
+        rows = gains.repartitionByRange(*key).groupBy(*key).agg(plays)
+        rollup.overwrite(rows.where("plays > 0"), emptied)
 
-        newer = events.where(~F.col("after").eqNullSafe(F.col("before")))
         store.commit(
             append={
                 EVENT_VERSIONS: newer.select(*_IDENTITY, "after.*").withColumns(month_parts("ts")),

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.operators import joins, sieves, unseen
-from playmart.plans import star
+from playmart.plans import song_rollup, star
 from tests.comparing import assert_rows, shuffled_bytes
-from tests.wide_logs import LOG_BYTES, PLAYS, large_catalog, small_broadcasts, wide_log
+from tests.samples import MONDAY
+from tests.wide_logs import LOG_BYTES, PLAYS, large_catalog, noise, small_broadcasts, wide_log
 
 
 @pytest.fixture(autouse=True)
@@ -53,3 +54,15 @@ def test_a_streamed_batch_shuffles_few_of_its_plays(spark, store, log, catalog):
         store.commit(star.event_changes(store, log.union(again), index, star.STREAM_RULES))
     assert_rows(store.read(star.SONGPLAYS).select("songplay_id"), log.select("arrival_no"))
     assert 0 < sum(sizes) < LOG_BYTES / 2
+
+
+def test_a_late_correction_does_not_shuffle_the_other_events_of_its_day(spark, store):
+    log = wide_log(spark, song=noise(F.col("id") % 200))
+    song_rollup.apply_delivery(store, log, MONDAY)
+    corrected = {"arrival_no": F.col("arrival_no") + PLAYS, "song": F.lit("Other")}
+    late = log.where("arrival_no = 0").withColumns(corrected)
+    with shuffled_bytes(spark) as sizes:
+        song_rollup.apply_delivery(store, late, MONDAY)
+    plays = song_rollup.rollup_of(store).read().groupBy("plays").count()
+    assert_rows(plays, [(1, 1), (29, 1), (30, 199)])
+    assert 0 < sum(sizes) < LOG_BYTES / 10
