@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.operators import joins, sieves, unseen
-from playmart.plans import song_rollup, star
+from playmart.plans import song_rollup, star, warehouse
 from tests.comparing import assert_rows, shuffled_bytes
 from tests.samples import MONDAY
 from tests.wide_logs import LOG_BYTES, PLAYS, large_catalog, noise, small_broadcasts, wide_log
@@ -66,3 +66,11 @@ def test_a_late_correction_does_not_shuffle_the_other_events_of_its_day(spark, s
     plays = song_rollup.rollup_of(store).read().groupBy("plays").count()
     assert_rows(plays, [(1, 1), (29, 1), (30, 199)])
     assert 0 < sum(sizes) < LOG_BYTES / 10
+
+
+def test_a_new_warehouse_shuffles_its_plays_once(spark, store, log, catalog):
+    warehouse.reset(store)
+    with shuffled_bytes(spark) as sizes:
+        warehouse.insert_songplays(store, log, catalog)
+    assert store.read(warehouse.SONGPLAYS).count() == PLAYS
+    assert 0 < sum(sizes) < LOG_BYTES * 1.6
