@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.operators import joins, sieves, unseen
+from playmart.operators import joins, matching, sieves, unseen
 from playmart.plans import song_rollup, star, warehouse
 from tests.comparing import assert_rows, shuffled_bytes
 from tests.samples import MONDAY
@@ -74,3 +74,11 @@ def test_a_new_warehouse_shuffles_its_plays_once(spark, store, log, catalog):
         warehouse.insert_songplays(store, log, catalog)
     assert store.read(warehouse.SONGPLAYS).count() == PLAYS
     assert 0 < sum(sizes) < LOG_BYTES * 1.6
+
+
+def test_matching_by_title_and_name_shuffles_few_plays(spark, log, catalog):
+    plays = log.withColumn("artist", F.col("song"))
+    artists = catalog.withColumn("artist_name", F.col("title"))
+    with shuffled_bytes(spark) as sizes:
+        assert len(matching.match_by_title_and_name(plays, catalog, artists).collect()) == PLAYS
+    assert 0 < sum(sizes) < LOG_BYTES / 2
