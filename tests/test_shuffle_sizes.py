@@ -82,3 +82,11 @@ def test_matching_by_title_and_name_shuffles_few_plays(spark, log, catalog):
     with shuffled_bytes(spark) as sizes:
         assert len(matching.match_by_title_and_name(plays, catalog, artists).collect()) == PLAYS
     assert 0 < sum(sizes) < LOG_BYTES / 2
+
+
+def test_a_bulk_load_of_the_keyed_star_shuffles_few_plays(spark, store, log, catalog):
+    star.load_songs(store, catalog)
+    with shuffled_bytes(spark) as sizes:
+        star.load_events(store, log)
+    assert store.read(star.SONGPLAYS).where("song_id IS NOT NULL").count() == PLAYS
+    assert 0 < sum(sizes) < LOG_BYTES / 2
