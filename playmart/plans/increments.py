@@ -12,7 +12,7 @@ from playmart.functions.times import month_parts
 from playmart.operators.joins import lookup_join
 from playmart.plans import staging, warehouse
 from playmart.plans.warehouse import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
-from playmart.sources.scratch import scratch_path
+from playmart.sources.scratch import materialize, scratch_path
 from playmart.sources.store import Store, Table
 from playmart.sources.tables import read_catalog, read_log, read_table
 
@@ -77,7 +77,8 @@ def songplays_append_new(spark: SparkSession, data_dir: str) -> DataFrame:
     ``user_known`` marks the rows that a guard which looked at the user alone would have lost.
     """
     store, copied = _working_copy(spark, data_dir, SONGPLAYS)
-    known = store.read(SONGPLAYS).select("user_id").distinct().withColumn("user_known", F.lit(True))
+    users = store.read(SONGPLAYS).select("user_id").distinct()
+    known = materialize(users.withColumn("user_known", F.lit(True)), "known-users")
     songs = read_table(spark, data_dir, "stored_songs")
     warehouse.insert_songplays(store, read_log(spark, data_dir), songs)
     inserted = store.read_marking_new(SONGPLAYS, copied).where("is_new")

@@ -20,6 +20,7 @@ from playmart.functions.conditions import filled, is_attributable, is_play, pres
 from playmart.functions.times import SECOND_MS, Weekday, instant, month_parts
 from playmart.operators.dimensions import as_artists, keyed_records, time_rows
 from playmart.operators.events import user_plays
+from playmart.operators.joins import fits_broadcast
 from playmart.operators.matching import match_by_title
 from playmart.operators.periods import touched_period
 from playmart.operators.unions import stack_by
@@ -123,6 +124,18 @@ def songplay_candidates(events: DataFrame, songs: DataFrame) -> DataFrame:
     return match_by_title(plays, songs).drop("song").distinct()
 
 
+def _unstored_songplays(candidates: DataFrame, stored: DataFrame, guard: Guard) -> DataFrame:
+    key = NATURAL_KEYS["songplays"]
+    if guard is not Guard.WHOLE_KEY or fits_broadcast(stored):
+        return guard.admit(candidates, stored, key)
+    # Candidates later than every stored songplay are new, and need no join to show it.
+    start = F.unix_micros("start_time")
+    if (newest := stored.agg(F.max(start)).first()[0]) is None:
+        return candidates
+    overlapping = guard.admit(candidates.where(start <= newest), stored, key)
+    return overlapping.unionByName(candidates.where(start > newest))
+
+
 def noting_next_id(songplays: DataFrame, at_least: int = 0) -> tuple[DataFrame, Marks]:
     """The songplays, and a mark to commit with them, from which the next load numbers its own."""
     seen = Observation()
@@ -146,7 +159,7 @@ def insert_songplays(
         if guard is Guard.WHOLE_KEY:
             stored = stored.where(touched_period(events).covers_instant("start_time", SECOND_MS))
     with scratch_scope(store.spark):
-        new = guard.admit(songplay_candidates(events, songs), stored, NATURAL_KEYS["songplays"])
+        new = _unstored_songplays(songplay_candidates(events, songs), stored, guard)
         numbered = new.withColumn("songplay_id", F.monotonically_increasing_id() + next_id)
         rows, marks = noting_next_id(numbered, next_id)
         store.commit(

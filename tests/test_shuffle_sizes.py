@@ -90,3 +90,19 @@ def test_a_bulk_load_of_the_keyed_star_shuffles_few_plays(spark, store, log, cat
         star.load_events(store, log)
     assert store.read(star.SONGPLAYS).where("song_id IS NOT NULL").count() == PLAYS
     assert 0 < sum(sizes) < LOG_BYTES / 2
+
+
+def test_only_plays_that_overlap_the_stored_ones_are_joined_to_them(spark, store, log, catalog):
+    warehouse.reset(store)
+    earlier = log.withColumn("ts", F.col("ts") - (PLAYS - 100) * 1000)
+    others = earlier.withColumn("session_id", F.explode(F.sequence(F.lit(-20), F.lit(-1))))
+    warehouse.insert_songplays(store, earlier.union(others), catalog)
+    version = store.version
+    # One play of long ago stretches the delivery over the whole stored time.
+    delivery = log.union(earlier.where("arrival_no = 0"))
+    with shuffled_bytes(spark) as sizes:
+        warehouse.insert_songplays(store, delivery, catalog)
+    songplays = store.read_marking_new(warehouse.SONGPLAYS, version)
+    assert songplays.where("is_new").count() == PLAYS - 100
+    assert songplays.select("songplay_id").distinct().count() == songplays.count()
+    assert sum(size > LOG_BYTES * 0.9 for size in sizes) == 1
