@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.functions.conditions import names_that_hold, present
+from playmart.operators.joins import fits_broadcast
+from playmart.operators.sieves import sieve_of, sift
 from playmart.operators.unions import stack_by
 from playmart.parallel import run_together
 from playmart.plans import star, warehouse
-from playmart.sources.scratch import scratch_path
+from playmart.sources.scratch import scratch_path, scratch_scope
 from playmart.sources.sinks import write_parquet
 from playmart.sources.store import Store, Table
 from playmart.sources.tables import read_catalog, read_log
@@ -30,13 +32,26 @@ _COMPARED = {
 }
 _WAREHOUSE_KEYS = {**schemas.NATURAL_KEYS, "time": ("start_time",)}
 _DIFFERENCES = ("only_incremental", "only_rebuilt", "changed")
+_SIDES = ("ours", "theirs")
+
+
+def _suspects(sides: list[DataFrame], key: str, values: list[str]) -> list[DataFrame]:
+    """Of each side, at least the rows whose key is unshared or has different 64-bit digests."""
+    # A hash passes over nulls, so it is also told where they are.
+    digest = F.xxhash64(*values, *map(F.isnull, values))
+    ours, theirs = (rows.select(key, digest.alias(side)) for rows, side in zip(sides, _SIDES))
+    unequal = ours.join(theirs, key, "full").where(~F.col("ours").eqNullSafe(F.col("theirs")))
+    sieve = sieve_of(unequal, [key])
+    return [sift(rows, [key], sieve)[0] for rows in sides]
 
 
 def _differing_keys(incremental: Store, rebuilt: Store, table: Table) -> DataFrame:
     key, *values = _COMPARED[table]
+    sides = [incremental.read(table), rebuilt.read(table)]
+    if table is star.SONGPLAYS and not all(map(fits_broadcast, sides)):
+        sides = _suspects(sides, key, values)
     ours, theirs = (
-        store.read(table).select(key, F.struct(*values).alias(side))
-        for store, side in ((incremental, "ours"), (rebuilt, "theirs"))
+        rows.select(key, F.struct(*values).alias(side)) for rows, side in zip(sides, _SIDES)
     )
     unequal = {name: ~F.col("ours")[name].eqNullSafe(F.col("theirs")[name]) for name in values}
     kind = F.when(~present("theirs"), "only_incremental").when(~present("ours"), "only_rebuilt")
@@ -54,9 +69,10 @@ def compare_stars(incremental: Store, rebuilt: Store, details_path: str) -> Data
     Each differing key is written to the new folder ``details_path`` with its table and the columns
     that differ; instants are given as epoch milliseconds. Neither star is changed.
     """
-    found = {table.name: _differing_keys(incremental, rebuilt, table) for table in _COMPARED}
-    stacked = stack_by("table_name", found)
-    write_parquet(stacked, details_path, ["table_name"])
+    with scratch_scope(incremental.spark):
+        found = {table.name: _differing_keys(incremental, rebuilt, table) for table in _COMPARED}
+        stacked = stack_by("table_name", found)
+        write_parquet(stacked, details_path, ["table_name"])
     details = incremental.spark.read.schema(stacked.schema).parquet(details_path)
 
     def summary(table: Table) -> DataFrame:

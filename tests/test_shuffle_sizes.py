@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from playmart.operators import joins, matching, sieves, unseen
 from playmart.plans import song_rollup, star, warehouse
+from playmart.quality.stars import compare_stars
+from playmart.sources.store import Store
 from tests.comparing import assert_rows, shuffled_bytes
 from tests.samples import MONDAY
 from tests.wide_logs import LOG_BYTES, PLAYS, large_catalog, noise, small_broadcasts, wide_log
@@ -106,3 +108,18 @@ def test_only_plays_that_overlap_the_stored_ones_are_joined_to_them(spark, store
     assert songplays.where("is_new").count() == PLAYS - 100
     assert songplays.select("songplay_id").distinct().count() == songplays.count()
     assert sum(size > LOG_BYTES * 0.9 for size in sizes) == 1
+
+
+def test_two_stars_shuffle_only_the_songplays_that_differ(spark, log, tmp_path):
+    def with_third(level: str | None, location: str | None):
+        values = {"level": F.lit(level), "location": F.lit(location)}
+        return log.where("arrival_no != 3").union(log.where("arrival_no = 3").withColumns(values))
+
+    ours, theirs = (Store(spark, str(tmp_path / name)) for name in ("ours", "theirs"))
+    star.load_events(ours, with_third("x", None).where("arrival_no != 1"))
+    star.load_events(theirs, with_third(None, "x").where("arrival_no != 2"))
+    with shuffled_bytes(spark) as sizes:
+        compared = compare_stars(ours, theirs, str(tmp_path / "details"))
+    expected = ("songplays", PLAYS - 1, PLAYS - 1, 1, 1, 1)
+    assert_rows(compared.where("table_name = 'songplays'"), [expected])
+    assert 0 < sum(sizes) < LOG_BYTES / 2
