@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.operators import joins, matching, sieves, unseen
-from playmart.plans import song_rollup, star, warehouse
+from playmart.plans import song_rollup, staging, star, warehouse
 from playmart.quality.stars import compare_stars
 from playmart.sources.store import Store
 from tests.comparing import assert_rows, shuffled_bytes
@@ -123,3 +123,13 @@ def test_two_stars_shuffle_only_the_songplays_that_differ(spark, log, tmp_path):
     expected = ("songplays", PLAYS - 1, PLAYS - 1, 1, 1, 1)
     assert_rows(compared.where("table_name = 'songplays'"), [expected])
     assert 0 < sum(sizes) < LOG_BYTES / 2
+
+
+def test_a_load_into_a_filled_warehouse_shuffles_its_plays_once(spark, store, log, catalog):
+    warehouse.reset(store)
+    warehouse.insert_songplays(store, log.where("arrival_no < 300"), catalog)
+    staging.stage_tables(store, log, catalog)
+    with shuffled_bytes(spark) as sizes:
+        counts = warehouse.load_star(store)
+    assert_rows(counts.where("table_name = 'songplays'"), [("songplays", 300, PLAYS - 300, PLAYS)])
+    assert 0 < sum(sizes) < LOG_BYTES * 1.6
