@@ -14,6 +14,7 @@ from playmart.operators.graphs import connected_components
 from playmart.operators.joins import lookup_join, lookup_joins
 from playmart.operators.matching import STRICT_KEY, as_logged
 from playmart.operators.similar_text import within_edits
+from playmart.sources.scratch import materialize
 from playmart.sources.tables import read_catalog, read_log
 
 
@@ -26,16 +27,22 @@ def audit_match_rules(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     plays = timed_plays(log).select("arrival_no", "ts", *STRICT_KEY)
     crowded = plays.groupBy("ts").agg(F.count("*").alias("by_time")).where("by_time > 1")
-    tally = (
-        lookup_join(plays, crowded, ["ts"], "left")
+    # As a struct, a recording equals itself even where one of its fields is null.
+    recording = F.struct(*STRICT_KEY).alias("recording")
+    tally = materialize(
+        lookup_join(plays, materialize(crowded, "crowded"), ["ts"], "left")
         .fillna({"by_time": 1})
-        .groupBy(utc_date("ts").alias("play_date"), *STRICT_KEY, "by_time")
-        .count()
+        .groupBy(utc_date("ts").alias("play_date"), recording, "by_time")
+        .count(),
+        "tally",
     )
     names = {STRICT_KEY: "by_all", ("song",): "by_title", ("artist",): "by_name"}
     listed = as_logged(catalog)
     matches = {key: listed.groupBy(*key).agg(F.count("*").alias(names[key])) for key in names}
-    tally = lookup_joins(tally, matches, "left").fillna(0, list(names.values()))
+    # Each recording meets the catalogue once, on however many days it was played.
+    played = materialize(tally.select("recording.*").distinct(), "recordings")
+    matched = lookup_joins(played, matches, "left").select(recording, *names.values()).fillna(0)
+    tally = tally.join(matched, "recording")
 
     multiplicities = {
         "strict": F.col("by_all"),

@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.functions.times import DAY_MS
 from playmart.operators import joins, matching, sieves, unseen
 from playmart.plans import song_rollup, staging, star, warehouse
+from playmart.quality.resolution import audit_match_rules
 from playmart.quality.stars import compare_stars
 from playmart.sources.store import Store
 from tests.comparing import assert_rows, shuffled_bytes
-from tests.samples import MONDAY
+from tests.samples import MONDAY, MONDAY_MS
 from tests.wide_logs import LOG_BYTES, PLAYS, large_catalog, noise, small_broadcasts, wide_log
 
 
@@ -133,3 +135,13 @@ def test_a_load_into_a_filled_warehouse_shuffles_its_plays_once(spark, store, lo
         counts = warehouse.load_star(store)
     assert_rows(counts.where("table_name = 'songplays'"), [("songplays", 300, PLAYS - 300, PLAYS)])
     assert 0 < sum(sizes) < LOG_BYTES * 1.6
+
+
+def test_the_audit_does_not_shuffle_every_day_of_a_song_for_each_rule(spark, catalog):
+    number = F.col("id")
+    ts = MONDAY_MS + F.floor(number / 300) * DAY_MS + number
+    log = wide_log(spark, song=noise(number % 300), ts=ts)
+    with shuffled_bytes(spark) as sizes:
+        audit = audit_match_rules(log, catalog).collect()
+    assert [(row.plays, row.unmatched) for row in audit] == [(300, 300)] * 60
+    assert 0 < sum(sizes) < LOG_BYTES * 2.8
