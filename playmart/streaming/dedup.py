@@ -9,7 +9,7 @@ from playmart.functions.conditions import present
 from playmart.functions.times import month_parts
 from playmart.operators.events import EVENT_KEY
 from playmart.operators.periods import touched_period
-from playmart.operators.unseen import first_unseen
+from playmart.operators.unseen import first_unseen, first_unseen_wide
 from playmart.schemas import BY_MONTH, EVENT, MONTH, STAMP, schema
 from playmart.sources.files import number_arrivals
 from playmart.sources.store import Changes, Store, Table
@@ -34,7 +34,7 @@ def start_dedup(
         keyed, passed_on = present(*IDENTITY), store.read(EVENTS)
         if not store.is_new(EVENTS):
             passed_on = passed_on.where(touched_period(rows).covers("ts"))
-        firsts = first_unseen(rows.where(keyed), passed_on, IDENTITY)
+        firsts = first_unseen_wide(rows.where(keyed), passed_on, IDENTITY)
         unkeyed = first_unseen(rows.where(~keyed), store.read(UNKEYED_EVENTS), ["arrival_no"])
         return {EVENTS: firsts.withColumns(month_parts("ts")), UNKEYED_EVENTS: unkeyed}
 

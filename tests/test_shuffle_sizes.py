@@ -9,6 +9,7 @@ from playmart.plans import song_rollup, staging, star, warehouse
 from playmart.quality.resolution import audit_match_rules
 from playmart.quality.stars import compare_stars
 from playmart.sources.store import Store
+from playmart.streaming import dedup
 from tests.comparing import assert_rows, shuffled_bytes
 from tests.samples import MONDAY, MONDAY_MS
 from tests.wide_logs import LOG_BYTES, PLAYS, large_catalog, noise, small_broadcasts, wide_log
@@ -145,3 +146,13 @@ def test_the_audit_does_not_shuffle_every_day_of_a_song_for_each_rule(spark, cat
         audit = audit_match_rules(log, catalog).collect()
     assert [(row.plays, row.unmatched) for row in audit] == [(300, 300)] * 60
     assert 0 < sum(sizes) < LOG_BYTES * 2.8
+
+
+def test_neither_new_nor_replayed_events_are_shuffled(spark, store, log, monkeypatch):
+    monkeypatch.setattr(dedup, "start_batches", lambda log, store, table, changes, every: changes)
+    changes = dedup.start_dedup(log, store, stamped=True)
+    with shuffled_bytes(spark) as sizes:
+        for batch in log.union(log.where("arrival_no < 50")), log:
+            store.commit(changes(batch))
+    assert_rows(store.read(dedup.EVENTS).select(*log.columns), log)
+    assert 0 < sum(sizes) < LOG_BYTES / 2
