@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import month_parts, utc_date
 from playmart.operators.events import timed_plays
+from playmart.operators.joins import fits_broadcast
 from playmart.operators.periods import touched_period
+from playmart.operators.sieves import sieve_of, sift
 from playmart.operators.unseen import unseen_arrivals
 from playmart.schemas import BY_MONTH, EVENT, MONTH, STAMP, schema
 from playmart.sources import filesystem
@@ -24,16 +26,25 @@ logger = logging.getLogger(__name__)
 MONTHLY_PLAYS = schema(STAMP, EVENT, MONTH)
 
 
+def _distinct_events(log: DataFrame) -> DataFrame:
+    """Whole events are held in memory and compared only where their digest may be repeated."""
+    merged = F.min("arrival_no").alias("arrival_no"), F.count("*").alias("copies")
+    if fits_broadcast(log):
+        return log.groupBy(*EVENT.names).agg(*merged)
+    rows = log.withColumn("digest", F.xxhash64(*EVENT.names))
+    repeated = rows.groupBy("digest").count().where("count > 1")
+    doubtful, single = sift(rows, ["digest"], sieve_of(repeated, ["digest"]))
+    once = single.select(*EVENT.names, "arrival_no", F.lit(1).alias("copies"))
+    return doubtful.groupBy(*EVENT.names).agg(*merged).unionByName(once)
+
+
 def compact_log(log: DataFrame, path: str) -> DataFrame:
     """Write each distinct event once, by the date it happened on, and return the written table.
 
     An event keeps its first arrival number and its number of ``copies``. Undated events are kept.
     """
-    events = (
-        log.groupBy(*EVENT.names)
-        .agg(F.min("arrival_no").alias("arrival_no"), F.count("*").alias("copies"))
-        .select("arrival_no", utc_date("ts").alias("event_date"), "copies", *EVENT.names)
-    )
+    event_date = utc_date("ts").alias("event_date")
+    events = _distinct_events(log).select("arrival_no", event_date, "copies", *EVENT.names)
     # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
     return save(events.hint("rebalance", "event_date"), path, ["event_date"])
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import DAY_MS
 from playmart.operators import joins, matching, sieves, unseen
-from playmart.plans import song_rollup, staging, star, warehouse
+from playmart.plans import partitions, song_rollup, staging, star, warehouse
 from playmart.quality.resolution import audit_match_rules
 from playmart.quality.stars import compare_stars
 from playmart.sources.store import Store
@@ -156,3 +156,18 @@ def test_neither_new_nor_replayed_events_are_shuffled(spark, store, log, monkeyp
             store.commit(changes(batch))
     assert_rows(store.read(dedup.EVENTS).select(*log.columns), log)
     assert 0 < sum(sizes) < LOG_BYTES / 2
+
+
+def test_compaction_groups_only_the_events_that_may_be_repeated(spark, log, tmp_path):
+    def variant(arrival_no: int, **fields):
+        values = {name: F.lit(v) for name, v in {"arrival_no": arrival_no, **fields}.items()}
+        return log.where("arrival_no = 0").withColumns(values)
+
+    rows = log.union(variant(-1)).union(variant(-2, length=0.0)).union(variant(-3, length=-0.0))
+    # These two differ, but have the same digest.
+    rows = rows.union(variant(-4, artist=None, auth="x")).union(variant(-5, artist="x", auth=None))
+    with shuffled_bytes(spark) as sizes:
+        compacted = partitions.compact_log(rows, str(tmp_path / "log"))
+    once = [(number, 1) for number in (-4, -5, *range(1, PLAYS))]
+    assert_rows(compacted.select("arrival_no", "copies"), [(-1, 2), (-3, 2), *once])
+    assert 0 < sum(sizes) < LOG_BYTES * 1.6
