@@ -40,9 +40,13 @@ _EVENT_LINE = schema(arrival_no=LONG, file_path=TEXT)
 _SONG_LINE = schema(file_path=TEXT, line_no=INT)
 _REJECTED = schema(raw_text=TEXT, reject_reason=TEXT)
 
-STAGING_EVENTS = Table("staging_events", schema(schema(arrival_no=LONG), EVENT))
+STAGING_EVENTS = Table(
+    "staging_events", schema(schema(arrival_no=LONG), EVENT), large_dictionaries=True
+)
 # The same table for feeds whose user ids must be numbers; it rejects lines with any other id.
-STAGING_EVENTS_NUMERIC_USER = Table("staging_events", schema(STAGING_EVENTS.schema, user_id=LONG))
+STAGING_EVENTS_NUMERIC_USER = Table(
+    "staging_events", schema(STAGING_EVENTS.schema, user_id=LONG), large_dictionaries=True
+)
 STAGING_SONGS = Table("staging_songs", schema(_SONG_LINE, SONG_RECORD, truncated=BOOLEAN))
 BAD_EVENT_LINES = Table("bad_event_lines", schema(_EVENT_LINE, _REJECTED))
 BAD_SONG_LINES = Table("bad_song_lines", schema(_SONG_LINE, _REJECTED))

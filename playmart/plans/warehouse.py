@@ -38,7 +38,13 @@ SONGS = Table("songs", schemas.SONG)
 ARTISTS = Table("artists", schemas.ARTIST)
 USERS = Table("users", schemas.USER)
 TIME = Table("time", schemas.TIME, BY_MONTH, sort_by="start_time")
-SONGPLAYS = Table("songplays", schema(schemas.SONGPLAY, MONTH), BY_MONTH, sort_by="start_time")
+SONGPLAYS = Table(
+    "songplays",
+    schema(schemas.SONGPLAY, MONTH),
+    BY_MONTH,
+    sort_by="start_time",
+    large_dictionaries=True,
+)
 SNAPSHOT_TABLES = (SONGS, ARTISTS, USERS, SONGPLAYS)
 STAR_TABLES = (*SNAPSHOT_TABLES, TIME)
 

@@ -5,6 +5,7 @@ import logging
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.plans import staging, warehouse
 from playmart.plans.warehouse import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Guard
@@ -13,6 +14,7 @@ from playmart.schemas import EVENT
 from playmart.sources.store import Store
 from tests.comparing import assert_rows, rows_of
 from tests.samples import MONDAY_MS, at, event, record, table, write_input_root, write_lines
+from tests.wide_logs import noise
 
 LONG_TITLE = "\U0001f3b5" * 300
 RECORDS = [
@@ -115,6 +117,28 @@ def test_a_later_load_opens_no_other_month_and_still_takes_unused_ids(spark, sto
     assert highest < first < second
 
 
+@pytest.mark.parametrize("target", ["event_lines", "events", "songplays"])
+def test_the_texts_of_a_large_catalogue_are_written_once_per_file(spark, store, target):
+    # 3 MB of made-up titles or ids, each played ten times.
+    songs, text_bytes = 3_000, 1_024
+    text = noise(F.floor(F.col("id") / 1_000) * 100 + F.col("id") % 100)
+    plays = spark.range(0, songs * 10, numPartitions=1)
+    written, column = staging.STAGING_EVENTS, "song"
+    if target == "songplays":
+        written, column = SONGPLAYS, "song_id"
+    warehouse.reset(store)
+    if target == "event_lines":
+        line = {"file_path": F.lit("a.json"), "raw_text": F.to_json(F.struct(text.alias("song")))}
+        lines = plays.withColumns(line).withColumnRenamed("id", "arrival_no")
+        staging.stage_event_lines(store, lines)
+    else:
+        nulls = {field.name: F.lit(None).cast(field.dataType) for field in written.schema}
+        store.commit({written: plays.withColumns(nulls | {column: text})})
+    assert_rows(store.read(written).select(F.md5(column)), plays.select(F.md5(text)))
+    size = sum(file.stat().st_size for file in Path(store.root).rglob("*.parquet"))
+    assert size < songs * text_bytes * 1.5
+
+
 def test_the_check_reports_repeated_and_missing_keys(store, source, caplog):
     caplog.set_level(logging.INFO, "playmart")
     warehouse.load_files(store, source)
