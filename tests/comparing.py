@@ -105,6 +105,9 @@ def shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
         context.setLocalProperty("spark.jobGroup.id", None)
     scala, tracker = context._jsc.sc(), context.statusTracker()
     scala.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    sizes += (scala.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    status, jobs = scala.statusStore(), tracker.getJobIdsForGroup(group)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # In a long session Spark forgets the skipped stages first. They shuffled nothing.
+    forgotten = {stage for stage in stages if tracker.getStageInfo(stage) is None}
+    assert len(forgotten) <= sum(status.job(job).numSkippedStages() for job in jobs)
+    sizes += (status.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages - forgotten)
